@@ -110,6 +110,9 @@ def member_risk_adjustment(spark: SparkSession, data_dir: str, base_year: int =
 
     Members with a claim in the base year are scored from their age, gender, use of care and diagnoses in it.
     ``held_out`` members take no part in training, so that the scores can be judged on them.
+
+    Payments are heavy-tailed and often zero, so the model is fitted to their square root. The expected
+    payment is then the squared prediction plus the variance of the training residuals.
     """
     data, year_end, outcome = ClaimsData.open(spark, data_dir), date(base_year, 12, 31), f"paid_{base_year + 1}"
     chapter = F.ascii(F.upper("diagnosis_code")) - ord("A")
@@ -143,11 +146,14 @@ def member_risk_adjustment(spark: SparkSession, data_dir: str, base_year: int =
         F.isnull("birth_date"),
         F.col("gender") == "F",
     ]
-    model = RatingSpec("poisson", features, ridge=0.01, fallback=1.0).fit(
-        members.where(~F.col("held_out")), F.greatest(outcome, F.lit(0))
-    )
-    scores, totals = checkpoint_with_totals(
-        model.transform(members).select("member_id", "held_out", outcome, "prediction"), mean=F.avg("prediction")
+    root = F.sqrt(F.greatest(outcome, F.lit(0)))
+    model = RatingSpec("gaussian", features, ridge=0.05, fallback=1.0).fit(members.where(~F.col("held_out")), root)
+    squared = F.pow(F.greatest("prediction", F.lit(0.0)), 2)
+    scores, fit = checkpoint_with_totals(
+        model.transform(members).select("member_id", "held_out", outcome, "prediction"),
+        mean=F.avg(squared),
+        spread=F.avg(F.when(~F.col("held_out"), F.pow(root - F.col("prediction"), 2))),
     )
-    risk = F.col("prediction") / totals["mean"] if totals["mean"] else F.lit(1.0)
+    mean, spread = fit["mean"] or 0.0, fit["spread"] or 0.0
+    risk = (squared + spread) / (mean + spread) if mean + spread else F.lit(1.0)
     return scores.withColumn("risk_score", risk).drop("prediction")

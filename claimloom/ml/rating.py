@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -32,11 +33,11 @@ class RatingSpec:
 
     ``features`` are numeric or boolean expressions; null counts as 0. ``factors`` maps each column with many
     values to the weight of the prior that it has no effect, and is applied in order. Adjustments are added
-    under the gaussian family and multiplied under the others. ``fallback`` is predicted if there is nothing
-    to learn from.
+    under the gaussian family and multiplied under the binomial. ``ridge`` is relative to the label's spread.
+    ``fallback`` is predicted if there is nothing to learn from.
     """
 
-    family: str
+    family: Literal["gaussian", "binomial"]
     features: Sequence[Column]
     factors: Mapping[str, float] = field(default_factory=dict)
     ridge: float = 1e-4
@@ -61,10 +62,12 @@ class RatingSpec:
 
     def fit(self, rows: DataFrame, label: Column) -> RatingModel:
         labelled = self.with_vector(rows).select("features", *self.factors, label.cast("double").alias("label"))
-        training, seen = checkpoint_with_totals(labelled, lowest=F.min("label"), highest=F.max("label"))
+        training, seen = checkpoint_with_totals(
+            labelled, lowest=F.min("label"), highest=F.max("label"), spread=F.stddev_pop("label")
+        )
         if seen["lowest"] == seen["highest"]:
             return RatingModel(self, constant=self.fallback if seen["lowest"] is None else seen["lowest"])
-        glm = GeneralizedLinearRegression(family=self.family, regParam=self.ridge, tol=1e-4).fit(training)
+        glm = GeneralizedLinearRegression(family=self.family, regParam=self.ridge * seen["spread"]).fit(training)
         return RatingModel(self, glm, self._adjustments(glm.transform(training)) if self.factors else {})
 
     def _adjustments(self, fitted: DataFrame) -> dict[str, DataFrame]:

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.latest import latest_rows
-from claimloom.sources.tables import Table
+from claimloom.sources.tables import Mark, Table
 
 COHORT = "cohort"
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> int:
+def upsert(
+    table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str], mark: Mark | None = None, **extra: Column
+) -> int:
     """Insert new keys and keep the greatest version, by ``order``, of known ones; return the rows written.
 
     The table is partitioned by the merge that first saw each key. Corrections mostly concern recent keys,
@@ -28,4 +30,4 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[s
         touched = [row[COHORT] for row in known.select(COHORT).distinct().collect()]
         candidates = candidates.unionByName(stored.where(F.col(COHORT).isin(touched)))
     merged = latest_rows(candidates, keys, order, **extra, **{COHORT: F.min(COHORT)})
-    return table.write(merged, "append", [COHORT], replacing=touched)
+    return table.write(merged, "append", [COHORT], mark, replacing=touched)

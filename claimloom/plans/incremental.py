@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from claimloom.functions.dates import timestamp_literal
 from claimloom.functions.measures import count_total, money_totals
 from claimloom.model.marts import MART_COLUMNS, MART_KEYS, payer_month_mart
 from claimloom.operators.columns import stack
-from claimloom.operators.latest import split_by_arrival
+from claimloom.operators.latest import ALL, LATEST, select_batch, split_by_arrival
 from claimloom.operators.merge import upsert
+from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import HEADER_VERSION_ORDER, ClaimsData
 from claimloom.sources.schemas import DELIVERED_CLAIM_ID, LINE_AMOUNTS, LINE_MEASURES
 from claimloom.sources.tables import Mark, Table
@@ -28,24 +30,26 @@ CURRENT_HEADER_COLUMNS = (
     "run_id",
 )
 LINE_KEYS = ("claim_id", "service_line_number")
+
+CURRENT_HEADERS = "claims_header_current"
+CURRENT_LINES = "claims_lines_current"
 CURRENT_MART = "mart_payer_month_current"
 
 
-def merge_headers(table: Table, headers: DataFrame) -> int:
+def merge_headers(table: Table, headers: DataFrame, mark: Mark | None = None) -> int:
     """Merge a load of header rows into the table of current headers. An older version never wins."""
     versions = ClaimsData({"claims_header": headers}).header_versions(*CURRENT_HEADER_COLUMNS)
-    rows = versions.withColumnRenamed("ingestion_timestamp", "last_ingested").withColumn(
-        "first_ingested", F.col("last_ingested")
-    )
+    rows = versions.withColumns(dict.fromkeys(("first_ingested", "last_ingested"), F.col("ingestion_timestamp")))
     order = ("last_ingested", DELIVERED_CLAIM_ID)
-    return upsert(table, rows, ["claim_id"], order, first_ingested=F.min("first_ingested"))
+    first = F.min("first_ingested")
+    return upsert(table, rows.drop("ingestion_timestamp"), ["claim_id"], order, mark, first_ingested=first)
 
 
-def merge_lines(table: Table, lines: DataFrame) -> int:
+def merge_lines(table: Table, lines: DataFrame, mark: Mark | None = None) -> int:
     """Merge a load of lines into the table of current lines. Within one load, the greater amounts win."""
-    arrival = F.col("ingestion_timestamp").alias("last_ingested")
-    rows = ClaimsData({"claims_lines": lines}).typed("claims_lines", *LINE_KEYS, "procedure_code", *LINE_AMOUNTS, arrival)
-    return upsert(table, rows.dropna(subset=LINE_KEYS), LINE_KEYS, ("last_ingested", *LINE_AMOUNTS, "procedure_code"))
+    columns = (*LINE_KEYS, "procedure_code", *LINE_AMOUNTS, F.col("ingestion_timestamp").alias("last_ingested"))
+    rows = ClaimsData({"claims_lines": lines}).typed("claims_lines", *columns).dropna(subset=LINE_KEYS)
+    return upsert(table, rows, LINE_KEYS, ("last_ingested", *LINE_AMOUNTS, "procedure_code"), mark)
 
 
 class IncrementalMart:
@@ -126,11 +130,33 @@ class IncrementalMart:
         return moves.dropna(subset=["header", "line_count"]).select("header.*", "claims_cnt", *LINE_MEASURES)
 
 
+def apply_load(run: Run, batch: str = LATEST) -> None:
+    """Bring the current headers, the current lines and the mart up to date with one bronze load."""
+    bronze, silver = run.warehouse.bronze, run.warehouse.silver
+    if batch == ALL:
+        raise ValueError("Loads are applied one at a time, so that none is counted twice")
+    with run.logging_failure(Step("silver", "claims_lines", CURRENT_LINES, batch=batch)):
+        lines, batch = select_batch(bronze["claims_lines"], batch, "claims_lines")
+        headers = bronze["claims_header"].where(F.col("run_id") == batch)
+
+    def step(layer: str, target: str, store: Callable[[], int]) -> Step:
+        return Step(layer, "bronze", target, lambda: Counts(None, store()), batch)
+
+    mart = IncrementalMart(run.warehouse.gold)
+    run.perform_together(
+        [
+            step("silver", CURRENT_HEADERS, lambda: merge_headers(silver.table(CURRENT_HEADERS), headers, run.mark)),
+            step("silver", CURRENT_LINES, lambda: merge_lines(silver.table(CURRENT_LINES), lines, run.mark)),
+            step("gold", CURRENT_MART, lambda: mart.apply(Mark(f"load {batch}"), headers, lines)),
+        ]
+    )
+
+
 def claim_header_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, merges: int = 3
 ) -> DataFrame:
     """Merge all header loads, oldest first, into the stored table of current headers, and return it."""
-    table = Warehouse.at(spark, warehouse_dir).silver.table("claims_header_current")
+    table = Warehouse.at(spark, warehouse_dir).silver.table(CURRENT_HEADERS)
     for loads in split_by_arrival(Layer(spark, data_dir)["claims_header"], merges):
         merge_headers(table, loads)
     return table.read().select("claim_id", *CURRENT_HEADER_COLUMNS, "first_ingested", "last_ingested")
@@ -140,7 +166,7 @@ def claim_line_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, merges: int = 3
 ) -> DataFrame:
     """Merge all line loads, oldest first, into the stored table of current lines, and return it."""
-    table = Warehouse.at(spark, warehouse_dir).silver.table("claims_lines_current")
+    table = Warehouse.at(spark, warehouse_dir).silver.table(CURRENT_LINES)
     for loads in split_by_arrival(Layer(spark, data_dir)["claims_lines"], merges):
         merge_lines(table, loads)
     return table.read().select(*LINE_KEYS, "procedure_code", *LINE_AMOUNTS, "last_ingested")

@@ -1,4 +1,4 @@
-"""Checks on the delivered tables: repeated keys, unmatched references and unreadable values."""
+"""Checks on the delivered tables: repeated keys, unmatched links and unreadable values."""
 
 from __future__ import annotations
 

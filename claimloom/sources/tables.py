@@ -4,7 +4,7 @@ Spark's own overwrite deletes a table before it writes the new one, so a job tha
 leaves nothing to read. Here every write is an ordinary Parquet write into a new folder; once it has
 finished, a small version file names the folders that now make up the table::
 
-    <table>/write=<id>/...parquet
+    <table>/write_id=<id>/...parquet
     <table>/_versions/0000000007.json
 
 Nothing is ever deleted, and a table takes one writer at a time.
@@ -27,6 +27,8 @@ from claimloom.sources.files import Folder
 
 WRITE_MODES = ("append", "overwrite")
 
+_WRITE_ID = "write_id"
+
 
 class Mark(NamedTuple):
     """Identifies a write so that a retry does not repeat it: a run or stream, and its batch number."""
@@ -72,7 +74,7 @@ class Table:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
-        return rows.select(*(f"`{name}`" for name in schema.names)) if version.partition_by else rows.drop("write")
+        return rows.select(*(f"`{name}`" for name in schema.names)) if version.partition_by else rows.drop(_WRITE_ID)
 
     def write(
         self,
@@ -114,10 +116,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention job may remove while no job runs."""
         used = {name.split("/")[0] for name in self.version().folders}
-        return [f"{self.path}/{name}" for name in self.folder.names("write=*") if name not in used]
+        return [f"{self.path}/{name}" for name in self.folder.names(f"{_WRITE_ID}=*") if name not in used]
 
     def _write_files(self, rows: DataFrame, partition_by: list[str]) -> tuple[list[str], int]:
-        name, written = f"write=w{uuid.uuid4().hex}", Observation()
+        name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
         folders = [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")] if partition_by else [name]

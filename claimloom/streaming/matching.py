@@ -37,11 +37,12 @@ class HotClaims(NamedTuple):
 
 
 def find_hot_claims(lines: DataFrame, headers: DataFrame, min_rows: int = 10_000, limit: int = 200) -> HotClaims:
-    """The busiest claim ids in stored history. Any other id holds under ``1 / limit`` of the rows."""
-    ids = {side: rows.select(blank_to_null(F.col("claim_id")).alias("claim_id")) for side, rows in zip(HotClaims._fields, (lines, headers))}
-    counts = stack_labelled(ids, "side").dropna().groupBy("side", "claim_id").count().where(F.col("count") >= min_rows)
+    """The busiest claim ids in stored history. Any other id is small, or holds under ``1 / limit`` of the rows."""
+    claim_id = blank_to_null(F.col("claim_id")).alias("claim_id")
+    ids = stack_labelled({"lines": lines.select(claim_id), "headers": headers.select(claim_id)}, "side").dropna()
+    counts = ids.groupBy("side", "claim_id").count().where(F.col("count") >= min_rows)
     busiest = counts.orderBy(F.desc("count"), "side", "claim_id").head(limit)
-    return HotClaims(*([row.claim_id for row in busiest if row.side == side] for side in ids))
+    return HotClaims(*([row.claim_id for row in busiest if row.side == side] for side in ("lines", "headers")))
 
 
 def _salted(rows: DataFrame, hot: HotClaims, side: str) -> DataFrame:

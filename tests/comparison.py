@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.definitions import definition_of
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -44,3 +50,26 @@ def assert_same_rows(result: pa.Table, connection: duckdb.DuckDBPyConnection, sq
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_same, got_row, wanted_row, inexact)), f"{got_row} instead of {wanted_row}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+    return _ordered(rows, [False] * len(columns or result.columns))
+
+
+def assert_matches_definition(spark: SparkSession, query: Callable[..., DataFrame], folder: str | Path) -> None:
+    """The query returns what its plain-SQL definition returns over the same tables."""
+    assert_same_rows(query(spark, str(folder)).toArrow(), connect(folder), definition_of(query))
+
+
+def start_ahead(request: pytest.FixtureRequest, check: Callable[..., None], threads: int = 4) -> Iterator[dict]:
+    """Run ``check`` for the parameters of every selected test that uses the calling fixture, several at a time.
+
+    On small tables a query mostly waits for planning, so this shortens the suite severalfold. Yields the
+    futures by test id.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(threads) as pool:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
