@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom import catalog
-from claimloom.errors import InputError
+from claimloom.errors import InputError, MissingTableError
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.operators.latest import ALL, LATEST
 from claimloom.plans.bronze import run_bronze
@@ -21,7 +21,7 @@ from claimloom.plans.incremental import apply_load
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import backfill, run_silver
 from claimloom.plans.workflow import run_all
-from claimloom.quality.report import publish_report
+from claimloom.quality.report import failed_checks, publish_report
 from claimloom.reports.operations import latest_steps, step_health
 from claimloom.session import build_session
 from claimloom.sources.tables import WRITE_MODES
@@ -96,9 +96,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the HTML validation report; fail if money does not reconcile or a table is missing."""
     path, checks = publish_report(Run(Warehouse(spark, options.warehouse)), options.to)
     print(f"Report: {path}")
-    status = F.col("status")
-    failures = checks.where((status == "MISSING") | ((status == "DIFFERS") & (F.col("section") != "rows"))).count()
-    if failures:
+    if failures := failed_checks(checks).count():
         raise ValidationFailed(f"{failures} checks failed")
 
 
@@ -112,9 +110,23 @@ def _log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return latest_steps(warehouse.run_log.read()).orderBy(F.desc("end_time"))
 
 
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the named tables, then list the folders that no table uses any more. Nothing is deleted."""
+    warehouse = Warehouse(spark, options.warehouse)
+    tables = {f"{label}.{name}": layer.table(name) for label, layer in warehouse.layers.items() for name in layer}
+    for name in options.compact:
+        if name not in tables:
+            raise MissingTableError(f"Table not found: {name}")
+        tables[name].compact()
+    for table in tables.values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a report on a layer or a folder of Parquet extracts."""
-    result = catalog.reports()[options.name](spark, options.tables)
+    report = catalog.reports()[options.name]
+    result = report(spark, options.tables, **catalog.parse_settings(report, options.set))
     if options.output is None:
         return result
     result.write.parquet(options.output)
@@ -187,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--to", required=True, help="folder for the report")
     command = add("log", _log, "warehouse")
     command.add_argument("--view", choices=("latest", "health", "issues"), default="latest")
+    command = add("tidy", _tidy, "warehouse")
+    command.add_argument("--compact", nargs="+", default=(), metavar="LAYER.TABLE", help="stop their streams first")
     command = add("stream", _stream, "warehouse")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which files arrive")
@@ -194,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("report", _report)
     command.add_argument("name", choices=catalog.reports(), metavar="NAME", help="see the 'reports' command")
     command.add_argument("--tables", required=True, help="a bronze or silver layer, or a folder of <table>.parquet")
+    command.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="settings, e.g. limit=20")
     command.add_argument("--output", help="new folder for the result as Parquet; default: print it")
     commands.add_parser("reports", help="List the reports.")
     return parser

@@ -47,6 +47,7 @@ def covered_months(start: Column | str, end: Column | str, horizon: date = REPOR
     return F.greatest(whole_months + reaches_last_month, F.lit(0))
 
 
-def epoch_micros(timestamp: Column | str) -> Column:
-    """Microseconds since 1970 of a zoneless UTC timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), timestamp)
+def utc_instant(timestamp: Column) -> Column:
+    """The instant that a zoneless UTC timestamp names. A cast would read it in the session's time zone."""
+    since_1970 = timestamp - timestamp_literal(datetime(1970, 1, 1))
+    return F.timestamp_seconds(since_1970.cast("decimal(18,6)"))

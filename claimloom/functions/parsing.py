@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 _YEAR = "(?!0000)[0-9]{4}"
+_MONTH = "(?:0[1-9]|1[0-2])"
+_DAY = "[0-3][0-9]"
 
 
 def _written_as(text: Column, pattern: str) -> Column:
@@ -31,22 +33,23 @@ def whole_number(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A real date written ``yyyy-MM-dd``."""
-    return F.when(_written_as(text, f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"), text.try_cast("date"))
+    return F.when(_written_as(text, f"{_YEAR}-{_MONTH}-{_DAY}"), text.try_cast("date"))
 
 
 def dates_by_layout(text: Column) -> dict[str, Column]:
-    """The date that each accepted layout reads from ``text``, in order of precedence."""
-    trimmed = F.trim(text)
+    """The date that each accepted layout reads from ``text``, in order of precedence.
 
-    def read(pattern: str, separator: str, month: int, day: int) -> Column:
-        parts = (F.split_part(trimmed, F.lit(separator), F.lit(place)) for place in (3, month, day))
-        return F.when(_written_as(text, pattern + _YEAR), F.concat_ws("-", *parts).try_cast("date"))
+    ``M/d/yyyy`` takes one or two digits, and so includes ``MM/dd/yyyy``.
+    """
+
+    def read(pattern: str, as_iso: str) -> Column:
+        return F.when(_written_as(text, pattern), F.regexp_replace(text, pattern, as_iso).try_cast("date"))
 
     return {
         "yyyy-MM-dd": iso_date(text),
-        "M/d/yyyy": read("[0-9]{1,2}/[0-9]{1,2}/", "/", month=1, day=2),
-        "dd-MM-yyyy": read("[0-9]{2}-[0-9]{2}-", "-", month=2, day=1),
-        "dd/MM/yyyy": read("[0-9]{2}/[0-9]{2}/", "/", month=2, day=1),
+        "M/d/yyyy": read(f"({_MONTH}|[1-9])/([0-9][0-9]?)/({_YEAR})", "$3-$1-$2"),
+        "dd-MM-yyyy": read(f"({_DAY})-({_MONTH})-({_YEAR})", "$3-$2-$1"),
+        "dd/MM/yyyy": read(f"({_DAY})/({_MONTH})/({_YEAR})", "$3-$2-$1"),
     }
 
 

@@ -53,6 +53,21 @@ def is_rx_claim(column: str = "claim_type") -> Column:
     return F.when(F.upper(column).isin(*PHARMACY_CLAIM_TYPES), 1).otherwise(0)
 
 
+def is_billed() -> Column:
+    """A line that asks for money and has been settled."""
+    return (F.col("line_charge") > 0) & F.isnotnull("line_paid")
+
+
+def is_denied() -> Column:
+    """A billed line on which nothing was paid."""
+    return F.col("line_paid") == 0
+
+
+def is_priced() -> Column:
+    """A line that gives a price per unit; reversals and lines without units do not."""
+    return (F.col("line_charge") > 0) & (F.col("units") > 0)
+
+
 def place_bucket(column: str = "place_of_service_code") -> Column:
     """The code itself for a common place of service, else ``OTHER``."""
     return F.when(F.col(column).isin(*COMMON_PLACES), F.col(column)).otherwise("OTHER")

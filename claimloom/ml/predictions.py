@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import age_in_years
 from claimloom.functions.keys import stable_key
 from claimloom.functions.measures import money_total
-from claimloom.functions.rules import COMMON_PLACES, PAYERS, is_rx_claim
+from claimloom.functions.rules import COMMON_PLACES, PAYERS, is_billed, is_denied, is_priced, is_rx_claim
 from claimloom.ml.rating import RatingSpec, indicators
 from claimloom.operators.joins import lookup
 from claimloom.reports.members import demographics, with_eligibility_gap
@@ -56,11 +56,12 @@ def claim_cost_prediction(spark: SparkSession, data_dir: str, training_year: int
     """
     data = ClaimsData.open(spark, data_dir)
     first_listed = F.min(F.struct(F.isnull("diagnosis_seq"), "diagnosis_seq", "diagnosis_code"))["diagnosis_code"]
-    diagnoses = data.diagnoses("diagnosis_seq").groupBy("claim_id")
+    per_claim = data.diagnoses("diagnosis_seq").groupBy("claim_id")
+    diagnoses = per_claim.agg(F.count("*").alias("diagnoses"), F.upper(first_listed).alias("diagnosis"))
     columns = (*_SETTING, "rendering_npi", "service_from_date", "service_to_date")
     claims = (
         data.claims_with_totals(columns, ("line_charge",), "inner")
-        .join(diagnoses.agg(F.count("*").alias("diagnoses"), F.upper(first_listed).alias("diagnosis")), "claim_id", "left")
+        .join(diagnoses, "claim_id", "left")
         .withColumn("chapter", F.substring("diagnosis", 1, 1))
     )
     training, scoring = _split_years(claims, training_year)
@@ -79,8 +80,9 @@ def claim_cost_prediction(spark: SparkSession, data_dir: str, training_year: int
 def procedure_cost_prediction(spark: SparkSession, data_dir: str, training_year: int = TRAINING_YEAR) -> DataFrame:
     """Each line's charge as predicted from its procedure, units, provider and setting, beside the actual one."""
     line_columns = ("service_line_number", "procedure_code", "units", "line_charge")
-    lines = ClaimsData.open(spark, data_dir).claim_lines(line_columns, (*_SETTING, "rendering_npi", "service_from_date"))
-    training, scoring = _split_years(lines.where((F.col("line_charge") > 0) & (F.col("units") > 0)), training_year)
+    claim_columns = (*_SETTING, "rendering_npi", "service_from_date")
+    lines = ClaimsData.open(spark, data_dir).claim_lines(line_columns, claim_columns, where=is_priced())
+    training, scoring = _split_years(lines, training_year)
     spec = RatingSpec("gaussian", _setting_features(), {"procedure_code": 0.25, "rendering_npi": 2})
     model = spec.fit(training, F.log("line_charge") - F.log("units"))
     predicted = F.exp("prediction") * F.col("units")
@@ -91,10 +93,8 @@ def denial_prediction(spark: SparkSession, data_dir: str, training_year: int = T
     """The probability that a billed line is denied, from its payer, eligibility, procedure and provider."""
     data = ClaimsData.open(spark, data_dir)
     claims = with_eligibility_gap(data, data.claims("member_id", "payer_type", "service_from_date", "rendering_npi"))
-    billed = data.lines("service_line_number", "procedure_code", "line_charge", "line_paid").where(
-        (F.col("line_charge") > 0) & F.isnotnull("line_paid")
-    )
-    lines = lookup(billed, claims.drop("member_id"), "claim_id", "inner").withColumn("denied", F.col("line_paid") == 0)
+    billed = data.lines("service_line_number", "procedure_code", "line_charge", "line_paid", where=is_billed())
+    lines = lookup(billed, claims.drop("member_id"), "claim_id", "inner").withColumn("denied", is_denied())
     training, scoring = _split_years(lines.drop("line_paid"), training_year)
     features = [
         *indicators(F.col("payer_type"), PAYERS.values()),

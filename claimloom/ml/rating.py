@@ -5,20 +5,23 @@ procedure or the provider. MLlib's GLM fits the first kind. Each value of the se
 adjustment from its own experience, shrunk towards none where that experience is thin (Ohlsson and Johansson,
 2010). Those adjustments are tables built by aggregation and applied by join, so the vocabulary is not
 bounded by one machine's memory, and null or unseen values simply get no adjustment.
+
+The training rows are read once. Rows that agree in every feature and factor form one weighted cell, which
+gives the same fit, and all further passes go over the cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.session import checkpoint, checkpoint_with_totals
 
 
@@ -43,9 +46,10 @@ class RatingSpec:
     ridge: float = 1e-4
     fallback: float = 0.0
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        values = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in self.features)
-        return rows.withColumn("features", array_to_vector(F.array(*values)))
+    def feature_values(self) -> dict[str, Column]:
+        """Each feature as a number, by the name of its column."""
+        zero = F.lit(0.0)
+        return {f"_x{place}": F.coalesce(value.cast("double"), zero) for place, value in enumerate(self.features)}
 
     def adjusted(self, prediction: Column, count: Column | int = 1) -> Column:
         """A prediction, or the sum of ``count`` of them, under the joined ``adjustment``."""
@@ -61,44 +65,58 @@ class RatingSpec:
         return (observed + prior) / (expected + prior)
 
     def fit(self, rows: DataFrame, label: Column) -> RatingModel:
-        labelled = self.with_vector(rows).select("features", *self.factors, label.cast("double").alias("label"))
-        training, seen = checkpoint_with_totals(
-            labelled, lowest=F.min("label"), highest=F.max("label"), spread=F.stddev_pop("label")
-        )
-        if seen["lowest"] == seen["highest"]:
-            return RatingModel(self, constant=self.fallback if seen["lowest"] is None else seen["lowest"])
-        glm = GeneralizedLinearRegression(family=self.family, regParam=self.ridge * seen["spread"]).fit(training)
-        return RatingModel(self, glm, self._adjustments(glm.transform(training)) if self.factors else {})
-
-    def _adjustments(self, fitted: DataFrame) -> dict[str, DataFrame]:
+        """Learn to predict ``label``, which must not be null, from the features and factors of ``rows``."""
+        features = self.feature_values()
         cells = checkpoint(
-            fitted.groupBy(*self.factors).agg(
-                F.count("*").alias("rows"), F.sum("label").alias("observed"), F.sum("prediction").alias("expected")
-            )
+            rows.withColumns(features)
+            .groupBy(*features, *self.factors)
+            .agg(F.count("*").alias("rows"), F.sum(label.cast("double")).alias("observed"))
         )
-        tables = {}
+        model, tables = self._fit_glm(cells, list(features)), {}
+        cells = cells.select(*self.factors, "rows", "observed", (model.base() * F.col("rows")).alias("expected"))
         for factor, prior in self.factors.items():
             values = cells.dropna(subset=factor).groupBy(factor)
-            tables[factor] = checkpoint(values.agg(self.adjustment(prior).alias("adjustment")))
+            tables[factor], _ = checkpoint_for_lookup(values.agg(self.adjustment(prior).alias("adjustment")))
             expected = self.adjusted(F.col("expected"), F.col("rows"))
             cells = lookup(cells, tables[factor], factor).withColumn("expected", expected).drop("adjustment")
-        return tables
+        return replace(model, adjustments=tables)
+
+    def _fit_glm(self, cells: DataFrame, features: list[str]) -> RatingModel:
+        means = cells.groupBy(*features).agg(
+            F.sum("rows").alias("weight"), (F.sum("observed") / F.sum("rows")).alias("label")
+        )
+        profiles, seen = checkpoint_with_totals(
+            means.select(array_to_vector(F.array(*features)).alias("features"), "weight", "label"),
+            lowest=F.min("label"),
+            highest=F.max("label"),
+            spread=F.stddev_pop("label"),
+        )
+        if seen["lowest"] == seen["highest"]:
+            return RatingModel(self, self.fallback if seen["lowest"] is None else seen["lowest"])
+        penalty = self.ridge * seen["spread"]
+        glm = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=penalty).fit(profiles)
+        return RatingModel(self, glm.intercept, glm.coefficients.toArray().tolist())
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted model: the GLM, or a constant if the labels did not vary, and one adjustment table per factor."""
+    """A fitted model. Without coefficients the labels did not vary, and ``intercept`` is the prediction."""
 
     spec: RatingSpec
-    glm: GeneralizedLinearRegressionModel | None = None
+    intercept: float
+    coefficients: Sequence[float] = ()
     adjustments: Mapping[str, DataFrame] = field(default_factory=dict)
-    constant: float = 0.0
+
+    def base(self) -> Column:
+        """The GLM's prediction as plain arithmetic on the feature columns."""
+        terms = (F.col(f"_x{place}") * weight for place, weight in enumerate(self.coefficients))
+        linear = sum(terms, F.lit(float(self.intercept)))
+        return 1 / (1 + F.exp(-linear)) if self.coefficients and self.spec.family == "binomial" else linear
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the expected label."""
-        if self.glm is None:
-            return rows.withColumn("prediction", F.lit(float(self.constant)))
-        scored = self.glm.transform(self.spec.with_vector(rows)).drop("features")
+        features = self.spec.feature_values()
+        scored = rows.withColumns(features).withColumn("prediction", self.base()).drop(*features)
         for factor, table in self.adjustments.items():
             prediction = self.spec.adjusted(F.col("prediction"))
             scored = lookup(scored, table, factor).withColumn("prediction", prediction).drop("adjustment")

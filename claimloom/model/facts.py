@@ -12,11 +12,11 @@ from claimloom.functions.keys import stable_key
 from claimloom.functions.rules import is_rx_claim, payer_key
 from claimloom.operators.cleaning import impute_zeros, measure_columns
 from claimloom.operators.joins import lookup
+from claimloom.sources.schemas import ELIGIBILITY_DATES
 
 # Business keys stay on the claim fact, so that later tables need not pick the latest header again.
 CLAIM_BUSINESS_KEYS = ("payer_type", "member_id", "rendering_npi", "place_of_service_code")
 CLAIM_COLUMNS = (*CLAIM_BUSINESS_KEYS, "service_from_date", "service_to_date", "claim_type")
-ELIGIBILITY_DATES = ("eligibility_start_date", "eligibility_end_date")
 
 
 def keep_listed(rows: DataFrame, dimension: DataFrame, column: str, *attributes: str) -> DataFrame:
@@ -57,16 +57,16 @@ def line_fact(lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenu
     """
     dated = claims.select("claim_id", date_key("service_from_date").alias("date_key"))
     rows = keep_listed(lines, dated, "claim_id", "date_key")
-    rows = keep_listed(rows, procedures, "procedure_code")
-    rows = keep_listed(rows, revenue_codes, "revenue_code")
+    rows = lookup(rows, procedures.select("procedure_code", "procedure_code_key"), "procedure_code")
+    rows = lookup(rows, revenue_codes.select("revenue_code", "revenue_code_key"), "revenue_code")
     keyed = rows.select(
         stable_key("claim_id", "service_line_number").alias("claim_fact_line_key"),
         _key_if_listed("claim_id").alias("claim_fact_header_key"),
         "date_key",
         "claim_id",
         "service_line_number",
-        _key_if_listed("procedure_code").alias("procedure_code_key"),
-        _key_if_listed("revenue_code").alias("revenue_code_key"),
+        "procedure_code_key",
+        "revenue_code_key",
         *measure_columns(lines),
         F.col("run_id").alias("bronze_run_id"),
     )

@@ -28,8 +28,8 @@ def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
     carry a ``claims_cnt`` other than 1, such as -1 beside negated totals to take a claim out.
     """
     claims = F.col("claims_cnt") if "claims_cnt" in claim_totals.columns else F.lit(1)
-    months = claim_totals.groupBy(known_payer().alias("payer_type"), year_month("service_from_date").alias("year_month"))
-    totals = months.agg(
+    month = F.trunc("service_from_date", "month").alias("month")
+    totals = claim_totals.groupBy(known_payer().alias("payer_type"), month).agg(
         count_total(claims).alias("claims_cnt"),
         money_total("line_charge").alias("billed_amount"),
         money_total("line_allowed").alias("line_allowed"),
@@ -37,7 +37,8 @@ def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
         count_total("units").alias("units"),
     )
     unpaid = (F.col("billed_amount") - F.col("paid_amount")).cast(MONEY_TOTAL)
-    return totals.withColumns({"payer_key": payer_key(), "unpaid_amount": unpaid}).select(*MART_COLUMNS)
+    derived = {"payer_key": payer_key(), "year_month": year_month("month"), "unpaid_amount": unpaid}
+    return totals.withColumns(derived).select(*MART_COLUMNS)
 
 
 def describe_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:

@@ -15,15 +15,17 @@ from claimloom.sources.schemas import LINE_MEASURES
 
 # The tables of one group can be built side by side, and build on those of the groups before.
 BUILD_ORDER = (
-    (*LISTED_DIMENSIONS, "dim_payers", "fact_membership"),
-    ("fact_claim_header",),
-    ("fact_claim_line", "fact_claim_header_view", "bridge_claim_diagnosis", "dim_date"),
-    ("fact_claim_line_view", "mart_payer_month"),
+    (*LISTED_DIMENSIONS, "dim_payers"),
+    ("fact_claim_header", "fact_membership"),
+    ("fact_claim_header_view", "fact_claim_line", "dim_date"),
+    ("fact_claim_line_view", "bridge_claim_diagnosis", "mart_payer_month"),
 )
 GOLD_TABLES = tuple(name for group in BUILD_ORDER for name in group)
 
+# The header columns that the flat tables show or look up.
+DESCRIBED_COLUMNS = (*facts.CLAIM_BUSINESS_KEYS, "service_from_date", "claim_type")
+
 _LINE_COLUMNS = ("service_line_number", "procedure_code", "revenue_code")
-_DESCRIBED_COLUMNS = (*facts.CLAIM_BUSINESS_KEYS, "service_from_date", "claim_type")
 
 
 class StarSchema:
@@ -53,44 +55,56 @@ class StarSchema:
         return dimensions.date_dimension(self._claims("service_from_date"))
 
     def fact_membership(self) -> DataFrame:
-        spans = self.data.typed("members", "member_id", "payer_type", *facts.ELIGIBILITY_DATES)
-        return facts.membership_fact(spans, self.horizon)
+        return facts.membership_fact(self.data.spans(), self.horizon)
 
     def fact_claim_header(self) -> DataFrame:
         listed = map(self.table, ("dim_members", "dim_providers", "dim_place_of_service"))
         return facts.claim_fact(self._claims(*facts.CLAIM_COLUMNS), *listed)
 
     def fact_claim_line(self) -> DataFrame:
-        lines = self.data.lines(*_LINE_COLUMNS, *measure_columns(self.data.table("claims_lines")), "run_id")
+        lines = self._lines(*measure_columns(self.data.table("claims_lines")), "run_id")
         listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes"))
         return facts.line_fact(lines, self._claims("service_from_date"), *listed)
 
     def bridge_claim_diagnosis(self) -> DataFrame:
-        diagnoses = self.data.diagnoses("diagnosis_seq")
+        diagnoses = self.data.spread("claims_diagnosis", "claim_id").diagnoses("diagnosis_seq")
         return facts.diagnosis_bridge(diagnoses, self._claims("service_from_date"), self.table("dim_diagnosis_codes"))
 
     def fact_claim_header_view(self) -> DataFrame:
-        described = self._described(self._claim_totals(*_DESCRIBED_COLUMNS))
-        return marts.claim_header_view(described, self.table("dim_place_of_service"))
+        return self.header_view_of(self.claim_totals(*DESCRIBED_COLUMNS))
 
     def fact_claim_line_view(self) -> DataFrame:
-        described = self._stored_header_view() or self._described(self._claims(*_DESCRIBED_COLUMNS))
+        if "fact_claim_header_view" in self.stored:
+            described = self._stored_header_view()
+        else:
+            described = self._described(self._claims(*DESCRIBED_COLUMNS))
         listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes", "dim_place_of_service"))
-        return marts.claim_line_view(self.data.lines(*_LINE_COLUMNS, *LINE_MEASURES), described, *listed)
+        return marts.claim_line_view(self._lines(*LINE_MEASURES), described, *listed)
 
     def mart_payer_month(self) -> DataFrame:
-        return marts.payer_month_mart(self._stored_header_view() or self._claim_totals("payer_type", "service_from_date"))
+        if "fact_claim_header_view" in self.stored:
+            return marts.payer_month_mart(self._stored_header_view())
+        return marts.payer_month_mart(self.claim_totals("payer_type", "service_from_date"))
+
+    def claim_totals(self, *columns: str) -> DataFrame:
+        """The claims that have lines, with the named columns and their summed measures."""
+        return self._claims(*columns).join(self.data.line_totals(*LINE_MEASURES), "claim_id")
+
+    def header_view_of(self, claim_totals: DataFrame) -> DataFrame:
+        """The flat claim table for the given claim totals."""
+        return marts.claim_header_view(self._described(claim_totals), self.table("dim_place_of_service"))
 
     def _claims(self, *columns: str) -> DataFrame:
         fact = self.stored.get("fact_claim_header")
         return self.data.claims(*columns) if fact is None else fact.select("claim_id", *columns)
 
-    def _claim_totals(self, *columns: str) -> DataFrame:
-        return self._claims(*columns).join(self.data.line_totals(*LINE_MEASURES), "claim_id")
+    def _lines(self, *columns: str) -> DataFrame:
+        return self.data.spread("claims_lines", "claim_id").lines(*_LINE_COLUMNS, *columns)
 
     def _described(self, claims: DataFrame) -> DataFrame:
         return marts.describe_claims(claims, self.table("dim_members"), self.table("dim_providers"))
 
-    def _stored_header_view(self) -> DataFrame | None:
-        view = self.stored.get("fact_claim_header_view")
-        return view and view.toDF(*map(str.lower, view.columns)).withColumnRenamed("claim_date", "service_from_date")
+    def _stored_header_view(self) -> DataFrame:
+        """The stored flat table under the column names of the described claims it was made from."""
+        view = self.stored["fact_claim_header_view"]
+        return view.toDF(*map(str.lower, view.columns)).withColumnRenamed("claim_date", "service_from_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ REQUIRED_KEYS = ("claim_id", "member_id")
 MISSING_REQUIRED_KEY = "MISSING_REQUIRED_KEY"
 
 
+class Gated(NamedTuple):
+    """The two sides of a quality gate; together they are its input."""
+
+    passed: DataFrame
+    rejected: DataFrame
+
+
 def delivered_text(rows: DataFrame) -> list[str]:
     """The text columns that hold delivered values rather than lineage."""
     return [name for name, kind in rows.dtypes if kind == "string" and name not in VERBATIM_COLUMNS]
@@ -49,6 +57,15 @@ def standardize(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: cleaned(name) for name in delivered_text(rows)})
 
 
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on freshly parsed columns without parsing them twice.
+
+    Spark would move the filter ahead of the projection by copying the parsing into it. It does not move a
+    filter past a generator, so each row goes through one that yields just that row.
+    """
+    return rows.select(F.inline(F.array(F.struct("*")))).where(condition)
+
+
 def lacks_required_key(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> Column:
     """True where any of the required keys that ``rows`` has is null or blank."""
     lacking = F.lit(False)
@@ -57,10 +74,10 @@ def lacks_required_key(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) ->
     return lacking
 
 
-def split_on_required_keys(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> tuple[DataFrame, DataFrame]:
+def split_on_required_keys(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> Gated:
     """The rows that pass the key gate, and the others with their ``reject_reason``."""
     lacking = lacks_required_key(rows, keys)
-    return rows.where(~lacking), rows.where(lacking).withColumn("reject_reason", F.lit(MISSING_REQUIRED_KEY))
+    return Gated(rows.where(~lacking), rows.where(lacking).withColumn("reject_reason", F.lit(MISSING_REQUIRED_KEY)))
 
 
 def measure_columns(rows: DataFrame) -> list[str]:

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.session import checkpoint, checkpoint_with_totals
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and their number."""
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     stored, totals = checkpoint_with_totals(ordered.distinct(), links=F.count("*"))
     return stored, totals["links"]
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``node``, the ``component`` it joins: itself or a neighbour, whichever hashes lowest."""
+    ends = (f"named_struct('rank', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
+    offers = links.selectExpr(f"least({', '.join(ends)}) AS offer", "explode(array(a, b)) AS node")
+    return checkpoint_for_lookup(offers.groupBy("node").agg(F.expr("min(offer).node AS component")))[0]
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     joined = lookup(rows, leaders.toDF(column, "_leader"), column)
@@ -34,17 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining, count = _distinct_links(links)
     merges = []
     while count:
-        priority = [F.xxhash64(end, F.lit(len(merges))) for end in "ab"]
-        first = F.least(*(F.struct(rank.alias("rank"), F.col(end).alias("node")) for rank, end in zip(priority, "ab")))
-        ends = remaining.select(first.alias("first"), F.explode(F.array("a", "b")).alias("node"))
-        leaders = checkpoint(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
+        leaders = _leaders(remaining, seed=len(merges))
         merges.append(leaders)
         remaining, count = _distinct_links(_relabel(_relabel(remaining, "a", leaders), "b", leaders))
 
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
-    components = None
-    for leaders in reversed([nodes.withColumn("component", F.col("node")), *merges]):
-        components = leaders if components is None else _relabel(leaders, "component", components)
+    nodes = links.selectExpr("explode(array(a, b)) AS node").dropna().distinct()
+    components = nodes.withColumn("component", F.col("node"))
+    for leaders in merges:
+        components = _relabel(components, "component", leaders)
     return components
 
 
@@ -57,16 +61,14 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, dampi
     """
     node_count = max(nodes.count(), 1)
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = lookup(edges, sent, "source", "inner").select("source", "target", (F.col("weight") / F.col("sent")).alias("share"))
+    shares = lookup(edges, sent, "source", "inner").selectExpr("source", "target", "weight / sent AS share")
     shares = checkpoint(shares).repartition("source").persist()
     try:
         rows, score = shares, F.lit(1 / node_count)
         received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
         for _ in range(iterations):
-            received, totals = checkpoint_with_totals(
-                rows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("received")),
-                carried=F.sum("received"),
-            )
+            passed_on = rows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("received"))
+            received, totals = checkpoint_for_lookup(passed_on, carried=F.sum("received"))
             even_share = (1 - damping * (totals["carried"] or 0.0)) / node_count
             score = even_share + damping * F.coalesce("received", F.lit(0.0))
             rows = shares.join(received.withColumnRenamed("node", "source"), "source", "left")

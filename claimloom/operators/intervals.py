@@ -6,6 +6,8 @@ day, so the window that follows is bounded by the calendar however many rows the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from claimloom.operators.columns import stack
 from claimloom.operators.joins import lookup
 
 
-def span_coverage(points: DataFrame, spans: DataFrame, key: str, scope: str, day: str, start: str, end: str) -> DataFrame:
+def span_coverage(
+    points: DataFrame, spans: DataFrame, key: str, scope: str, day: str, start: str, end: str
+) -> DataFrame:
     """For each distinct ``key``, ``scope`` and ``day`` of the points, how the key's spans cover that day.
 
     ``has_spans`` tells whether the key has any span, ``covered`` whether one includes the day, and
@@ -59,3 +63,29 @@ def with_next_start(rows: DataFrame, key: str, start: str, end: str, id_column:
     opening = F.when(F.isnotnull("next_id"), F.struct(F.col("day").alias("next_start"), "next_id"))
     following = days.select(key, F.col("day").alias(end), F.min(opening).over(later_days).alias("_next"))
     return lookup(rows, following.select(key, end, "_next.*"), [key, end])
+
+
+def merge_intervals(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_days: int = 0, **values: Column
+) -> DataFrame:
+    """Join a key's date intervals into periods, where they overlap or at most ``max_gap_days`` lie between them.
+
+    Gives the keys, ``period`` from 1, its ``start`` and ``end``, ``gap_days`` since the period before, and the
+    sum of each value. Both ends are inclusive; rows that lack one, or end before they start, are no intervals.
+    """
+    starts = (
+        rows.where(F.col(start) <= F.col(end))
+        .groupBy(*keys, start)
+        .agg(F.max(end).alias(end), *(F.sum(value).alias(name) for name, value in values.items()))
+    )
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.datediff(start, reached) - 1
+    breaks = starts.withColumn("gap_days", F.when(gap > max_gap_days, gap))
+    numbered = breaks.withColumn("period", (F.count("gap_days").over(in_order) + 1).cast("int"))
+    return numbered.groupBy(*keys, "period").agg(
+        F.min(start).alias(start),
+        F.max(end).alias(end),
+        F.max("gap_days").alias("gap_days"),
+        *(F.sum(name).alias(name) for name in values),
+    )

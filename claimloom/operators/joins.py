@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.session import checkpoint
+from claimloom.session import checkpoint, checkpoint_with_totals
+
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+# What a row of a broadcast hash table takes up beside its text: generous figures, in bytes.
+_ROW_BYTES, _COLUMN_BYTES = 48, 16
 
 
 def lookup(
@@ -22,14 +28,32 @@ def lookup(
     the sort a prefix that tells apart ids which all begin alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    digest = {"_digest": F.xxhash64(*keys)}
-    partners = {name: f"_partner_{name}" for name in (*digest, *keys)}
-    matches = [
-        F.col(name).eqNullSafe(F.col(partner)) if null_safe and name in keys else F.col(name) == F.col(partner)
-        for name, partner in partners.items()
-    ]
-    joined = rows.withColumns(digest).join(table.withColumns(digest).withColumnsRenamed(partners), matches, how)
-    return joined.drop(*digest, *partners.values())
+    digest = f"xxhash64({', '.join(keys)})"
+    attributes = [f"`{name}`" for name in table.columns if name not in keys]
+    renamed = {key: f"_partner_{key}" for key in keys}
+    partners = table.selectExpr(f"{digest} AS _digest", *(f"{key} AS {renamed[key]}" for key in keys), *attributes)
+    equals = "<=>" if null_safe else "="
+    matches = " AND ".join([f"{digest} = _digest", *(f"{key} {equals} {renamed[key]}" for key in keys)])
+    return rows.join(partners, F.expr(matches), how).drop("_digest", *renamed.values())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get(_BROADCAST_SETTING).lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
+def checkpoint_for_lookup(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint a table of plain columns that is about to be joined, with whole-table aggregates.
+
+    Spark can only guess the size of a checkpoint, and guesses high. So the size is measured while the rows are
+    written: within the session's threshold the table is marked for broadcast, beyond it the join shuffles.
+    """
+    text = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(text, F.lit(_ROW_BYTES + _COLUMN_BYTES * len(table.columns)))
+    stored, measured = checkpoint_with_totals(table, _bytes=F.sum(row_bytes), **totals)
+    fits = (measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
+    return F.broadcast(stored) if fits else stored, measured
 
 
 def flag_matches(rows: DataFrame, values: DataFrame, on: str, flag: str) -> DataFrame:

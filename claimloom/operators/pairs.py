@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.columns import stack
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.session import checkpoint, checkpoint_with_totals
 
 _MASK_BITS = 63
@@ -80,7 +80,7 @@ def heavy_combinations(tags: DataFrame, events: DataFrame, group: str, min_share
     total = totals["occurrences"] or 0
     threshold = max(math.ceil(total * Fraction(str(min_share))), 1)
 
-    heavy = F.broadcast(weights.where(F.col("weight") >= threshold).select("is_tag", "value"))
+    heavy, _ = checkpoint_for_lookup(weights.where(F.col("weight") >= threshold).select("is_tag", "value"))
     per_group = (
         counted.join(heavy, ["is_tag", "value"], "left_semi")
         .groupBy(group)

@@ -51,9 +51,9 @@ def land(
     return table.write(rows.withColumns(lineage), mode, partition_by, Mark(run_id))
 
 
-def read_delivery(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivered file, or folder of parts, as text columns named after its headings."""
-    return with_clean_names(read_csv(spark, path, multiline=multiline), HEADING_RENAMES)
+    return with_clean_names(read_csv(spark, path), HEADING_RENAMES)
 
 
 def run_bronze(
@@ -62,7 +62,6 @@ def run_bronze(
     mode: str = "append",
     tables: Sequence[str] = BRONZE_TABLES,
     partition_by: Sequence[str] = (),
-    multiline: bool = True,
     count_rows: bool = False,
 ) -> DataFrame:
     """Land ``<source_dir>/<table>.csv`` for each table, and the constant payers; return the inventory.
@@ -76,14 +75,12 @@ def run_bronze(
         if name == "payers":
             rows, source_file = payers(run.spark), "payers"
         else:
-            rows, source_file = read_delivery(run.spark, f"{source.path}/{name}.csv", multiline), f"{name}.csv"
+            rows, source_file = read_delivery(run.spark, f"{source.path}/{name}.csv"), f"{name}.csv"
         written = land(rows, bronze.table(name), run.run_id, run.started, source_file, mode, partition_by)
         return Counts(written, written)
 
-    steps = [
-        Step("bronze", "constants" if name == "payers" else f"{source.path}/{name}.csv", name, partial(land_table, name))
-        for name in tables
-    ]
+    origins = {name: "constants" if name == "payers" else f"{source.path}/{name}.csv" for name in tables}
+    steps = [Step("bronze", origin, name, partial(land_table, name)) for name, origin in origins.items()]
     for step in steps:
         if step.target != "payers" and not source.has(f"{step.target}.csv"):
             with run.logging_failure(step):

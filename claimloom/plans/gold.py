@@ -16,7 +16,6 @@ from claimloom.model.star import BUILD_ORDER, GOLD_TABLES, StarSchema
 from claimloom.operators.columns import stack_labelled
 from claimloom.operators.latest import ALL, select_batch
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.plans.silver import unstored_silver
 from claimloom.quality.checks import GRAINS, record_duplicate_grain, repeated_keys
 from claimloom.quality.inventory import inventory
 from claimloom.sources.claims import ClaimsData
@@ -25,24 +24,39 @@ from claimloom.sources.warehouse import Layer, require_table
 
 LINEAGE_COLUMNS = ("gold_run_id", "gold_processed_timestamp")
 
+# The tables that lines can be taken from, and the columns that name and date a batch in each.
+BATCH_COLUMNS = {
+    "claims_clean": ("silver_run_id", "silver_processed_timestamp"),
+    "claims_lines": ("run_id", "ingestion_timestamp"),
+}
+
 # The delivered table whose grain each claim fact relies on.
 GRAIN_CHECKS = {"fact_claim_header": "claims_header", "fact_claim_line": "claims_lines"}
 
 
 def table_step(run: Run, star: StarSchema, name: str, mode: str = "overwrite", batch: str = ALL) -> Step:
-    """The step that stores one gold table. Repeated keys behind a claim fact are recorded, and stop nothing."""
+    """The step that stores one gold table, stamped with the run and its time."""
 
     def action() -> Counts:
         columns = map(str.upper, LINEAGE_COLUMNS) if name.endswith("_view") else LINEAGE_COLUMNS
         rows = star.table(name).withColumns(dict(zip(columns, (F.lit(run.run_id), timestamp_literal(run.started)))))
-        if name in GRAIN_CHECKS:
-            source = GRAIN_CHECKS[name]
-            record_duplicate_grain(run, name, GRAINS[source], repeated_keys(star.data, source).count())
         return Counts(None, run.warehouse.gold.table(name).write(rows, mode, mark=run.mark))
 
     return Step("gold", "silver", name, action, batch)
 
 
+def grain_step(run: Run, data: ClaimsData, fact: str, batch: str = ALL) -> Step:
+    """The step that records repeated keys behind a claim fact as an issue. Finding some stops nothing."""
+    source = GRAIN_CHECKS[fact]
+
+    def action() -> Counts:
+        keys = repeated_keys(data, source).count()
+        record_duplicate_grain(run, fact, GRAINS[source], keys)
+        return Counts(None, 1 if keys else 0)
+
+    return Step("quality", source, fact, action, batch)
+
+
 def build_gold(
     run: Run,
     data: ClaimsData,
@@ -50,43 +64,51 @@ def build_gold(
     mode: str = "overwrite",
     horizon: date = REPORTING_HORIZON,
     batch: str = ALL,
+    check_grain: bool = True,
 ) -> None:
     """Store the named gold tables. A dimension whose source lacks its id column is skipped."""
     if unknown := set(tables) - set(GOLD_TABLES):
         raise ValueError(f"Not gold tables: {sorted(unknown)}")
     star = StarSchema(run.spark, data, horizon)
-    wanted = [name for name in tables if name not in LISTED_DIMENSIONS or has_business_key(data, name)]
+    with run.logging_failure(Step("gold", "silver", "gold", batch=batch)):
+        wanted = [name for name in tables if name not in LISTED_DIMENSIONS or has_business_key(data, name)]
     for group in BUILD_ORDER:
         names = [name for name in group if name in wanted]
-        run.perform_together(table_step(run, star, name, mode, batch) for name in names)
+        checks = [grain_step(run, data, name, batch) for name in names if check_grain and name in GRAIN_CHECKS]
+        run.perform_together([*(table_step(run, star, name, mode, batch) for name in names), *checks])
         wanted = [name for name in wanted if name not in names]
         for name in names if wanted else ():
             stored = run.warehouse.gold[name]
             star.stored[name] = stored if mode == "overwrite" else stored.where(F.col("gold_run_id") == run.run_id)
 
 
+def require_fit_input(data: ClaimsData) -> None:
+    """Fail unless every source table exists and some claim has a day to put on the calendar."""
+    for name in DELIVERED_TABLES:
+        data.table(name)
+    if data.header_versions("service_from_date").dropna(subset="service_from_date").isEmpty():
+        raise EmptyBatchError("No claim has a valid service_from_date")
+
+
 def run_gold(
     run: Run,
-    silver: Mapping[str, DataFrame] | None = None,
+    source: Mapping[str, DataFrame] | None = None,
     batch: str = ALL,
     mode: str = "overwrite",
     horizon: date = REPORTING_HORIZON,
+    lines_table: str = "claims_clean",
 ) -> DataFrame:
-    """Build all fifteen tables from the silver layer and return their inventory with row counts.
+    """Build all fifteen tables, by default from the silver layer, and return their inventory with row counts.
 
-    ``batch`` picks the clean lines of one silver run (its id, or ``latest``) or of ``all``. ``overwrite``
-    replaces each table; ``append`` adds this run's rows, told apart by ``gold_run_id``. Unfit input is
-    refused before any table is touched.
+    ``batch`` picks the lines of one run (its id, or ``latest``) or of ``all``. ``overwrite`` replaces each
+    table; ``append`` adds this run's rows, told apart by ``gold_run_id``. Unfit input is refused before any
+    table is touched. With ``lines_table="claims_lines"``, delivered lines are cleaned on the way.
     """
-    silver = run.warehouse.silver if silver is None else silver
+    source = run.warehouse.silver if source is None else source
     with run.logging_failure(Step("gold", "silver", "gold", batch=batch)):
-        clean = require_table(silver, "claims_clean")
-        lines, batch = select_batch(clean, batch, "claims_clean", "silver_run_id", "silver_processed_timestamp")
-        data = ClaimsData.with_lines(silver, lines)
-        for name in DELIVERED_TABLES:
-            data.table(name)
-        if data.header_versions("service_from_date").dropna(subset="service_from_date").isEmpty():
-            raise EmptyBatchError("No claim has a valid service_from_date")
+        lines, batch = select_batch(require_table(source, lines_table), batch, lines_table, *BATCH_COLUMNS[lines_table])
+        data = ClaimsData.with_lines(source, lines)
+        require_fit_input(data)
     build_gold(run, data, GOLD_TABLES, mode, horizon, batch)
     return inventory(run.warehouse.gold, GOLD_TABLES, count_rows=True)
 
@@ -98,10 +120,13 @@ def _stored(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name:
     return run.warehouse.gold[name].drop(*LINEAGE_COLUMNS)
 
 
-def gold_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build and store the whole gold layer from all loads, and list its tables with their row counts."""
-    run = Run.at(spark, warehouse_dir)
-    tables = run_gold(run, unstored_silver(run, Layer(spark, data_dir)))
+def gold_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str = ALL, mode: str = "overwrite"
+) -> DataFrame:
+    """Build and store the whole gold layer from silver or delivered tables, and list its tables with row counts."""
+    source = Layer(spark, data_dir)
+    lines_table = "claims_clean" if "claims_clean" in source else "claims_lines"
+    tables = run_gold(Run.at(spark, warehouse_dir), source, batch, mode, lines_table=lines_table)
     return tables.where("table_exists").select("table_name", "row_count")
 
 

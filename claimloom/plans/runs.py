@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import copy
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import side_by_side
 from claimloom.sources.tables import Mark
 from claimloom.sources.warehouse import Warehouse
 
+SUCCESS, FAILED = "SUCCESS", "FAILED"
 MAX_ERROR_LENGTH = 4000
 
 
@@ -35,7 +35,7 @@ class Counts(NamedTuple):
 
 @dataclass(frozen=True)
 class Step:
-    """Stores the table ``target`` in ``layer``. The action must write it last, with the run's mark."""
+    """A unit of work. In a warehouse layer, the action must store the table ``target`` last, with the run's mark."""
 
     layer: str
     source: str
@@ -51,14 +51,11 @@ class Run:
     its id therefore skips exactly the finished steps, even if the process died before it could log them.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, run_id: str | None = None, job_name: str = "claims_refresh", parallel_steps: int = 8
-    ):
+    def __init__(self, warehouse: Warehouse, run_id: str | None = None, job_name: str = "claims_refresh"):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.run_id = run_id or str(uuid.uuid4())
         self.job_name = job_name
-        self.parallel_steps = parallel_steps
         self.started = utc_now()
         self.mark = Mark(self.run_id)
         self.attempt = 1 + max(map(int, warehouse.run_log.topics(self.run_id)), default=0)
@@ -74,36 +71,29 @@ class Run:
         run.started, run.mark = utc_now(), Mark(self.run_id, number)
         return run
 
-    def perform(self, step: Step) -> bool:
-        """Run and log a step. Returns False, having done nothing, if an earlier attempt finished it."""
+    def has_finished(self, step: Step) -> bool:
+        """Whether an earlier attempt completed the step. For one that stores no table, the log decides."""
         layer = self.warehouse.layers.get(step.layer)
-        if layer is not None and layer.table(step.target).version().includes(self.mark):
-            return False
+        if layer is None:
+            return self._has_logged(step)
+        return layer.table(step.target).version().includes(self.mark)
+
+    def perform(self, step: Step) -> bool:
+        """Run and log a step. Returns False if an earlier attempt finished it; then only a missing log row is added."""
         started = utc_now()
+        if self.has_finished(step):
+            if not self._has_logged(step):
+                written = self.warehouse.layers[step.layer].table(step.target).version().rows_written(self.mark)
+                self.record(step, {step.batch: Counts(None, written)}, started)
+            return False
         with self.logging_failure(step):
             counts = step.action()
-        self.record([(step, counts)], started)
+        self.record(step, {step.batch: counts}, started)
         return True
 
     def perform_together(self, steps: Iterable[Step]) -> None:
-        """Run independent steps side by side, so that small tables do not leave the cluster idle.
-
-        After a failure no further step starts; the failure is raised once the running ones have ended.
-        """
-        failed = threading.Event()
-
-        def perform(step: Step) -> None:
-            try:
-                if not failed.is_set():
-                    self.perform(step)
-            except BaseException:
-                failed.set()
-                raise
-
-        with ThreadPoolExecutor(self.parallel_steps) as pool:
-            outcomes = [pool.submit(inheritable_thread_target(self.spark)(perform), step) for step in steps]
-        for outcome in outcomes:
-            outcome.result()
+        """Run independent steps side by side."""
+        side_by_side(self.spark, [partial(self.perform, step) for step in steps])
 
     @contextmanager
     def logging_failure(self, step: Step) -> Iterator[None]:
@@ -112,29 +102,35 @@ class Run:
         try:
             yield
         except Exception as error:
-            self.record([(step, Counts(None, 0))], started, f"{type(error).__name__}: {error}")
+            self.record(step, {step.batch: Counts(None, 0)}, started, f"{type(error).__name__}: {error}")
             raise
 
-    def record(self, outcomes: Iterable[tuple[Step, Counts]], started: datetime, error: str | None = None) -> None:
-        """Append one log row per step."""
-        ended = utc_now()
+    def record(
+        self, step: Step, batches: Mapping[str | None, Counts], started: datetime, error: str | None = None
+    ) -> None:
+        """Append one log row for each batch that the step handled."""
+        ended, status = utc_now(), FAILED if error else SUCCESS
         shared = {
             "run_id": self.run_id,
             "attempt": self.attempt,
             "job_name": self.job_name,
-            "status": "FAILED" if error else "SUCCESS",
+            "layer": step.layer,
+            "source": step.source,
+            "target": step.target,
+            "status": status,
             "start_time": started,
             "end_time": ended,
             "duration_seconds": (ended - started).total_seconds(),
             "error_message": error and error[:MAX_ERROR_LENGTH],
         }
-        entries = (
-            {"layer": step.layer, "source": step.source, "target": step.target, "batch": step.batch}
-            | counts._asdict()
-            | shared
-            for step, counts in outcomes
-        )
-        self.warehouse.run_log.append(self.run_id, str(self.attempt), entries)
+        entries = ({**shared, "batch": batch, **counts._asdict()} for batch, counts in batches.items())
+        self.warehouse.run_log.append(self.run_id, str(self.attempt), entries, self._label(step, status))
+
+    def _label(self, step: Step, status: str) -> str:
+        return f"{step.layer}.{step.target}.{self.mark.number}.{status}"
+
+    def _has_logged(self, step: Step) -> bool:
+        return self.warehouse.run_log.has(self.run_id, self._label(step, SUCCESS))
 
     def log(self) -> DataFrame:
         """The log rows of all attempts at this run."""

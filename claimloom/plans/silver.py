@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 from claimloom.errors import EmptyBatchError
 from claimloom.functions.dates import REPORTING_HORIZON, age_in_years, timestamp_literal
 from claimloom.functions.parsing import iso_date
-from claimloom.operators.cleaning import lacks_required_key, split_on_required_keys, standardize, trim_text
+from claimloom.operators.cleaning import Gated, lacks_required_key, split_on_required_keys, standardize, trim_text
 from claimloom.operators.columns import present, require_columns, stack
 from claimloom.operators.latest import ALL, LATEST, select_batch
+from claimloom.operators.partitioning import spread
 from claimloom.plans.runs import Counts, Run, Step, utc_now
 from claimloom.sources.schemas import DELIVERED_CLAIM_ID, DELIVERED_COLUMNS, DELIVERED_TABLES, ENTITY_TABLES
 from claimloom.sources.warehouse import Layer, require_table
@@ -26,7 +26,7 @@ CLEAN_LINE_COLUMNS = (*DELIVERED_COLUMNS["claims_lines"], "bronze_run_id")
 
 
 def _load_key() -> Column:
-    return F.md5("run_id").alias(LOAD_KEY)
+    return F.xxhash64("run_id").alias(LOAD_KEY)
 
 
 def with_lineage(rows: DataFrame, run: Run, batch: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def with_lineage(rows: DataFrame, run: Run, batch: str | None = None) -> DataFra
     )
 
 
-def gate(rows: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+def gate(rows: DataFrame, run: Run) -> Gated:
     """The standardized, stamped rows that have their required keys, and the rejects."""
     return split_on_required_keys(with_lineage(standardize(rows), run))
 
@@ -58,7 +58,7 @@ def trimmed_copy(rows: DataFrame, name: str, as_of: date = REPORTING_HORIZON) ->
     return copy
 
 
-def store_clean(run: Run, clean: DataFrame, mode: str = "overwrite", loads: Sequence[str] = ()) -> int:
+def store_clean(run: Run, clean: DataFrame, mode: str = "overwrite", loads: Sequence[int] = ()) -> int:
     """Write claims_clean. An append replaces what the table held of the loads with the given keys."""
     table = run.warehouse.silver.table("claims_clean")
     return table.write(clean.select("*", _load_key()), mode, [LOAD_KEY], run.mark, replacing=loads)
@@ -69,15 +69,29 @@ def store_rejects(run: Run, rejects: DataFrame) -> int:
     return run.warehouse.silver.table("claims_rejects").write(rejects, "append", mark=run.mark)
 
 
+def store_gated(run: Run, lines: DataFrame, mode: str = "overwrite", loads: Sequence[int] = ()) -> Counts:
+    """Send each line to claims_clean or to the quarantine."""
+    rejected = store_rejects(run, gate(lines, run).rejected)
+    written = store_clean(run, gate(spread(lines, "run_id"), run).passed, mode, loads)
+    return Counts(written + rejected, written, rejected)
+
+
+def rejects_step(run: Run, lines: DataFrame) -> Step:
+    """The step that only adds the keyless lines to the quarantine."""
+
+    def action() -> Counts:
+        rejected = store_rejects(run, gate(lines, run).rejected)
+        return Counts(None, rejected, rejected)
+
+    return Step("silver", "claims_lines", "claims_rejects", action, ALL)
+
+
 def lines_step(run: Run, lines: DataFrame, batch: str, mode: str = "overwrite") -> Step:
-    """The step that sends each line to claims_clean or to the quarantine."""
+    """The step that gates a batch of lines. An append replaces the rows of the loads in the batch."""
 
     def action() -> Counts:
         loads = [row[0] for row in lines.select(_load_key()).distinct().collect()] if mode == "append" else []
-        clean, rejects = gate(lines, run)
-        rejected = store_rejects(run, rejects)
-        written = store_clean(run, clean, mode, loads)
-        return Counts(written + rejected, written, rejected)
+        return store_gated(run, lines, mode, loads)
 
     return Step("silver", "claims_lines", "claims_clean", action, batch)
 
@@ -118,15 +132,11 @@ def run_silver(
     run.perform_together([lines_step(run, lines, batch, mode), *steps])
 
 
-def unstored_silver(run: Run, bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """What a silver run over all loads would store, as DataFrames, to build gold without a silver copy."""
-    copies = {name: trimmed_copy(require_table(bronze, name), name) for name in DELIVERED_TABLES}
-    return {**copies, "claims_clean": gate(require_table(bronze, "claims_lines"), run)[0]}
-
-
 def backfill(run: Run, lines: DataFrame, loads: Sequence[str] | None = None) -> None:
     """Clean the named loads, or all, in one pass; other loads in claims_clean stay. Logs each load."""
     started, step = utc_now(), Step("silver", "claims_lines", "claims_clean", batch=ALL)
+    if run.has_finished(step):
+        return
     with run.logging_failure(step):
         lines = lines if loads is None else lines.where(F.col("run_id").isin(*loads))
         tallies = lines.groupBy("run_id").agg(
@@ -135,14 +145,9 @@ def backfill(run: Run, lines: DataFrame, loads: Sequence[str] | None = None) ->
         per_load = tallies.select("*", _load_key()).collect()
         if unknown := set(loads or ()) - {load.run_id for load in per_load}:
             raise EmptyBatchError(f"claims_lines has no rows in the loads {sorted(unknown)}")
-        clean, rejects = gate(lines, run)
-        store_rejects(run, rejects)
-        store_clean(run, clean, "append", [load[LOAD_KEY] for load in per_load])
-    outcomes = (
-        (replace(step, batch=load.run_id), Counts(load.read, load.read - load.rejected, load.rejected))
-        for load in per_load
-    )
-    run.record(outcomes, started)
+        store_gated(run, lines, "append", [load[LOAD_KEY] for load in per_load])
+    counts = {load.run_id: Counts(load.read, load.read - load.rejected, load.rejected) for load in per_load}
+    run.record(step, counts, started)
 
 
 def silver_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -172,8 +177,7 @@ def silver_claims_backfill(spark: SparkSession, data_dir: str, warehouse_dir: st
 def silver_claims_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of every load that lack a claim id, and return the quarantine."""
     run = Run.at(spark, warehouse_dir)
-    _, rejects = gate(Layer(spark, data_dir)["claims_lines"], run)
-    run.perform(Step("silver", "claims_lines", "claims_rejects", lambda: Counts(None, store_rejects(run, rejects)), ALL))
+    run.perform(rejects_step(run, Layer(spark, data_dir)["claims_lines"]))
     return run.warehouse.silver["claims_rejects"].select(*CLEAN_LINE_COLUMNS, "reject_reason")
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.model.star import StarSchema
 from claimloom.operators.latest import ALL
+from claimloom.operators.partitioning import spread
 from claimloom.plans.bronze import run_bronze
 from claimloom.plans.gold import run_gold, table_step
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.plans.silver import gate, run_silver, store_clean, store_rejects
+from claimloom.plans.silver import gate, rejects_step, run_silver, store_clean
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import require_table
 
@@ -35,9 +36,10 @@ def run_all(
 def refresh_claim_facts(run: Run, bronze: Mapping[str, DataFrame] | None = None) -> None:
     """Rebuild only the clean lines, the quarantine and the two claim facts from all loads, one after another."""
     bronze = run.warehouse.bronze if bronze is None else bronze
-    clean, rejects = gate(require_table(bronze, "claims_lines"), run)
+    lines = require_table(bronze, "claims_lines")
+    clean = gate(spread(lines, "run_id"), run).passed
     run.perform(Step("silver", "claims_lines", "claims_clean", lambda: Counts(None, store_clean(run, clean)), ALL))
-    run.perform(Step("silver", "claims_lines", "claims_rejects", lambda: Counts(None, store_rejects(run, rejects)), ALL))
+    run.perform(rejects_step(run, lines))
 
     star = StarSchema(run.spark, ClaimsData.with_lines(bronze, run.warehouse.silver["claims_clean"]))
     run.perform(table_step(run, star, "fact_claim_header"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.measures import MONEY_TOTAL, count_total, ratio
 from claimloom.functions.text import is_blank
+from claimloom.model.star import DESCRIBED_COLUMNS, StarSchema
 from claimloom.operators.cleaning import VALUE_READERS
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.plans.runs import Run, utc_now
@@ -73,19 +74,18 @@ def dq_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     eight checks in one aggregation, so a value that fills a third of a table is a single row by then.
     """
     data = ClaimsData.open(spark, data_dir)
-    usage = stack_labelled(
-        {table: data.typed(table, *columns).unpivot([], None, "column_name", "value") for table, columns in LINKS.items()},
-        "table_name",
-    )
-    partners = stack_labelled(
-        {
-            column: (data.typed("claims_header", column) if column == "claim_id" else data.listed_values(column))
-            .toDF("value")
-            .dropna()
-            for column in dict.fromkeys(column for columns in LINKS.values() for column in columns)
-        },
-        "column_name",
-    )
+    checks = [{"table_name": table, "column_name": column} for table, columns in LINKS.items() for column in columns]
+
+    def used(table: str) -> DataFrame:
+        return data.typed(table, *LINKS[table]).unpivot([], None, "column_name", "value")
+
+    def known(column: str) -> DataFrame:
+        listed = data.typed("claims_header", column) if column == "claim_id" else data.listed_values(column)
+        return listed.toDF("value").dropna()
+
+    linked = sorted({check["column_name"] for check in checks})
+    usage = stack_labelled({table: used(table) for table in LINKS}, "table_name")
+    partners = stack_labelled({column: known(column) for column in linked}, "column_name")
     values = (
         stack([usage, partners])
         .groupBy("column_name", "value")
@@ -96,7 +96,6 @@ def dq_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["column_name", "value", "listed"], list(LINKS), "table_name", "rows")
         .where(F.col("rows") > 0)
     )
-    checks = [{"table_name": table, "column_name": column} for table, columns in LINKS.items() for column in columns]
     unmatched = F.isnotnull("value") & ~F.col("listed")
     return (
         stack([values, constant_table(spark, checks, "table_name string, column_name string")])
@@ -154,6 +153,19 @@ def diagnosis_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def claim_header_view_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat claim table as it comes out when lines are summed across the diagnosis bridge.
+
+    Its measures are overstated. It is here to tie out dashboards that were built on that join.
+    """
+    data = ClaimsData.open(spark, data_dir)
+    star = StarSchema(spark, data)
+    totals = star.claim_totals(*DESCRIBED_COLUMNS).join(data.listed_diagnosis_counts(), "claim_id", "left")
+    copies = F.coalesce("diagnosis_rows", F.lit(1))
+    inflated = {name: (F.col(name) * copies).cast(totals.schema[name].dataType) for name in LINE_MEASURES}
+    return star.header_view_of(totals.withColumns(inflated))
+
+
 def fixed_width_code_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code of a fixed-width release: whether the code sheet has it yet, and how often claims use it."""
     data = ClaimsData.open(spark, data_dir)

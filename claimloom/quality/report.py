@@ -14,13 +14,14 @@ from claimloom.operators.columns import stack, stack_labelled
 from claimloom.plans.runs import Run
 from claimloom.quality.validation import build_counted_layers, compare_row_counts, reconcile_money
 from claimloom.session import checkpoint
+from claimloom.sources.constants import constant_table
 from claimloom.sources.files import Folder
 from claimloom.sources.warehouse import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
 
 SECTIONS = {
-    "rows": "Row counts: delivered rows less rejects, against gold. Merged versions and unlisted codes differ by design.",
+    "rows": "Row counts: delivered rows less rejects, against gold. Merged versions and unlisted codes differ.",
     "mart": "Mart: the lines that join a claim, against the stored payer-month mart.",
     "money": "Money per load: delivered amounts, against rejects, orphans and the lines that reach the mart.",
 }
@@ -37,38 +38,69 @@ th, td { border-bottom: 1px solid #ccc; padding: .3rem .8rem; text-align: left }
 """
 
 
-def validation_checks(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """One row per check: its section, subject and measure, the expected and actual figure, and a status."""
-    counts = compare_row_counts(warehouse, bronze).select(
+def _row_checks(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    return compare_row_counts(warehouse, bronze).select(
         F.col("table_name").alias("subject"),
         F.lit("rows").alias("measure"),
         (F.col("bronze_rows") - F.col("rejected_rows")).cast(MONEY_TOTAL).alias("expected"),
         F.col("gold_rows").cast(MONEY_TOTAL).alias("actual"),
         "status",
     )
-    money = checkpoint(reconcile_money(warehouse, bronze))
-    loads = money.select(
+
+
+def _load_checks(money: DataFrame) -> DataFrame:
+    return money.select(
         F.col("run_id").alias("subject"),
         "measure",
         F.col("bronze_total").alias("expected"),
         (F.col("rejected_total") + F.col("orphan_total") + F.col("mart_total")).cast(MONEY_TOTAL).alias("actual"),
         F.when(F.col("balanced"), "MATCH").otherwise("DIFFERS").alias("status"),
     )
-    stored = warehouse.gold["mart_payer_month"].select(
-        F.col("billed_amount").alias("line_charge"), "line_allowed", F.col("paid_amount").alias("line_paid")
-    )
-    mart = (
+
+
+def _mart_checks(money: DataFrame, mart: DataFrame) -> DataFrame:
+    stored = mart.selectExpr("billed_amount AS line_charge", "line_allowed", "paid_amount AS line_paid")
+    return (
         stack([money.select("measure", "mart_total"), stored.unpivot([], None, "measure", "stored_total")])
         .groupBy(F.lit("mart_payer_month").alias("subject"), "measure")
         .agg(money_total("mart_total").alias("expected"), money_total("stored_total").alias("actual"))
         .withColumn("status", F.when(F.col("expected") == F.col("actual"), "MATCH").otherwise("DIFFERS"))
     )
-    return stack_labelled({"rows": counts, "mart": mart, "money": loads}, "section")
+
+
+def validation_checks(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """One row per check: its section, subject and measure, the expected and actual figure, and a status.
+
+    If a table on the money's way is missing, it is reported in place of the money checks.
+    """
+    bronze = warehouse.bronze if bronze is None else bronze
+    needed = [
+        (bronze, ["claims_lines"]),
+        (warehouse.silver, ["claims_clean", "claims_rejects"]),
+        (warehouse.gold, ["fact_claim_header", "fact_claim_line", "mart_payer_month"]),
+    ]
+    sections = {"rows": _row_checks(warehouse, bronze)}
+    if missing := [name for layer, names in needed for name in names if name not in layer]:
+        rows = ({"subject": name, "measure": "table", "status": "MISSING"} for name in missing)
+        sections["money"] = constant_table(warehouse.spark, rows, "subject string, measure string, status string")
+    else:
+        money = checkpoint(reconcile_money(warehouse, bronze))
+        sections |= {"mart": _mart_checks(money, warehouse.gold["mart_payer_month"]), "money": _load_checks(money)}
+    return stack_labelled(sections, "section")
+
+
+def failed_checks(checks: DataFrame) -> DataFrame:
+    """The checks that should stop a release. Only the lines must reach gold in full; other tables merge versions."""
+    may_shrink = (F.col("section") == "rows") & (F.col("subject") != "claims_lines")
+    explained = may_shrink & (F.col("status") == "DIFFERS") & (F.col("actual") < F.col("expected"))
+    return checks.where((F.col("status") != "MATCH") & ~explained)
 
 
 def _page(checks: DataFrame) -> Iterator[str]:
     """The page piece by piece. It grows with the number of loads, not with the data, and is never held whole."""
     yield _PAGE_START
+    failed = failed_checks(checks).count()
+    yield f'<p class="DIFFERS">{failed} checks failed.</p>\n' if failed else "<p>Every cent is accounted for.</p>\n"
     for section, title in SECTIONS.items():
         yield f"<h2>{html.escape(title)}</h2>\n<table><tr><th>Subject</th><th>Measure</th>"
         yield '<th class="number">Expected</th><th class="number">Actual</th><th>Status</th></tr>\n'

@@ -118,7 +118,7 @@ def build_layers(run: Run, bronze: Mapping[str, DataFrame], copies: Sequence[str
     run.perform_together([lines_step(run, lines, ALL), *(copy_step(run, bronze, name, ALL) for name in copies)])
     silver = run.warehouse.silver
     stored = ChainMap({name: silver[name] for name in copies}, bronze)
-    build_gold(run, ClaimsData.with_lines(stored, silver["claims_clean"]), gold_tables)
+    build_gold(run, ClaimsData.with_lines(stored, silver["claims_clean"]), gold_tables, check_grain=False)
 
 
 def build_counted_layers(run: Run, bronze: Mapping[str, DataFrame], *more_gold: str) -> None:

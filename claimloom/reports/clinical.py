@@ -1,18 +1,21 @@
-"""Diagnoses and hospital stays."""
+"""Diagnoses, hospital stays and episodes of care."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import claim_volume, money_totals, ratio
-from claimloom.operators.intervals import with_next_start
+from claimloom.functions.measures import MONEY_TOTAL, claim_volume, money_totals, ratio
+from claimloom.operators.intervals import merge_intervals, with_next_start
 from claimloom.operators.pairs import frequent_pairs
 from claimloom.sources.claims import ClaimsData
 
 INSTITUTIONAL_CLAIM = "I"
 INPATIENT_HOSPITAL = "21"
 
+# An ICD-10 code opens with its category, such as E11 for type 2 diabetes.
+CATEGORY_LENGTH = 3
+
 
 def claims_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, members and payments per listed diagnosis.
@@ -31,13 +34,19 @@ def claims_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     claims = data.claims_with_totals(("member_id",), ("line_paid",)).join(codes, "claim_id")
-    allocated = claims.withColumn("allocated_paid", F.round(F.col("line_paid") / F.size("codes"), 2))
+    shares = claims.select(
+        "member_id",
+        "line_paid",
+        F.round(F.col("line_paid") / F.size("codes"), 2).alias("allocated_paid"),
+        F.size("primary_codes").alias("primaries"),
+        F.array_union("primary_codes", "codes").alias("primary_first"),
+    )
     return (
-        allocated.withColumn(code, F.explode("codes"))
+        shares.select("*", F.posexplode("primary_first").alias("place", code))
         .groupBy(code)
         .agg(
             *claim_volume(),
-            F.count_if(F.array_contains("primary_codes", F.col(code))).alias("primary_claims"),
+            F.count_if(F.col("place") < F.col("primaries")).alias("primary_claims"),
             *money_totals("line_paid", "allocated_paid"),
         )
     )
@@ -72,3 +81,34 @@ def inpatient_readmissions(spark: SparkSession, data_dir: str, within_days: int
         days.alias("days_to_next"),
         F.coalesce(days <= within_days, F.lit(False)).alias("readmitted"),
     )
+
+
+def episodes_of_care(spark: SparkSession, data_dir: str, clean_days: int = 30) -> DataFrame:
+    """Each member's claims for one condition grouped into episodes, with what the whole episode cost.
+
+    The condition is the category of the claim's listed primary diagnosis, the first in order if it has several,
+    so a claim is in one episode at most. An episode ends after more than ``clean_days`` without care. A claim
+    with no usable end date lasts one day.
+    """
+    data, dates = ClaimsData.open(spark, data_dir), ("service_from_date", "service_to_date")
+    conditions = (
+        data.only_listed(data.primary_diagnoses(), "diagnosis_code")
+        .groupBy("claim_id")
+        .agg(F.substring(F.min("diagnosis_code"), 1, CATEGORY_LENGTH).alias("category"))
+    )
+    claims = (
+        data.claims_with_totals(("member_id", *dates), ("line_paid",))
+        .dropna(subset="member_id")
+        .join(conditions, "claim_id")
+        .withColumn("service_to_date", F.greatest(*dates))
+    )
+    values = {"claims": F.lit(1), "line_paid": F.coalesce("line_paid", F.lit(0))}
+    return merge_intervals(claims, ["member_id", "category"], *dates, clean_days, **values).select(
+        "member_id",
+        "category",
+        F.col("period").alias("episode"),
+        F.col("service_from_date").alias("first_day"),
+        F.col("service_to_date").alias("last_day"),
+        "claims",
+        F.col("line_paid").cast(MONEY_TOTAL),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import year_month
@@ -53,10 +53,11 @@ def approx_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("line_charge").alias("max_charge"),
         quantiles.alias("quantiles"),
     )
-    estimates = {
-        name: F.least("max_charge", F.greatest("min_charge", F.col("quantiles")[place].cast("decimal(20,2)"))).cast(MONEY)
-        for place, name in enumerate(QUANTILES)
-    }
+
+    def within_range(estimate: Column) -> Column:
+        return F.least("max_charge", F.greatest("min_charge", estimate.cast("decimal(20,2)"))).cast(MONEY)
+
+    estimates = {name: within_range(F.col("quantiles")[place]) for place, name in enumerate(QUANTILES)}
     return procedures.where(F.col("line_count") > 0).withColumns(estimates).drop("quantiles")
 
 
@@ -66,9 +67,8 @@ def approx_frequent_diagnosis_procedures(spark: SparkSession, data_dir: str, min
     Ruling out rare codes first bounds the work as a sketch would, and leaves the counts exact.
     """
     data = ClaimsData.open(spark, data_dir)
-    primaries = data.diagnoses("diagnosis_seq").where(F.col("diagnosis_seq") == 1)
     combinations = heavy_combinations(
-        primaries.withColumnRenamed("diagnosis_code", "tag"),
+        data.primary_diagnoses().withColumnRenamed("diagnosis_code", "tag"),
         data.lines("procedure_code").dropna().withColumnRenamed("procedure_code", "event"),
         "claim_id",
         min_share,

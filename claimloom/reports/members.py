@@ -11,21 +11,18 @@ from claimloom.functions.dates import REPORTING_HORIZON, age_in_years, covered_m
 from claimloom.functions.measures import MONEY_TOTAL, claim_volume, count_total, money_totals, ratio
 from claimloom.functions.rules import age_band
 from claimloom.functions.text import blank_to_null
-from claimloom.model.facts import ELIGIBILITY_DATES, member_months
+from claimloom.model.facts import member_months
 from claimloom.operators.columns import stack, stack_labelled
-from claimloom.operators.intervals import span_coverage
+from claimloom.operators.intervals import merge_intervals, span_coverage
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordered import running_totals
 from claimloom.sources.claims import ClaimsData
-
-
-def _spans(data: ClaimsData) -> DataFrame:
-    return data.typed("members", "member_id", "payer_type", *ELIGIBILITY_DATES)
+from claimloom.sources.schemas import ELIGIBILITY_DATES
 
 
 def _enrollment(data: ClaimsData, horizon: date) -> DataFrame:
     """Member months are counted by formula, so no span is expanded into its months."""
-    years = _spans(data).groupBy("payer_type", F.year("eligibility_start_date").alias("enroll_year"))
+    years = data.spans().groupBy("payer_type", F.year("eligibility_start_date").alias("enroll_year"))
     return years.agg(
         F.count("member_id").alias("enrollments"),
         F.sum(covered_months(*ELIGIBILITY_DATES, horizon)).alias("membership"),
@@ -59,7 +56,7 @@ def paid_per_member_month(spark: SparkSession, data_dir: str, horizon: date = RE
     """Each payer's monthly payments and claims per enrolled member. Overlapping spans count a member once."""
     data = ClaimsData.open(spark, data_dir)
     enrolled = (
-        member_months(_spans(data).dropna(), horizon)
+        member_months(data.spans().dropna(), horizon)
         .groupBy("payer_type", F.col("date_id").alias("month"))
         .agg(F.countDistinct("member_id").alias("members"))
     )
@@ -84,6 +81,29 @@ def paid_per_member_month(spark: SparkSession, data_dir: str, horizon: date = RE
     )
 
 
+def continuous_enrollment(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 0, horizon: date = REPORTING_HORIZON
+) -> DataFrame:
+    """Each member's unbroken periods of coverage with a payer, and the gap before each.
+
+    Overlapping, repeated and adjoining spans merge, and end at the horizon. Quality measures often forgive a
+    short lapse, which ``max_gap_days`` allows for.
+    """
+    start, end = ELIGIBILITY_DATES
+    spans = ClaimsData.open(spark, data_dir).spans().dropna(subset=["member_id", end])
+    reported = spans.withColumn(end, F.least(end, F.lit(horizon)))
+    return merge_intervals(reported, ["member_id", "payer_type"], start, end, max_gap_days, spans=F.lit(1)).select(
+        "member_id",
+        "payer_type",
+        "period",
+        F.col(start).alias("first_day"),
+        F.col(end).alias("last_day"),
+        (F.datediff(end, start) + 1).alias("days"),
+        "spans",
+        "gap_days",
+    )
+
+
 def demographics(data: ClaimsData) -> DataFrame:
     """One birth date and gender per member: the earliest and the first in order, where records disagree."""
     records = data.typed("members", "member_id", "birth_date", "gender").dropna(subset="member_id")
@@ -130,7 +150,7 @@ def with_eligibility_gap(data: ClaimsData, claims: DataFrame, how: str = "left")
     """
     keys = ["member_id", "payer_type", "service_from_date"]
     points = claims.dropna(subset=["member_id", "service_from_date"])
-    days = span_coverage(points, _spans(data).dropna(subset="member_id"), *keys, *ELIGIBILITY_DATES)
+    days = span_coverage(points, data.spans().dropna(subset="member_id"), *keys, *ELIGIBILITY_DATES)
     reason = (
         F.when(~F.col("has_spans"), "UNKNOWN_MEMBER").when(~F.col("covered"), "NOT_ELIGIBLE").otherwise("OTHER_PAYER")
     )

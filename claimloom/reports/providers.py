@@ -1,18 +1,21 @@
-"""Providers: their volume, their prices against peers, and the networks they form."""
+"""Providers: their volume, their prices against peers, the networks they form, and their history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.keys import stable_key
 from claimloom.functions.measures import claim_volume, count_total, money_totals, ratio
+from claimloom.functions.rules import is_priced
 from claimloom.operators.columns import stack
 from claimloom.operators.graphs import connected_components, weighted_pagerank
 from claimloom.operators.joins import flag_matches, with_group_totals
+from claimloom.operators.latest import latest_rows
 from claimloom.operators.ordered import rank_descending, with_previous
 from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
-from claimloom.sources.schemas import LINE_AMOUNTS
+from claimloom.sources.schemas import LINE_AMOUNTS, LISTINGS
 
 
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +37,9 @@ def provider_peer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     A ``charge_ratio`` above 1 means dearer than the peers; ``charge_rank`` orders a specialty by total charge.
     """
     provider = ("provider_specialty", "rendering_npi")
-    lines = ClaimsData.open(spark, data_dir).claim_lines(("procedure_code", "line_charge", "units"), provider)
     priced = (
-        lines.where((F.col("line_charge") > 0) & (F.col("units") > 0))
+        ClaimsData.open(spark, data_dir)
+        .claim_lines(("procedure_code", "line_charge", "units"), provider, where=is_priced())
         .dropna(subset=[*provider, "procedure_code"])
         .groupBy(*provider, "procedure_code")
         .agg(F.count("*").alias("line_count"), F.sum("units").alias("units"), *money_totals("line_charge"))
@@ -60,7 +63,8 @@ def provider_billing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ClaimsData.open(spark, data_dir)
     links = stack(data.typed(table, "rendering_npi", "billing_npi") for table in ("providers", "claims_header"))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "npi")
-    return with_group_totals(components, ["component"], group_id=F.min("npi"), group_size=F.count("*")).drop("component")
+    groups = with_group_totals(components, ["component"], group_id=F.min("npi"), group_size=F.count("*"))
+    return groups.drop("component")
 
 
 def provider_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -73,8 +77,30 @@ def provider_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20)
     )
     moves = arrivals.dropna(subset="source")
     ends = [
-        arrivals.select(F.col("target").alias("node"), F.when(F.isnotnull("source"), F.col("weight")).alias("moves_in")),
-        moves.select(F.col("source").alias("node"), F.col("weight").alias("moves_out")),
+        arrivals.selectExpr("target AS node", "IF(source IS NULL, 0, weight) AS moves_in"),
+        moves.selectExpr("source AS node", "weight AS moves_out"),
     ]
     providers = stack(ends).groupBy("node").agg(*(count_total(name).alias(name) for name in ("moves_in", "moves_out")))
     return weighted_pagerank(providers, moves, iterations).withColumnRenamed("node", "rendering_npi")
+
+
+def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of a provider's directory entry and when it was valid, to report claims as of their own time.
+
+    An entry resent unchanged opens no version. ``valid_to`` is exclusive, and null for the current version.
+    The windows see one row per provider and load, however often an entry repeats.
+    """
+    attributes = LISTINGS["rendering_npi"].attributes
+    landed = F.col("ingestion_timestamp").alias("valid_from")
+    entries = ClaimsData.open(spark, data_dir).typed("providers", "rendering_npi", landed, *attributes)
+    per_load = latest_rows(entries.dropna(subset="rendering_npi"), ["rendering_npi", "valid_from"])
+    in_order, entry = Window.partitionBy("rendering_npi").orderBy("valid_from"), F.struct(*attributes)
+    changes = per_load.withColumn("changed", ~entry.eqNullSafe(F.lag(entry).over(in_order))).where("changed")
+    return changes.select(
+        "rendering_npi",
+        stable_key("rendering_npi").alias("provider_key"),
+        F.row_number().over(in_order).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        *attributes,
+    )

@@ -31,13 +31,14 @@ def _spend_by(per_claim: DataFrame, column: str) -> DataFrame:
 
 def diagnosis_spend(data: ClaimsData, primary_only: bool = False) -> DataFrame:
     """Spend per listed diagnosis. Each diagnosis row bears the whole charge of its claim."""
-    diagnoses = data.diagnoses("diagnosis_seq").where(F.col("diagnosis_seq") == 1) if primary_only else data.diagnoses()
+    diagnoses = data.primary_diagnoses() if primary_only else data.diagnoses()
     per_claim = (
         data.only_listed(diagnoses, "diagnosis_code")
         .groupBy("claim_id", "diagnosis_code")
         .agg(F.count("*").alias("diagnosis_rows"))
     )
-    return _spend_by(per_claim.join(data.claims_with_totals((), ("line_charge",), "inner"), "claim_id"), "diagnosis_code")
+    claims = data.claims_with_totals((), ("line_charge",), "inner")
+    return _spend_by(per_claim.join(claims, "claim_id"), "diagnosis_code")
 
 
 def procedure_spend(data: ClaimsData) -> DataFrame:

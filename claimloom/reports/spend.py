@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import month_index, year_month
+from claimloom.functions.dates import REPORTING_HORIZON, month_index, year_month
 from claimloom.functions.measures import MONEY_TOTAL, claim_volume, count_total, money_total, money_totals, ratio
 from claimloom.functions.parsing import MONEY
-from claimloom.functions.rules import allowed_factor, place_bucket
+from claimloom.functions.rules import allowed_factor, is_billed, is_denied, is_priced, place_bucket
 from claimloom.functions.text import first_number
 from claimloom.operators.joins import flag_matches, lookup, with_group_totals
 from claimloom.sources.claims import ClaimsData
@@ -63,7 +63,8 @@ def place_of_service_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place-of-service value on claims with its reporting bucket and the first number written in it."""
     place = "place_of_service_code"
     counts = ClaimsData.open(spark, data_dir).claims(place).groupBy(place).agg(F.count("*").alias("claims"))
-    rows = counts.select(place, place_bucket().alias("bucket"), first_number(F.col(place)).alias("first_number"), "claims")
+    number = first_number(F.col(place)).alias("first_number")
+    rows = counts.select(place, place_bucket().alias("bucket"), number, "claims")
     return with_group_totals(rows, ["bucket"], bucket_claims=F.sum("claims"))
 
 
@@ -134,35 +135,48 @@ def payer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.withColumn("yearly_growth", ratio(F.col("line_paid") - F.col("prior_year_paid"), "prior_year_paid"))
 
 
-def lag_triangle(data: ClaimsData) -> DataFrame:
-    """``line_count`` and ``line_paid`` by first day of the service ``month`` and ``lag_months`` until payment."""
-    lines = data.claim_lines(("line_paid", "paid_date"), ("service_from_date",))
-    lag = month_index("paid_date") - month_index("service_from_date")
-    cells = lines.groupBy(F.trunc("service_from_date", "month").alias("month"), lag.alias("lag_months")).agg(
-        F.count("*").alias("line_count"), *money_totals("line_paid")
-    )
-    return cells.dropna(subset="lag_months")
-
+def spend_change_drivers(spark: SparkSession, data_dir: str, year: int = REPORTING_HORIZON.year) -> DataFrame:
+    """Why each payer paid more or less than the year before: volume, mix of procedures, price, or new procedures.
 
-def payment_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each service month's payments build up over the following months, to judge how complete it is."""
-    month = Window.partitionBy("month")
-    cumulative = F.sum("line_paid").over(month.orderBy("lag_months")).cast(MONEY_TOTAL)
-    return lag_triangle(ClaimsData.open(spark, data_dir)).select(
-        year_month("month").alias("service_month"),
-        "lag_months",
-        "line_count",
-        "line_paid",
-        cumulative.alias("cumulative_paid"),
-        ratio(cumulative, F.sum("line_paid").over(month)).alias("completion"),
+    Over procedures paid in both years, volume is the change in units at the old average price, mix the shift
+    towards dearer or cheaper procedures at their old prices, and price the rest. The five effects add up to
+    the change. Only lines with a positive charge and positive units count.
+    """
+    data, service_year = ClaimsData.open(spark, data_dir), F.year("service_from_date")
+    line_columns = ("procedure_code", "units", "line_charge", "line_paid")
+    periods = {"prior": service_year == year - 1, "current": service_year == year}
+    procedures = (
+        data.claim_lines(line_columns, ("payer_type", "service_from_date"), where=is_priced())
+        .where(periods["prior"] | periods["current"])
+        .groupBy("payer_type", "procedure_code")
+        .agg(
+            *(count_total(F.when(periods[name], F.col("units"))).alias(f"{name}_units") for name in periods),
+            *(money_total(F.when(periods[name], F.col("line_paid"))).alias(f"{name}_paid") for name in periods),
+        )
+    )
+    is_new, is_dropped = F.col("prior_units") == 0, F.col("current_units") == 0
+
+    def continuing(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(~is_new & ~is_dropped, value)).cast("double"), F.lit(0.0))
+
+    base = continuing(F.col("prior_paid"))
+    growth = ratio(continuing(F.col("current_units")), continuing(F.col("prior_units")))
+    at_old_average = base * F.coalesce(growth, F.lit(1.0))
+    at_old_prices = continuing(F.col("prior_paid") * ratio("current_units", "prior_units"))
+    return procedures.groupBy("payer_type").agg(
+        *money_totals("prior_paid", "current_paid"),
+        (at_old_average - base).alias("volume_effect"),
+        (at_old_prices - at_old_average).alias("mix_effect"),
+        (continuing(F.col("current_paid")) - at_old_prices).alias("price_effect"),
+        money_total(F.when(is_new, F.col("current_paid"))).alias("new_procedure_effect"),
+        money_total(F.when(is_dropped, -F.col("prior_paid"))).alias("dropped_procedure_effect"),
     )
 
 
 def denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often billed lines are paid nothing, and the charges lost, by payer and procedure."""
-    lines = ClaimsData.open(spark, data_dir).claim_lines(("procedure_code", "line_charge", "line_paid"), ("payer_type",))
-    billed = lines.where((F.col("line_charge") > 0) & F.isnotnull("line_paid"))
-    denied = F.col("line_paid") == 0
+    data, denied = ClaimsData.open(spark, data_dir), is_denied()
+    billed = data.claim_lines(("procedure_code", "line_charge", "line_paid"), ("payer_type",), where=is_billed())
     groups = billed.groupBy("payer_type", "procedure_code").agg(
         F.count("*").alias("billed_lines"),
         F.count_if(denied).alias("denied_lines"),
@@ -171,7 +185,8 @@ def denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         money_total(F.when(denied, F.col("line_charge"))).alias("denied_charge"),
     )
     rates = groups.withColumn("denial_rate", ratio("denied_lines", "billed_lines"))
-    return with_group_totals(rates, ["payer_type"], payer_denial_rate=ratio(F.sum("denied_lines"), F.sum("billed_lines")))
+    overall = ratio(F.sum("denied_lines"), F.sum("billed_lines"))
+    return with_group_totals(rates, ["payer_type"], payer_denial_rate=overall)
 
 
 def payer_allowed_reprice(spark: SparkSession, data_dir: str) -> DataFrame:

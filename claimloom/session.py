@@ -1,21 +1,38 @@
-"""Spark session set-up, and the shared folder for checkpoints and intermediate tables."""
+"""Spark session set-up, the shared folder for checkpoints, and running Spark jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recommended for production. Results depend on none of them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skip the sorts of a join once its partitions are known to be small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Hashed keys are hex text, which Snappy cannot shrink and Zstandard halves.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.hadoop.parquet.compression.codec.zstd.level": "1",
+    # Months of lines waiting for a header do not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -61,3 +78,24 @@ def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return stored, observation.get
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]], at_once: int = 10) -> None:
+    """Run independent jobs at the same time, so that small ones do not leave the cluster idle.
+
+    After a failure no further job starts; the failure is raised once the running ones have ended.
+    """
+    failed = threading.Event()
+
+    def attempt(job: Callable[[], object]) -> None:
+        try:
+            if not failed.is_set():
+                job()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(attempt), job) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import count_total, money_total
 from claimloom.functions.parsing import iso_date, whole_number
 from claimloom.functions.text import blank_to_null
-from claimloom.operators.cleaning import CODE_COLUMNS, COUNT_COLUMNS, VALUE_READERS
+from claimloom.operators.cleaning import CODE_COLUMNS, COUNT_COLUMNS, VALUE_READERS, where_parsed
 from claimloom.operators.columns import present, require_columns
 from claimloom.operators.joins import lookup
 from claimloom.operators.latest import latest_rows
-from claimloom.sources.schemas import DELIVERED_CLAIM_ID, LISTINGS, VERBATIM_COLUMNS
+from claimloom.operators.partitioning import spread
+from claimloom.sources.schemas import DELIVERED_CLAIM_ID, ELIGIBILITY_DATES, LISTINGS, VERBATIM_COLUMNS
 from claimloom.sources.warehouse import Layer, require_table
 
 # How the columns that are not plain text are read, by table.
@@ -28,7 +29,7 @@ READERS = {
     "claims_header": {"service_from_date": iso_date, "service_to_date": iso_date, "year": whole_number},
     "claims_diagnosis": {"diagnosis_seq": whole_number},
     "claims_lines": {**VALUE_READERS, **dict.fromkeys(CODE_COLUMNS, lambda code: F.upper(blank_to_null(code)))},
-    "members": dict.fromkeys(("birth_date", "eligibility_start_date", "eligibility_end_date"), iso_date),
+    "members": dict.fromkeys(("birth_date", *ELIGIBILITY_DATES), iso_date),
 }
 
 # Versions of a claim are ordered by arrival; the id as delivered, padding included, settles ties.
@@ -52,6 +53,12 @@ class ClaimsData:
         """The given tables with other claim lines, such as the cleaned ones of one batch."""
         return cls(ChainMap({"claims_lines": lines}, tables))
 
+    def spread(self, table: str, key: str) -> ClaimsData:
+        """The same data with one table shared out over the cores, for jobs that turn its rows into wide ones."""
+        shared_out = ClaimsData(self._tables)
+        shared_out._opened = {**self._opened, table: spread(self.table(table), key)}
+        return shared_out
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         if name not in self._opened:
@@ -84,9 +91,10 @@ class ClaimsData:
         current = latest_rows(self.header_versions(*columns), ["claim_id"], HEADER_VERSION_ORDER)
         return current.select("claim_id", *columns)
 
-    def lines(self, *columns: str) -> DataFrame:
-        """Every line that has a claim id, repeats included. Codes are in upper case."""
-        return self.typed("claims_lines", "claim_id", *columns).dropna(subset="claim_id")
+    def lines(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Every line that has a claim id and meets the condition, repeats included. Codes are in upper case."""
+        lines = self.typed("claims_lines", "claim_id", *columns).dropna(subset="claim_id")
+        return lines if where is None else where_parsed(lines, where)
 
     def line_totals(self, *measures: str, by: tuple[str, ...] = ()) -> DataFrame:
         """One row per claim id on the lines, and per value of ``by``, with ``line_count`` and each measure's sum."""
@@ -100,15 +108,25 @@ class ClaimsData:
         """
         return self.claims(*columns).join(self.line_totals(*measures), "claim_id", how)
 
-    def claim_lines(self, line_columns: tuple[str, ...], claim_columns: tuple[str, ...]) -> DataFrame:
-        """The lines that belong to a claim, each with columns of that claim."""
-        return lookup(self.lines(*line_columns), self.claims(*claim_columns), "claim_id", "inner")
+    def claim_lines(
+        self, line_columns: tuple[str, ...], claim_columns: tuple[str, ...], where: Column | None = None
+    ) -> DataFrame:
+        """The lines that meet the condition and belong to a claim, each with columns of that claim."""
+        return lookup(self.lines(*line_columns, where=where), self.claims(*claim_columns), "claim_id", "inner")
+
+    def spans(self) -> DataFrame:
+        """Every eligibility span, repeats included, with its member and payer."""
+        return self.typed("members", "member_id", "payer_type", *ELIGIBILITY_DATES)
 
     def diagnoses(self, *columns: str) -> DataFrame:
         """Every diagnosis row that has a claim id and a code, repeats included. Codes keep their case."""
         keys = ["claim_id", "diagnosis_code"]
         return self.typed("claims_diagnosis", *keys, *columns).dropna(subset=keys)
 
+    def primary_diagnoses(self) -> DataFrame:
+        """The diagnosis rows in first position. A claim may have none, or several."""
+        return self.diagnoses("diagnosis_seq").where(F.col("diagnosis_seq") == 1).drop("diagnosis_seq")
+
     def listed_diagnosis_counts(self) -> DataFrame:
         """One row per claim id with listed diagnoses, and how many such ``diagnosis_rows`` it has."""
         listed = self.only_listed(self.diagnoses(), "diagnosis_code")
@@ -120,11 +138,16 @@ class ClaimsData:
         return self.typed(table, id_column).toDF(column)
 
     def listing(self, column: str, *attributes: str) -> DataFrame:
-        """One row per listed value of a claim column, null included, with attributes of its latest entry."""
-        table, id_column, _ = LISTINGS[column]
-        order = present(self.table(table), ["ingestion_timestamp"]) if attributes else []
-        entries = self.typed(table, id_column, *attributes, *order).withColumnRenamed(id_column, column)
-        return latest_rows(entries, [column], order).drop(*order)
+        """One row per listed value of a claim column, null included, with attributes of its latest entry.
+
+        The entry chosen does not depend on the attributes asked for, so reports agree with the dimensions.
+        """
+        if not attributes:
+            return self.listed_values(column).distinct()
+        table, id_column, all_attributes = LISTINGS[column]
+        order = present(self.table(table), ["ingestion_timestamp", *all_attributes])
+        entries = self.typed(table, id_column, *order).withColumnRenamed(id_column, column)
+        return latest_rows(entries, [column], order).select(column, *attributes)
 
     def only_listed(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose value in ``column`` is listed."""

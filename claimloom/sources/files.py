@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterable
 
@@ -12,6 +13,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. Table data never goes through here."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -19,15 +21,32 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def child(self, name: str) -> Folder:
+        """A folder inside this one, which need not exist yet."""
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted last path segments of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern)) or ())
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._files.globStatus(self._at(pattern)))
+
+    def _entries(self):
+        return self._files.listStatus(self._at("")) if self.has("") else ()
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def largest_file(self) -> int:
+        """The size in bytes of the largest file directly in the folder, or of the file at this path."""
+        return max((entry.getLen() for entry in self._entries()), default=0)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -48,5 +67,8 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+        """Move an entry within the folder. An existing entry is never replaced."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")

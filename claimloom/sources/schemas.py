@@ -17,6 +17,7 @@ VERBATIM_COLUMNS = (*LOAD_COLUMNS, "bronze_run_id", DELIVERED_CLAIM_ID)
 
 LINE_AMOUNTS = ("line_charge", "line_allowed", "line_paid")
 LINE_MEASURES = (*LINE_AMOUNTS, "units")
+ELIGIBILITY_DATES = ("eligibility_start_date", "eligibility_end_date")
 
 # The columns of each delivered claim, member and provider file.
 DELIVERED_COLUMNS = {
@@ -27,8 +28,7 @@ DELIVERED_COLUMNS = {
         "state",
         "zip3",
         "payer_type",
-        "eligibility_start_date",
-        "eligibility_end_date",
+        *ELIGIBILITY_DATES,
         "enroll_year",
     ),
     "providers": ("rendering_npi", "billing_npi", "provider_name", "provider_specialty", "taxonomies"),

@@ -90,7 +90,8 @@ diagnosis_rows AS (
     SELECT
         nullif(trim(claim_id), '') AS claim_id,
         nullif(trim(diagnosis_code), '') AS diagnosis_code,
-        CASE WHEN regexp_full_match(trim(diagnosis_seq), '[+-]?[0-9]+') THEN try_cast(trim(diagnosis_seq) AS INTEGER) END AS diagnosis_seq
+        CASE WHEN regexp_full_match(trim(diagnosis_seq), '[+-]?[0-9]+')
+             THEN try_cast(trim(diagnosis_seq) AS INTEGER) END AS diagnosis_seq
     FROM claims_diagnosis
 ),
 member_rows AS (
@@ -141,7 +142,8 @@ provider_list AS (
     FROM provider_rows
     QUALIFY row_number() OVER (
         PARTITION BY rendering_npi
-        ORDER BY ingestion_timestamp DESC, billing_npi DESC, provider_name DESC, taxonomies DESC, provider_specialty DESC
+        ORDER BY ingestion_timestamp DESC,
+            billing_npi DESC, provider_name DESC, taxonomies DESC, provider_specialty DESC
     ) = 1
 ),
 diagnosis_list AS (

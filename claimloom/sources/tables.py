@@ -7,18 +7,19 @@ finished, a small version file names the folders that now make up the table::
     <table>/write_id=<id>/...parquet
     <table>/_versions/0000000007.json
 
-Nothing is ever deleted, and a table takes one writer at a time.
+Nothing is ever deleted. Of two writers that start from the same version, the second to finish fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,18 +51,32 @@ class Version:
     def includes(self, mark: Mark) -> bool:
         return mark.writer in self.marks and self.marks[mark.writer][0] >= mark.number
 
+    def rows_written(self, mark: Mark) -> int:
+        return self.marks[mark.writer][1]
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
 
 class Table:
-    """A stored table at ``path``."""
+    """The stored table in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.path = self.folder.path
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.path = folder.path
 
     def version(self) -> Version:
-        names = self.folder.names("_versions/*.json")
-        return Version(**json.loads(self.folder.read_text(f"_versions/{names[-1]}"))) if names else Version()
+        """The current version. Numbers have no gaps, so it is found by bisection however long the history."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_version_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
         return self.version().schema is not None
@@ -72,9 +87,9 @@ class Table:
         if version.schema is None:
             raise MissingTableError(f"Table not found: {self.path}")
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
-        return rows.select(*(f"`{name}`" for name in schema.names)) if version.partition_by else rows.drop(_WRITE_ID)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def write(
         self,
@@ -82,33 +97,40 @@ class Table:
         mode: str = "overwrite",
         partition_by: Sequence[str] = (),
         mark: Mark | None = None,
-        replacing: Collection[int | str] = (),
+        replacing: Collection[int] = (),
     ) -> int:
         """Store ``rows`` and return their number, counted in the same pass.
 
         ``overwrite`` replaces rows and schema. ``append`` matches columns by name, adds new ones to the
-        schema and retires the partitions whose first-level value (a number or plain word) is in
-        ``replacing``. A write whose ``mark`` the table already carries is skipped.
+        schema and retires the partitions whose first-level value is in ``replacing``. A write whose ``mark``
+        the table already carries is skipped.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Write mode must be one of {WRITE_MODES}, not {mode!r}")
         current = self.version()
         if mark and current.includes(mark):
-            return current.marks[mark.writer][1]
+            return current.rows_written(mark)
 
         schema, partition_by, kept = rows.schema, list(partition_by), []
         if mode == "append" and current.schema is not None:
             if partition_by not in ([], current.partition_by):
                 raise InputError(f"{self.path} is partitioned by {current.partition_by}, not {partition_by}")
             schema, partition_by = _widened(StructType.fromJson(current.schema), schema), current.partition_by
-            retired = tuple(f"/{partition_by[0]}={value}" for value in replacing) if partition_by else ()
-            kept = [name for name in current.folders if not name.endswith(retired)]
+            kept = list(self._folders_without(current, replacing)) if replacing else current.folders
 
-        added, count = self._write_files(rows, partition_by)
+        name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
+        count = written.get["rows"]
         marks = {**current.marks, mark.writer: [mark.number, count]} if mark else current.marks
-        self._publish(Version(current.number + 1, schema.jsonValue(), partition_by, kept + added, marks))
+        self._publish(Version(current.number + 1, schema.jsonValue(), partition_by, [*kept, name], marks))
         return count
 
+    def compact(self) -> int:
+        """Rewrite the many small files that a stream leaves as few well-sized ones. No row changes."""
+        partition_by = self.version().partition_by
+        return self.write(self.read().hint("rebalance", *partition_by), "overwrite", partition_by)
+
     def drop(self) -> None:
         """Make the table read as missing. Its files stay where they are."""
         self._publish(Version(self.version().number + 1))
@@ -116,19 +138,19 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention job may remove while no job runs."""
         used = {name.split("/")[0] for name in self.version().folders}
-        return [f"{self.path}/{name}" for name in self.folder.names(f"{_WRITE_ID}=*") if name not in used]
+        written = (name for name in self.folder.names() if name.startswith(f"{_WRITE_ID}="))
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
-    def _write_files(self, rows: DataFrame, partition_by: list[str]) -> tuple[list[str], int]:
-        name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
-        folders = [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")] if partition_by else [name]
-        return folders, written.get["rows"]
+    def _folders_without(self, version: Version, values: Collection[int]) -> Iterator[str]:
+        """The table's folders less some partitions. A write that loses any is listed by those it keeps."""
+        retired = {f"{version.partition_by[0]}={value}" for value in values}
+        for name in version.folders:
+            write, _, partition = name.partition("/")
+            held = {partition} if partition else {part for part in self.folder.child(write).names() if "=" in part}
+            yield from (f"{write}/{part}" for part in sorted(held - retired)) if held & retired else [name]
 
     def _publish(self, version: Version) -> None:
-        Folder(self.spark, f"{self.path}/_versions").publish_text(
-            f"{version.number:010d}.json", [json.dumps(asdict(version))]
-        )
+        self.folder.publish_text(_version_file(version.number), [json.dumps(asdict(version))])
 
 
 def _widened(stored: StructType, added: StructType) -> StructType:

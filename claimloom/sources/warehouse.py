@@ -30,7 +30,7 @@ class Layer(Mapping[str, DataFrame]):
         self.path = self.folder.path
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        return Table(self.folder.child(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.folder.has(f"{name}.parquet"):
@@ -64,24 +64,28 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
+        self.folder = Folder(spark, path)
         self.schema = schema
 
-    def _folder(self, run_id: str | None, topic: str = "") -> Folder:
-        run = "" if run_id is None else hashlib.sha256(run_id.encode()).hexdigest()[:24]
-        return Folder(self.spark, f"{self.path}/{run}/{topic}")
+    def _run_folder(self, run_id: str) -> Folder:
+        """Named by a digest, because a run's id may be any text."""
+        return self.folder.child(hashlib.sha256(run_id.encode()).hexdigest()[:24])
 
-    def append(self, run_id: str, topic: str, entries: Iterable[dict]) -> None:
+    def append(self, run_id: str, topic: str, entries: Iterable[dict], label: str = "entries") -> None:
         lines = "".join(json.dumps(entry, default=datetime.isoformat) + "\n" for entry in entries)
-        self._folder(run_id, topic).publish_text(f"{uuid.uuid4().hex}.json", [lines])
+        self._run_folder(run_id).child(topic).publish_text(f"{label}.{uuid.uuid4().hex}.json", [lines])
+
+    def has(self, run_id: str, label: str) -> bool:
+        """Whether a run has entries with this label, under any topic."""
+        return self._run_folder(run_id).has_match(f"*/{label}.*.json")
 
     def topics(self, run_id: str) -> list[str]:
         """The topics under which a run has entries."""
-        return self._folder(run_id).names()
+        return self._run_folder(run_id).names()
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The entries of one run, or of all."""
-        folder = self._folder(run_id)
+        folder = self.folder if run_id is None else self._run_folder(run_id)
         folder.create()
         return self.spark.read.json(folder.path, schema=self.schema, mode="FAILFAST", recursiveFileLookup=True)
 

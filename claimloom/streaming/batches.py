@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.dates import epoch_micros
+from claimloom.functions.dates import utc_instant
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.files import Folder
 from claimloom.sources.schemas import landed_schema
@@ -31,9 +31,9 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_files_per_batch:
     return reader.parquet(inbox)
 
 
-def event_time(column: str = "ingestion_timestamp") -> Column:
-    """A zoneless UTC timestamp as the instant that watermarks require, whatever the session's time zone."""
-    return F.timestamp_micros(epoch_micros(column))
+def event_time() -> Column:
+    """When a row landed, as the instant that watermarks require."""
+    return utc_instant(F.col("ingestion_timestamp"))
 
 
 def fixed_at_first_start(warehouse: Warehouse, stream: str, name: str, value: object) -> object:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.measures import count_total, money_totals
 from claimloom.operators.columns import stack_labelled
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.plans.silver import gate, store_clean, store_rejects
+from claimloom.plans.silver import store_gated
 from claimloom.sources.schemas import LINE_AMOUNTS
 from claimloom.sources.warehouse import Layer, Warehouse
 from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, start_batches
@@ -44,10 +44,7 @@ def start_silver_gate(lines: DataFrame, warehouse: Warehouse, trigger: Trigger =
     """Clean arriving lines by the silver rules and append each to claims_clean or to the quarantine."""
 
     def store(batch: DataFrame, run: Run) -> Counts:
-        clean, rejects = gate(batch, run)
-        rejected = store_rejects(run, rejects)
-        written = store_clean(run, clean, "append")
-        return Counts(written + rejected, written, rejected)
+        return store_gated(run, batch, "append")
 
     return start_batches(lines, warehouse, Step("silver", "stream", "claims_clean"), store, trigger)
 

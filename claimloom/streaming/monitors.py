@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.measures import MONEY_TOTAL, money_totals
 from claimloom.operators.columns import stack
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup
 from claimloom.plans.incremental import CURRENT_MART, IncrementalMart
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.tables import Mark
 from claimloom.sources.warehouse import Warehouse
@@ -108,12 +107,13 @@ def start_member_spend_alerts(
     before it is shuffled, and one member with very many lines is no burden on a single task.
     """
     current = ClaimsData({"claims_header": headers}).claims("member_id", "service_from_date").dropna()
-    claims = checkpoint(current.select("claim_id", "member_id", F.year("service_from_date").alias("service_year")))
+    service_year = F.year("service_from_date").alias("service_year")
+    claims, _ = checkpoint_for_lookup(current.select("claim_id", "member_id", service_year))
     totals, alerts = warehouse.gold.table(RUNNING_SPEND), warehouse.gold.table(SPEND_ALERTS)
 
     def store(batch: DataFrame, run: Run) -> Counts:
-        paid = ClaimsData({"claims_lines": batch}).lines("line_paid", "ingestion_timestamp")
-        loads = lookup(paid, claims, "claim_id", "inner").groupBy(*_MEMBER_YEAR, "ingestion_timestamp")
+        paid = ClaimsData({"claims_lines": batch}).line_totals("line_paid", by=("ingestion_timestamp",))
+        loads = paid.join(claims, "claim_id").groupBy(*_MEMBER_YEAR, "ingestion_timestamp")
         payments = loads.agg(*money_totals("line_paid"))
         totals.write(advance_spend(totals.read() if totals.exists() else None, payments, threshold), mark=run.mark)
         raised = totals.read().where(F.isnotnull("alert")).select(*_MEMBER_YEAR, "alert.*")

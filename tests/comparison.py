@@ -10,10 +10,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.definitions import definition_of
 
+# What a failed Spark job raises, depending on whether PySpark knows the cause.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A database with one view per ``<table>.parquet`` file or folder."""
@@ -63,7 +68,7 @@ def assert_matches_definition(spark: SparkSession, query: Callable[..., DataFram
     assert_same_rows(query(spark, str(folder)).toArrow(), connect(folder), definition_of(query))
 
 
-def start_ahead(request: pytest.FixtureRequest, check: Callable[..., None], threads: int = 4) -> Iterator[dict]:
+def start_ahead(request: pytest.FixtureRequest, check: Callable[..., None], threads: int = 6) -> Iterator[dict]:
     """Run ``check`` for the parameters of every selected test that uses the calling fixture, several at a time.
 
     On small tables a query mostly waits for planning, so this shortens the suite severalfold. Yields the

@@ -57,6 +57,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Every table, without a single row."""
+    return samples.write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in samples.COLUMNS})
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Plan small tables like large ones: nothing is broadcast, and partitions are not merged."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

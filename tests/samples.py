@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_COLUMNS, LISTINGS, LOAD_COLUMNS
 
@@ -52,6 +53,13 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], layout: str) -> DataFrame:
+    """Tuples as a DataFrame with the columns ``name type, ...``. Going through Arrow spares the Python workers."""
+    names = [column.split()[0] for column in layout.split(", ")]
+    rows = list(rows)
+    return spark.createDataFrame(pa.table({name: [row[n] for row in rows] for n, name in enumerate(names)}), layout)
+
+
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     table = arrow_table(name, rows)
     kinds = {pa.timestamp("us"): "timestamp_ntz", pa.int64(): "bigint", pa.float64(): "double"}
@@ -59,6 +67,15 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def frames(spark: SparkSession, tables: dict[str, list[dict]]) -> dict[str, DataFrame]:
+    return {name: frame(spark, name, rows) for name, rows in tables.items()}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but every task that computes the rows fails."""
+    return rows.repartition(2).where(F.raise_error(F.spark_partition_id().cast("string")).isNull())
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write each table as ``<name>.parquet``."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -170,8 +187,8 @@ def awkward_tables(seed: int = 7, claims: int = 400) -> dict[str, list[dict]]:
 
     def diagnosis() -> dict:
         code = dirty(skewed("D0.", 16), "d0.1", "D01")
-        position = integer(rng.randrange(1, 4))
-        return {"claim_id": dirty(skewed("C", claims + 20)), "diagnosis_seq": position, "diagnosis_code": code, **lineage()}
+        position, claim_id = integer(rng.randrange(1, 4)), dirty(skewed("C", claims + 20))
+        return {"claim_id": claim_id, "diagnosis_seq": position, "diagnosis_code": code, **lineage()}
 
     def member() -> dict:
         start = rng.choice([day(), date(2024, 1, 31), date(2024, 2, 29), date(2026, 2, 1)])

@@ -9,24 +9,32 @@ from pathlib import Path
 import pytest
 
 import claimloom
+from claimloom import catalog
 from tests.comparison import assert_matches_definition, start_ahead
 
-SQL_FILES = [path for path in Path(claimloom.__file__).parent.glob("*/sql/*.sql") if path.stem != "clean_views"]
+SQL_NAMES = {path.stem for path in Path(claimloom.__file__).parent.glob("*/sql/*.sql")} - {"clean_views"}
 MODULES = [importlib.import_module(module.name) for module in pkgutil.walk_packages(claimloom.__path__, "claimloom.")]
-DEFINED = {path.stem: getattr(module, path.stem) for path in SQL_FILES for module in MODULES if hasattr(module, path.stem)}
+DEFINED = {name: getattr(module, name) for name in sorted(SQL_NAMES) for module in MODULES if hasattr(module, name)}
+CASES = [
+    *((tables, name) for tables in ("awkward", "sample") for name in DEFINED),
+    *(("empty", name) for name in catalog.reports() if name in DEFINED),
+]
 
 
 @pytest.fixture(scope="module")
-def library_comparisons(request, spark, sample_root, awkward_dir):
-    folders = {"sample": sample_root / "sf0.001", "awkward": awkward_dir}
-    yield from start_ahead(request, lambda name, tables: assert_matches_definition(spark, DEFINED[name], folders[tables]))
+def library_comparisons(request, spark, sample_root, awkward_dir, empty_dir):
+    folders = {"sample": sample_root / "sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(tables: str, name: str) -> None:
+        assert_matches_definition(spark, DEFINED[name], folders[tables])
+
+    yield from start_ahead(request, compare)
 
 
 def test_every_sql_file_belongs_to_a_function():
-    assert sorted(DEFINED) == sorted(path.stem for path in SQL_FILES)
+    assert set(DEFINED) == SQL_NAMES
 
 
-@pytest.mark.parametrize("name", sorted(DEFINED))
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_result_equals_its_definition(request, library_comparisons, name, tables):
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_result_equals_its_definition(request, library_comparisons, tables, name):
     library_comparisons[request.node.nodeid].result()
