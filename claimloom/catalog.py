@@ -1,4 +1,4 @@
-"""The reports that can be run by name. Each takes a session and the folder of its tables."""
+"""The reports that can be run by name. Each takes a session and the source of its tables."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 

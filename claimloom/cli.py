@@ -14,7 +14,7 @@ from claimloom import catalog
 from claimloom.errors import InputError, MissingTableError
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.operators.latest import ALL, LATEST
-from claimloom.plans.bronze import run_bronze
+from claimloom.plans.bronze import BRONZE_TABLES, run_bronze
 from claimloom.plans.export import export_control_totals, export_gold
 from claimloom.plans.gold import run_gold
 from claimloom.plans.incremental import apply_load
@@ -24,6 +24,7 @@ from claimloom.plans.workflow import run_all
 from claimloom.quality.report import failed_checks, publish_report
 from claimloom.reports.operations import latest_steps, step_health
 from claimloom.session import build_session
+from claimloom.sources.claims import ClaimsData
 from claimloom.sources.tables import WRITE_MODES
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import ingest, matching, monitors
@@ -56,7 +57,8 @@ def _all_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land a folder of CSV files."""
-    return run_bronze(_run(spark, options), options.source, options.mode, count_rows=options.count_rows)
+    run = _run(spark, options)
+    return run_bronze(run, options.source, options.mode, options.tables, options.partition_by, options.count_rows)
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,8 +114,7 @@ def _log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compact the named tables, then list the folders that no table uses any more. Nothing is deleted."""
-    warehouse = Warehouse(spark, options.warehouse)
-    tables = {f"{label}.{name}": layer.table(name) for label, layer in warehouse.layers.items() for name in layer}
+    tables = Warehouse(spark, options.warehouse).tables()
     for name in options.compact:
         if name not in tables:
             raise MissingTableError(f"Table not found: {name}")
@@ -141,12 +142,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     def arriving(table: str) -> DataFrame:
         return read_inbox(spark, f"{options.inbox}/{table}", table)
 
+    def hot_claims() -> matching.HotClaims:
+        has_history = "claims_lines" in warehouse.bronze and "claims_header" in warehouse.bronze
+        return matching.find_hot_claims(ClaimsData(warehouse.bronze)) if has_history else matching.HotClaims()
+
     starts = {
         "bronze": lambda: ingest.start_bronze_ingest(arriving("claims_lines"), warehouse, trigger=trigger),
         "silver": lambda: ingest.start_silver_gate(arriving("claims_lines"), warehouse, trigger=trigger),
         "dedup": lambda: ingest.start_line_dedup(arriving("claims_lines"), warehouse, trigger=trigger),
         "match": lambda: matching.start_header_line_match(
-            arriving("claims_lines"), arriving("claims_header"), warehouse, trigger=trigger
+            arriving("claims_lines"), arriving("claims_header"), warehouse, hot=hot_claims(), trigger=trigger
         ),
         "mart": lambda: monitors.start_payer_month_mart(
             arriving("claims_lines"), warehouse.bronze["claims_header"], warehouse, trigger=trigger
@@ -184,6 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("run", _all_layers, "source", "run", "horizon", mode="overwrite")
     command.add_argument("--wipe", action="store_true", help="drop all tables first")
     command = add("bronze", _bronze, "source", "run", mode="append")
+    command.add_argument("--tables", nargs="+", default=BRONZE_TABLES, metavar="TABLE", help="default: all")
+    command.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="for example run_id")
     command.add_argument("--count-rows", action="store_true", help="count the rows of each table afterwards")
     command = add("silver", _silver, "run", "horizon", mode="overwrite")
     command.add_argument("--batch", default=LATEST, help="a bronze run id, 'latest' (default) or 'all'")

@@ -17,10 +17,11 @@ from claimloom.functions.keys import stable_key
 from claimloom.functions.measures import money_total
 from claimloom.functions.rules import COMMON_PLACES, PAYERS, is_billed, is_denied, is_priced, is_rx_claim
 from claimloom.ml.rating import RatingSpec, indicators
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import salted_lookup
 from claimloom.reports.members import demographics, with_eligibility_gap
 from claimloom.session import checkpoint, checkpoint_with_totals
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Source
 
 TRAINING_YEAR = 2024
 
@@ -49,12 +50,12 @@ def _split_years(rows: DataFrame, training_year: int) -> tuple[DataFrame, DataFr
     return both.where(in_training_year), both.where(~in_training_year)
 
 
-def claim_cost_prediction(spark: SparkSession, data_dir: str, training_year: int = TRAINING_YEAR) -> DataFrame:
+def claim_cost_prediction(spark: SparkSession, source: Source, training_year: int = TRAINING_YEAR) -> DataFrame:
     """Each claim's total charge as predicted from its header and diagnoses, beside the actual charge.
 
     The model works on the logarithm, so it estimates the typical charge and is not pulled up by rare giants.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     first_listed = F.min(F.struct(F.isnull("diagnosis_seq"), "diagnosis_seq", "diagnosis_code"))["diagnosis_code"]
     per_claim = data.diagnoses("diagnosis_seq").groupBy("claim_id")
     diagnoses = per_claim.agg(F.count("*").alias("diagnoses"), F.upper(first_listed).alias("diagnosis"))
@@ -77,11 +78,11 @@ def claim_cost_prediction(spark: SparkSession, data_dir: str, training_year: int
     )
 
 
-def procedure_cost_prediction(spark: SparkSession, data_dir: str, training_year: int = TRAINING_YEAR) -> DataFrame:
+def procedure_cost_prediction(spark: SparkSession, source: Source, training_year: int = TRAINING_YEAR) -> DataFrame:
     """Each line's charge as predicted from its procedure, units, provider and setting, beside the actual one."""
     line_columns = ("service_line_number", "procedure_code", "units", "line_charge")
     claim_columns = (*_SETTING, "rendering_npi", "service_from_date")
-    lines = ClaimsData.open(spark, data_dir).claim_lines(line_columns, claim_columns, where=is_priced())
+    lines = ClaimsData.open(spark, source).claim_lines(line_columns, claim_columns, where=is_priced())
     training, scoring = _split_years(lines, training_year)
     spec = RatingSpec("gaussian", _setting_features(), {"procedure_code": 0.25, "rendering_npi": 2})
     model = spec.fit(training, F.log("line_charge") - F.log("units"))
@@ -89,13 +90,13 @@ def procedure_cost_prediction(spark: SparkSession, data_dir: str, training_year:
     return model.transform(scoring).select("claim_id", *line_columns, predicted.alias("predicted_charge"))
 
 
-def denial_prediction(spark: SparkSession, data_dir: str, training_year: int = TRAINING_YEAR) -> DataFrame:
+def denial_prediction(spark: SparkSession, source: Source, training_year: int = TRAINING_YEAR) -> DataFrame:
     """The probability that a billed line is denied, from its payer, eligibility, procedure and provider."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     claims = with_eligibility_gap(data, data.claims("member_id", "payer_type", "service_from_date", "rendering_npi"))
     billed = data.lines("service_line_number", "procedure_code", "line_charge", "line_paid", where=is_billed())
-    lines = lookup(billed, claims.drop("member_id"), "claim_id", "inner").withColumn("denied", is_denied())
-    training, scoring = _split_years(lines.drop("line_paid"), training_year)
+    lines = salted_lookup(billed, claims.drop("member_id"), "claim_id", data.hot_keys("claims_lines"), "inner")
+    training, scoring = _split_years(lines.withColumn("denied", is_denied()).drop("line_paid"), training_year)
     features = [
         *indicators(F.col("payer_type"), PAYERS.values()),
         *indicators(F.col("reason"), ("UNKNOWN_MEMBER", "NOT_ELIGIBLE", "OTHER_PAYER")),
@@ -105,7 +106,7 @@ def denial_prediction(spark: SparkSession, data_dir: str, training_year: int = T
     return model.transform(scoring).select("claim_id", "service_line_number", "denied", probability)
 
 
-def member_risk_adjustment(spark: SparkSession, data_dir: str, base_year: int = TRAINING_YEAR) -> DataFrame:
+def member_risk_adjustment(spark: SparkSession, source: Source, base_year: int = TRAINING_YEAR) -> DataFrame:
     """Each member's expected payments in the year after ``base_year``, relative to the average of 1.
 
     Members with a claim in the base year are scored from their age, gender, use of care and diagnoses in it.
@@ -114,7 +115,7 @@ def member_risk_adjustment(spark: SparkSession, data_dir: str, base_year: int =
     Payments are heavy-tailed and often zero, so the model is fitted to their square root. The expected
     payment is then the squared prediction plus the variance of the training residuals.
     """
-    data, year_end, outcome = ClaimsData.open(spark, data_dir), date(base_year, 12, 31), f"paid_{base_year + 1}"
+    data, year_end, outcome = ClaimsData.open(spark, source), date(base_year, 12, 31), f"paid_{base_year + 1}"
     chapter = F.ascii(F.upper("diagnosis_code")) - ord("A")
     chapters = data.diagnoses().where(chapter.between(0, len(ascii_uppercase) - 1)).groupBy("claim_id")
     claims = (

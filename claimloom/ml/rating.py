@@ -21,8 +21,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import checkpoint_for_lookup, lookup
-from claimloom.session import checkpoint, checkpoint_with_totals
+from claimloom.functions.measures import count_total
+from claimloom.operators.joins import checkpoint_for_lookup, salted_lookup
+from claimloom.operators.partitioning import HOT_SHARE, HotKeys
+from claimloom.session import checkpoint_with_totals
 
 
 def indicators(column: Column, values: Iterable) -> list[Column]:
@@ -67,19 +69,24 @@ class RatingSpec:
     def fit(self, rows: DataFrame, label: Column) -> RatingModel:
         """Learn to predict ``label``, which must not be null, from the features and factors of ``rows``."""
         features = self.feature_values()
-        cells = checkpoint(
+        cells, seen = checkpoint_with_totals(
             rows.withColumns(features)
             .groupBy(*features, *self.factors)
-            .agg(F.count("*").alias("rows"), F.sum(label.cast("double")).alias("observed"))
+            .agg(F.count("*").alias("rows"), F.sum(label.cast("double")).alias("observed")),
+            all_rows=count_total("rows"),
         )
-        model, tables = self._fit_glm(cells, list(features)), {}
+        model, tables, hot = self._fit_glm(cells, list(features)), {}, {}
         cells = cells.select(*self.factors, "rows", "observed", (model.base() * F.col("rows")).alias("expected"))
         for factor, prior in self.factors.items():
             values = cells.dropna(subset=factor).groupBy(factor)
-            tables[factor], _ = checkpoint_for_lookup(values.agg(self.adjustment(prior).alias("adjustment")))
-            expected = self.adjusted(F.col("expected"), F.col("rows"))
-            cells = lookup(cells, tables[factor], factor).withColumn("expected", expected).drop("adjustment")
-        return replace(model, adjustments=tables)
+            table, found = checkpoint_for_lookup(
+                values.agg(self.adjustment(prior).alias("adjustment"), F.sum("rows").alias("rows")),
+                hot=F.collect_list(F.when(F.col("rows") >= seen["all_rows"] * HOT_SHARE, F.col(factor))),
+            )
+            tables[factor], hot[factor] = table.drop("rows"), found["hot"]
+            joined = salted_lookup(cells, tables[factor], factor, hot)
+            cells = joined.withColumn("expected", self.adjusted(F.col("expected"), F.col("rows"))).drop("adjustment")
+        return replace(model, adjustments=tables, hot=hot)
 
     def _fit_glm(self, cells: DataFrame, features: list[str]) -> RatingModel:
         means = cells.groupBy(*features).agg(
@@ -106,6 +113,7 @@ class RatingModel:
     intercept: float
     coefficients: Sequence[float] = ()
     adjustments: Mapping[str, DataFrame] = field(default_factory=dict)
+    hot: HotKeys = field(default_factory=dict)
 
     def base(self) -> Column:
         """The GLM's prediction as plain arithmetic on the feature columns."""
@@ -118,6 +126,6 @@ class RatingModel:
         features = self.spec.feature_values()
         scored = rows.withColumns(features).withColumn("prediction", self.base()).drop(*features)
         for factor, table in self.adjustments.items():
-            prediction = self.spec.adjusted(F.col("prediction"))
-            scored = lookup(scored, table, factor).withColumn("prediction", prediction).drop("adjustment")
+            joined = salted_lookup(scored, table, factor, self.hot)
+            scored = joined.withColumn("prediction", self.spec.adjusted(F.col("prediction"))).drop("adjustment")
         return scored

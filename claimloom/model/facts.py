@@ -1,4 +1,7 @@
-"""Facts and the diagnosis bridge. A value that its dimension does not list gives a null key."""
+"""Facts and the diagnosis bridge. A value that its dimension does not list gives a null key.
+
+``hot`` names the values that are frequent in a fact's source table, so that its joins can spread them.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,8 @@ from claimloom.functions.dates import REPORTING_HORIZON, covered_months, date_ke
 from claimloom.functions.keys import stable_key
 from claimloom.functions.rules import is_rx_claim, payer_key
 from claimloom.operators.cleaning import impute_zeros, measure_columns
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, salted_lookup
+from claimloom.operators.partitioning import HotKeys
 from claimloom.sources.schemas import ELIGIBILITY_DATES
 
 # Business keys stay on the claim fact, so that later tables need not pick the latest header again.
@@ -19,9 +23,12 @@ CLAIM_BUSINESS_KEYS = ("payer_type", "member_id", "rendering_npi", "place_of_ser
 CLAIM_COLUMNS = (*CLAIM_BUSINESS_KEYS, "service_from_date", "service_to_date", "claim_type")
 
 
-def keep_listed(rows: DataFrame, dimension: DataFrame, column: str, *attributes: str) -> DataFrame:
+def keep_listed(
+    rows: DataFrame, dimension: DataFrame, column: str, *attributes: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``<column>_listed``, the value if the dimension has it, and the named attributes."""
-    return lookup(rows, dimension.select(column, F.col(column).alias(f"{column}_listed"), *attributes), column)
+    entries = dimension.select(column, F.col(column).alias(f"{column}_listed"), *attributes)
+    return salted_lookup(rows, entries, column, hot or {})
 
 
 def _key_if_listed(column: str) -> Column:
@@ -29,11 +36,13 @@ def _key_if_listed(column: str) -> Column:
     return F.when(F.isnotnull(f"{column}_listed"), stable_key(column))
 
 
-def claim_fact(claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame) -> DataFrame:
+def claim_fact(
+    claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame, hot: HotKeys
+) -> DataFrame:
     """One row per claim, with its keys to payer, member, provider, place of service and date."""
     rows = keep_listed(claims, places, "place_of_service_code")
-    rows = keep_listed(rows, providers, "rendering_npi")
-    rows = keep_listed(rows, members, "member_id")
+    rows = keep_listed(rows, providers, "rendering_npi", hot=hot)
+    rows = keep_listed(rows, members, "member_id", hot=hot)
     return rows.select(
         "claim_id",
         stable_key("claim_id").alias("claim_fact_header_key"),
@@ -50,13 +59,15 @@ def claim_fact(claims: DataFrame, members: DataFrame, providers: DataFrame, plac
     )
 
 
-def line_fact(lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenue_codes: DataFrame) -> DataFrame:
+def line_fact(
+    lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenue_codes: DataFrame, hot: HotKeys
+) -> DataFrame:
     """One row per line, with its keys and every measure it has, missing measures set to 0 and flagged.
 
     A line without a claim stays, with a null claim key. ``bronze_run_id`` names the load that brought it.
     """
     dated = claims.select("claim_id", date_key("service_from_date").alias("date_key"))
-    rows = keep_listed(lines, dated, "claim_id", "date_key")
+    rows = keep_listed(lines, dated, "claim_id", "date_key", hot=hot)
     rows = lookup(rows, procedures.select("procedure_code", "procedure_code_key"), "procedure_code")
     rows = lookup(rows, revenue_codes.select("revenue_code", "revenue_code_key"), "revenue_code")
     keyed = rows.select(
@@ -73,10 +84,10 @@ def line_fact(lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenu
     return impute_zeros(keyed)
 
 
-def diagnosis_bridge(diagnoses: DataFrame, claims: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
+def diagnosis_bridge(diagnoses: DataFrame, claims: DataFrame, diagnosis_codes: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per listed diagnosis of a claim. It carries no money, so joining it cannot be mistaken for spend."""
     listed = lookup(diagnoses, diagnosis_codes.select("diagnosis_code"), "diagnosis_code", "left_semi")
-    return lookup(listed, claims.select("claim_id", "service_from_date"), "claim_id", "inner").select(
+    return salted_lookup(listed, claims.select("claim_id", "service_from_date"), "claim_id", hot, "inner").select(
         stable_key("claim_id").alias("claim_fact_header_key"),
         date_key("service_from_date").alias("date_key"),
         stable_key("diagnosis_code").alias("diagnosis_code_key"),

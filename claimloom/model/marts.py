@@ -10,7 +10,8 @@ from claimloom.functions.measures import MONEY_TOTAL, count_total, money_total
 from claimloom.functions.rules import is_rx_claim, known_payer, payer_key
 from claimloom.model.facts import keep_listed
 from claimloom.operators.columns import with_upper_case_names
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import salted_lookup
+from claimloom.operators.partitioning import HotKeys
 
 MART_KEYS = ("payer_key", "year_month")
 MART_COLUMNS = (*MART_KEYS, "claims_cnt", "billed_amount", "line_allowed", "paid_amount", "unpaid_amount", "units")
@@ -41,13 +42,13 @@ def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
     return totals.withColumns(derived).select(*MART_COLUMNS)
 
 
-def describe_claims(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
+def describe_claims(claims: DataFrame, members: DataFrame, providers: DataFrame, hot: HotKeys) -> DataFrame:
     """Claims with the attributes of their member and provider; unlisted ids become null."""
     people = members.select(
         "member_id", F.col("gender").alias("member_gender"), F.col("age").cast("int").alias("member_age")
     )
-    rows = keep_listed(claims, providers, *PROVIDER_COLUMNS)
-    rows = keep_listed(rows, people, *MEMBER_COLUMNS)
+    rows = keep_listed(claims, providers, *PROVIDER_COLUMNS, hot=hot)
+    rows = keep_listed(rows, people, *MEMBER_COLUMNS, hot=hot)
     return _listed_only(rows, "rendering_npi", "member_id")
 
 
@@ -78,14 +79,19 @@ def claim_header_view(described_totals: DataFrame, places: DataFrame) -> DataFra
 
 
 def claim_line_view(
-    lines: DataFrame, described: DataFrame, procedures: DataFrame, revenue_codes: DataFrame, places: DataFrame
+    lines: DataFrame,
+    described: DataFrame,
+    procedures: DataFrame,
+    revenue_codes: DataFrame,
+    places: DataFrame,
+    hot: HotKeys,
 ) -> DataFrame:
     """One row per line of a claim, with the claim's attributes; unlisted codes are null."""
     claims = described.select(
         "claim_id", "service_from_date", "claim_type", *MEMBER_COLUMNS, *PROVIDER_COLUMNS, "place_of_service_code"
     )
     rows = keep_listed(keep_listed(lines, procedures, "procedure_code"), revenue_codes, "revenue_code")
-    rows = lookup(_listed_only(rows, "procedure_code", "revenue_code"), claims, "claim_id", "inner")
+    rows = salted_lookup(_listed_only(rows, "procedure_code", "revenue_code"), claims, "claim_id", hot, "inner")
     return with_upper_case_names(
         _with_place(rows, places).select(
             "claim_id",

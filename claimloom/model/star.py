@@ -59,16 +59,17 @@ class StarSchema:
 
     def fact_claim_header(self) -> DataFrame:
         listed = map(self.table, ("dim_members", "dim_providers", "dim_place_of_service"))
-        return facts.claim_fact(self._claims(*facts.CLAIM_COLUMNS), *listed)
+        return facts.claim_fact(self._claims(*facts.CLAIM_COLUMNS), *listed, self.data.hot_keys("claims_header"))
 
     def fact_claim_line(self) -> DataFrame:
         lines = self._lines(*measure_columns(self.data.table("claims_lines")), "run_id")
         listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes"))
-        return facts.line_fact(lines, self._claims("service_from_date"), *listed)
+        return facts.line_fact(lines, self._claims("service_from_date"), *listed, self.data.hot_keys("claims_lines"))
 
     def bridge_claim_diagnosis(self) -> DataFrame:
         diagnoses = self.data.spread("claims_diagnosis", "claim_id").diagnoses("diagnosis_seq")
-        return facts.diagnosis_bridge(diagnoses, self._claims("service_from_date"), self.table("dim_diagnosis_codes"))
+        claims, codes = self._claims("service_from_date"), self.table("dim_diagnosis_codes")
+        return facts.diagnosis_bridge(diagnoses, claims, codes, self.data.hot_keys("claims_diagnosis"))
 
     def fact_claim_header_view(self) -> DataFrame:
         return self.header_view_of(self.claim_totals(*DESCRIBED_COLUMNS))
@@ -79,7 +80,8 @@ class StarSchema:
         else:
             described = self._described(self._claims(*DESCRIBED_COLUMNS))
         listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes", "dim_place_of_service"))
-        return marts.claim_line_view(self._lines(*LINE_MEASURES), described, *listed)
+        lines = self._lines(*LINE_MEASURES)
+        return marts.claim_line_view(lines, described, *listed, self.data.hot_keys("claims_lines"))
 
     def mart_payer_month(self) -> DataFrame:
         if "fact_claim_header_view" in self.stored:
@@ -102,7 +104,8 @@ class StarSchema:
         return self.data.spread("claims_lines", "claim_id").lines(*_LINE_COLUMNS, *columns)
 
     def _described(self, claims: DataFrame) -> DataFrame:
-        return marts.describe_claims(claims, self.table("dim_members"), self.table("dim_providers"))
+        listed = map(self.table, ("dim_members", "dim_providers"))
+        return marts.describe_claims(claims, *listed, self.data.hot_keys("claims_header"))
 
     def _stored_header_view(self) -> DataFrame:
         """The stored flat table under the column names of the described claims it was made from."""

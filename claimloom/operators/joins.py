@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.operators.partitioning import HotKeys
 from claimloom.session import checkpoint, checkpoint_with_totals
 
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
+# Adaptive execution splits further what this many salts leave too large.
+_MAX_SALTS = 1024
+
 # What a row of a broadcast hash table takes up beside its text: generous figures, in bytes.
 _ROW_BYTES, _COLUMN_BYTES = 48, 16
 
@@ -37,6 +41,23 @@ def lookup(
     return rows.join(partners, F.expr(matches), how).drop("_digest", *renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "left") -> DataFrame:
+    """A lookup in which the known ``hot`` values of the key are spread over all tasks from the start.
+
+    A hot row takes its salt from the partition it lies in, which parts even exact copies, and its one partner
+    is repeated for every salt. Other rows join as usual.
+    """
+    values = hot.get(key)
+    if not values:
+        return lookup(rows, table, key, how)
+    is_hot = F.isnull(key) | F.col(key).isin(*values)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(is_hot, min(4 * partitions, _MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get(_BROADCAST_SETTING).lower()).groups()
@@ -68,8 +89,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     A window would bring each group into one task. This aggregates and joins back instead, from a
     checkpoint so that ``rows`` is computed once.
     """
-    rows = checkpoint(rows)
     if not keys:
-        return rows.withColumns({name: rows.agg(total).scalar() for name, total in totals.items()})
-    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        rows, overall = checkpoint_with_totals(rows, **totals)
+        return rows.withColumns({name: F.lit(overall[name]) for name in totals})
+    rows = checkpoint(rows)
+    groups, _ = checkpoint_for_lookup(rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
     return lookup(rows, groups, keys, "inner", null_safe=True)

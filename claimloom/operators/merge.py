@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import checkpoint_for_lookup
 from claimloom.operators.latest import latest_rows
 from claimloom.sources.tables import Mark, Table
 
@@ -26,7 +27,8 @@ def upsert(
     candidates, touched = rows.withColumn(COHORT, F.lit(version.number + 1)), []
     if version.schema is not None:
         stored = table.read()
-        known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        arrived, _ = checkpoint_for_lookup(rows.select(*keys).distinct())
+        known = stored.join(arrived, list(keys), "left_semi")
         touched = [row[COHORT] for row in known.select(COHORT).distinct().collect()]
         candidates = candidates.unionByName(stored.where(F.col(COHORT).isin(touched)))
     merged = latest_rows(candidates, keys, order, **extra, **{COHORT: F.min(COHORT)})

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.session import checkpoint
 
 _SLICE = "_slice"
@@ -29,31 +29,40 @@ def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
+def _with_carried_sums(sliced: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """For each value add ``running_<name>``, its sum over the group's earlier slices, and ``total_<name>``."""
+    group = Window.partitionBy(*keys)
+    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slice_sums = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    carried, _ = checkpoint_for_lookup(
+        slice_sums.select(
+            *keys,
+            _SLICE,
+            *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"running_{name}") for name in values),
+            *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
+        )
+    )
+    return lookup(sliced, carried, [*keys, _SLICE], "inner", null_safe=True)
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
     """For each value add ``running_<name>``, its sum through this row, and ``total_<name>``, the group's sum.
 
     ``order`` must tell the rows of a group apart. The running total of a constant 1 is the row's position.
     """
-    sliced = _sliced(rows, keys, order)
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    carried = slice_sums.select(
-        *keys,
-        _SLICE,
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"running_{name}") for name in values),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
-    )
     so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.coalesce(F.sum(value).over(so_far), F.lit(0))
         for name, value in values.items()
     }
-    return lookup(sliced, carried, [*keys, _SLICE], "inner", null_safe=True).withColumns(running).drop(_SLICE)
+    return _with_carried_sums(_sliced(rows, keys, order), keys, **values).withColumns(running).drop(_SLICE)
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: one more than the number of the group's rows with a greater ``value``."""
+    """Add ``name``: one more than the number of the group's rows with a greater ``value``.
+
+    Only distinct values are ranked, so however many rows tie, they are one row in the sort.
+    """
     rows = checkpoint(rows)
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     ranks = running_totals(ties, keys, [F.desc(value)], count=F.col("ties")).select(

@@ -14,6 +14,23 @@ from claimloom.session import checkpoint, checkpoint_with_totals
 
 _MASK_BITS = 63
 
+# Beyond this many items, a group's pairs are too many for the task that happens to hold it.
+_WIDE_GROUP = 200
+
+
+def _pair_counts(baskets: DataFrame, any_wide: bool) -> DataFrame:
+    """How many of the sorted lists in ``items`` hold each ``item_a`` and a later ``item_b``."""
+
+    def tails(lists: DataFrame) -> DataFrame:
+        firsts = lists.select("items", F.posexplode("items").alias("place", "item_a"))
+        return firsts.select("item_a", F.slice("items", F.col("place") + 2, F.size("items")).alias("later"))
+
+    is_wide = F.size("items") > _WIDE_GROUP
+    rows = tails(baskets.where(~is_wide))
+    if any_wide:
+        rows = rows.union(tails(baskets.where(is_wide)).hint("rebalance"))
+    return rows.select("item_a", F.explode("later").alias("item_b")).groupBy("item_a", "item_b").count()
+
 
 def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> DataFrame:
     """Pairs of items that share at least ``min_groups`` groups. Items must come from a closed code list.
@@ -22,21 +39,22 @@ def frequent_pairs(rows: DataFrame, group: str, item: str, min_groups: int) -> D
 
     A group's items are held as a set, which the code list bounds. A qualifying pair must also occur outside
     the ``min_groups - 1`` widest groups, so those are never expanded: each item carries a bit mask of the
-    wide groups it is in, and the masks complete the counts of the pairs that the other groups propose.
+    widest groups it is in, and the masks complete the counts of the pairs that the other groups propose.
+    Any further wide group is split by item over many tasks.
     """
     baskets, totals = checkpoint_with_totals(
         rows.groupBy(group).agg(F.sort_array(F.collect_set(item)).alias("items")), groups=F.count("*")
     )
-    by_width = baskets.select(group, F.size("items").alias("width")).orderBy(F.desc("width"), group)
-    widest = [row[group] for row in by_width.head(min(min_groups - 1, _MASK_BITS))]
-    bit = F.coalesce(*(F.when(F.col(group) == name, 1 << place) for place, name in enumerate(widest)), F.lit(0))
-
-    memberships = baskets.select(bit.cast("bigint").alias("bit"), F.explode("items").alias("item"))
-    items = memberships.groupBy("item").agg(F.count("*").alias("groups"), F.bit_or("bit").alias("mask"))
+    masked = min(min_groups - 1, _MASK_BITS)
+    widest = baskets.select(group, F.size("items").alias("width")).orderBy(F.desc("width"), group).head(masked + 1)
+    bits = (F.when(F.col(group) == row[group], 1 << place) for place, row in enumerate(widest[:masked]))
+    bit = F.coalesce(*bits, F.lit(0)).cast("bigint")
 
-    firsts = baskets.where(bit == 0).select("items", F.posexplode("items").alias("place", "item_a"))
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = firsts.select("item_a", F.explode(later_items).alias("item_b")).groupBy("item_a", "item_b").count()
+    memberships = baskets.select(bit.alias("bit"), F.explode("items").alias("item"))
+    items, _ = checkpoint_for_lookup(
+        memberships.groupBy("item").agg(F.count("*").alias("groups"), F.bit_or("bit").alias("mask"))
+    )
+    pairs = _pair_counts(baskets.where(bit == 0), any(row.width > _WIDE_GROUP for row in widest[masked:]))
     for side in "ab":
         pairs = lookup(pairs, items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}", "inner")
     both = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))

@@ -1,9 +1,17 @@
-"""Keeping all cores at work on inputs that Spark cannot split finely enough."""
+"""Keeping all cores at work: on inputs with too few splits, and on keys with too many rows."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
+# A value is hot from this share of the rows. Lesser skew is left to adaptive execution.
+HOT_SHARE = 0.01
+
+# The hot values of each of some columns.
+HotKeys = Mapping[str, Sequence[str | None]]
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out a scan that has far fewer splits than there are cores, ahead of costly work on each row.
@@ -13,3 +21,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def hot_keys(scan: DataFrame, min_rows: int = 1000) -> HotKeys:
+    """The hot values of each column of a scan, null included: at most ``1 / HOT_SHARE`` per column.
+
+    One pass fills a small frequent-items sketch per task, and only the sketches are shuffled. The answer steers
+    how rows are partitioned, so an error of the sketch can cost time but never changes a result.
+    """
+    most = round(1 / HOT_SHARE)
+    sketches = (f"approx_top_k({name}, {most}, {10 * most}) AS {name}" for name in scan.columns)
+    tasks = 4 * scan.sparkSession.sparkContext.defaultParallelism
+    found = scan.coalesce(tasks).selectExpr("count(*) AS _rows", *sketches).first()
+    floor = max(found["_rows"] * HOT_SHARE, min_rows)
+    return {name: [value for value, rows in found[name] if rows >= floor] for name in scan.columns}

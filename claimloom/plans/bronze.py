@@ -19,7 +19,7 @@ from claimloom.sources.delimited import read_csv
 from claimloom.sources.files import Folder
 from claimloom.sources.schemas import DELIVERED_TABLES, ENTITY_TABLES
 from claimloom.sources.tables import Mark, Table
-from claimloom.sources.warehouse import Layer
+from claimloom.sources.warehouse import Source, open_tables
 
 # Spreadsheet headings whose cleaned form is not the column's name.
 HEADING_RENAMES = {"place_of_service_code_s": "place_of_service_code"}
@@ -89,12 +89,12 @@ def run_bronze(
     return inventory(bronze, tables, count_rows)
 
 
-def latest_batch_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_batch_by_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each table's latest load and its size, and whether it is also the latest load of the claim lines.
 
     Silver processes the latest load of the lines, so a table that lags behind or runs ahead shows up here.
     """
-    bronze, lineage = Layer(spark, data_dir), ("run_id", "ingestion_timestamp")
+    bronze, lineage = open_tables(spark, source), ("run_id", "ingestion_timestamp")
     rows = stack_labelled(
         {name: require_columns(bronze[name], lineage, name).select(*lineage) for name in ENTITY_TABLES}, "table_name"
     )

@@ -20,7 +20,7 @@ from claimloom.quality.checks import GRAINS, record_duplicate_grain, repeated_ke
 from claimloom.quality.inventory import inventory
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import DELIVERED_TABLES
-from claimloom.sources.warehouse import Layer, require_table
+from claimloom.sources.warehouse import Source, open_tables, require_table
 
 LINEAGE_COLUMNS = ("gold_run_id", "gold_processed_timestamp")
 
@@ -113,35 +113,35 @@ def run_gold(
     return inventory(run.warehouse.gold, GOLD_TABLES, count_rows=True)
 
 
-def _stored(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
+def _stored(spark: SparkSession, source: Source, warehouse_dir: str | None, name: str) -> DataFrame:
     """Build one gold table on its own and read it back without its lineage."""
     run = Run.at(spark, warehouse_dir)
-    build_gold(run, ClaimsData.open(spark, data_dir), [name])
+    build_gold(run, ClaimsData.open(spark, source), [name])
     return run.warehouse.gold[name].drop(*LINEAGE_COLUMNS)
 
 
 def gold_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str = ALL, mode: str = "overwrite"
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, batch: str = ALL, mode: str = "overwrite"
 ) -> DataFrame:
     """Build and store the whole gold layer from silver or delivered tables, and list its tables with row counts."""
-    source = Layer(spark, data_dir)
-    lines_table = "claims_clean" if "claims_clean" in source else "claims_lines"
-    tables = run_gold(Run.at(spark, warehouse_dir), source, batch, mode, lines_table=lines_table)
-    return tables.where("table_exists").select("table_name", "row_count")
+    tables = open_tables(spark, source)
+    lines_table = "claims_clean" if "claims_clean" in tables else "claims_lines"
+    built = run_gold(Run.at(spark, warehouse_dir), tables, batch, mode, lines_table=lines_table)
+    return built.where("table_exists").select("table_name", "row_count")
 
 
-def gold_dim_members(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_dim_members(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per member, as last delivered, with a stable key and their age."""
-    members = _stored(spark, data_dir, warehouse_dir, "dim_members")
+    members = _stored(spark, source, warehouse_dir, "dim_members")
     return members.select("member_id", "member_key", "gender", "birth_date", "age", "state", "zip3", "payer_type")
 
 
-def gold_dim_providers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_dim_providers(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per rendering provider, as last delivered, with a stable key."""
-    return _stored(spark, data_dir, warehouse_dir, "dim_providers")
+    return _stored(spark, source, warehouse_dir, "dim_providers")
 
 
-def gold_code_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_code_dimensions(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store the diagnosis, procedure, revenue, place and payer dimensions; return them as one code list."""
     layouts = {
         "diagnosis": ("dim_diagnosis_codes", "short_description", "long_description"),
@@ -151,7 +151,7 @@ def gold_code_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str
     }
     run = Run.at(spark, warehouse_dir)
     gold = run.warehouse.gold
-    build_gold(run, ClaimsData.open(spark, data_dir), ["dim_payers", *(name for name, *_ in layouts.values())])
+    build_gold(run, ClaimsData.open(spark, source), ["dim_payers", *(name for name, *_ in layouts.values())])
 
     def as_codes(name: str, *texts: str) -> DataFrame:
         columns = zip((*LISTED_DIMENSIONS[name], *texts), ("code", "code_key", "short_text", "long_text"))
@@ -169,41 +169,41 @@ def gold_code_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str
     return stack_labelled({"payer": payers, **codes}, "dimension")
 
 
-def gold_dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_dim_date(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the calendar over the span of the claims' service dates."""
-    return _stored(spark, data_dir, warehouse_dir, "dim_date")
+    return _stored(spark, source, warehouse_dir, "dim_date")
 
 
-def gold_fact_claim_header(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_fact_claim_header(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per claim, keyed to payer, member, provider, place of service and date."""
-    return _stored(spark, data_dir, warehouse_dir, "fact_claim_header").drop(*CLAIM_BUSINESS_KEYS)
+    return _stored(spark, source, warehouse_dir, "fact_claim_header").drop(*CLAIM_BUSINESS_KEYS)
 
 
-def gold_fact_claim_line(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_fact_claim_line(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per service line, with missing measures set to 0 and flagged."""
-    return _stored(spark, data_dir, warehouse_dir, "fact_claim_line").drop("bronze_run_id")
+    return _stored(spark, source, warehouse_dir, "fact_claim_line").drop("bronze_run_id")
 
 
-def gold_bridge_claim_diagnosis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_bridge_claim_diagnosis(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the links between claims and their listed diagnoses."""
-    return _stored(spark, data_dir, warehouse_dir, "bridge_claim_diagnosis")
+    return _stored(spark, source, warehouse_dir, "bridge_claim_diagnosis")
 
 
-def gold_fact_membership(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_fact_membership(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per member month, keyed to member and payer."""
-    return _stored(spark, data_dir, warehouse_dir, "fact_membership")
+    return _stored(spark, source, warehouse_dir, "fact_membership")
 
 
-def gold_mart_payer_month(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_mart_payer_month(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return claims, billed, allowed, paid and unpaid amounts and units by payer and service month."""
-    return _stored(spark, data_dir, warehouse_dir, "mart_payer_month")
+    return _stored(spark, source, warehouse_dir, "mart_payer_month")
 
 
-def gold_claim_header_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_claim_header_view(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the flat table of claims with their attributes and summed line amounts."""
-    return _stored(spark, data_dir, warehouse_dir, "fact_claim_header_view")
+    return _stored(spark, source, warehouse_dir, "fact_claim_header_view")
 
 
-def gold_claim_line_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_claim_line_view(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the flat table of service lines with the attributes of their claims."""
-    return _stored(spark, data_dir, warehouse_dir, "fact_claim_line_view")
+    return _stored(spark, source, warehouse_dir, "fact_claim_line_view")

@@ -12,13 +12,14 @@ from claimloom.functions.dates import timestamp_literal
 from claimloom.functions.measures import count_total, money_totals
 from claimloom.model.marts import MART_COLUMNS, MART_KEYS, payer_month_mart
 from claimloom.operators.columns import stack
+from claimloom.operators.joins import checkpoint_for_lookup
 from claimloom.operators.latest import ALL, LATEST, select_batch, split_by_arrival
 from claimloom.operators.merge import upsert
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import HEADER_VERSION_ORDER, ClaimsData
 from claimloom.sources.schemas import DELIVERED_CLAIM_ID, LINE_AMOUNTS, LINE_MEASURES
 from claimloom.sources.tables import Mark, Table
-from claimloom.sources.warehouse import Layer, Warehouse
+from claimloom.sources.warehouse import Layer, Source, Warehouse, open_tables
 
 CURRENT_HEADER_COLUMNS = (
     "member_id",
@@ -116,7 +117,8 @@ class IncrementalMart:
         """For each claim with new entries: its old contribution, negated, and its new one."""
         is_old = F.col("entry") <= applied
         if applied:
-            ledger = ledger.join(ledger.where(~is_old).select("claim_id"), "claim_id", "left_semi")
+            affected, _ = checkpoint_for_lookup(ledger.where(~is_old).select("claim_id"))
+            ledger = ledger.join(affected, "claim_id", "left_semi")
 
         def contribution(included: Column, sign: int) -> Column:
             return F.struct(
@@ -153,30 +155,30 @@ def apply_load(run: Run, batch: str = LATEST) -> None:
 
 
 def claim_header_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, merges: int = 3
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, merges: int = 3
 ) -> DataFrame:
     """Merge all header loads, oldest first, into the stored table of current headers, and return it."""
     table = Warehouse.at(spark, warehouse_dir).silver.table(CURRENT_HEADERS)
-    for loads in split_by_arrival(Layer(spark, data_dir)["claims_header"], merges):
+    for loads in split_by_arrival(open_tables(spark, source)["claims_header"], merges):
         merge_headers(table, loads)
     return table.read().select("claim_id", *CURRENT_HEADER_COLUMNS, "first_ingested", "last_ingested")
 
 
 def claim_line_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, merges: int = 3
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, merges: int = 3
 ) -> DataFrame:
     """Merge all line loads, oldest first, into the stored table of current lines, and return it."""
     table = Warehouse.at(spark, warehouse_dir).silver.table(CURRENT_LINES)
-    for loads in split_by_arrival(Layer(spark, data_dir)["claims_lines"], merges):
+    for loads in split_by_arrival(open_tables(spark, source)["claims_lines"], merges):
         merge_lines(table, loads)
     return table.read().select(*LINE_KEYS, "procedure_code", *LINE_AMOUNTS, "last_ingested")
 
 
 def mart_incremental_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = datetime(2026, 1, 1)
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, cutoff: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
     """Store the mart as of ``cutoff``, apply the rows that arrived since, and show which months changed."""
-    bronze, mart = Layer(spark, data_dir), IncrementalMart(Warehouse.at(spark, warehouse_dir).gold)
+    bronze, mart = open_tables(spark, source), IncrementalMart(Warehouse.at(spark, warehouse_dir).gold)
     headers, lines = bronze["claims_header"], bronze["claims_lines"]
     earlier = F.col("ingestion_timestamp") < timestamp_literal(cutoff)
     mart.apply(Mark(f"before {cutoff}"), headers.where(earlier), lines.where(earlier))

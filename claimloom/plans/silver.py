@@ -16,14 +16,18 @@ from claimloom.operators.columns import present, require_columns, stack
 from claimloom.operators.latest import ALL, LATEST, select_batch
 from claimloom.operators.partitioning import spread
 from claimloom.plans.runs import Counts, Run, Step, utc_now
-from claimloom.sources.schemas import DELIVERED_CLAIM_ID, DELIVERED_COLUMNS, DELIVERED_TABLES, ENTITY_TABLES
-from claimloom.sources.warehouse import Layer, require_table
+from claimloom.sources.schemas import (
+    CLAIM_TABLES,
+    DELIVERED_CLAIM_ID,
+    DELIVERED_COLUMNS,
+    DELIVERED_TABLES,
+    ENTITY_TABLES,
+)
+from claimloom.sources.warehouse import Source, open_tables, require_table
 
 # Clean lines are stored by load. The partition value is a digest because a load's id may be any text.
 LOAD_KEY = "load_key"
 
-CLEAN_LINE_COLUMNS = (*DELIVERED_COLUMNS["claims_lines"], "bronze_run_id")
-
 
 def _load_key() -> Column:
     return F.xxhash64("run_id").alias(LOAD_KEY)
@@ -96,17 +100,34 @@ def lines_step(run: Run, lines: DataFrame, batch: str, mode: str = "overwrite")
     return Step("silver", "claims_lines", "claims_clean", action, batch)
 
 
+def _uncopied_loads(delivered: DataFrame, copied: DataFrame) -> list[str] | None:
+    """The loads that a copy lacks; None if one that it has no longer agrees with bronze."""
+    wanted, held = (dict(rows.groupBy("run_id").count().collect()) for rows in (delivered, copied))
+    return sorted(wanted.keys() - held.keys()) if held.items() <= wanted.items() else None
+
+
 def copy_step(
-    run: Run, bronze: Mapping[str, DataFrame], name: str, batch: str, as_of: date = REPORTING_HORIZON
+    run: Run,
+    bronze: Mapping[str, DataFrame],
+    name: str,
+    batch: str,
+    as_of: date = REPORTING_HORIZON,
+    mode: str = "overwrite",
 ) -> Step:
-    """The step that replaces the silver copy of a table with all loads of its bronze table."""
+    """The step after which the silver copy of a table holds all loads of its bronze table.
+
+    With ``append``, the large claim tables gain only their new loads, so the history is not written again.
+    """
 
     def action() -> Counts:
-        rows = require_table(bronze, name)
+        rows, table, write_mode = require_table(bronze, name), run.warehouse.silver.table(name), "overwrite"
         if name in ENTITY_TABLES:
             require_columns(rows, ("run_id", "ingestion_timestamp"), name)
-        copy = with_lineage(trimmed_copy(rows, name, as_of), run, batch)
-        written = run.warehouse.silver.table(name).write(copy, mark=run.mark)
+        if mode == "append" and name in CLAIM_TABLES and table.exists():
+            loads = _uncopied_loads(rows, table.read())
+            if loads is not None:
+                rows, write_mode = rows.where(F.col("run_id").isin(loads)), "append"
+        written = table.write(with_lineage(trimmed_copy(rows, name, as_of), run, batch), write_mode, mark=run.mark)
         return Counts(written, written, 0)
 
     return Step("silver", name, name, action, batch)
@@ -128,7 +149,7 @@ def run_silver(
     bronze = run.warehouse.bronze if bronze is None else bronze
     with run.logging_failure(Step("silver", "claims_lines", "claims_clean", batch=batch)):
         lines, batch = select_batch(require_table(bronze, "claims_lines"), batch, "claims_lines")
-    steps = [copy_step(run, bronze, name, batch, as_of) for name in copies]
+    steps = [copy_step(run, bronze, name, batch, as_of, mode) for name in copies]
     run.perform_together([lines_step(run, lines, batch, mode), *steps])
 
 
@@ -150,42 +171,48 @@ def backfill(run: Run, lines: DataFrame, loads: Sequence[str] | None = None) ->
     run.record(step, counts, started)
 
 
-def silver_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def _stored_lines(run: Run, table: str) -> DataFrame:
+    """A silver table of lines with the delivered columns that it has, their load, and any reason for rejection."""
+    lines = run.warehouse.silver[table]
+    return lines.select(*present(lines, [*DELIVERED_COLUMNS["claims_lines"], "bronze_run_id", "reject_reason"]))
+
+
+def silver_run(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Run the silver layer on the latest load and return its log: rows read, written and rejected per table."""
     run = Run.at(spark, warehouse_dir)
-    run_silver(run, Layer(spark, data_dir))
+    run_silver(run, open_tables(spark, source))
     counts = ("rows_read", "rows_written", "rows_rejected")
     return run.log().select("target", F.col("batch").alias("bronze_run_id"), "status", *counts)
 
 
 def silver_claims_clean(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str = LATEST
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, batch: str = LATEST
 ) -> DataFrame:
     """Store and return the cleaned, typed lines of one load, by default the latest."""
     run = Run.at(spark, warehouse_dir)
-    run_silver(run, Layer(spark, data_dir), batch, copies=())
-    return run.warehouse.silver["claims_clean"].select(*CLEAN_LINE_COLUMNS)
+    run_silver(run, open_tables(spark, source), batch, copies=())
+    return _stored_lines(run, "claims_clean")
 
 
-def silver_claims_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_claims_backfill(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the cleaned, typed lines of every load."""
     run = Run.at(spark, warehouse_dir)
-    backfill(run, Layer(spark, data_dir)["claims_lines"])
-    return run.warehouse.silver["claims_clean"].select(*CLEAN_LINE_COLUMNS)
+    backfill(run, open_tables(spark, source)["claims_lines"])
+    return _stored_lines(run, "claims_clean")
 
 
-def silver_claims_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_claims_rejects(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of every load that lack a claim id, and return the quarantine."""
     run = Run.at(spark, warehouse_dir)
-    run.perform(rejects_step(run, Layer(spark, data_dir)["claims_lines"]))
-    return run.warehouse.silver["claims_rejects"].select(*CLEAN_LINE_COLUMNS, "reject_reason")
+    run.perform(rejects_step(run, open_tables(spark, source)["claims_lines"]))
+    return _stored_lines(run, "claims_rejects")
 
 
-def silver_header_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_header_gate(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store headers that have both a claim and a member apart from the others; return both with the reason."""
     run = Run.at(spark, warehouse_dir)
     silver = run.warehouse.silver
-    passed, rejects = gate(Layer(spark, data_dir)["claims_header"], run)
+    passed, rejects = gate(open_tables(spark, source)["claims_header"], run)
 
     def action() -> Counts:
         rejected = silver.table("claims_header_rejects").write(rejects, "append", mark=run.mark)
@@ -207,9 +234,9 @@ def silver_header_gate(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def silver_members(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_HORIZON
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, as_of: date = REPORTING_HORIZON
 ) -> DataFrame:
     """Store and return the trimmed member records with each one's age on ``as_of``."""
     run = Run.at(spark, warehouse_dir)
-    run.perform(copy_step(run, Layer(spark, data_dir), "members", ALL, as_of))
+    run.perform(copy_step(run, open_tables(spark, source), "members", ALL, as_of))
     return run.warehouse.silver["members"].select(*DELIVERED_COLUMNS["members"], "age")

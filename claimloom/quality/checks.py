@@ -18,6 +18,7 @@ from claimloom.sources.claims import ClaimsData
 from claimloom.sources.constants import constant_table
 from claimloom.sources.delimited import fixed_width_codes
 from claimloom.sources.schemas import LINE_MEASURES
+from claimloom.sources.warehouse import Source
 
 DUPLICATE_GRAIN = "DUPLICATE_GRAIN"
 
@@ -54,9 +55,9 @@ def record_duplicate_grain(run: Run, table: str, grain: Sequence[str], keys: int
         run.warehouse.issues.append(run.run_id, table, [issue])
 
 
-def dq_duplicate_grain(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dq_duplicate_grain(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """List the claims and service lines delivered more than once, and record an issue per affected table."""
-    data, run = ClaimsData.open(spark, data_dir), Run.at(spark, warehouse_dir)
+    data, run = ClaimsData.open(spark, source), Run.at(spark, warehouse_dir)
     repeats, keys = checkpoint_with_totals(
         stack_labelled({table: repeated_keys(data, table, count_loads=True) for table in GRAINS}, "table_name"),
         **{table: F.count_if(F.col("table_name") == table) for table in GRAINS},
@@ -67,13 +68,13 @@ def dq_duplicate_grain(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return repeats.select("table_name", "claim_id", "service_line_number", issue_type, "row_count", "load_count")
 
 
-def dq_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unmatched_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per linking column, the values that are missing or unknown and so become null keys or lost rows.
 
     Each table is scanned once and reduced to its distinct values before they meet their partners, all
     eight checks in one aggregation, so a value that fills a third of a table is a single row by then.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     checks = [{"table_name": table, "column_name": column} for table, columns in LINKS.items() for column in columns]
 
     def used(table: str) -> DataFrame:
@@ -109,9 +110,9 @@ def dq_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_imputed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_imputed_values(spark: SparkSession, source: Source) -> DataFrame:
     """Per load and line measure, how many values were missing or unreadable and so count as zero."""
-    lines = ClaimsData.open(spark, data_dir).table("claims_lines").where(~is_blank(F.col("claim_id")))
+    lines = ClaimsData.open(spark, source).table("claims_lines").where(~is_blank(F.col("claim_id")))
     tallies = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -132,12 +133,12 @@ def dq_imputed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def diagnosis_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per claim, how far a report overstates money if it joins lines to the diagnosis bridge before summing.
 
     The overstatement is a product of two per-claim totals; the inflated join itself is never formed.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     claims = data.claims_with_totals((), ("line_charge", "line_paid"), "inner")
     rows = claims.join(data.listed_diagnosis_counts(), "claim_id", "left").fillna(0, "diagnosis_rows")
     copies = F.greatest("diagnosis_rows", F.lit(1))
@@ -153,12 +154,12 @@ def diagnosis_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def claim_header_view_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_header_view_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """The flat claim table as it comes out when lines are summed across the diagnosis bridge.
 
     Its measures are overstated. It is here to tie out dashboards that were built on that join.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     star = StarSchema(spark, data)
     totals = star.claim_totals(*DESCRIBED_COLUMNS).join(data.listed_diagnosis_counts(), "claim_id", "left")
     copies = F.coalesce("diagnosis_rows", F.lit(1))
@@ -166,9 +167,9 @@ def claim_header_view_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.header_view_of(totals.withColumns(inflated))
 
 
-def fixed_width_code_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_width_code_load(spark: SparkSession, source: Source) -> DataFrame:
     """Each code of a fixed-width release: whether the code sheet has it yet, and how often claims use it."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     mentions = {
         "release": fixed_width_codes(data.table("icd10_code_file"), "raw_line"),
         "sheet": data.listed_values("diagnosis_code"),

@@ -13,6 +13,7 @@ from claimloom.operators.columns import stack_labelled
 from claimloom.operators.latest import latest_rows
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import DELIVERED_CLAIM_ID, ENTITY_TABLES
+from claimloom.sources.warehouse import Source
 
 # The header columns whose correction moves a claim between the rows of a report.
 CORRECTABLE_COLUMNS = (
@@ -41,12 +42,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return loads.select("run_id", F.inline("tallies"), "row_count")
 
 
-def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing, padded and overlong values per table, load and column, to spot a feed that has changed.
 
     ``usual_missing_share`` is the column's share of missing values in all the other loads.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     profile = stack_labelled({name: column_profile(data.table(name)) for name in ENTITY_TABLES}, "table_name")
     all_loads = Window.partitionBy("table_name", "column_name")
     elsewhere = (F.sum(name).over(all_loads) - F.col(name) for name in ("missing_values", "row_count"))
@@ -55,13 +56,13 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_paid_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_paid_date_layouts(spark: SparkSession, source: Source) -> DataFrame:
     """How each biller writes payment dates, and how many were probably read with day and month swapped.
 
     Cleaning reads ``03/04/2025`` month first. That is wrong for a biller whose other dates, such as
     ``25/04/2025``, mostly show the day first; their ambiguous lines are reported as ``likely_misread_lines``.
     """
-    data, written = ClaimsData.open(spark, data_dir), F.col("paid_date")
+    data, written = ClaimsData.open(spark, source), F.col("paid_date")
     layouts = dates_by_layout(written)
     readings = data.typed(
         "claims_lines",
@@ -86,12 +87,12 @@ def dq_paid_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return billers.withColumn("likely_misread_lines", F.when(writes_day_first, F.col("ambiguous_lines")).otherwise(0))
 
 
-def dq_header_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_header_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Per load and header column, how many claims were sent again and how many of them changed that column.
 
     This explains why a closed month moved. Repeats are merged first, so the window sees one row per claim and load.
     """
-    versions = ClaimsData.open(spark, data_dir).header_versions(*CORRECTABLE_COLUMNS, "run_id")
+    versions = ClaimsData.open(spark, source).header_versions(*CORRECTABLE_COLUMNS, "run_id")
     per_load = latest_rows(versions, ["claim_id", "ingestion_timestamp"], [DELIVERED_CLAIM_ID])
     before = F.lag(F.struct(*CORRECTABLE_COLUMNS)).over(Window.partitionBy("claim_id").orderBy("ingestion_timestamp"))
     resent = per_load.withColumn("before", before).dropna(subset="before")

@@ -16,7 +16,7 @@ from claimloom.quality.validation import build_counted_layers, compare_row_count
 from claimloom.session import checkpoint
 from claimloom.sources.constants import constant_table
 from claimloom.sources.files import Folder
-from claimloom.sources.warehouse import Layer, Warehouse
+from claimloom.sources.warehouse import Source, Warehouse, open_tables
 
 logger = logging.getLogger(__name__)
 
@@ -125,8 +125,8 @@ def publish_report(run: Run, report_dir: str, bronze: Mapping[str, DataFrame] |
     return f"{folder.path}/{name}", checks
 
 
-def validation_report_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def validation_report_export(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Take the tables through the layers, write the HTML report to ``<warehouse>/reports``, and return its checks."""
-    run, bronze = Run.at(spark, warehouse_dir), Layer(spark, data_dir)
+    run, bronze = Run.at(spark, warehouse_dir), open_tables(spark, source)
     build_counted_layers(run, bronze, "mart_payer_month")
     return publish_report(run, f"{run.warehouse.root}/reports", bronze)[1]

@@ -22,7 +22,7 @@ from claimloom.quality.inventory import row_counts
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.constants import constant_table
 from claimloom.sources.schemas import LINE_AMOUNTS
-from claimloom.sources.warehouse import Layer, Warehouse, require_table
+from claimloom.sources.warehouse import Layer, Source, Warehouse, open_tables, require_table
 
 # The silver and gold table that each bronze table ends up in.
 LINEAGE = {
@@ -89,6 +89,7 @@ def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None
     bronze = warehouse.bronze if bronze is None else bronze
     delivered = ClaimsData(bronze).typed("claims_lines", F.col("run_id").alias("bronze_run_id"), *LINE_AMOUNTS)
     fact = warehouse.gold["fact_claim_line"]
+    per_claim = fact.groupBy("claim_id", "bronze_run_id").agg(*money_totals(*LINE_AMOUNTS))
     claims = warehouse.gold["fact_claim_header"].select("claim_id")
     stages = (
         delivered,
@@ -96,12 +97,12 @@ def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None
         warehouse.silver["claims_clean"],
         fact,
         fact.where(F.isnull("claim_fact_header_key")),
-        lookup(fact, claims, "claim_id", "inner"),
+        lookup(per_claim, claims, "claim_id", "inner"),
     )
-    amounts = {stage: rows.select("bronze_run_id", *LINE_AMOUNTS) for stage, rows in zip(MONEY_STAGES, stages)}
-    per_stage = stack_labelled(amounts, "stage").groupBy("stage", F.col("bronze_run_id").alias("run_id"))
+    load, sums = F.col("bronze_run_id").alias("run_id"), money_totals(*LINE_AMOUNTS)
+    per_load = {stage: rows.groupBy(load).agg(*sums) for stage, rows in zip(MONEY_STAGES, stages)}
     totals = (
-        per_stage.agg(*money_totals(*LINE_AMOUNTS))
+        stack_labelled(per_load, "stage")
         .unpivot(["stage", "run_id"], list(LINE_AMOUNTS), "measure", "amount")
         .groupBy("run_id", "measure")
         .agg(*(money_total(F.when(F.col("stage") == stage, F.col("amount"))).alias(stage) for stage in MONEY_STAGES))
@@ -127,15 +128,15 @@ def build_counted_layers(run: Run, bronze: Mapping[str, DataFrame], *more_gold:
     build_layers(run, bronze, copies, [*(gold for _, gold in LINEAGE.values()), *more_gold])
 
 
-def row_count_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def row_count_validation(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Take the tables through silver and gold, and show where rows were rejected, merged or dropped."""
-    run, bronze = Run.at(spark, warehouse_dir), Layer(spark, data_dir)
+    run, bronze = Run.at(spark, warehouse_dir), open_tables(spark, source)
     build_counted_layers(run, bronze)
     return compare_row_counts(run.warehouse, bronze)
 
 
-def financial_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def financial_reconciliation(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Take the lines through silver and gold, and reconcile charged, allowed and paid totals per load."""
-    run, bronze = Run.at(spark, warehouse_dir), Layer(spark, data_dir)
+    run, bronze = Run.at(spark, warehouse_dir), open_tables(spark, source)
     build_layers(run, bronze, (), ("fact_claim_header", "fact_claim_line"))
     return reconcile_money(run.warehouse, bronze)

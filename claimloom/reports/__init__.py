@@ -1,5 +1,5 @@
 """Analytics over the claim tables.
 
-Every report takes a session and the folder of its tables, which may be a bronze or silver layer or a set of
-Parquet extracts, and returns a DataFrame.
+Every report takes a session and a source, and returns a DataFrame. The source is the folder of a bronze or silver
+layer or of a set of Parquet extracts, or a mapping from table name to DataFrame.
 """

@@ -9,6 +9,7 @@ from claimloom.functions.measures import MONEY_TOTAL, claim_volume, money_totals
 from claimloom.operators.intervals import merge_intervals, with_next_start
 from claimloom.operators.pairs import frequent_pairs
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Source
 
 INSTITUTIONAL_CLAIM = "I"
 INPATIENT_HOSPITAL = "21"
@@ -17,14 +18,14 @@ INPATIENT_HOSPITAL = "21"
 CATEGORY_LENGTH = 3
 
 
-def claims_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_by_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """Claims, members and payments per listed diagnosis.
 
     ``line_paid`` gives each diagnosis the whole payment of its claims. ``allocated_paid`` splits a claim's
     payment evenly over its diagnoses, so that it adds up across them. A claim's codes are held as a set,
     which the code sheet bounds.
     """
-    data, code = ClaimsData.open(spark, data_dir), "diagnosis_code"
+    data, code = ClaimsData.open(spark, source), "diagnosis_code"
     codes = (
         data.only_listed(data.diagnoses("diagnosis_seq"), code)
         .groupBy("claim_id")
@@ -52,9 +53,9 @@ def claims_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def diagnosis_pairs(spark: SparkSession, data_dir: str, min_claims: int = 5) -> DataFrame:
+def diagnosis_pairs(spark: SparkSession, source: Source, min_claims: int = 5) -> DataFrame:
     """Listed diagnoses that share at least ``min_claims`` claims; ``lift`` is how much more often than by chance."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     listed = data.only_listed(data.diagnoses(), "diagnosis_code")
     pairs = frequent_pairs(listed, "claim_id", "diagnosis_code", min_claims).toDF(
         "code_a", "code_b", "claims_both", "claims_a", "claims_b", "claims"
@@ -63,10 +64,10 @@ def diagnosis_pairs(spark: SparkSession, data_dir: str, min_claims: int = 5) ->
     return pairs.withColumn("lift", ratio("claims_both", by_chance)).drop("claims")
 
 
-def inpatient_readmissions(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+def inpatient_readmissions(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
     """Each inpatient stay with the member's next stay after discharge, and whether that came within the limit."""
     stay = ("member_id", "service_from_date", "service_to_date")
-    claims = ClaimsData.open(spark, data_dir).claims(*stay, "claim_type", "place_of_service_code")
+    claims = ClaimsData.open(spark, source).claims(*stay, "claim_type", "place_of_service_code")
     stays = claims.where(
         (F.col("claim_type") == INSTITUTIONAL_CLAIM)
         & (F.col("place_of_service_code") == INPATIENT_HOSPITAL)
@@ -83,14 +84,14 @@ def inpatient_readmissions(spark: SparkSession, data_dir: str, within_days: int
     )
 
 
-def episodes_of_care(spark: SparkSession, data_dir: str, clean_days: int = 30) -> DataFrame:
+def episodes_of_care(spark: SparkSession, source: Source, clean_days: int = 30) -> DataFrame:
     """Each member's claims for one condition grouped into episodes, with what the whole episode cost.
 
     The condition is the category of the claim's listed primary diagnosis, the first in order if it has several,
     so a claim is in one episode at most. An episode ends after more than ``clean_days`` without care. A claim
     with no usable end date lasts one day.
     """
-    data, dates = ClaimsData.open(spark, data_dir), ("service_from_date", "service_to_date")
+    data, dates = ClaimsData.open(spark, source), ("service_from_date", "service_to_date")
     conditions = (
         data.only_listed(data.primary_diagnoses(), "diagnosis_code")
         .groupBy("claim_id")

@@ -9,6 +9,7 @@ from claimloom.functions.dates import year_month
 from claimloom.functions.parsing import MONEY
 from claimloom.operators.pairs import heavy_combinations
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Source
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 MEMBER_SKETCH_BITS = 14
@@ -18,12 +19,12 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_members(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated members per payer for each month, each year and ``all``, over every header row.
 
     Rows feed one sketch per month; the years and the total are unions of those sketches.
     """
-    headers = ClaimsData.open(spark, data_dir).typed("claims_header", "payer_type", "member_id", "service_from_date")
+    headers = ClaimsData.open(spark, source).typed("claims_header", "payer_type", "member_id", "service_from_date")
     months = (
         headers.dropna(subset=["member_id", "service_from_date"])
         .groupBy("payer_type", F.trunc("service_from_date", "month").alias("month"))
@@ -40,12 +41,12 @@ def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_charge_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The exact range and the estimated median, 90th and 99th percentile of line charges per procedure.
 
     The summary works in floating point, so estimates are held within the exact range.
     """
-    lines = ClaimsData.open(spark, data_dir).lines("procedure_code", "line_charge")
+    lines = ClaimsData.open(spark, source).lines("procedure_code", "line_charge")
     quantiles = F.percentile_approx(F.col("line_charge").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     procedures = lines.groupBy("procedure_code").agg(
         F.count("line_charge").alias("line_count"),
@@ -61,12 +62,12 @@ def approx_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return procedures.where(F.col("line_count") > 0).withColumns(estimates).drop("quantiles")
 
 
-def approx_frequent_diagnosis_procedures(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def approx_frequent_diagnosis_procedures(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
     """Combinations of primary diagnosis and procedure that make up at least ``min_share`` of all such lines.
 
     Ruling out rare codes first bounds the work as a sketch would, and leaves the counts exact.
     """
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     combinations = heavy_combinations(
         data.primary_diagnoses().withColumnRenamed("diagnosis_code", "tag"),
         data.lines("procedure_code").dropna().withColumnRenamed("procedure_code", "event"),

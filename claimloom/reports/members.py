@@ -14,10 +14,11 @@ from claimloom.functions.text import blank_to_null
 from claimloom.model.facts import member_months
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.operators.intervals import merge_intervals, span_coverage
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.operators.ordered import running_totals
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import ELIGIBILITY_DATES
+from claimloom.sources.warehouse import Source
 
 
 def _enrollment(data: ClaimsData, horizon: date) -> DataFrame:
@@ -34,27 +35,27 @@ def _utilization(data: ClaimsData) -> DataFrame:
     return claims.groupBy("payer_type", "year").agg(*claim_volume()).withColumnRenamed("members", "utilization")
 
 
-def membership_by_payer_year(spark: SparkSession, data_dir: str, horizon: date = REPORTING_HORIZON) -> DataFrame:
+def membership_by_payer_year(spark: SparkSession, source: Source, horizon: date = REPORTING_HORIZON) -> DataFrame:
     """Enrolments and their member months by payer and the year in which eligibility starts."""
-    return _enrollment(ClaimsData.open(spark, data_dir), horizon)
+    return _enrollment(ClaimsData.open(spark, source), horizon)
 
 
-def utilization_by_payer_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_by_payer_year(spark: SparkSession, source: Source) -> DataFrame:
     """Claims, and the number of members who had one, by payer and the header's year."""
-    return _utilization(ClaimsData.open(spark, data_dir))
+    return _utilization(ClaimsData.open(spark, source))
 
 
-def membership_utilization(spark: SparkSession, data_dir: str, horizon: date = REPORTING_HORIZON) -> DataFrame:
+def membership_utilization(spark: SparkSession, source: Source, horizon: date = REPORTING_HORIZON) -> DataFrame:
     """Member months beside the number of members with a claim, for each payer and year that has both."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     enrolled = _enrollment(data, horizon).where(F.col("membership") > 0).withColumnRenamed("enroll_year", "year")
     both = enrolled.join(_utilization(data), ["payer_type", "year"])
     return both.select("payer_type", "year", "membership", "utilization")
 
 
-def paid_per_member_month(spark: SparkSession, data_dir: str, horizon: date = REPORTING_HORIZON) -> DataFrame:
+def paid_per_member_month(spark: SparkSession, source: Source, horizon: date = REPORTING_HORIZON) -> DataFrame:
     """Each payer's monthly payments and claims per enrolled member. Overlapping spans count a member once."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     enrolled = (
         member_months(data.spans().dropna(), horizon)
         .groupBy("payer_type", F.col("date_id").alias("month"))
@@ -82,7 +83,7 @@ def paid_per_member_month(spark: SparkSession, data_dir: str, horizon: date = RE
 
 
 def continuous_enrollment(
-    spark: SparkSession, data_dir: str, max_gap_days: int = 0, horizon: date = REPORTING_HORIZON
+    spark: SparkSession, source: Source, max_gap_days: int = 0, horizon: date = REPORTING_HORIZON
 ) -> DataFrame:
     """Each member's unbroken periods of coverage with a payer, and the gap before each.
 
@@ -90,7 +91,7 @@ def continuous_enrollment(
     short lapse, which ``max_gap_days`` allows for.
     """
     start, end = ELIGIBILITY_DATES
-    spans = ClaimsData.open(spark, data_dir).spans().dropna(subset=["member_id", end])
+    spans = ClaimsData.open(spark, source).spans().dropna(subset=["member_id", end])
     reported = spans.withColumn(end, F.least(end, F.lit(horizon)))
     return merge_intervals(reported, ["member_id", "payer_type"], start, end, max_gap_days, spans=F.lit(1)).select(
         "member_id",
@@ -112,20 +113,20 @@ def demographics(data: ClaimsData) -> DataFrame:
     )
 
 
-def spend_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_age_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Claims and payments by the member's gender and age band on the day of service."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     claims = data.claims_with_totals(("member_id", "service_from_date"), ("line_paid",))
     band = age_band(age_in_years("birth_date", F.col("service_from_date")))
-    groups = lookup(claims, demographics(data), "member_id").groupBy(band.alias("age_band"), "gender")
-    totals = groups.agg(*claim_volume(), *money_totals("line_paid"))
+    described = salted_lookup(claims, demographics(data), "member_id", data.hot_keys("claims_header"))
+    totals = described.groupBy(band.alias("age_band"), "gender").agg(*claim_volume(), *money_totals("line_paid"))
     return totals.withColumn("paid_per_claim", ratio("line_paid", "claims"))
 
 
-def high_cost_members(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+def high_cost_members(spark: SparkSession, source: Source, percent: int = 1) -> DataFrame:
     """The costliest ``percent`` of each year's members, ranked, with their running share of its payments."""
     members = (
-        ClaimsData.open(spark, data_dir)
+        ClaimsData.open(spark, source)
         .claims_with_totals(("member_id", "service_from_date"), ("line_paid",))
         .dropna(subset=["member_id", "service_from_date"])
         .groupBy(F.year("service_from_date").alias("service_year"), "member_id")
@@ -158,17 +159,17 @@ def with_eligibility_gap(data: ClaimsData, claims: DataFrame, how: str = "left")
     return lookup(claims, gaps, keys, how, null_safe=True)
 
 
-def claims_outside_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_outside_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     """Claims for days on which the member had no coverage with the claim's payer, and the money paid on them."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     uncovered = with_eligibility_gap(data, data.claims("member_id", "payer_type", "service_from_date"), "inner")
     paid = F.coalesce("line_paid", F.lit(0)).cast(MONEY_TOTAL).alias("line_paid")
     return uncovered.join(data.line_totals("line_paid"), "claim_id", "left").select(*uncovered.columns, paid)
 
 
-def member_drilldown(spark: SparkSession, data_dir: str, member_id: str | None = None) -> DataFrame:
+def member_drilldown(spark: SparkSession, source: Source, member_id: str | None = None) -> DataFrame:
     """Every enrolment, header, diagnosis and line record of one member, by default the one on most headers."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     if member_id is None:
         counts = data.typed("claims_header", "member_id").dropna().groupBy("member_id").count()
         busiest = counts.orderBy(F.desc("count"), "member_id").first()
@@ -184,7 +185,7 @@ def member_drilldown(spark: SparkSession, data_dir: str, member_id: str | None =
     def on_their_claims(table: str, number: str, detail: str, *columns: str) -> DataFrame:
         position = blank_to_null(F.col(number)).alias("sequence_number")
         rows = data.typed(table, "claim_id", position, as_text(detail), *columns, "run_id")
-        return lookup(rows, claim_ids, "claim_id", "left_semi")
+        return salted_lookup(rows, claim_ids, "claim_id", data.hot_keys(table), "left_semi")
 
     records = {
         "member": data.typed("members", "member_id", as_text("eligibility_start_date"), "run_id").where(theirs),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import count_total
-from claimloom.sources.warehouse import Layer
+from claimloom.sources.warehouse import Source, open_tables
 
 _STEP_COLUMNS = (
     "run_id",
@@ -52,11 +52,11 @@ def step_health(log: DataFrame) -> DataFrame:
     ).drop("last")
 
 
-def run_log_latest(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def run_log_latest(spark: SparkSession, source: Source, limit: int = 50) -> DataFrame:
     """The most recent steps of each layer in the table ``run_log``."""
-    return latest_steps(Layer(spark, data_dir)["run_log"], limit)
+    return latest_steps(open_tables(spark, source)["run_log"], limit)
 
 
-def run_log_step_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_step_health(spark: SparkSession, source: Source) -> DataFrame:
     """Failures, volumes and run time of each step in the table ``run_log``, and whether it needs a rerun."""
-    return step_health(Layer(spark, data_dir)["run_log"])
+    return step_health(open_tables(spark, source)["run_log"])

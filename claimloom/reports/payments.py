@@ -13,11 +13,12 @@ from claimloom.functions.rules import known_payer
 from claimloom.operators.joins import lookup
 from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Source
 
 
-def payment_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_lag_triangle(spark: SparkSession, source: Source) -> DataFrame:
     """How each service month's payments build up over the following months, to judge how complete it is."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     lag = month_index("paid_date") - month_index("service_from_date")
     cells = (
         data.claim_lines(("line_paid", "paid_date"), ("service_from_date",), where=F.isnotnull("paid_date"))
@@ -61,7 +62,7 @@ def _development(data: ClaimsData, valuation: date, max_lag: int) -> DataFrame:
 
 
 def unpaid_claim_reserves(
-    spark: SparkSession, data_dir: str, valuation: date = REPORTING_HORIZON, max_lag: int = 24
+    spark: SparkSession, source: Source, valuation: date = REPORTING_HORIZON, max_lag: int = 24
 ) -> DataFrame:
     """What each payer still owes for each service month as of a month's end, by the chain-ladder method.
 
@@ -72,7 +73,7 @@ def unpaid_claim_reserves(
     """
     same_age = Window.partitionBy("payer_type", "age")
     after, before = F.sum("paid_to_date").over(same_age), F.sum("before").over(same_age)
-    linked = _development(ClaimsData.open(spark, data_dir), valuation, max_lag).withColumn(
+    linked = _development(ClaimsData.open(spark, source), valuation, max_lag).withColumn(
         "factor", F.when((after > 0) & (before > 0), ratio(after, before))
     )
     once_per_age = F.when(F.col("month") == F.min("month").over(same_age), F.col("factor"))
@@ -89,13 +90,13 @@ def unpaid_claim_reserves(
     )
 
 
-def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Services that were paid on more than one claim: the same member, provider, day and procedure.
 
     One row per procedure of each further claim, pointing to the claim with the smallest id. Claims are grouped
     by service and never compared in pairs, so a placeholder id shared by many costs no more than any other.
     """
-    data, visit = ClaimsData.open(spark, data_dir), ("member_id", "rendering_npi", "service_from_date")
+    data, visit = ClaimsData.open(spark, source), ("member_id", "rendering_npi", "service_from_date")
     service = [*visit, "procedure_code"]
     paid = data.line_totals("line_paid", by=("procedure_code",)).where(F.col("line_paid") > 0).drop("line_count")
     services = checkpoint(lookup(paid.dropna(), data.claims(*visit).dropna(), "claim_id", "inner"))

@@ -16,11 +16,12 @@ from claimloom.operators.ordered import rank_descending, with_previous
 from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import LINE_AMOUNTS, LISTINGS
+from claimloom.sources.warehouse import Source
 
 
-def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Each rendering provider's claims, members, lines and amounts, and whether the directory lists them."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     providers = (
         data.claims_with_totals(("rendering_npi", "member_id"), LINE_AMOUNTS)
         .groupBy("rendering_npi")
@@ -31,14 +32,14 @@ def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def provider_peer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_peer_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's charges against what its specialty charges for the same procedures and units.
 
     A ``charge_ratio`` above 1 means dearer than the peers; ``charge_rank`` orders a specialty by total charge.
     """
     provider = ("provider_specialty", "rendering_npi")
     priced = (
-        ClaimsData.open(spark, data_dir)
+        ClaimsData.open(spark, source)
         .claim_lines(("procedure_code", "line_charge", "units"), provider, where=is_priced())
         .dropna(subset=[*provider, "procedure_code"])
         .groupBy(*provider, "procedure_code")
@@ -58,18 +59,18 @@ def provider_peer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_descending(providers, ["provider_specialty"], "line_charge", "charge_rank")
 
 
-def provider_billing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_billing_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Providers and billing organisations grouped by shared billing numbers, directly or along chains."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     links = stack(data.typed(table, "rendering_npi", "billing_npi") for table in ("providers", "claims_header"))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "npi")
     groups = with_group_totals(components, ["component"], group_id=F.min("npi"), group_size=F.count("*"))
     return groups.drop("component")
 
 
-def provider_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def provider_flow_rank(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:
     """How central each provider is in the flow of members from one provider to the next, by PageRank."""
-    claims = ClaimsData.open(spark, data_dir).claims("member_id", "rendering_npi", "service_from_date").dropna()
+    claims = ClaimsData.open(spark, source).claims("member_id", "rendering_npi", "service_from_date").dropna()
     visits = with_previous(claims, ["member_id"], ["service_from_date", "claim_id"], "rendering_npi", "previous_npi")
     source = F.nullif("previous_npi", "rendering_npi").alias("source")
     arrivals = checkpoint(
@@ -84,7 +85,7 @@ def provider_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20)
     return weighted_pagerank(providers, moves, iterations).withColumnRenamed("node", "rendering_npi")
 
 
-def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each version of a provider's directory entry and when it was valid, to report claims as of their own time.
 
     An entry resent unchanged opens no version. ``valid_to`` is exclusive, and null for the current version.
@@ -92,7 +93,7 @@ def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     attributes = LISTINGS["rendering_npi"].attributes
     landed = F.col("ingestion_timestamp").alias("valid_from")
-    entries = ClaimsData.open(spark, data_dir).typed("providers", "rendering_npi", landed, *attributes)
+    entries = ClaimsData.open(spark, source).typed("providers", "rendering_npi", landed, *attributes)
     per_load = latest_rows(entries.dropna(subset="rendering_npi"), ["rendering_npi", "valid_from"])
     in_order, entry = Window.partitionBy("rendering_npi").orderBy("valid_from"), F.struct(*attributes)
     changes = per_load.withColumn("changed", ~entry.eqNullSafe(F.lag(entry).over(in_order))).where("changed")

@@ -15,6 +15,7 @@ from claimloom.functions.measures import money_total, ratio
 from claimloom.operators.joins import lookup
 from claimloom.operators.ordered import top_rows
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Source
 
 _FIGURES = ("total_rows", "claims", "line_charge", "average_line_charge")
 
@@ -73,38 +74,38 @@ def _top_procedures(data: ClaimsData, measure: Column, limit: int) -> DataFrame:
     return _top_codes(data, procedure_spend(data), "procedure_code", "short_description", measure, limit)
 
 
-def top_providers_by_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_providers_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The providers with the highest charges, summed across their claims' diagnoses."""
-    spend = provider_spend(ClaimsData.open(spark, data_dir)).select("provider_key", *_FIGURES)
+    spend = provider_spend(ClaimsData.open(spark, source)).select("provider_key", *_FIGURES)
     return top_rows(spend, [F.desc("line_charge"), F.col("provider_key")], limit)
 
 
-def top_procedures_by_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_procedures_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The procedures with the highest charges, summed across their claims' diagnoses."""
-    return _top_procedures(ClaimsData.open(spark, data_dir), F.col("line_charge"), limit)
+    return _top_procedures(ClaimsData.open(spark, source), F.col("line_charge"), limit)
 
 
-def top_procedures_by_avg_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_procedures_by_avg_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The procedures with the highest charge per claim, summed across their claims' diagnoses."""
-    return _top_procedures(ClaimsData.open(spark, data_dir), _exact_average(), limit)
+    return _top_procedures(ClaimsData.open(spark, source), _exact_average(), limit)
 
 
-def top_diagnoses_by_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_diagnoses_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The diagnoses, in any position, whose claims carry the highest charges."""
-    return _top_diagnoses(ClaimsData.open(spark, data_dir), F.col("line_charge"), limit)
+    return _top_diagnoses(ClaimsData.open(spark, source), F.col("line_charge"), limit)
 
 
-def top_diagnoses_by_avg_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_diagnoses_by_avg_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The diagnoses with the highest charge per claim. One claim is enough to qualify."""
-    return _top_diagnoses(ClaimsData.open(spark, data_dir), _exact_average(), limit)
+    return _top_diagnoses(ClaimsData.open(spark, source), _exact_average(), limit)
 
 
-def top_primary_diagnoses_by_charge(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_primary_diagnoses_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The primary diagnoses whose claims carry the highest charges."""
-    return _top_diagnoses(ClaimsData.open(spark, data_dir), F.col("line_charge"), limit, primary_only=True)
+    return _top_diagnoses(ClaimsData.open(spark, source), F.col("line_charge"), limit, primary_only=True)
 
 
-def top_primary_diagnoses_by_claims(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
+def top_primary_diagnoses_by_claims(spark: SparkSession, source: Source, limit: int = 25) -> DataFrame:
     """The primary diagnoses with the most claims."""
-    ranking = _top_diagnoses(ClaimsData.open(spark, data_dir), F.col("claims"), limit, primary_only=True)
+    ranking = _top_diagnoses(ClaimsData.open(spark, source), F.col("claims"), limit, primary_only=True)
     return ranking.drop("average_line_charge")

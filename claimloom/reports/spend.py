@@ -14,23 +14,25 @@ from claimloom.functions.measures import MONEY_TOTAL, claim_volume, count_total,
 from claimloom.functions.parsing import MONEY
 from claimloom.functions.rules import allowed_factor, is_billed, is_denied, is_priced, place_bucket
 from claimloom.functions.text import first_number
+from claimloom.operators.columns import stack
 from claimloom.operators.joins import flag_matches, lookup, with_group_totals
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import LINE_AMOUNTS, LINE_MEASURES
+from claimloom.sources.warehouse import Source
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures: claims, members, charged, allowed and paid amounts, and claims per member."""
-    claims = ClaimsData.open(spark, data_dir).claims_with_totals(("member_id",), LINE_AMOUNTS)
+    claims = ClaimsData.open(spark, source).claims_with_totals(("member_id",), LINE_AMOUNTS)
     totals = claims.agg(*claim_volume(), *money_totals(*LINE_AMOUNTS)).toDF(
         "total_claims", "total_members", "total_charges", "total_allowed", "total_paid"
     )
     return totals.withColumn("claims_per_member", ratio("total_claims", "total_members"))
 
 
-def payer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each payer's share of claims and payments, and the share of its charges that it pays."""
-    claims = ClaimsData.open(spark, data_dir).claims_with_totals(("payer_type", "member_id"), LINE_AMOUNTS)
+    claims = ClaimsData.open(spark, source).claims_with_totals(("payer_type", "member_id"), LINE_AMOUNTS)
     payers = claims.groupBy("payer_type").agg(*claim_volume(), *money_totals(*LINE_AMOUNTS))
     return with_group_totals(payers, (), all_claims=F.sum("claims"), all_paid=F.sum("line_paid")).select(
         *payers.columns,
@@ -40,9 +42,9 @@ def payer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_of_service_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_of_service_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Claims, members and cost per claim by place of service and claim type; unlisted places form one group."""
-    data, place = ClaimsData.open(spark, data_dir), "place_of_service_code"
+    data, place = ClaimsData.open(spark, source), "place_of_service_code"
     claims = data.claims_with_totals((place, "claim_type", "member_id"), LINE_AMOUNTS)
     groups = flag_matches(claims, data.listing(place), place, "listed").groupBy(
         F.when(F.col("listed"), F.col(place)).alias(place), F.upper("claim_type").alias("claim_type")
@@ -59,18 +61,18 @@ def place_of_service_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_of_service_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_of_service_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Each place-of-service value on claims with its reporting bucket and the first number written in it."""
     place = "place_of_service_code"
-    counts = ClaimsData.open(spark, data_dir).claims(place).groupBy(place).agg(F.count("*").alias("claims"))
+    counts = ClaimsData.open(spark, source).claims(place).groupBy(place).agg(F.count("*").alias("claims"))
     number = first_number(F.col(place)).alias("first_number")
     rows = counts.select(place, place_bucket().alias("bucket"), number, "claims")
     return with_group_totals(rows, ["bucket"], bucket_claims=F.sum("claims"))
 
 
-def claims_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_by_procedure(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, claims, members, units and amounts by procedure code, and whether the code is listed."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     per_claim = data.line_totals(*LINE_MEASURES, by=("procedure_code",))
     procedures = (
         lookup(per_claim, data.claims("member_id"), "claim_id", "inner")
@@ -86,33 +88,37 @@ def claims_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("procedure_code", "listed", *procedures.columns[1:])
 
 
-def spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Totals for every subset of service year, payer and claim type, each with its own exact member count.
 
-    ``level`` adds 4 where the year is left out, 2 for the payer and 1 for the claim type. Claims are reduced
-    to one row per member and cell before the cube multiplies them by eight.
+    ``level`` adds 4 where the year is left out, 2 for the payer and 1 for the claim type. A cube multiplies its
+    input by eight, so money enters it summed per finest cell, and members enter it once per cell and without money.
     """
-    axes = ("service_year", "payer_type", "claim_type")
-    columns = ("service_from_date", "payer_type", "claim_type", "member_id")
-    cells = (
-        ClaimsData.open(spark, data_dir)
-        .claims_with_totals(columns, LINE_AMOUNTS)
-        .withColumns({"service_year": F.year("service_from_date"), "claim_type": F.upper("claim_type")})
-        .groupBy(*axes, "member_id")
-        .agg(F.count("*").alias("claims"), *money_totals(*LINE_AMOUNTS))
+    data, axes = ClaimsData.open(spark, source), ("service_year", "payer_type", "claim_type")
+    claims = data.claims("service_from_date", "payer_type", "claim_type", "member_id").withColumns(
+        {"service_year": F.year("service_from_date"), "claim_type": F.upper("claim_type")}
     )
-    subtotals = cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("claims").alias("claims"),
-        F.countDistinct("member_id").alias("members"),
-        *money_totals(*LINE_AMOUNTS),
+    level, money = F.grouping_id().cast("int").alias("level"), money_totals(*LINE_AMOUNTS)
+    spend = (
+        claims.join(data.line_totals(*LINE_AMOUNTS), "claim_id", "left")
+        .groupBy(*axes)
+        .agg(F.count("*").alias("claims"), *money)
+        .cube(*axes)
+        .agg(level, F.sum("claims").alias("claims"), *money)
     )
-    return subtotals.select("level", *axes, "claims", "members", *LINE_AMOUNTS)
+    members = (
+        claims.select(*axes, "member_id")
+        .distinct()
+        .cube(*axes)
+        .agg(level, F.countDistinct("member_id").alias("members"))
+    )
+    counts = (count_total(name).alias(name) for name in ("claims", "members"))
+    return stack([spend, members]).groupBy("level", *axes).agg(*counts, *money)
 
 
-def payer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_spend_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each payer's monthly payments against the month before, the year before and the year to date."""
-    claims = ClaimsData.open(spark, data_dir).claims_with_totals(("payer_type", "service_from_date"), ("line_paid",))
+    claims = ClaimsData.open(spark, source).claims_with_totals(("payer_type", "service_from_date"), ("line_paid",))
     months = (
         claims.dropna(subset="service_from_date")
         .groupBy("payer_type", F.trunc("service_from_date", "month").alias("month"))
@@ -135,14 +141,14 @@ def payer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.withColumn("yearly_growth", ratio(F.col("line_paid") - F.col("prior_year_paid"), "prior_year_paid"))
 
 
-def spend_change_drivers(spark: SparkSession, data_dir: str, year: int = REPORTING_HORIZON.year) -> DataFrame:
+def spend_change_drivers(spark: SparkSession, source: Source, year: int = REPORTING_HORIZON.year) -> DataFrame:
     """Why each payer paid more or less than the year before: volume, mix of procedures, price, or new procedures.
 
     Over procedures paid in both years, volume is the change in units at the old average price, mix the shift
     towards dearer or cheaper procedures at their old prices, and price the rest. The five effects add up to
     the change. Only lines with a positive charge and positive units count.
     """
-    data, service_year = ClaimsData.open(spark, data_dir), F.year("service_from_date")
+    data, service_year = ClaimsData.open(spark, source), F.year("service_from_date")
     line_columns = ("procedure_code", "units", "line_charge", "line_paid")
     periods = {"prior": service_year == year - 1, "current": service_year == year}
     procedures = (
@@ -173,9 +179,9 @@ def spend_change_drivers(spark: SparkSession, data_dir: str, year: int = REPORTI
     )
 
 
-def denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How often billed lines are paid nothing, and the charges lost, by payer and procedure."""
-    data, denied = ClaimsData.open(spark, data_dir), is_denied()
+    data, denied = ClaimsData.open(spark, source), is_denied()
     billed = data.claim_lines(("procedure_code", "line_charge", "line_paid"), ("payer_type",), where=is_billed())
     groups = billed.groupBy("payer_type", "procedure_code").agg(
         F.count("*").alias("billed_lines"),
@@ -189,9 +195,9 @@ def denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_totals(rates, ["payer_type"], payer_denial_rate=overall)
 
 
-def payer_allowed_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_allowed_reprice(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of a claim repriced at its payer's standard rate, and how far the allowed amount differs."""
-    data = ClaimsData.open(spark, data_dir)
+    data = ClaimsData.open(spark, source)
     lines = data.claim_lines(("service_line_number", "line_charge", "line_allowed"), ("payer_type",))
     rated = lines.select(
         "claim_id", "service_line_number", "payer_type", allowed_factor().alias("factor"), "line_charge", "line_allowed"

@@ -13,9 +13,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Recommended for production. Results depend on none of them.
-SETTINGS = {
+# Settings that must be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Recommended where the cluster has not chosen otherwise. No result depends on them.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,16 +31,12 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hashed keys are hex text, which Snappy cannot shrink and Zstandard halves.
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.hadoop.parquet.compression.codec.zstd.level": "1",
+    "parquet.compression.codec.zstd.level": "1",
     # Months of lines waiting for a header do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -40,8 +44,13 @@ def build_session(
     app_name: str = "claimloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session with the recommended settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = {*settings, *dict(spark.sparkContext.getConf().getAll())}
+    for name in SQL_DEFAULTS.keys() - chosen:
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

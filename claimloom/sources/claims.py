@@ -18,11 +18,11 @@ from claimloom.functions.parsing import iso_date, whole_number
 from claimloom.functions.text import blank_to_null
 from claimloom.operators.cleaning import CODE_COLUMNS, COUNT_COLUMNS, VALUE_READERS, where_parsed
 from claimloom.operators.columns import present, require_columns
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.operators.latest import latest_rows
-from claimloom.operators.partitioning import spread
-from claimloom.sources.schemas import DELIVERED_CLAIM_ID, ELIGIBILITY_DATES, LISTINGS, VERBATIM_COLUMNS
-from claimloom.sources.warehouse import Layer, require_table
+from claimloom.operators.partitioning import HotKeys, hot_keys, spread
+from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_CLAIM_ID, ELIGIBILITY_DATES, LISTINGS, VERBATIM_COLUMNS
+from claimloom.sources.warehouse import Source, open_tables, require_table
 
 # How the columns that are not plain text are read, by table.
 READERS = {
@@ -35,6 +35,16 @@ READERS = {
 # Versions of a claim are ordered by arrival; the id as delivered, padding included, settles ties.
 HEADER_VERSION_ORDER = ("ingestion_timestamp", DELIVERED_CLAIM_ID)
 
+# The columns by which each table joins another that grows with the data, and so may be too large to broadcast.
+JOIN_KEYS = {
+    "claims_lines": ("claim_id",),
+    "claims_diagnosis": ("claim_id",),
+    "claims_header": ("member_id", "rendering_npi"),
+}
+
+# In a table of so few splits, no key has more rows than one task can take.
+_FEW_SPLITS = 2
+
 
 class ClaimsData:
     """Typed views over raw or silver tables, given as a mapping from table name to DataFrame."""
@@ -42,11 +52,11 @@ class ClaimsData:
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
+        self._hot: dict[str, HotKeys] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> ClaimsData:
-        """The tables of a warehouse layer, or of a folder of Parquet extracts."""
-        return cls(Layer(spark, folder))
+    def open(cls, spark: SparkSession, source: Source) -> ClaimsData:
+        return cls(open_tables(spark, source))
 
     @classmethod
     def with_lines(cls, tables: Mapping[str, DataFrame], lines: DataFrame) -> ClaimsData:
@@ -65,6 +75,13 @@ class ClaimsData:
             self._opened[name] = require_table(self._tables, name)
         return self._opened[name]
 
+    def hot_keys(self, table: str) -> HotKeys:
+        """The values of a table's join keys that hold a large share of its rows. Looked for once."""
+        if table not in self._hot:
+            keys = self.typed(table, *JOIN_KEYS[table])
+            self._hot[table] = hot_keys(keys) if keys.rdd.getNumPartitions() > _FEW_SPLITS else {}
+        return self._hot[table]
+
     def typed(self, table: str, *columns: str | Column) -> DataFrame:
         """Every row of a table. Named columns are cleaned and typed; expressions see the stored values."""
         rows = require_columns(self.table(table), [name for name in columns if isinstance(name, str)], table)
@@ -112,7 +129,8 @@ class ClaimsData:
         self, line_columns: tuple[str, ...], claim_columns: tuple[str, ...], where: Column | None = None
     ) -> DataFrame:
         """The lines that meet the condition and belong to a claim, each with columns of that claim."""
-        return lookup(self.lines(*line_columns, where=where), self.claims(*claim_columns), "claim_id", "inner")
+        lines, claims = self.lines(*line_columns, where=where), self.claims(*claim_columns)
+        return salted_lookup(lines, claims, "claim_id", self.hot_keys("claims_lines"), "inner")
 
     def spans(self) -> DataFrame:
         """Every eligibility span, repeats included, with its member and payer."""
@@ -150,5 +168,6 @@ class ClaimsData:
         return latest_rows(entries, [column], order).select(column, *attributes)
 
     def only_listed(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose value in ``column`` is listed."""
-        return lookup(rows, self.listing(column), column, "left_semi")
+        """The rows whose value in ``column`` is listed. A code sheet is too small to be worth deduplicating."""
+        values = self.listed_values(column) if LISTINGS[column].table in CODE_SHEETS else self.listing(column)
+        return lookup(rows, values, column, "left_semi")

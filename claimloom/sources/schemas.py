@@ -82,6 +82,7 @@ LISTINGS = {
 }
 
 ENTITY_TABLES = tuple(DELIVERED_COLUMNS)
+CLAIM_TABLES = ("claims_header", "claims_diagnosis", "claims_lines")
 CODE_SHEETS = ("ref_icd10_diagnosis", "ref_hcpcs", "ref_revenue_codes", "ref_place_of_service")
 DELIVERED_TABLES = ENTITY_TABLES + CODE_SHEETS
 

@@ -137,17 +137,23 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention job may remove while no job runs."""
-        used = {name.split("/")[0] for name in self.version().folders}
-        written = (name for name in self.folder.names() if name.startswith(f"{_WRITE_ID}="))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        used = set(self.version().folders)
+        partly_used = {name.split("/")[0] for name in used} - used
+        whole = [name for name in self.folder.names() if name.startswith(_WRITE_ID) and name not in partly_used]
+        parts = [name for write in sorted(partly_used) for name in self._partitions(write)]
+        return [f"{self.path}/{name}" for name in whole + parts if name not in used]
+
+    def _partitions(self, name: str) -> list[str]:
+        """The first-level partition folders of a write; the folder itself if it is one."""
+        return [name] if "/" in name else [f"{name}/{part}" for part in self.folder.child(name).names() if "=" in part]
 
     def _folders_without(self, version: Version, values: Collection[int]) -> Iterator[str]:
         """The table's folders less some partitions. A write that loses any is listed by those it keeps."""
-        retired = {f"{version.partition_by[0]}={value}" for value in values}
+        retired = tuple(f"/{version.partition_by[0]}={value}" for value in values)
         for name in version.folders:
-            write, _, partition = name.partition("/")
-            held = {partition} if partition else {part for part in self.folder.child(write).names() if "=" in part}
-            yield from (f"{write}/{part}" for part in sorted(held - retired)) if held & retired else [name]
+            held = self._partitions(name)
+            kept = [part for part in held if not part.endswith(retired)]
+            yield from [name] if kept == held else kept
 
     def _publish(self, version: Version) -> None:
         self.folder.publish_text(_version_file(version.number), [json.dumps(asdict(version))])

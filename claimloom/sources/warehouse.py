@@ -18,11 +18,7 @@ from claimloom.sources.tables import Table
 
 
 class Layer(Mapping[str, DataFrame]):
-    """The tables in one folder, by name: stored tables, or plain extracts called ``<name>.parquet``.
-
-    Jobs accept any mapping from table name to DataFrame as their input, so a dict of catalog tables
-    serves as well as a layer.
-    """
+    """The tables in one folder, by name: stored tables, or plain extracts called ``<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,6 +44,14 @@ class Layer(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
 
+# The input of a job: the path of a layer or of a folder of extracts, or DataFrames by table name.
+Source = str | Mapping[str, DataFrame]
+
+
+def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
+    return source if isinstance(source, Mapping) else Layer(spark, source)
+
+
 def require_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The named table, or a clear failure."""
     try:
@@ -106,6 +110,14 @@ class Warehouse:
         """The warehouse at ``root``, or a new one in the shared folder if none is named."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that was ever written to, dropped ones too, by ``<layer>.<table>``."""
+        return {
+            f"{label}.{name}": layer.table(name)
+            for label, layer in self.layers.items()
+            for name in layer.folder.names()
+        }
+
     def create(self, wipe: bool = False) -> None:
         """Make the three layers. With ``wipe``, all their tables are dropped; the logs stay."""
         for layer in self.layers.values():

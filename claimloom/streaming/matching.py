@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.text import blank_to_null
-from claimloom.operators.columns import stack_labelled
+from claimloom.operators.partitioning import hot_keys
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Warehouse
@@ -36,13 +35,10 @@ class HotClaims(NamedTuple):
     ways: int = 16
 
 
-def find_hot_claims(lines: DataFrame, headers: DataFrame, min_rows: int = 10_000, limit: int = 200) -> HotClaims:
-    """The busiest claim ids in stored history. Any other id is small, or holds under ``1 / limit`` of the rows."""
-    claim_id = blank_to_null(F.col("claim_id")).alias("claim_id")
-    ids = stack_labelled({"lines": lines.select(claim_id), "headers": headers.select(claim_id)}, "side").dropna()
-    counts = ids.groupBy("side", "claim_id").count().where(F.col("count") >= min_rows)
-    busiest = counts.orderBy(F.desc("count"), "side", "claim_id").head(limit)
-    return HotClaims(*([row.claim_id for row in busiest if row.side == side] for side in ("lines", "headers")))
+def find_hot_claims(history: ClaimsData) -> HotClaims:
+    """The claim ids that hold a large share of the stored lines or headers."""
+    sides = (hot_keys(history.typed(table, "claim_id").dropna()) for table in ("claims_lines", "claims_header"))
+    return HotClaims(*(side["claim_id"] for side in sides))
 
 
 def _salted(rows: DataFrame, hot: HotClaims, side: str) -> DataFrame:

@@ -94,6 +94,17 @@ def test_appending_a_load_to_silver_again_does_not_double_it(warehouse, two_load
     assert rows_of(warehouse.silver["claims_clean"], "claim_id") == [("A",), ("B",)]
 
 
+def test_an_appending_silver_run_copies_only_what_is_new(spark, warehouse):
+    def rows_copied(lines):
+        run = Run(warehouse)
+        run_silver(run, frames(spark, {"claims_lines": lines}), mode="append", copies=["claims_lines"])
+        assert warehouse.silver["claims_lines"].count() == len(lines)
+        return run.log().where("target = 'claims_lines'").first().rows_written
+
+    grown_first_load = [*TWO_LOADS, line("Z")]
+    assert list(map(rows_copied, [TWO_LOADS[:2], TWO_LOADS, TWO_LOADS, grown_first_load])) == [2, 3, 0, 6]
+
+
 def test_backfill_replaces_only_the_named_loads(spark, warehouse, two_loads):
     first = Run(warehouse, "all")
     backfill(first, two_loads["claims_lines"])

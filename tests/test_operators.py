@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.errors import EmptyBatchError, InputError, MissingColumnsError
 from claimloom.operators import cleaning, columns, graphs, intervals, joins, latest, ordered, pairs
-from claimloom.operators.partitioning import spread
+from claimloom.operators.partitioning import hot_keys, spread
 from tests.comparison import rows_of
 from tests.samples import frame, line, table_of
 
@@ -70,6 +70,16 @@ def test_lookup_is_an_ordinary_join(spark, how, null_safe):
     assert bag(joins.lookup(rows, names, "k", how, null_safe)) == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_changes_no_row(spark, how):
+    keys = ["hot"] * 1500 + [None] * 1000 + ["unlisted"] * 1000 + [f"k{number}" for number in range(500)]
+    rows = table_of(spark, [(key,) for key in keys], "k string").repartition(7)
+    names = table_of(spark, [("hot", "H"), (None, "N"), ("k1", "K")], "k string, name string")
+    hot = hot_keys(rows)
+    assert set(hot["k"]) == {"hot", None, "unlisted"}
+    assert bag(joins.salted_lookup(rows, names, "k", hot, how)) == bag(rows.join(names, "k", how))
+
+
 def test_group_totals_treat_null_as_a_group(spark):
     rows = table_of(spark, [("a", 1), ("a", 2), (None, 4), (None, 8)], "k string, n int")
     assert rows_of(joins.with_group_totals(rows, ["k"], t=F.sum("n")), "n", "t") == [(1, 3), (2, 3), (4, 12), (8, 12)]
@@ -176,7 +186,7 @@ def test_merged_intervals_are_the_runs_of_covered_days(spark, rng, max_gap):
 
 @pytest.mark.parametrize("min_groups", [1, 5, 70])
 def test_frequent_pairs(spark, rng, min_groups):
-    baskets = [set(range(25))] * 2 + [{0, 1, *rng.choices(range(15), k=rng.randrange(5))} for _ in range(90)]
+    baskets = [set(range(210))] * 2 + [{0, 1, *rng.choices(range(15), k=rng.randrange(5))} for _ in range(90)]
     singles = Counter(item for basket in baskets for item in basket)
     both = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
     expected = [(a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in both.items() if n >= min_groups]

@@ -112,7 +112,14 @@ def test_ambiguous_dates_of_a_day_first_biller_are_flagged(spark, tables):
     assert flagged == [("day", 1, 1), ("month", 1, 0)]
 
 
-def test_reports_give_the_same_answer_on_silver(spark, warehouse, awkward_dir):
-    run_silver(Run(warehouse), Layer(spark, awkward_dir))
-    for report in (spend.spend_subtotals, checks.dq_unmatched_keys, members.claims_outside_eligibility):
-        assert rows_of(report(spark, warehouse.silver.path)) == rows_of(report(spark, awkward_dir))
+def test_reports_give_the_same_answer_on_silver_and_on_typed_lines(spark, warehouse, awkward_dir):
+    silver = warehouse.silver
+    run_silver(Run(warehouse), Layer(spark, awkward_dir), batch="all")
+    typed = {**silver, "claims_lines": silver["claims_clean"]}
+    for report, source in [
+        (checks.dq_unmatched_keys, silver.path),
+        (members.claims_outside_eligibility, silver.path),
+        (spend.spend_subtotals, typed),
+        (payments.payment_lag_triangle, typed),
+    ]:
+        assert rows_of(report(spark, source)) == rows_of(report(spark, awkward_dir))

@@ -70,7 +70,16 @@ def test_the_latest_steps_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(run_log_latest(spark, awkward_dir)))
 
 
-def test_a_hot_key_is_split_even_against_a_deduplicated_table(spark, configure):
+def test_a_claim_with_a_third_of_the_lines_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    lines = spark.range(30_000, numPartitions=20).selectExpr("string(IF(id % 3 = 0, 0, id)) AS claim_id")
+    headers = spark.range(30_000).selectExpr("string(id) AS claim_id")
+    joined = ClaimsData({"claims_lines": lines, "claims_header": headers}).claim_lines((), ())
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 3_000
+
+
+def test_an_unforeseen_hot_key_is_split_even_against_a_deduplicated_table(spark, configure):
     limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({"spark.sql.shuffle.partitions": "50", **{f"spark.sql.adaptive.{name}": "10k" for name in limits}})
     rows = spark.range(60_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS filler")

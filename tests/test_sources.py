@@ -87,6 +87,7 @@ def test_partitions_can_be_replaced_one_by_one(spark, table):
     write([(1, "B")], [1])
     write([], [-1])
     assert rows_of(table.read()) == [(1, "B"), (11, "c")]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=-1", "part=1"]
 
 
 def test_wiping_hides_tables_and_deletes_nothing(spark, warehouse, table):

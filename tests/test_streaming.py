@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.plans.incremental import CURRENT_MART
 from claimloom.plans.runs import Run
+from claimloom.sources.claims import ClaimsData
 from claimloom.streaming import ingest, matching, monitors
 from claimloom.streaming.batches import read_inbox
 from tests.comparison import rows_of
-from tests.samples import frame, header, line, load, write_tables
+from tests.samples import frame, frames, header, line, load, write_tables
 
 
 @pytest.fixture
@@ -87,8 +88,9 @@ def test_lines_match_headers_within_the_gap_either_way(warehouse, replay, hot):
 
 
 def test_hot_claims_are_found_per_side(spark):
-    lines = frame(spark, "claims_lines", [line("A"), line(" A"), line("B"), line(None), line(None)])
-    hot = matching.find_hot_claims(lines, frame(spark, "claims_header", [header("B")] * 2), min_rows=2)
+    lines = [line("A"), line(" A"), line("B"), line(None), line("")] * 600
+    history = {"claims_lines": lines, "claims_header": [header("B")] * 1000}
+    hot = matching.find_hot_claims(ClaimsData(frames(spark, history)))
     assert (hot.lines, hot.headers) == (["A"], ["B"])
 
 
