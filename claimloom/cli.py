@@ -134,6 +134,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
     return None
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL. Gold tables go by their names, the others by bronze_<table> and silver_<table>."""
+    for label, layer in Warehouse(spark, options.warehouse).layers.items():
+        layer.register_views("" if label == "gold" else f"{label}_")
+    return spark.sql(options.statement)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over Parquet files arriving in <inbox>/claims_lines and <inbox>/claims_header."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -212,6 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which files arrive")
     command.add_argument("--every", help="keep running, e.g. '1 minute'; default: stop when caught up")
+    command = add("sql", _sql, "warehouse")
+    command.add_argument("statement")
     command = add("report", _report)
     command.add_argument("name", choices=catalog.reports(), metavar="NAME", help="see the 'reports' command")
     command.add_argument("--tables", required=True, help="a bronze or silver layer, or a folder of <table>.parquet")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
-from claimloom.session import checkpoint, checkpoint_with_totals
+from claimloom.session import checkpoint, checkpoint_with_totals, shuffle_partitions
+
+# A task of its own is worth starting, in every iteration, only for about this many edges.
+_EDGES_PER_TASK = 100_000
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -57,21 +60,30 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, dampi
 
     ``edges`` has one ``weight`` per ``source`` and ``target``. A node without edges out spreads its score
     over all nodes. Since scores add up to 1, that share is whatever the edges did not carry, so it costs no
-    pass of its own. The edges are partitioned and cached once; only the scores move in each iteration.
+    pass of its own. The edges are partitioned and cached once: by source, where they meet the scores, or by
+    target if the scores are small enough to broadcast, in which case an iteration shuffles nothing.
     """
-    node_count = max(nodes.count(), 1)
+    nodes = checkpoint(nodes)
+    names, counted = checkpoint_for_lookup(nodes.select("node", F.lit(0.0).alias("received")), nodes=F.count("*"))
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
     shares = lookup(edges, sent, "source", "inner").selectExpr("source", "target", "weight / sent AS share")
-    shares = checkpoint(shares).repartition("source").persist()
+    # A loop that carries nothing gives every node a row in each iteration, even if nothing points to it.
+    shares, size = checkpoint_with_totals(shares.union(nodes.selectExpr("node", "node", "0D")), edges=F.count("*"))
+    partitions = min(1 + size["edges"] // _EDGES_PER_TASK, shuffle_partitions(nodes.sparkSession))
+    shares = shares.repartition(partitions, "target" if counted["broadcast"] else "source").persist()
+
+    def scores(received: DataFrame, carried: float, name: str) -> DataFrame:
+        even_share = (1 - damping * carried) / max(counted["nodes"], 1)
+        return received.selectExpr(f"node AS {name}", f"{even_share}D + {damping}D * received AS score")
+
+    received, carried = names, 0.0
     try:
-        rows, score = shares, F.lit(1 / node_count)
-        received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
         for _ in range(iterations):
-            passed_on = rows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("received"))
-            received, totals = checkpoint_for_lookup(passed_on, carried=F.sum("received"))
-            even_share = (1 - damping * (totals["carried"] or 0.0)) / node_count
-            score = even_share + damping * F.coalesce("received", F.lit(0.0))
-            rows = shares.join(received.withColumnRenamed("node", "source"), "source", "left")
+            flows = shares.join(scores(received, carried, "source"), "source").groupBy(F.expr("target AS node"))
+            received, totals = checkpoint_for_lookup(
+                flows.agg(F.expr("sum(score * share) AS received")), carried=F.expr("ifnull(sum(received), 0)")
+            )
+            carried = totals["carried"]
     finally:
         shares.unpersist()
-    return nodes.join(received, "node", "left").withColumn("score", score).drop("received")
+    return nodes.join(scores(received, carried, "node"), "node")

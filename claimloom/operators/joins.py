@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.partitioning import HotKeys
-from claimloom.session import checkpoint, checkpoint_with_totals
+from claimloom.session import checkpoint, checkpoint_with_totals, shuffle_partitions
 
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -51,8 +51,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how
     if not values:
         return lookup(rows, table, key, how)
     is_hot = F.isnull(key) | F.col(key).isin(*values)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(is_hot, min(4 * partitions, _MAX_SALTS)).otherwise(1)
+    ways = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
@@ -69,12 +68,13 @@ def checkpoint_for_lookup(table: DataFrame, **totals: Column) -> tuple[DataFrame
 
     Spark can only guess the size of a checkpoint, and guesses high. So the size is measured while the rows are
     written: within the session's threshold the table is marked for broadcast, beyond it the join shuffles.
+    Beside the aggregates, ``broadcast`` tells which it is.
     """
-    text = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = sum(text, F.lit(_ROW_BYTES + _COLUMN_BYTES * len(table.columns)))
-    stored, measured = checkpoint_with_totals(table, _bytes=F.sum(row_bytes), **totals)
-    fits = (measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
-    return F.broadcast(stored) if fits else stored, measured
+    text = (f"ifnull(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(table.columns)), *text])
+    fits = F.expr(f"ifnull(sum({row_bytes}), 0) <= {_broadcast_limit(table.sparkSession)}")
+    stored, measured = checkpoint_with_totals(table, broadcast=fits, **totals)
+    return F.broadcast(stored) if measured["broadcast"] else stored, measured
 
 
 def flag_matches(rows: DataFrame, values: DataFrame, on: str, flag: str) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.measures import money_total, money_totals
 from claimloom.operators.columns import stack, stack_labelled
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.operators.latest import ALL, latest_rows
 from claimloom.plans.gold import build_gold
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import copy_step, lines_step
-from claimloom.quality.inventory import row_counts
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.constants import constant_table
 from claimloom.sources.schemas import LINE_AMOUNTS
@@ -37,11 +36,32 @@ COUNT_STAGES = ("bronze_rows", "rejected_rows", "silver_rows", "gold_rows")
 MONEY_STAGES = ("bronze_total", "rejected_total", "silver_total", "gold_total", "orphan_total", "mart_total")
 
 
-def current_rejects(silver: Layer) -> DataFrame:
-    """The quarantined lines of each load's latest silver run; earlier runs rejected the same lines."""
-    rejects, run = silver["claims_rejects"], ["bronze_run_id", "silver_run_id"]
-    latest = latest_rows(rejects.select(*run, "silver_processed_timestamp"), run[:1], ["silver_processed_timestamp"])
-    return lookup(rejects, latest.select(*run), run, "left_semi")
+def current_rejects(silver: Layer, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """The quarantined lines that still count: those of each load's latest silver run, if bronze still has the load.
+
+    The quarantine also keeps what earlier runs rejected, of the same loads and of deliveries since replaced.
+    """
+    load, run, time = "bronze_run_id", "silver_run_id", "silver_processed_timestamp"
+    outputs = {name: silver[name] for name in ("claims_rejects", "claims_clean") if name in silver}
+    latest = latest_rows(stack(rows.select(load, run, time) for rows in outputs.values()).distinct(), [load], [time])
+    if "claims_lines" in bronze:
+        latest = latest.join(bronze["claims_lines"].select(F.col("run_id").alias(load)).distinct(), load)
+    current, _ = checkpoint_for_lookup(latest.select(load, run))
+    return lookup(outputs["claims_rejects"], current, [load, run], "left_semi")
+
+
+def _stages(warehouse: Warehouse, bronze: Mapping[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """The existing tables that hold a delivered table's rows, by the count that each gives."""
+    silver_name, gold_name = LINEAGE[name]
+    places = {
+        "bronze_rows": (bronze, name),
+        "silver_rows": (warehouse.silver, silver_name),
+        "gold_rows": (warehouse.gold, gold_name),
+    }
+    stages = {stage: layer[table] for stage, (layer, table) in places.items() if table in layer}
+    if name == "claims_lines" and "claims_rejects" in warehouse.silver:
+        stages["rejected_rows"] = current_rejects(warehouse.silver, bronze)
+    return stages
 
 
 def compare_row_counts(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -50,25 +70,19 @@ def compare_row_counts(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | N
     A missing table gives a null count and the status MISSING instead of an error.
     """
     bronze = warehouse.bronze if bronze is None else bronze
-    tables, known = {}, []
-    for name, (silver_name, gold_name) in LINEAGE.items():
-        stages = {
-            "bronze_rows": (bronze, name),
-            "silver_rows": (warehouse.silver, silver_name),
-            "gold_rows": (warehouse.gold, gold_name),
-        }
-        tables |= {f"{name}.{stage}": layer[table] for stage, (layer, table) in stages.items() if table in layer}
-        if name != "claims_lines":
-            known.append(f"{name}.rejected_rows")
-    if "claims_rejects" in warehouse.silver:
-        tables["claims_lines.rejected_rows"] = current_rejects(warehouse.silver)
-
-    zeros = [{"table_name": label, "row_count": 0} for label in (*known, *tables)] + [{"table_name": "claims_lines."}]
-    parts = [constant_table(warehouse.spark, zeros, "table_name string, row_count bigint")]
-    counts = stack(parts + [row_counts(tables)] if tables else parts)
-    name, stage = (F.substring_index("table_name", ".", end) for end in (1, -1))
-    layers = counts.groupBy(name.alias("table_name")).agg(
-        *(F.sum(F.when(stage == label, F.col("row_count"))).alias(label) for label in COUNT_STAGES)
+    tallies, existing = [], []
+    for name in LINEAGE:
+        stages = _stages(warehouse, bronze, name)
+        tallies += [rows.selectExpr(f"'{name}' AS table_name", f"'{stage}' AS stage") for stage, rows in stages.items()]
+        ungated = [] if name == "claims_lines" else ["rejected_rows"]
+        existing += [{"table_name": name, "stage": stage, "count": 0} for stage in (None, *stages, *ungated)]
+
+    # The zeros tell an empty table from a missing one, and keep a row for a table that is missing everywhere.
+    counts = constant_table(warehouse.spark, existing, "table_name string, stage string, count bigint")
+    if tallies:
+        counts = counts.union(stack(tallies).groupBy("table_name", "stage").count())
+    layers = counts.groupBy("table_name").agg(
+        *(F.sum(F.when(F.col("stage") == stage, F.col("count"))).alias(stage) for stage in COUNT_STAGES)
     )
     difference = F.col("bronze_rows") - F.col("rejected_rows") - F.col("gold_rows")
     silver_gap = F.col("bronze_rows") - F.col("rejected_rows") - F.col("silver_rows")
@@ -93,7 +107,7 @@ def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None
     claims = warehouse.gold["fact_claim_header"].select("claim_id")
     stages = (
         delivered,
-        current_rejects(warehouse.silver),
+        current_rejects(warehouse.silver, bronze),
         warehouse.silver["claims_clean"],
         fact,
         fact.where(F.isnull("claim_fact_header_key")),

@@ -28,6 +28,11 @@ class Layer(Mapping[str, DataFrame]):
     def table(self, name: str) -> Table:
         return Table(self.folder.child(name))
 
+    def register_views(self, prefix: str = "") -> None:
+        """Make each table, as it is now, available to Spark SQL as the temporary view ``<prefix><name>``."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(prefix + name)
+
     def __getitem__(self, name: str) -> DataFrame:
         if self.folder.has(f"{name}.parquet"):
             return self.spark.read.parquet(f"{self.path}/{name}.parquet")

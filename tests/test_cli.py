@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+
 import pytest
 
 from claimloom import catalog, cli
@@ -15,7 +17,7 @@ def command(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run(line):
-        status = cli.main(line.split())
+        status = cli.main(shlex.split(line))
         return status, "".join(capsys.readouterr())
 
     return run
@@ -44,6 +46,7 @@ def test_from_delivery_to_export(spark, command, warehouse, tmp_path):
         f"export --to {tmp_path}/export": "527.00",
         f"stream late-claims --inbox {tmp_path}/inbox": "",
         "tidy --compact silver.claims_rejects": "claims_rejects/write_id=",
+        "sql 'SELECT sum(line_paid) FROM fact_claim_line JOIN silver_claims_header USING (claim_id)'": "527.00",
         "log --view health": "late_claims_by_week",
     }
     for line, expected in steps.items():

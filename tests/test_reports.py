@@ -6,10 +6,12 @@ from datetime import date
 
 import pytest
 
+from claimloom.plans.gold import build_gold
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import run_silver
 from claimloom.quality import checks, feeds
 from claimloom.reports import clinical, members, payments, providers, rankings, spend
+from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import ELIGIBILITY_DATES
 from claimloom.sources.warehouse import Layer
 from tests.comparison import rows_of
@@ -31,6 +33,22 @@ def test_ties_in_a_ranking_go_to_the_smallest_code(spark, tables):
     assert rows_of(ranking, "rank", "diagnosis_code", "line_charge") == [(1, "A01.1", 850), (2, "B02.2", 850)]
 
 
+def test_a_ranking_equals_the_join_through_the_stored_star(spark, warehouse, awkward_dir):
+    star = ["dim_procedures_codes", "fact_claim_header", "fact_claim_line", "bridge_claim_diagnosis"]
+    build_gold(Run(warehouse), ClaimsData.open(spark, awkward_dir), star)
+    warehouse.gold.register_views("star_")
+    dashboard = spark.sql("""
+        SELECT procedure_code, count(*), count(DISTINCT claim_fact_header_key), sum(line_charge)
+        FROM star_fact_claim_header
+        JOIN star_bridge_claim_diagnosis USING (claim_fact_header_key)
+        JOIN star_fact_claim_line USING (claim_fact_header_key)
+        JOIN star_dim_procedures_codes USING (procedure_code_key)
+        GROUP BY procedure_code
+    """)
+    ranking = rankings.top_procedures_by_charge(spark, awkward_dir, limit=100)
+    assert rows_of(ranking, "procedure_code", "total_rows", "claims", "line_charge") == rows_of(dashboard) != []
+
+
 def test_a_drilldown_can_name_its_member(spark, tables):
     folder = tables(claims_header=[header("C1"), header("C1", 2), *[header("C2", member_id="M2")] * 3])
     records = members.member_drilldown(spark, folder, "M1").groupBy("record_type").count()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.plans.runs import Run
-from claimloom.quality.report import failed_checks, publish_report, validation_report_export
+from claimloom.quality.report import failed_checks, publish_report, validation_checks, validation_report_export
 from claimloom.quality.validation import build_counted_layers, compare_row_counts, reconcile_money
 from tests.comparison import rows_of
 from tests.samples import frames, line, one_claim
@@ -32,6 +32,14 @@ def test_money_balances_although_every_run_adds_to_the_quarantine(warehouse, bro
     ]
 
 
+@pytest.mark.parametrize("load_id", ["load-1", "replacement"])
+def test_rejects_of_a_replaced_delivery_no_longer_count(spark, warehouse, bronze, load_id):
+    corrected = bronze | frames(spark, {"claims_lines": [line("C1", run_id=load_id)]})
+    build_counted_layers(Run(warehouse), corrected, "mart_payer_month")
+    assert warehouse.silver["claims_rejects"].count() == 1
+    assert rows_of(failed_checks(validation_checks(warehouse, corrected))) == []
+
+
 def test_lost_rows_and_altered_money_fail_the_report(warehouse, bronze, tmp_path):
     fact, mart = warehouse.gold.table("fact_claim_line"), warehouse.gold.table("mart_payer_month")
     fact.write(fact.read().where("claim_id <> 'orphan'"))
