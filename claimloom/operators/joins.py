@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Sequence
 
@@ -25,27 +26,25 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key, so that a hot key is split over tasks.
 
-    Nothing is broadcast by decree: Spark broadcasts ``table`` if its size is below the session's threshold.
+    Spark broadcasts ``table`` only if its size is below the session's threshold.
     Beyond that, adaptive execution splits an oversized partition of ``rows``, but only where both sides
     come straight from the join's own shuffle. A deduplicated table is already partitioned by its key and
     would rule that out. Joining on a digest of the key as well gives each side that shuffle, and gives
     the sort a prefix that tells apart ids which all begin alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    digest = f"xxhash64({', '.join(keys)})"
-    attributes = [f"`{name}`" for name in table.columns if name not in keys]
-    renamed = {key: f"_partner_{key}" for key in keys}
-    partners = table.selectExpr(f"{digest} AS _digest", *(f"{key} AS {renamed[key]}" for key in keys), *attributes)
-    equals = "<=>" if null_safe else "="
-    matches = " AND ".join([f"{digest} = _digest", *(f"{key} {equals} {renamed[key]}" for key in keys)])
-    return rows.join(partners, F.expr(matches), how).drop("_digest", *renamed.values())
+    partners = {key: f"_partner_{key}" for key in keys}
+    equal = F.equal_null if null_safe else operator.eq
+    same_keys = [equal(F.col(key), F.col(partner)) for key, partner in partners.items()]
+    same_digest = F.xxhash64(*keys) == F.xxhash64(*partners.values())
+    return rows.join(table.withColumnsRenamed(partners), [same_digest, *same_keys], how).drop(*partners.values())
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "left") -> DataFrame:
     """A lookup in which the known ``hot`` values of the key are spread over all tasks from the start.
 
-    A hot row takes its salt from the partition it lies in, which parts even exact copies, and its one partner
-    is repeated for every salt. Other rows join as usual.
+    A hot row takes its salt from the partition it lies in, which separates even exact copies, and its one
+    partner is repeated for every salt. Other rows join as usual.
     """
     values = hot.get(key)
     if not values:

@@ -13,14 +13,18 @@ HOT_SHARE = 0.01
 HotKeys = Mapping[str, Sequence[str | None]]
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether one or two tasks read the whole scan. No key in it can then be much more than one task's share."""
+    return scan.rdd.getNumPartitions() <= 2
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that has far fewer splits than there are cores, ahead of costly work on each row.
+    """Share out a scan that has few splits, ahead of costly work on each row.
 
     A large table has splits enough and is returned as it is, so this never shuffles one. Rows with the same
     ``key`` stay together, which keeps the output compressible, unless they are too many for one task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.hint("rebalance", key) if has_few_splits(scan) else scan
 
 
 def hot_keys(scan: DataFrame, min_rows: int = 1000) -> HotKeys:

@@ -37,8 +37,11 @@ def refresh_claim_facts(run: Run, bronze: Mapping[str, DataFrame] | None = None)
     """Rebuild only the clean lines, the quarantine and the two claim facts from all loads, one after another."""
     bronze = run.warehouse.bronze if bronze is None else bronze
     lines = require_table(bronze, "claims_lines")
-    clean = gate(spread(lines, "run_id"), run).passed
-    run.perform(Step("silver", "claims_lines", "claims_clean", lambda: Counts(None, store_clean(run, clean)), ALL))
+
+    def clean_lines() -> Counts:
+        return Counts(None, store_clean(run, gate(spread(lines, "run_id"), run).passed))
+
+    run.perform(Step("silver", "claims_lines", "claims_clean", clean_lines, ALL))
     run.perform(rejects_step(run, lines))
 
     star = StarSchema(run.spark, ClaimsData.with_lines(bronze, run.warehouse.silver["claims_clean"]))

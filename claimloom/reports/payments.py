@@ -68,19 +68,17 @@ def unpaid_claim_reserves(
 
     Months that have reached an age show by what factor payments grow at that age. A younger month is expected
     to grow by the product of the factors ahead of it. Payments after ``max_lag`` months count as made at that
-    age, and payments dated before the service month as made in it. Unknown payers form one group, so the
-    windows hold at most one row per calendar month and age.
+    age, and payments dated before the service month as made in it. Unknown payers form one group.
     """
-    same_age = Window.partitionBy("payer_type", "age")
-    after, before = F.sum("paid_to_date").over(same_age), F.sum("before").over(same_age)
-    linked = _development(ClaimsData.open(spark, source), valuation, max_lag).withColumn(
-        "factor", F.when((after > 0) & (before > 0), ratio(after, before))
+    triangle = checkpoint(_development(ClaimsData.open(spark, source), valuation, max_lag))
+    after, before = F.sum("paid_to_date"), F.sum("before")
+    factors = triangle.groupBy("payer_type", "age").agg(
+        F.when((after > 0) & (before > 0), ratio(after, before)).alias("factor")
     )
-    once_per_age = F.when(F.col("month") == F.min("month").over(same_age), F.col("factor"))
-    later_ages = Window.partitionBy("payer_type").orderBy(F.desc("age")).rangeBetween(Window.unboundedPreceding, -1)
-    growth = F.coalesce(F.product("factor").over(later_ages), F.lit(1.0))
-    projected = linked.withColumn("factor", once_per_age).withColumn("growth", growth)
-    return projected.where(F.col("age") == F.col("months_developed")).select(
+    later_ages = Window.partitionBy("payer_type").orderBy("age").rowsBetween(1, Window.unboundedFollowing)
+    ahead = factors.withColumn("growth", F.coalesce(F.product("factor").over(later_ages), F.lit(1.0)))
+    latest = triangle.where(F.col("age") == F.col("months_developed"))
+    return lookup(latest, ahead, ["payer_type", "age"], null_safe=True).select(
         "payer_type",
         year_month("month").alias("service_month"),
         "months_developed",

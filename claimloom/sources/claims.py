@@ -20,7 +20,7 @@ from claimloom.operators.cleaning import CODE_COLUMNS, COUNT_COLUMNS, VALUE_READ
 from claimloom.operators.columns import present, require_columns
 from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.operators.latest import latest_rows
-from claimloom.operators.partitioning import HotKeys, hot_keys, spread
+from claimloom.operators.partitioning import HotKeys, has_few_splits, hot_keys, spread
 from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_CLAIM_ID, ELIGIBILITY_DATES, LISTINGS, VERBATIM_COLUMNS
 from claimloom.sources.warehouse import Source, open_tables, require_table
 
@@ -42,9 +42,6 @@ JOIN_KEYS = {
     "claims_header": ("member_id", "rendering_npi"),
 }
 
-# In a table of so few splits, no key has more rows than one task can take.
-_FEW_SPLITS = 2
-
 
 class ClaimsData:
     """Typed views over raw or silver tables, given as a mapping from table name to DataFrame."""
@@ -56,6 +53,7 @@ class ClaimsData:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> ClaimsData:
+        """The tables of a layer, of a folder of extracts, or of a mapping."""
         return cls(open_tables(spark, source))
 
     @classmethod
@@ -65,9 +63,7 @@ class ClaimsData:
 
     def spread(self, table: str, key: str) -> ClaimsData:
         """The same data with one table shared out over the cores, for jobs that turn its rows into wide ones."""
-        shared_out = ClaimsData(self._tables)
-        shared_out._opened = {**self._opened, table: spread(self.table(table), key)}
-        return shared_out
+        return ClaimsData(ChainMap({table: spread(self.table(table), key)}, self._tables))
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -79,7 +75,7 @@ class ClaimsData:
         """The values of a table's join keys that hold a large share of its rows. Looked for once."""
         if table not in self._hot:
             keys = self.typed(table, *JOIN_KEYS[table])
-            self._hot[table] = hot_keys(keys) if keys.rdd.getNumPartitions() > _FEW_SPLITS else {}
+            self._hot[table] = {} if has_few_splits(keys) else hot_keys(keys)
         return self._hot[table]
 
     def typed(self, table: str, *columns: str | Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,26 +45,25 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def largest_file(self) -> int:
-        """The size in bytes of the largest file directly in the folder, or of the file at this path."""
-        return max((entry.getLen() for entry in self._entries()), default=0)
+    def largest_file(self, head: int) -> tuple[int, bytes]:
+        """The size and first ``head`` bytes of the largest data file in the folder, or of the file at this path."""
+        visible = (entry for entry in self._entries() if not entry.getPath().getName().startswith(("_", ".")))
+        largest = max((entry for entry in visible if entry.isFile()), key=lambda entry: entry.getLen(), default=None)
+        if largest is None:
+            return 0, b""
+        with closing(self._files.open(largest.getPath())) as stream:
+            return largest.getLen(), bytes(stream.readNBytes(head))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, pieces: Iterable[str]) -> None:
         """Create a file that readers see either whole or not at all. An existing file is never replaced."""
         draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(draft), False)
-        try:
+        with closing(self._files.create(self._at(draft), False)) as stream:
             for piece in pieces:
                 stream.write(bytearray(piece.encode(errors="replace")))
-        finally:
-            stream.close()
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:

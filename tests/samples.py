@@ -80,7 +80,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write each table as ``<name>.parquet``."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", row_group_size=500)
     return str(folder)
 
 

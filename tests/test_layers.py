@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from claimloom.plans.gold import LINEAGE_COLUMNS, build_gold, run_gold
 from claimloom.plans.runs import MAX_ERROR_LENGTH, Run, Step
 from claimloom.plans.silver import backfill, run_silver
 from claimloom.plans.workflow import refresh_claim_facts, run_all
+from claimloom.session import side_by_side
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.delimited import read_csv
 from claimloom.sources.warehouse import Warehouse
@@ -237,3 +238,10 @@ def test_long_error_messages_are_cut(warehouse):
         raise RuntimeError("a long\nstory " * 1000)
     message = run.log().first().error_message
     assert len(message) == MAX_ERROR_LENGTH and message.startswith("RuntimeError: a long\nstory")
+
+
+def test_no_further_job_starts_after_a_failure(spark):
+    jobs = [Mock(), Mock(side_effect=OSError("broken")), Mock()]
+    with pytest.raises(OSError):
+        side_by_side(spark, jobs, at_once=1)
+    assert [job.called for job in jobs] == [True, True, False]

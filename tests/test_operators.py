@@ -112,7 +112,7 @@ def test_splitting_by_arrival_keeps_every_row_in_order(spark, loads):
 
 
 def test_a_table_with_enough_splits_is_not_spread(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+    wide = spark.range(100, numPartitions=8)
     assert spread(wide, "id") is wide
     assert bag(spread(wide.coalesce(1), "id")) == bag(wide)
 

@@ -10,7 +10,7 @@ from claimloom.definitions import over_clean_views
 from claimloom.ml import predictions
 from claimloom.ml.rating import RatingSpec
 from tests import samples
-from tests.comparison import connect, rows_of
+from tests.comparison import assert_same_rows, connect, rows_of
 
 MODELS = {
     predictions.claim_cost_prediction: "predicted_charge",
@@ -19,6 +19,35 @@ MODELS = {
     predictions.member_risk_adjustment: "risk_score",
 }
 
+# The rows that each model must score, with every column but the score.
+SCORED_ROWS = {
+    predictions.claim_cost_prediction: """
+        SELECT claim_id, line_charge AS actual_charge
+        FROM claim_totals
+        WHERE line_count > 0 AND year(service_from_date) = 2025
+    """,
+    predictions.procedure_cost_prediction: """
+        SELECT claim_id, service_line_number, procedure_code, units, line_charge
+        FROM lines JOIN claims USING (claim_id)
+        WHERE line_charge > 0 AND units > 0 AND year(service_from_date) = 2025
+    """,
+    predictions.denial_prediction: """
+        SELECT claim_id, service_line_number, line_paid = 0 AS denied
+        FROM line_rows JOIN claims USING (claim_id)
+        WHERE line_charge > 0 AND line_paid IS NOT NULL AND year(service_from_date) = 2025
+    """,
+    predictions.member_risk_adjustment: """
+        SELECT
+            member_id,
+            sha256(member_id) < '4' AS held_out,
+            coalesce(sum(line_paid) FILTER (year(service_from_date) = 2025), 0) AS paid_2025
+        FROM claim_totals
+        WHERE member_id IS NOT NULL
+        GROUP BY member_id
+        HAVING bool_or(year(service_from_date) = 2024)
+    """,
+}
+
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def folder(request, sample_root):
@@ -68,6 +97,12 @@ def test_risk_scores_rank_held_out_members(spark, folder):
     assert members.risk_score.mean() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("model", MODELS)
+def test_every_row_gets_a_score_however_odd(spark, awkward_dir, as_if_large, model):
+    result = model(spark, awkward_dir).dropna(subset=MODELS[model]).drop(MODELS[model])
+    assert_same_rows(result.toArrow(), connect(awkward_dir), over_clean_views(SCORED_ROWS[model]))
+
+
 @pytest.fixture(scope="module")
 def altered_dir(tmp_path_factory, awkward_dir):
     """The awkward tables with other amounts on the 2025 claims of held-out members."""

@@ -14,15 +14,30 @@ from claimloom import catalog
 from claimloom.model.star import GOLD_TABLES, StarSchema
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.operators.latest import latest_rows, select_batch
+from claimloom.plans import gold
+from claimloom.reports import members, spend
 from claimloom.reports.operations import run_log_latest
 from claimloom.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from claimloom.sources.claims import ClaimsData
+from claimloom.sources.claims import JOIN_KEYS, ClaimsData
+from tests import samples
+from tests.comparison import assert_matches_definition
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 # These run several jobs before they return, so their last plan says little.
 ITERATIVE = re.compile("prediction|risk_adjustment|flow_rank|billing_groups")
 
+# One query for each place in which hot keys are salted.
+SALTED = [
+    gold.gold_fact_claim_header,
+    gold.gold_fact_claim_line,
+    gold.gold_bridge_claim_diagnosis,
+    gold.gold_claim_line_view,
+    spend.payer_allowed_reprice,
+    members.spend_by_age_gender,
+    members.member_drilldown,
+]
+
 
 @pytest.fixture
 def data(spark, awkward_dir):
@@ -79,6 +94,19 @@ def test_a_claim_with_a_third_of_the_lines_is_spread_over_tasks(spark, configure
     assert sum(per_task) == 30_000 and max(per_task) < 3_000
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory):
+    return samples.write_tables(tmp_path_factory.mktemp("skewed"), samples.awkward_tables(claims=4000))
+
+
+@pytest.mark.parametrize("query", SALTED)
+def test_salted_queries_return_their_definition(spark, configure, skewed_dir, query):
+    configure({"spark.sql.files.maxPartitionBytes": "40k"})
+    data = ClaimsData.open(spark, skewed_dir)
+    assert all(data.hot_keys(table)[key] for table, keys in JOIN_KEYS.items() for key in keys)
+    assert_matches_definition(spark, query, skewed_dir)
+
+
 def test_an_unforeseen_hot_key_is_split_even_against_a_deduplicated_table(spark, configure):
     limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({"spark.sql.shuffle.partitions": "50", **{f"spark.sql.adaptive.{name}": "10k" for name in limits}})

@@ -122,6 +122,15 @@ def test_a_spreadsheet_export_with_a_byte_order_mark(spark, tmp_path):
     assert (sheet.columns, rows_of(sheet)) == (["code", "text"], [(None, None), ("01", "é, x")])
 
 
+@pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+def test_line_breaks_in_values_survive_whatever_ends_the_rows(spark, tmp_path, row_end):
+    quoted = ['"' + text.replace('"', '""') + '"' for text in QUOTED]
+    lines = ["a,b", *(f"{text},{text}" for text in quoted), "plain, end ", "last,"]
+    (tmp_path / "file.csv").write_bytes((row_end.join(lines) + row_end).encode())
+    expected = {*((text, text) for text in QUOTED), ("plain", " end "), ("last", None)}
+    assert set(rows_of(delimited.read_csv(spark, f"{tmp_path}/file.csv"))) == expected
+
+
 @pytest.mark.parametrize("parts", [["a,b\n1,2,3\n"], ["a,b\n1\n"], ["a,b\n1,2\n", "b,a\n1,2\n"]])
 def test_misshapen_files_fail_instead_of_shifting_values(spark, tmp_path, parts):
     for number, content in enumerate(parts):
