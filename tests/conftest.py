@@ -13,11 +13,13 @@ from claimloom.session import build_session
 from claimloom.sources.warehouse import Warehouse
 from tests import samples
 
-# A time zone with daylight saving, so that any dependence on the session's zone shows.
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "4",
+    # The recovery test may destroy the input of a stage more often than Spark would put up with by default.
+    "spark.stage.maxConsecutiveAttempts": "50",
+    # A time zone with daylight saving, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/New_York",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -57,6 +59,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Awkward tables that are large enough for their hot keys to be salted."""
+    return samples.write_tables(tmp_path_factory.mktemp("skewed"), samples.awkward_tables(claims=4000))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every table, without a single row."""

@@ -19,7 +19,6 @@ from claimloom.reports import members, spend
 from claimloom.reports.operations import run_log_latest
 from claimloom.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from claimloom.sources.claims import JOIN_KEYS, ClaimsData
-from tests import samples
 from tests.comparison import assert_matches_definition
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -94,11 +93,6 @@ def test_a_claim_with_a_third_of_the_lines_is_spread_over_tasks(spark, configure
     assert sum(per_task) == 30_000 and max(per_task) < 3_000
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(tmp_path_factory):
-    return samples.write_tables(tmp_path_factory.mktemp("skewed"), samples.awkward_tables(claims=4000))
-
-
 @pytest.mark.parametrize("query", SALTED)
 def test_salted_queries_return_their_definition(spark, configure, skewed_dir, query):
     configure({"spark.sql.files.maxPartitionBytes": "40k"})
