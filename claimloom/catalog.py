@@ -29,7 +29,7 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 
 def summary(report: Callable[..., DataFrame]) -> str:
     """What a report answers, in one line."""
-    return inspect.getdoc(report).splitlines()[0]
+    return inspect.getdoc(report).splitlines()[0].replace("``", "")
 
 
 def parse_settings(report: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:

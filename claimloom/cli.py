@@ -14,7 +14,7 @@ from claimloom import catalog
 from claimloom.errors import InputError, MissingTableError
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.operators.latest import ALL, LATEST
-from claimloom.plans.bronze import BRONZE_TABLES, run_bronze
+from claimloom.plans.bronze import BRONZE_TABLES, landing_receipt, run_bronze
 from claimloom.plans.export import export_control_totals, export_gold
 from claimloom.plans.gold import run_gold
 from claimloom.plans.incremental import apply_load
@@ -58,7 +58,8 @@ def _all_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land a folder of CSV files."""
     run = _run(spark, options)
-    return run_bronze(run, options.source, options.mode, options.tables, options.partition_by, options.count_rows)
+    tables = run_bronze(run, options.source, options.mode, options.tables, options.partition_by, options.count_rows)
+    return landing_receipt(run, options.tables) if options.receipt else tables
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -199,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tables", nargs="+", default=BRONZE_TABLES, metavar="TABLE", help="default: all")
     command.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="for example run_id")
     command.add_argument("--count-rows", action="store_true", help="count the rows of each table afterwards")
+    command.add_argument("--receipt", action="store_true", help="show rows, values and characters per table instead")
     command = add("silver", _silver, "run", "horizon", mode="overwrite")
     command.add_argument("--batch", default=LATEST, help="a bronze run id, 'latest' (default) or 'all'")
     command = add("backfill", _backfill, "run")

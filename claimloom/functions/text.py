@@ -13,7 +13,7 @@ def blank_to_null(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-space text; never null itself."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.ifnull(F.trim(text), F.lit("")) == ""
 
 
 def first_number(text: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -66,18 +68,24 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*")))).where(condition)
 
 
+def _any_key(rows: DataFrame, keys: Sequence[str], test: Callable[[Column], Column]) -> Column:
+    return reduce(operator.or_, (test(F.col(key).cast("string")) for key in present(rows, keys)), F.lit(False))
+
+
 def lacks_required_key(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> Column:
     """True where any of the required keys that ``rows`` has is null or blank."""
-    lacking = F.lit(False)
-    for key in present(rows, keys):
-        lacking |= is_blank(F.col(key))
-    return lacking
+    return _any_key(rows, keys, is_blank)
 
 
 def split_on_required_keys(rows: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> Gated:
-    """The rows that pass the key gate, and the others with their ``reject_reason``."""
+    """The rows that pass the key gate, and the others with their ``reject_reason``.
+
+    Blank text sorts before ``!``. Parquet can test that against its statistics, so the search for rejects
+    skips the pages that have none.
+    """
     lacking = lacks_required_key(rows, keys)
-    return Gated(rows.where(~lacking), rows.where(lacking).withColumn("reject_reason", F.lit(MISSING_REQUIRED_KEY)))
+    suspects = rows.where(_any_key(rows, keys, lambda key: key.isNull() | (key < "!")))
+    return Gated(rows.where(~lacking), suspects.where(lacking).withColumn("reject_reason", F.lit(MISSING_REQUIRED_KEY)))
 
 
 def measure_columns(rows: DataFrame) -> list[str]:

@@ -9,14 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.partitioning import HotKeys
-from claimloom.session import checkpoint, checkpoint_with_totals, shuffle_partitions
+from claimloom.operators.partitioning import HotKeys, salt_count
+from claimloom.session import checkpoint, checkpoint_with_totals
 
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-# Adaptive execution splits further what this many salts leave too large.
-_MAX_SALTS = 1024
-
 # What a row of a broadcast hash table takes up beside its text: generous figures, in bytes.
 _ROW_BYTES, _COLUMN_BYTES = 48, 16
 
@@ -50,7 +47,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how
     if not values:
         return lookup(rows, table, key, how)
     is_hot = F.isnull(key) | F.col(key).isin(*values)
-    ways = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    ways = F.when(is_hot, salt_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")

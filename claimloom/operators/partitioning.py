@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.session import shuffle_partitions
 
 # A value is hot from this share of the rows. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
 
+# Each salt repeats a hot key's partner once more.
+_MAX_SALTS = 1024
+
 # The hot values of each of some columns.
 HotKeys = Mapping[str, Sequence[str | None]]
 
@@ -39,3 +44,8 @@ def hot_keys(scan: DataFrame, min_rows: int = 1000) -> HotKeys:
     found = scan.coalesce(tasks).selectExpr("count(*) AS _rows", *sketches).first()
     floor = max(found["_rows"] * HOT_SHARE, min_rows)
     return {name: [value for value, rows in found[name] if rows >= floor] for name in scan.columns}
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts to cut a hot key: enough to reach every shuffle partition, within reason."""
+    return min(4 * shuffle_partitions(spark), _MAX_SALTS)

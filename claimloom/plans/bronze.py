@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from claimloom.errors import MissingTableError
 from claimloom.functions.dates import timestamp_literal
-from claimloom.operators.columns import present, require_columns, stack_labelled, with_clean_names
-from claimloom.plans.runs import Counts, Run, Step
-from claimloom.quality.inventory import inventory
+from claimloom.operators.columns import present, stack_labelled, with_clean_names
+from claimloom.plans.runs import SUCCESS, Counts, Run, Step
+from claimloom.quality.inventory import content_profile, inventory
+from claimloom.sources.claims import ClaimsData
 from claimloom.sources.constants import payers
 from claimloom.sources.delimited import read_csv
 from claimloom.sources.files import Folder
-from claimloom.sources.schemas import DELIVERED_TABLES, ENTITY_TABLES
+from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_TABLES, ENTITY_TABLES, LOAD_COLUMNS
 from claimloom.sources.tables import Mark, Table
-from claimloom.sources.warehouse import Source, open_tables
+from claimloom.sources.warehouse import Source
 
 # Spreadsheet headings whose cleaned form is not the column's name.
 HEADING_RENAMES = {"place_of_service_code_s": "place_of_service_code"}
@@ -89,15 +90,32 @@ def run_bronze(
     return inventory(bronze, tables, count_rows)
 
 
+def landing_receipt(run: Run, tables: Sequence[str] = BRONZE_TABLES) -> DataFrame:
+    """Per table, what the run logged and how many values and characters bronze holds, for the sender to check."""
+    landed = run.log().where((F.col("layer") == "bronze") & (F.col("status") == SUCCESS))
+    logged = landed.select(F.col("target").alias("table_name"), "run_id", "status", "rows_read", "rows_written")
+    profile = content_profile({name: run.warehouse.bronze[name] for name in tables})
+    return logged.join(profile, "table_name", "left").fillna(0, profile.columns[1:])
+
+
+def code_sheet_texts(bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """The landed code sheets in one layout, a row per code and text column, so that they can be searched together."""
+
+    def long_form(sheet: DataFrame) -> DataFrame:
+        code, *texts = sheet.drop(*LOAD_COLUMNS).columns
+        ids = [F.lit(code).alias("code_column"), F.col(code).alias("code")]
+        return sheet.unpivot(ids, texts, "text_column", "text_value")
+
+    return stack_labelled({name: long_form(bronze[name]) for name in CODE_SHEETS}, "code_set")
+
+
 def latest_batch_by_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each table's latest load and its size, and whether it is also the latest load of the claim lines.
 
     Silver processes the latest load of the lines, so a table that lags behind or runs ahead shows up here.
     """
-    bronze, lineage = open_tables(spark, source), ("run_id", "ingestion_timestamp")
-    rows = stack_labelled(
-        {name: require_columns(bronze[name], lineage, name).select(*lineage) for name in ENTITY_TABLES}, "table_name"
-    )
+    data, lineage = ClaimsData.open(spark, source), ("run_id", "ingestion_timestamp")
+    rows = stack_labelled({name: data.typed(name, *lineage) for name in ENTITY_TABLES}, "table_name")
     loads = rows.groupBy("table_name", "run_id").agg(
         F.max("ingestion_timestamp").alias("ingestion_timestamp"), F.count("*").alias("batch_rows")
     )

@@ -46,7 +46,7 @@ def with_lineage(rows: DataFrame, run: Run, batch: str | None = None) -> DataFra
 
 def gate(rows: DataFrame, run: Run) -> Gated:
     """The standardized, stamped rows that have their required keys, and the rejects."""
-    return split_on_required_keys(with_lineage(standardize(rows), run))
+    return Gated(*(with_lineage(standardize(side), run) for side in split_on_required_keys(rows)))
 
 
 def trimmed_copy(rows: DataFrame, name: str, as_of: date = REPORTING_HORIZON) -> DataFrame:
@@ -75,8 +75,9 @@ def store_rejects(run: Run, rejects: DataFrame) -> int:
 
 def store_gated(run: Run, lines: DataFrame, mode: str = "overwrite", loads: Sequence[int] = ()) -> Counts:
     """Send each line to claims_clean or to the quarantine."""
-    rejected = store_rejects(run, gate(lines, run).rejected)
-    written = store_clean(run, gate(spread(lines, "run_id"), run).passed, mode, loads)
+    gated = gate(spread(lines, "run_id"), run)
+    rejected = store_rejects(run, gated.rejected)
+    written = store_clean(run, gated.passed, mode, loads)
     return Counts(written + rejected, written, rejected)
 
 

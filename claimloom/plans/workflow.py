@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.model.star import StarSchema
@@ -15,6 +16,7 @@ from claimloom.plans.bronze import run_bronze
 from claimloom.plans.gold import run_gold, table_step
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.plans.silver import gate, rejects_step, run_silver, store_clean
+from claimloom.quality.inventory import row_counts
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import require_table
 
@@ -48,3 +50,15 @@ def refresh_claim_facts(run: Run, bronze: Mapping[str, DataFrame] | None = None)
     run.perform(table_step(run, star, "fact_claim_header"))
     star.stored["fact_claim_header"] = run.warehouse.gold["fact_claim_header"]
     run.perform(table_step(run, star, "fact_claim_line"))
+
+
+def attempt_history(run: Run) -> DataFrame:
+    """Each table step of every attempt at a run, beside ``rows_stored``: what its table holds now, 0 if nothing."""
+    stored = {name: table.read() for name, table in run.warehouse.tables().items() if table.exists()}
+    steps = run.log().where(F.col("layer").isin(*run.warehouse.layers))
+    named = steps.withColumn("table_name", F.concat_ws(".", "layer", "target"))
+    if stored:
+        counted = named.join(row_counts(stored), "table_name", "left")
+    else:
+        counted = named.withColumn("row_count", F.lit(0).cast("bigint"))
+    return counted.select("attempt", "target", "status", "rows_written", F.zeroifnull("row_count").alias("rows_stored"))

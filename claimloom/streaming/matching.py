@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.operators.partitioning import hot_keys
+from claimloom.operators.partitioning import hot_keys, salt_count
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Warehouse
@@ -37,8 +37,8 @@ class HotClaims(NamedTuple):
 
 def find_hot_claims(history: ClaimsData) -> HotClaims:
     """The claim ids that hold a large share of the stored lines or headers."""
-    sides = (hot_keys(history.typed(table, "claim_id").dropna()) for table in ("claims_lines", "claims_header"))
-    return HotClaims(*(side["claim_id"] for side in sides))
+    lines, headers = (history.typed(table, "claim_id").dropna() for table in ("claims_lines", "claims_header"))
+    return HotClaims(hot_keys(lines)["claim_id"], hot_keys(headers)["claim_id"], salt_count(lines.sparkSession))
 
 
 def _salted(rows: DataFrame, hot: HotClaims, side: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from claimloom.errors import EmptyBatchError, MissingColumnsError, MissingTableError
 from claimloom.model.star import GOLD_TABLES
-from claimloom.plans.bronze import BRONZE_TABLES, land, run_bronze
+from claimloom.plans.bronze import BRONZE_TABLES, code_sheet_texts, land, landing_receipt, run_bronze
 from claimloom.plans.export import export_gold
 from claimloom.plans.gold import LINEAGE_COLUMNS, build_gold, run_gold
 from claimloom.plans.runs import MAX_ERROR_LENGTH, Run, Step
 from claimloom.plans.silver import backfill, run_silver
-from claimloom.plans.workflow import refresh_claim_facts, run_all
+from claimloom.plans.workflow import attempt_history, refresh_claim_facts, run_all
 from claimloom.session import side_by_side
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.delimited import read_csv
+from claimloom.sources.schemas import CODE_SHEETS
 from claimloom.sources.warehouse import Warehouse
 from tests import samples
 from tests.comparison import SPARK_ERRORS, rows_of
@@ -61,6 +62,17 @@ def test_bronze_appends_by_default_and_lands_a_run_once(warehouse, delivery):
     assert rows_of(warehouse.run_log.read(), "run_id", "rows_read", "rows_written") == [(run, 2, 2) for run in "abc"]
 
 
+def test_spreadsheet_headings_are_cleaned_and_values_kept(warehouse, tmp_path):
+    for name in CODE_SHEETS:
+        (tmp_path / f"{name}.csv").write_text("Place of Service Code(s), LONG  Text \n 02,é \n,\n", encoding="utf-8")
+    run = Run(warehouse, "sheets")
+    run_bronze(run, str(tmp_path), tables=CODE_SHEETS)
+    texts = code_sheet_texts(warehouse.bronze).where("code_set = 'ref_place_of_service' AND code IS NOT NULL")
+    assert rows_of(texts) == [("ref_place_of_service", "place_of_service_code", " 02", "long_text", "é ")]
+    receipt = rows_of(landing_receipt(run, CODE_SHEETS))
+    assert receipt == [(name, "sheets", "SUCCESS", 2, 2, 2, 5) for name in sorted(CODE_SHEETS)]
+
+
 def test_bronze_can_be_partitioned(spark, warehouse):
     table, rows = warehouse.bronze.table("lines"), samples.table_of(spark, [("A",)], "claim_id string")
     for run_id in ("007", "a/b=c"):
@@ -213,12 +225,12 @@ def test_a_resumed_run_starts_at_the_step_that_broke(spark, warehouse):
     assert list(warehouse.gold) == []
     for _ in range(2):
         refresh_claim_facts(Run(warehouse, "r"), tables)
-    assert rows_of(warehouse.run_log.read(), "attempt", "target", "status") == [
-        (1, "claims_clean", "SUCCESS"),
-        (1, "claims_rejects", "SUCCESS"),
-        (1, "fact_claim_header", "FAILED"),
-        (2, "fact_claim_header", "SUCCESS"),
-        (2, "fact_claim_line", "SUCCESS"),
+    assert rows_of(attempt_history(Run(warehouse, "r"))) == [
+        (1, "claims_clean", "SUCCESS", 1, 1),
+        (1, "claims_rejects", "SUCCESS", 1, 1),
+        (1, "fact_claim_header", "FAILED", 0, 1),
+        (2, "fact_claim_header", "SUCCESS", 1, 1),
+        (2, "fact_claim_line", "SUCCESS", 1, 1),
     ]
     assert warehouse.silver["claims_rejects"].count() == 1
 

@@ -15,6 +15,8 @@ from claimloom.model.star import GOLD_TABLES, StarSchema
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.operators.latest import latest_rows, select_batch
 from claimloom.plans import gold
+from claimloom.plans.runs import Run
+from claimloom.plans.silver import gate
 from claimloom.reports import members, spend
 from claimloom.reports.operations import run_log_latest
 from claimloom.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
@@ -76,6 +78,11 @@ def test_a_batch_filter_reaches_the_scan(data):
     assert "EqualTo(run_id,load-2)" in plan_of(batch)
 
 
+def test_the_search_for_rejects_reaches_the_scan(data, warehouse):
+    rejects = gate(data.table("claims_lines"), Run(warehouse)).rejected
+    assert "Or(IsNull(claim_id),LessThan(claim_id,!))" in plan_of(rejects)
+
+
 def test_a_filtered_amount_is_parsed_once(data):
     assert plan_of(data.lines("line_charge", where=F.col("line_charge") > 0)).count("try_cast(line_charge") == 1
 
