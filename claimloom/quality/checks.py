@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import MONEY_TOTAL, count_total, ratio
+from claimloom.functions.dates import year_month
+from claimloom.functions.measures import MONEY_TOTAL, count_total, money_total, money_totals, ratio
+from claimloom.functions.rules import known_payer
 from claimloom.functions.text import is_blank
 from claimloom.model.star import DESCRIBED_COLUMNS, StarSchema
 from claimloom.operators.cleaning import VALUE_READERS
 from claimloom.operators.columns import stack, stack_labelled
+from claimloom.operators.latest import latest_rows
 from claimloom.plans.runs import Run, utc_now
 from claimloom.session import checkpoint_with_totals
-from claimloom.sources.claims import ClaimsData
+from claimloom.sources.claims import LINE_VERSION_ORDER, ClaimsData
 from claimloom.sources.constants import constant_table
 from claimloom.sources.delimited import fixed_width_codes
 from claimloom.sources.schemas import LINE_MEASURES
@@ -68,6 +71,28 @@ def dq_duplicate_grain(spark: SparkSession, source: Source, warehouse_dir: str |
     return repeats.select("table_name", "claim_id", "service_line_number", issue_type, "row_count", "load_count")
 
 
+def repeated_line_overcount(spark: SparkSession, source: Source) -> DataFrame:
+    """By payer and service month, how much of the mart's money comes from lines that were repeated or restated.
+
+    The mart adds up every delivered line. This is its excess over counting each numbered line once, in its
+    latest version.
+    """
+    data, amounts = ClaimsData.open(spark, source), ("charge", "paid")
+    lines = data.lines("service_line_number", *LINE_VERSION_ORDER).dropna(subset="service_line_number")
+    delivered = {f"all_{name}": money_total(f"line_{name}") for name in amounts}
+    current = latest_rows(lines, GRAINS["claims_lines"], LINE_VERSION_ORDER, copies=F.count("*"), **delivered)
+    excess = {f"overcounted_{name}": F.col(f"all_{name}") - F.zeroifnull(f"line_{name}") for name in amounts}
+    repeated = current.where(F.col("copies") > 1).withColumns(excess)
+    per_claim = repeated.groupBy("claim_id").agg(
+        F.sum(F.col("copies") - 1).alias("surplus_rows"), *money_totals(*excess)
+    )
+    return (
+        per_claim.join(data.claims("payer_type", "service_from_date"), "claim_id")
+        .groupBy(known_payer().alias("payer_type"), year_month("service_from_date").alias("year_month"))
+        .agg(F.count("*").alias("claims"), F.sum("surplus_rows").alias("surplus_rows"), *money_totals(*excess))
+    )
+
+
 def dq_unmatched_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per linking column, the values that are missing or unknown and so become null keys or lost rows.
 

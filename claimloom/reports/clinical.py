@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import MONEY_TOTAL, claim_volume, money_totals, ratio
+from claimloom.functions.dates import REPORTING_HORIZON
+from claimloom.functions.measures import MONEY_TOTAL, claim_volume, count_total, money_totals, ratio
+from claimloom.model.facts import member_months
+from claimloom.operators.columns import stack
 from claimloom.operators.intervals import merge_intervals, with_next_start
 from claimloom.operators.pairs import frequent_pairs
 from claimloom.sources.claims import ClaimsData
@@ -13,6 +18,7 @@ from claimloom.sources.warehouse import Source
 
 INSTITUTIONAL_CLAIM = "I"
 INPATIENT_HOSPITAL = "21"
+EMERGENCY_ROOM = "23"
 
 # An ICD-10 code opens with its category, such as E11 for type 2 diabetes.
 CATEGORY_LENGTH = 3
@@ -64,16 +70,21 @@ def diagnosis_pairs(spark: SparkSession, source: Source, min_claims: int = 5) ->
     return pairs.withColumn("lift", ratio("claims_both", by_chance)).drop("claims")
 
 
-def inpatient_readmissions(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
-    """Each inpatient stay with the member's next stay after discharge, and whether that came within the limit."""
-    stay = ("member_id", "service_from_date", "service_to_date")
-    claims = ClaimsData.open(spark, source).claims(*stay, "claim_type", "place_of_service_code")
-    stays = claims.where(
+def _is_stay() -> Column:
+    """An institutional claim for a member's time in hospital, with dates in the right order."""
+    return (
         (F.col("claim_type") == INSTITUTIONAL_CLAIM)
         & (F.col("place_of_service_code") == INPATIENT_HOSPITAL)
         & F.isnotnull("member_id")
         & (F.col("service_from_date") <= F.col("service_to_date"))
-    ).select("claim_id", *stay)
+    )
+
+
+def inpatient_readmissions(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
+    """Each inpatient stay with the member's next stay after discharge, and whether that came within the limit."""
+    stay = ("member_id", "service_from_date", "service_to_date")
+    claims = ClaimsData.open(spark, source).claims(*stay, "claim_type", "place_of_service_code")
+    stays = claims.where(_is_stay()).select("claim_id", *stay)
     days = F.datediff("next_start", "service_to_date")
     return with_next_start(stays, *stay, "claim_id").select(
         "claim_id",
@@ -84,6 +95,34 @@ def inpatient_readmissions(spark: SparkSession, source: Source, within_days: int
     )
 
 
+def hospital_use_per_thousand(spark: SparkSession, source: Source, horizon: date = REPORTING_HORIZON) -> DataFrame:
+    """Admissions, bed days and emergency visits per thousand member years, so that payers of any size compare.
+
+    A stay takes at least one bed day and belongs to the year it starts in. All of a member's emergency-room
+    claims for one day are one visit. Overlapping spans count a member month once.
+    """
+    data, start = ClaimsData.open(spark, source), "service_from_date"
+    columns = ("payer_type", "member_id", start, "service_to_date", "claim_type", "place_of_service_code")
+    claims = data.claims(*columns).dropna(subset=["payer_type", "member_id"]).where(F.col(start) <= horizon)
+    emergencies = claims.where(F.col("place_of_service_code") == EMERGENCY_ROOM)
+    months = member_months(data.spans().dropna(), horizon)
+    nights = F.greatest(F.datediff("service_to_date", start), F.lit(1))
+
+    def per_year(rows: DataFrame, day: str, **counts: Column) -> DataFrame:
+        years = rows.groupBy("payer_type", F.year(day).alias("year"))
+        return years.agg(*(count.alias(name) for name, count in counts.items()))
+
+    parts = [
+        per_year(months, "date_id", member_months=F.countDistinct("member_id", "date_id")),
+        per_year(claims.where(_is_stay()), start, admissions=F.count("*"), bed_days=F.sum(nights)),
+        per_year(emergencies, start, emergency_visits=F.countDistinct("member_id", start)),
+    ]
+    uses = ("admissions", "bed_days", "emergency_visits")
+    sums = (count_total(name).alias(name) for name in ("member_months", *uses))
+    totals = stack(parts).groupBy("payer_type", "year").agg(*sums)
+    return totals.withColumns({f"{name}_per_1000": ratio(F.col(name) * 12_000, "member_months") for name in uses})
+
+
 def episodes_of_care(spark: SparkSession, source: Source, clean_days: int = 30) -> DataFrame:
     """Each member's claims for one condition grouped into episodes, with what the whole episode cost.
 

@@ -21,7 +21,14 @@ from claimloom.operators.columns import present, require_columns
 from claimloom.operators.joins import lookup, salted_lookup
 from claimloom.operators.latest import latest_rows
 from claimloom.operators.partitioning import HotKeys, has_few_splits, hot_keys, spread
-from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_CLAIM_ID, ELIGIBILITY_DATES, LISTINGS, VERBATIM_COLUMNS
+from claimloom.sources.schemas import (
+    CODE_SHEETS,
+    DELIVERED_CLAIM_ID,
+    ELIGIBILITY_DATES,
+    LINE_AMOUNTS,
+    LISTINGS,
+    VERBATIM_COLUMNS,
+)
 from claimloom.sources.warehouse import Source, open_tables, require_table
 
 # How the columns that are not plain text are read, by table.
@@ -35,6 +42,9 @@ READERS = {
 # Versions of a claim are ordered by arrival; the id as delivered, padding included, settles ties.
 HEADER_VERSION_ORDER = ("ingestion_timestamp", DELIVERED_CLAIM_ID)
 
+# Versions of a service line are ordered by arrival too; within one load, the greater amounts win.
+LINE_VERSION_ORDER = ("ingestion_timestamp", *LINE_AMOUNTS)
+
 # The columns by which each table joins another that grows with the data, and so may be too large to broadcast.
 JOIN_KEYS = {
     "claims_lines": ("claim_id",),
@@ -95,18 +105,18 @@ class ClaimsData:
         stored = self.table("claims_header").columns
         delivered = F.col(DELIVERED_CLAIM_ID if DELIVERED_CLAIM_ID in stored else "claim_id")
         order = ("ingestion_timestamp", delivered.alias(DELIVERED_CLAIM_ID))
-        return self.typed("claims_header", "claim_id", *columns, *order).dropna(subset="claim_id")
+        return self.typed("claims_header", "claim_id", *columns, *order).where(F.isnotnull("claim_id"))
 
     def claims(self, *columns: str) -> DataFrame:
         """One row per claim, from its latest header."""
         if not columns:
-            return self.typed("claims_header", "claim_id").dropna().distinct()
+            return self.typed("claims_header", "claim_id").where(F.isnotnull("claim_id")).distinct()
         current = latest_rows(self.header_versions(*columns), ["claim_id"], HEADER_VERSION_ORDER)
         return current.select("claim_id", *columns)
 
     def lines(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Every line that has a claim id and meets the condition, repeats included. Codes are in upper case."""
-        lines = self.typed("claims_lines", "claim_id", *columns).dropna(subset="claim_id")
+        lines = self.typed("claims_lines", "claim_id", *columns).where(F.isnotnull("claim_id"))
         return lines if where is None else where_parsed(lines, where)
 
     def line_totals(self, *measures: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -134,8 +144,8 @@ class ClaimsData:
 
     def diagnoses(self, *columns: str) -> DataFrame:
         """Every diagnosis row that has a claim id and a code, repeats included. Codes keep their case."""
-        keys = ["claim_id", "diagnosis_code"]
-        return self.typed("claims_diagnosis", *keys, *columns).dropna(subset=keys)
+        rows = self.typed("claims_diagnosis", "claim_id", "diagnosis_code", *columns)
+        return rows.where(F.isnotnull("claim_id") & F.isnotnull("diagnosis_code"))
 
     def primary_diagnoses(self) -> DataFrame:
         """The diagnosis rows in first position. A claim may have none, or several."""

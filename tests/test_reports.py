@@ -112,6 +112,19 @@ def test_an_episode_ends_after_thirty_clean_days(spark, tables):
     assert episodes == [("A01", 1, 2, 527), ("A01", 2, 1, 0)]
 
 
+def test_two_emergency_claims_on_one_day_are_one_visit(spark, tables):
+    visits = [header(claim_id, place_of_service_code="23") for claim_id in ("facility", "physician")]
+    half_a_year = dict(zip(ELIGIBILITY_DATES, ("2025-01-01", "2025-06-30")), member_id="M1", payer_type="Medicaid")
+    folder = tables(claims_header=one_claim()["claims_header"] + visits, members=[half_a_year] * 2)
+    assert rows_of(clinical.hospital_use_per_thousand(spark, folder)) == [("Medicaid", 2025, 6, 1, 2, 1, 2e3, 4e3, 2e3)]
+
+
+def test_all_but_the_latest_version_of_a_line_is_overcount(spark, tables):
+    lines = [line("C1", "10"), line("C1", "10"), line("C1", "7", 2), line("C1", "99", service_line_number="2")]
+    overcount = checks.repeated_line_overcount(spark, tables(claims_lines=lines))
+    assert rows_of(overcount) == [("Medicaid", "2025-03", 1, 2, 200, 20)]
+
+
 def test_a_provider_resent_unchanged_keeps_its_version(spark, tables):
     entries = [{"rendering_npi": "1", "billing_npi": biller, **load(n)} for n, biller in enumerate("aaba", start=1)]
     history = providers.provider_history(spark, tables(providers=entries))

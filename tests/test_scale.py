@@ -17,7 +17,7 @@ from claimloom.operators.latest import latest_rows, select_batch
 from claimloom.plans import gold
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import gate
-from claimloom.reports import members, spend
+from claimloom.reports import clinical, members, spend
 from claimloom.reports.operations import run_log_latest
 from claimloom.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from claimloom.sources.claims import JOIN_KEYS, ClaimsData
@@ -73,6 +73,14 @@ def test_the_mart_shuffles_each_input_once_and_reads_only_what_it_needs(spark, d
     assert not re.findall("procedure_code|paid_date|member_id|source_file", plan)
 
 
+@pytest.mark.parametrize("report", [spend.spend_subtotals, clinical.hospital_use_per_thousand])
+def test_claims_that_are_used_twice_are_read_once(spark, awkward_dir, report):
+    result = report(spark, awkward_dir)
+    result.collect()
+    executed, _ = plan_of(result).split("== Initial Plan ==")
+    assert len(re.findall("FileScan.*service_from_date", executed)) == 1
+
+
 def test_a_batch_filter_reaches_the_scan(data):
     batch, _ = select_batch(data.table("claims_lines"), "load-2", "claims_lines")
     assert "EqualTo(run_id,load-2)" in plan_of(batch)
