@@ -1,0 +1,43 @@
+"""DataFrame helpers that keep texts out of shuffles and Python out of plans."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimloom.session import checkpoint
+
+# The sieve is a table of at most this many rows of two longs, however many ids it stands for.
+SIEVE_WORDS = 1 << 20
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], fields: str) -> DataFrame:
+    """A few rows from this process as a constant of the plan. ``fields`` reads ``name: type, ...``."""
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>"))
+    )
+
+
+def sift(docs: DataFrame, ids: DataFrame, sieve_words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs``, without a shuffle, into those whose ``doc_id`` may be among ``ids`` and those whose is not.
+
+    The ids set bits in a bitmap of fixed size, which is broadcast. The first part holds every listed document
+    and, the more ids there are, the more others too; callers must be exact on it by other means.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(bigint(doc_id)), 6), {sieve_words})").alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
+    sieve = checkpoint(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    probed = docs.select(F.struct("*").alias("row"), word, bit.alias("bit")).join(F.broadcast(sieve), "word", "left")
+    is_set = F.expr("ifnull(bits, 0) & bit <> 0")
+    return probed.where(is_set).select("row.*"), probed.where(~is_set).select("row.*")
+
+
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not among ``ids``. Only those that the sieve catches go through the join."""
+    caught, passed = sift(docs, ids)
+    unwanted = ids.select("doc_id").alias("unwanted")
+    is_unwanted = F.col("caught.doc_id") == F.col("unwanted.doc_id")
+    return passed.union(caught.alias("caught").join(unwanted, is_unwanted, "left_anti"))

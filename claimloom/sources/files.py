@@ -58,14 +58,17 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, pieces: Iterable[str]) -> None:
+    def publish(self, name: str, pieces: Iterable[bytes]) -> None:
         """Create a file that readers see either whole or not at all. An existing file is never replaced."""
         draft = f".draft-{uuid.uuid4().hex}"
         with closing(self._files.create(self._at(draft), False)) as stream:
             for piece in pieces:
-                stream.write(bytearray(piece.encode(errors="replace")))
+                stream.write(bytearray(piece))
         self.rename(draft, name)
 
+    def publish_text(self, name: str, pieces: Iterable[str]) -> None:
+        self.publish(name, (piece.encode(errors="replace") for piece in pieces))
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry within the folder. An existing entry is never replaced."""
         target = self._at(new_name)
