@@ -20,10 +20,14 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``component`` it joins: itself or a neighbour, whichever hashes lowest."""
-    ends = (f"named_struct('rank', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
-    offers = links.selectExpr(f"least({', '.join(ends)}) AS offer", "explode(array(a, b)) AS node")
-    return checkpoint_for_lookup(offers.groupBy("node").agg(F.expr("min(offer).node AS component")))[0]
+    """For each linked ``node``, the ``component`` it joins: the neighbour that hashes lowest.
+
+    Under an odd ``seed`` the node itself competes too, or the two ends of a lone link would only trade places.
+    """
+    own, other = (f"named_struct('rank', xxhash64({end}, {seed}), 'node', {end})" for end in ("node", "other"))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    offer = f"least({own}, {other})" if seed % 2 else other
+    return checkpoint_for_lookup(ends.groupBy("node").agg(F.expr(f"min({offer}).node AS component")))[0]
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A row with one null end names a node without linking it. This is randomised contraction (Boegeholz, Brand
     and Todor, 2020): every node merges into its neighbour with the smallest hash, under a new hash each
     time. The graph shrinks by a constant factor per iteration, so a chain of any length takes a logarithmic
-    number of them, and a hub's neighbours are only ever aggregated, never gathered.
+    number of them and a star takes two. A hub's neighbours are only ever aggregated, never gathered.
     """
     links = checkpoint(links.select("a", "b").distinct())
     remaining, count = _distinct_links(links)

@@ -66,7 +66,7 @@ def checkpoint_for_lookup(table: DataFrame, **totals: Column) -> tuple[DataFrame
     written: within the session's threshold the table is marked for broadcast, beyond it the join shuffles.
     Beside the aggregates, ``broadcast`` tells which it is.
     """
-    text = (f"ifnull(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    text = (f"ifnull(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
     row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(table.columns)), *text])
     fits = F.expr(f"ifnull(sum({row_bytes}), 0) <= {_broadcast_limit(table.sparkSession)}")
     stored, measured = checkpoint_with_totals(table, broadcast=fits, **totals)
