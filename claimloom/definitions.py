@@ -20,7 +20,13 @@ def over_clean_views(query: str) -> str:
     return f"{_CLEAN_VIEWS.read_text()}\nSELECT * FROM (\n{query})"
 
 
-def definition_of(function: Callable) -> str | None:
-    """The statement that defines a function's result, or None where SQL cannot state it."""
+def sql_beside(function: Callable) -> str | None:
+    """The text of a function's SQL file, or None where SQL cannot state its result."""
     path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
-    return over_clean_views(path.read_text()) if path.exists() else None
+    return path.read_text() if path.exists() else None
+
+
+def definition_of(function: Callable) -> str | None:
+    """The statement that defines the result of a function over the claim tables, if it has one."""
+    query = sql_beside(function)
+    return query and over_clean_views(query)

@@ -12,8 +12,13 @@ import claimloom
 from claimloom import catalog
 from tests.comparison import assert_matches_definition, start_ahead
 
-SQL_NAMES = {path.stem for path in Path(claimloom.__file__).parent.glob("*/sql/*.sql")} - {"clean_views"}
-MODULES = [importlib.import_module(module.name) for module in pkgutil.walk_packages(claimloom.__path__, "claimloom.")]
+PACKAGES = [Path(claimloom.__file__).with_name(name) for name in ("plans", "quality", "reports")]
+SQL_NAMES = {path.stem for package in PACKAGES for path in package.glob("sql/*.sql")}
+MODULES = [
+    importlib.import_module(module.name)
+    for package in PACKAGES
+    for module in pkgutil.iter_modules([str(package)], f"claimloom.{package.name}.")
+]
 DEFINED = {name: getattr(module, name) for name in sorted(SQL_NAMES) for module in MODULES if hasattr(module, name)}
 CASES = [
     *((tables, name) for tables in ("awkward", "sample") for name in DEFINED),
