@@ -219,15 +219,15 @@ def encode_documents(
 
     def assemble(tree: pa.Table) -> pa.Table:
         codec = _codec(definition.value)
-        _, firsts, copies = np.unique(tree["leaf"].to_numpy(), return_index=True, return_counts=True)
-        nodes = [Node(leaf["text"], np.frombuffer(leaf["ids"], _TOKEN)) for leaf in tree.take(firsts).to_pylist()]
+        nodes = [Node(leaf["text"], np.frombuffer(leaf["ids"], _TOKEN)) for leaf in tree.sort_by("leaf").to_pylist()]
         ids = pa.array([root_of(codec, nodes).ids.tobytes()])
-        return pa.Table.from_batches([result(codec, pa.repeat(tree["doc_id"][0], 1), ids)] * copies[0])
+        return pa.Table.from_batches([result(codec, pa.repeat(tree["doc_id"][0], 1), ids)] * tree["count"][0].as_py())
 
     texts = id_and_text(docs)
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    leaves = map_batches(texts.where(is_long), cut, leaf_schema).repartition("doc_id", "tree", "leaf")
-    encoded_leaves = map_batches(leaves, encode_leaves, f"{leaf_schema}, ids binary")
+    # Counting deals the leaves out to the tasks, and lets repeats of a row travel as one.
+    leaves = map_batches(texts.where(is_long), cut, leaf_schema).groupBy("doc_id", "tree", "leaf", "text").count()
+    encoded_leaves = map_batches(leaves, encode_leaves, f"{leaf_schema}, count long, ids binary")
     assembled = map_groups(encoded_leaves, ["doc_id", "tree"], assemble, schema)
     return map_batches(texts.where(~is_long), encode_single_leaves, schema).union(assembled)
 

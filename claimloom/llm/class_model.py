@@ -42,6 +42,9 @@ from claimloom.session import checkpoint
 # Endings of this many characters are hashed into this many units.
 _ENDING_CHARS, _ENDINGS = 3, 1024
 
+# A longer word never enters the head, which bounds the head's bytes as well as its rows.
+_HEAD_WORD_BYTES = 64
+
 # A task adds up this many bigrams before it hands their counts to Spark.
 _BIGRAMS_AT_ONCE = 6_000_000
 
@@ -122,6 +125,7 @@ def _count_bigrams(batches: Batches, head: Broadcast, n_units: int) -> Iterator[
 
 def _head_of(vocabulary: DataFrame, size: int, clustered: int) -> Head:
     """At most ``size`` words, found through a least count so that no task sends more. Ties stay together."""
+    vocabulary = vocabulary.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
     histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size)
     counts, words = (column.to_numpy() for column in histogram.toArrow().columns)
     at_least = np.cumsum(words)

@@ -7,10 +7,12 @@ are hashed in full, in a second scan. Groups are only ever aggregated, so their
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import sift
+from claimloom.llm.sieve import sieve, sift
 from claimloom.llm.text import squeezed
 from claimloom.operators.joins import lookup
 from claimloom.session import checkpoint
@@ -23,33 +25,45 @@ def content_hash(text: Column | str) -> Column:
     return F.sha2(squeezed(text), 256)
 
 
-def _suspects_and_unique(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The documents that length and prefix cannot tell from some other, and those that are certainly unique."""
+def suspected_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The ``doc_id`` of each row that neither its length nor its prefix tells apart from all others."""
     outlines = docs.select("doc_id", squeezed("text").alias("text")).select(
         "doc_id",
         F.octet_length("text").alias("length"),
         F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix"),
     )
-    survivors = checkpoint(outlines)
+    survivors = outlines
     for keys in (["length"], ["length", "prefix"]):
+        survivors = checkpoint(survivors)
         shared = survivors.groupBy(*keys).count().where("count > 1").drop("count")
         survivors = lookup(survivors, shared, keys, "left_semi")
-    return sift(docs, survivors)
+    return survivors.select("doc_id")
 
 
-def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **described: Callable[[Column], Column]
+) -> DataFrame:
     """For every row: ``doc_id``, the ``keep_id`` that stands for its text, the ``group_size`` and ``kept``.
 
+    ``described`` names further columns to return, each a function of the text. ``prefix_chars`` changes how much
+    is hashed, never the result.
+
     The smallest id of a group is kept. Null and empty texts form one group. Repeated rows each count in the
     group's size and share their verdict. A null id is kept only if its group has no other id.
-    ``prefix_chars`` changes how much is hashed, never the result.
     """
-    suspects, unique = _suspects_and_unique(docs.select("doc_id", "text"), prefix_chars)
-    hashed = checkpoint(suspects.select("doc_id", F.unhex(content_hash("text")).alias("content")))
-    groups = hashed.groupBy("content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = lookup(hashed, groups, "content", "inner").drop("content")
-    alone = unique.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size")
-    return grouped.unionByName(alone).withColumn("kept", F.equal_null("doc_id", "keep_id"))
+    text = F.col("row.text")
+    hashed = checkpoint(
+        sieve(docs.select("doc_id", "text"), suspected_copies(docs, prefix_chars)).select(
+            F.struct("row.doc_id", *(describe(text).alias(name) for name, describe in described.items())).alias("row"),
+            F.when(F.col("caught"), F.unhex(content_hash(text))).alias("content"),
+        )
+    )
+    suspects = hashed.where("content IS NOT NULL")
+    groups = suspects.groupBy("content").agg(F.min("row.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    alone = hashed.where("content IS NULL").selectExpr("*", "row.doc_id AS keep_id", "1L AS group_size")
+    kept = F.equal_null("row.doc_id", "keep_id").alias("kept")
+    every_row = lookup(suspects, groups, "content", "inner").unionByName(alone)
+    return every_row.select("row.doc_id", "keep_id", "group_size", kept, *(f"row.{name}" for name in described))
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -57,11 +71,11 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 
     Of repeated rows one stays. Unique documents go from the scan to the result without a shuffle.
     """
-    suspects, unique = _suspects_and_unique(docs, prefix_chars)
+    suspects, unique = sift(docs, suspected_copies(docs, prefix_chars))
     ranked = suspects.select(
         F.struct("*").alias("row"),
         content_hash("text").alias("content"),
-        F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("rank"),
+        F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.struct("*").cast("string"))).alias("rank"),
     )
     firsts = ranked.groupBy("content").agg(F.min_by("row", "rank").alias("row"))
     return unique.union(firsts.select("row.*"))

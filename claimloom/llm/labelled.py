@@ -9,12 +9,14 @@ from claimloom.llm.text import id_and_text
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``text`` and a boolean ``label`` for at most ``max_examples`` ids, chosen by a seeded hash.
+    """At most ``max_examples`` rows of ``doc_id``, a boolean ``label`` and ``text``, chosen by a seeded hash.
 
     ``labels`` has ``doc_id`` and the 0/1 column ``label``. Rows with a null in either are ignored, and an id that
-    is labelled both ways counts as 1. Only the chosen ids are broadcast, so no text is shuffled.
+    is labelled both ways counts as 1. Of several texts under one id, the last in code-point order counts. The
+    chosen ids are broadcast, so no other text is shuffled.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("boolean").alias("label")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    examples = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

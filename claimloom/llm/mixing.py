@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from claimloom.errors import InputError
-from claimloom.llm.frames import literal_rows
 from claimloom.llm.text import word_count
 from claimloom.operators.ordered import running_totals
 from claimloom.session import checkpoint
+from claimloom.sources.constants import constant_table
 
 # None is the source of documents that name none.
 SourceName = str | None
@@ -135,8 +135,8 @@ class Mix:
 
     def summary(self) -> DataFrame:
         """One row per ``source`` with its ``source_size`` and ``target``."""
-        rows = ({"source": name, "source_size": size, "target": self.targets[name]} for name, size in self.sizes.items())
-        return literal_rows(self.ranges.sparkSession, rows, "source: string, source_size: long, target: double")
+        rows = ({"source": name, "source_size": self.sizes[name], "target": self.targets[name]} for name in self.sizes)
+        return constant_table(self.ranges.sparkSession, rows, "source string, source_size long, target double")
 
     def _drawn(self, docs: DataFrame) -> DataFrame:
         placed = _placed(docs, self.sources, self.seed, F.struct("*").alias("row"))
@@ -190,8 +190,8 @@ def plan_mix(
     targets = capped_targets(limits, weights(names) if callable(weights) else weights, volume * sum(supply.values()))
     flows = route_tokens(supply, {name: round(target) for name, target in targets.items()}, max_epochs)
 
-    fields = "pattern: array<string>, source: string, epoch: int, start: long, end: long"
-    stretches = literal_rows(docs.sparkSession, _stretches(supply, flows), fields)
+    fields = "pattern array<string>, source string, epoch int, start long, end long"
+    stretches = constant_table(docs.sparkSession, _stretches(supply, flows), fields)
     middle = F.expr("running_size - (size + 1) div 2")
     ranges = (
         running_totals(sized, ["pattern"], ["rank"], size=F.col("size"))

@@ -1,11 +1,10 @@
 """Near duplicates by MinHash: banded buckets, star-shaped candidates, and confirmation on full shingle sets.
 
-1. Each text becomes a few dozen bucket numbers. Documents with identical sets go on as one.
-2. A bucket of n documents gives n - 1 candidate edges, from its centre to the others, never all its pairs.
-3. Every edge is confirmed or refused on the full sets.
-4. A spoke that its centre refused, a stray, may still be close to another spoke. An exact bound rules that
-   out for most strays; the others are compared with the rest of their star in blocks of bounded size.
-5. The confirmed links are joined into connected components.
+1. Each text becomes a few dozen bucket numbers. Documents with identical sets go on as one node.
+2. A bucket of n nodes gives n - 1 candidate edges, from its centre to the others, never all its pairs.
+3. Every edge is confirmed or refused on the full sets. The confirmed ones join the nodes into families.
+4. Two spokes of a star may be close although the centre is not. An exact bound rules that out for most spokes;
+   the others are compared with the other families of their star in blocks of bounded size.
 
 So any two documents that share a bucket and reach the threshold end in one component, and no link is made
 below the threshold.
@@ -26,17 +25,17 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import minhash
 from claimloom.llm.batches import as_lists, map_groups, map_texts
-from claimloom.llm.frames import sift, without_documents
+from claimloom.llm.sieve import sift, without_documents
 from claimloom.llm.text import id_and_text
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup
 from claimloom.session import checkpoint
 
-# A document with this many shingles takes one more place in a block, which bounds the block's bytes too.
-_SHINGLES_PER_PLACE = 8192
+# A spoke that differs from its centre in this many shingles takes one more place in a block, which bounds its bytes.
+_SHINGLES_PER_PLACE = 1024
 
 # How many shingles' columns are multiplied at once when two blocks are compared.
-_COLUMNS_AT_ONCE = 8192
+_COLUMNS_AT_ONCE = 4096
 
 
 def _reaches(threshold: Fraction, common: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
@@ -44,6 +43,11 @@ def _reaches(threshold: Fraction, common: Column | np.ndarray, both_sizes: Colum
     return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
 
 
+def _nodes(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The name of each set in the graph: a 128-bit digest of it."""
+    return [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
+
+
 def _sketch(batch: pa.RecordBatch, width: int, bins: int, height: int) -> pa.RecordBatch:
     shingles, bounds = minhash.shingle_sets(batch["text"], width)
     buckets = minhash.band_buckets(minhash.signatures(shingles, bounds, bins), height)
@@ -51,7 +55,7 @@ def _sketch(batch: pa.RecordBatch, width: int, bins: int, height: int) -> pa.Rec
         {
             "doc_id": batch["doc_id"],
             "n_shingles": np.diff(bounds),
-            "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)],
+            "node": _nodes(shingles, bounds),
             "buckets": as_lists(buckets.ravel(), np.arange(len(bounds)) * buckets.shape[1]),
         }
     )
@@ -59,69 +63,56 @@ def _sketch(batch: pa.RecordBatch, width: int, bins: int, height: int) -> pa.Rec
 
 def _full_sets(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     shingles, bounds = minhash.shingle_sets(batch["text"], width)
-    return pa.record_batch({"doc_id": batch["doc_id"], "shingles": as_lists(shingles.view(np.int64), bounds)})
+    return pa.record_batch({"node": _nodes(shingles, bounds), "shingles": as_lists(shingles.view(np.int64), bounds)})
 
 
 def star_edges(members: DataFrame) -> DataFrame:
-    """The distinct edges from the ``centre`` of each ``bucket`` to every other ``doc_id`` in it.
+    """The distinct edges from the ``centre`` of each ``bucket`` to every other ``node`` in it.
 
     The centre is the member with the most company over all its buckets. Among edited copies of one text that is
     the one nearest to the original, so the buckets of a family agree on a centre and most edges hold.
     """
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(lookup(members, shared, "bucket", "inner"))
-    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"), F.collect_set("bucket").alias("buckets"))
-    centres = (
-        company.select("doc_id", "company", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(company, doc_id)).doc_id AS centre"))
-    )
-    return lookup(members, centres, "bucket", "inner").where("doc_id <> centre").select("centre", "doc_id").distinct()
+    company = lookup(members, shared, "bucket", "inner").groupBy("node")
+    company = checkpoint(company.agg(F.sum("count").alias("company"), F.collect_set("bucket").alias("buckets")))
+    members = company.select("node", "company", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS centre"))
+    return lookup(members, centres, "bucket", "inner").where("node <> centre").select("centre", "node").distinct()
 
 
-def _confirm(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add to each edge whether it is ``linked``, the spoke's ``size``, and the shingles it has ``beyond`` the centre."""
-    both = lookup(edges.join(sets, "doc_id"), sets.toDF("centre", "centre_shingles"), "centre", "inner")
-    sized = both.selectExpr(
+def _spokes(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each edge with the spoke's ``size``, its shingles ``beyond`` the centre, those ``missing``, and if ``linked``."""
+    centres = sets.toDF("centre", "centre_shingles").join(edges.select("centre").distinct(), "centre")
+    compared = lookup(edges.join(sets, "node"), centres, "centre", "inner").selectExpr(
         "centre",
-        "doc_id",
+        "node",
         "bigint(size(shingles)) AS size",
-        "size(centre_shingles) AS centre_size",
         "array_except(shingles, centre_shingles) AS beyond",
+        "array_except(centre_shingles, shingles) AS missing",
     )
-    linked = _reaches(threshold, F.expr("size - size(beyond)"), F.expr("size + centre_size"))
-    return sized.withColumn("linked", linked).drop("centre_size")
+    common = F.expr("size - size(beyond)")
+    return compared.withColumn("linked", _reaches(threshold, common, F.col("size") + common + F.size("missing")))
 
 
-def _undecided_spokes(spokes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The spokes that may yet be close to a spoke of their star with which they are not known to be connected.
+def _undecided_spokes(spokes: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+    """The spokes that may yet be close to a spoke of another ``family``, with their ``difference`` from the centre.
 
-    Spokes are of one family if they are linked to the same centre. With another family, a spoke can share at
-    most what it shares with the centre, plus those of its further shingles that another family has too. Pages
-    that only have boilerplate in common fail this bound, so a bucket full of them costs linear work.
+    With another family, a spoke can share at most what it shares with the centre, plus those of its further
+    shingles that another family has too. Pages that only have boilerplate in common fail this bound, so a bucket
+    full of them costs linear work.
     """
-    stars = spokes.groupBy("centre").agg(
-        F.min("size").alias("smallest"), F.expr("count(*) > 1 AND NOT every(linked) AS open")
-    )
-    homes = spokes.where("linked").groupBy("doc_id").agg(F.min("centre").alias("home"))
-    spokes = checkpoint(
-        lookup(spokes, stars.where("open"), "centre", "inner")
-        .join(homes, "doc_id", "left")
-        .withColumn("family", F.expr("if(linked, centre, coalesce(home, doc_id))"))
-    )
-    further = spokes.select("centre", "doc_id", "family", F.explode("beyond").alias("shingle"))
-    contested = further.groupBy("centre", "shingle").agg(F.expr("min(family) < max(family) AS contested"))
-    shareable = (
-        lookup(further, contested.where("contested"), ["centre", "shingle"], "left_semi")
-        .groupBy("centre", "doc_id")
-        .count()
-    )
-    most = F.expr("size - n_beyond + ifnull(count, 0)")
+    spokes = spokes.join(families, "node", "left").withColumn("family", F.coalesce("component", "node"))
+    stars = spokes.groupBy("centre").agg(F.expr("min(size) AS smallest"), F.expr("min(family) < max(family) AS mixed"))
+    spokes = checkpoint(lookup(spokes, stars.where("mixed"), "centre", "inner"))
+
+    further = spokes.selectExpr("centre", "node", "xxhash64(family) AS holder", "explode(beyond) AS shingle")
+    holders = further.groupBy("centre", "shingle").agg(F.expr("min(holder) < max(holder) AS several"))
+    shareable = lookup(further, holders.where("several"), ["centre", "shingle"], "left_semi")
+    most = F.expr("size - size(beyond) + ifnull(count, 0)")
     return (
-        spokes.withColumn("n_beyond", F.size("beyond"))
-        .join(shareable, ["centre", "doc_id"], "left")
+        spokes.join(shareable.groupBy("centre", "node").count(), ["centre", "node"], "left")
         .where(_reaches(threshold, most, F.col("size") + F.greatest("smallest", most)))
-        .select("centre", "doc_id", "family", "linked", "size")
+        .select("centre", "node", "family", "size", F.concat("beyond", "missing").alias("difference"))
     )
 
 
@@ -144,36 +135,50 @@ def _common_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
 
 
 def _link_blocks(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare a block of strays with a block of spokes. Returns at most one link per family, not every close pair."""
-    strays, others = cell.filter(cell["as_stray"]), cell.filter(pc.invert(cell["as_stray"]))
-    both_sizes = np.add.outer(strays["size"].to_numpy(), others["size"].to_numpy())
-    close = _reaches(threshold, _common_counts(strays["shingles"], others["shingles"]), both_sizes)
-    families = np.unique(cell["family"].to_numpy())
-    stray_family, other_family = (np.searchsorted(families, side["family"].to_numpy()) for side in (strays, others))
-    roots = families.copy()
-    for family, partners in zip(stray_family, close):
-        roots[np.isin(roots, roots[other_family[partners]])] = roots[family]
-    return pa.table({"a": families, "b": roots}).filter(families != roots)
-
-
-def _stray_links(spokes: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """Links ``a`` to ``b`` that connect every stray with the spokes of its star that it is close to."""
-    undecided = checkpoint(_undecided_spokes(spokes, threshold))
-    share_of_block = f"(1 + size div {_SHINGLES_PER_PLACE}) / {block_size}"
-    layout = undecided.groupBy("centre").agg(
-        F.expr(f"ceil(sum({share_of_block})) AS blocks"),
-        F.expr(f"ceil(sum({share_of_block}) FILTER (WHERE NOT linked)) AS stray_blocks"),
-        F.expr("min(family) < max(family) AS divided"),
+    """Compare a block of strays with a block of spokes. Returns at most one link per family, not every close pair.
+
+    Two sets differ from each other in just those shingles in which their differences from the centre differ.
+    """
+    sides = cell.filter(cell["as_stray"]), cell.filter(pc.invert(cell["as_stray"]))
+    differences = [side["difference"] for side in sides]
+    both_differences = np.add.outer(*(pc.list_value_length(side).to_numpy() for side in differences))
+    both_sizes = np.add.outer(*(side["size"].to_numpy() for side in sides))
+    close = _reaches(threshold, (both_sizes - both_differences) // 2 + _common_counts(*differences), both_sizes)
+
+    families = pc.unique(cell["family"])
+    stray_family, other_family = (pc.index_in(side["family"], families).to_numpy() for side in sides)
+    roots = np.arange(len(families))
+    for stray in np.flatnonzero(close.any(axis=1)):
+        roots[np.isin(roots, roots[other_family[close[stray]]])] = roots[stray_family[stray]]
+    return pa.table({"a": families, "b": families.take(roots)}).filter(roots != np.arange(len(families)))
+
+
+def _stray_links(undecided: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """Links ``a`` to ``b`` between families. Strays, the spokes outside a star's largest family, meet all others."""
+    share_of_block = F.expr(f"sum(1 + size(difference) div {_SHINGLES_PER_PLACE}) / {block_size} AS share")
+    layout = undecided.groupBy("centre", "family").agg(share_of_block).groupBy("centre")
+    layout = layout.agg(
+        F.expr("max(struct(share, family)).family AS largest"),
+        F.expr("ceil(sum(share)) AS blocks"),
+        F.expr("ceil(sum(share) - max(share)) AS stray_blocks"),
     )
-    placed = lookup(undecided, layout.where("stray_blocks > 0 AND divided"), "centre", "inner").join(sets, "doc_id")
     cells = """concat(
         transform(sequence(0, stray_blocks - 1), other -> named_struct(
-            'as_stray', false, 'stray_block', other, 'block', pmod(xxhash64(doc_id), blocks))),
-        if(linked, array(), transform(sequence(0, blocks - 1), other -> named_struct(
-            'as_stray', true, 'stray_block', pmod(xxhash64(doc_id), stray_blocks), 'block', other))))"""
-    dealt = placed.selectExpr("centre", "family", "shingles", "bigint(size(shingles)) AS size", f"inline({cells})")
+            'as_stray', false, 'stray_block', other, 'block', pmod(xxhash64(node), blocks))),
+        if(family = largest, array(), transform(sequence(0, blocks - 1), other -> named_struct(
+            'as_stray', true, 'stray_block', pmod(xxhash64(node), stray_blocks), 'block', other))))"""
+    placed = lookup(undecided, layout.where("stray_blocks > 0"), "centre", "inner")
+    dealt = placed.selectExpr("centre", "family", "size", "difference", f"inline({cells})")
     link = partial(_link_blocks, threshold=threshold)
-    return map_groups(dealt, ["centre", "stray_block", "block"], link, "a long, b long")
+    return map_groups(dealt, ["centre", "stray_block", "block"], link, "a binary, b binary")
+
+
+def _components(spokes: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """The ``component`` of each ``node`` that is linked with any other."""
+    families = checkpoint(connected_components(spokes.where("linked").selectExpr("centre AS a", "node AS b")))
+    undecided = checkpoint(_undecided_spokes(spokes, families, threshold))
+    bridges = checkpoint(_stray_links(undecided, threshold, block_size))
+    return families if bridges.isEmpty() else connected_components(bridges.union(families))
 
 
 def near_duplicates(
@@ -182,7 +187,7 @@ def near_duplicates(
     shingle_words: int = 5,
     bins: int = 256,
     max_miss: float = 5e-4,
-    block_size: int = 128,
+    block_size: int = 512,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, its ``component_id`` and whether it is ``kept``.
 
@@ -192,32 +197,26 @@ def near_duplicates(
     ``block_size``, the documents in a block of the final comparison, never changes the result.
 
     Letters A to Z are lower-cased, and a text with fewer than ``shingle_words`` words is one shingle. A text
-    without words and a row without an id are linked with nothing, and kept. Rows that repeat an id are one
-    document, which is linked through any of their texts.
+    without words is linked with nothing, and kept. Every row is linked by its own text, whatever its id; a null
+    id names a component only if that has no other.
     """
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
     sketch = partial(_sketch, width=shingle_words, bins=bins, height=minhash.band_height(threshold, bins, max_miss))
     texts = id_and_text(docs)
-    sketches = checkpoint(map_texts(texts, sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>"))
-
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.any_value("buckets").alias("buckets"))
-    copies = lookup(linkable.select("doc_id", "digest"), firsts.drop("buckets"), "digest", "inner")
-    edges = checkpoint(star_edges(firsts.selectExpr("first AS doc_id", "explode(buckets) AS bucket")))
-
-    candidates, _ = sift(texts, edges.selectExpr("explode(array(centre, doc_id)) AS doc_id"))
-    full_sets = partial(_full_sets, width=shingle_words)
-    sets = checkpoint(map_texts(candidates, full_sets, "doc_id long, shingles array<long>"))
-    spokes = checkpoint(_confirm(edges, sets, exact_threshold))
-    links = (
-        _stray_links(spokes, sets, exact_threshold, block_size)
-        .union(spokes.where("linked").select("centre", "doc_id"))
-        .union(copies.where("doc_id <> first").select("first", "doc_id"))
-    )
-
-    members = checkpoint(connected_components(links).toDF("doc_id", "component"))
-    names = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    named = lookup(sketches.select("doc_id", "n_shingles"), lookup(members, names, "component", "inner"), "doc_id")
+    sketches = checkpoint(map_texts(texts, sketch, "doc_id long, n_shingles long, node binary, buckets array<long>"))
+    nodes = sketches.where("n_shingles > 0").groupBy("node")
+    firsts = nodes.agg(F.min("doc_id").alias("doc_id"))
+    edges = checkpoint(star_edges(nodes.agg(F.explode(F.any_value("buckets")).alias("bucket"))))
+
+    ends = edges.selectExpr("explode(array(centre, node)) AS node").distinct()
+    candidates, _ = sift(texts, firsts.join(ends, "node"))
+    sets = map_texts(candidates, partial(_full_sets, width=shingle_words), "node binary, shingles array<long>")
+    spokes = checkpoint(_spokes(edges, sets.dropDuplicates(["node"]), exact_threshold))
+
+    placed = firsts.join(_components(spokes, exact_threshold, block_size), "node", "left")
+    placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
+    names = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = lookup(sketches, lookup(placed.drop("doc_id"), names, "component", "inner"), "node")
     component = F.coalesce("smallest", "doc_id")
     return named.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept")
@@ -225,6 +224,9 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The whole rows that ``near_duplicates`` keeps. Rows that repeat an id stay or go together."""
-    dropped = near_duplicates(docs, threshold, shingle_words).where("NOT kept").select("doc_id")
-    return without_documents(docs, checkpoint(dropped))
+    """The whole rows that ``near_duplicates`` keeps.
+
+    Rows are dropped by id: those without one stay, and those that share one stay if any of them is kept.
+    """
+    verdicts = near_duplicates(docs, threshold, shingle_words).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return without_documents(docs, checkpoint(verdicts.where("NOT kept").select("doc_id")))

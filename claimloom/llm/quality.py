@@ -108,13 +108,13 @@ def _with_verdict(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def learn_quality_rules(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 10_000, seed: int = 0
 ) -> list[Rule]:
-    """Ordered rules over ``RATIOS`` that pick out the documents labelled 0.
+    """Ordered rules over ``RATIOS`` that pick out the documents labelled 0 among those that pass the base rules.
 
     The statistics of at most ``max_examples`` labelled documents are collected for the fit. Null labels are
     ignored. Without examples of both kinds there are no rules.
     """
     sample = _with_statistics(labelled_sample(docs, labels, label, max_examples, seed), "doc_id", "label")
-    rows = sample.orderBy("doc_id", *RATIOS).limit(max_examples).select("label", *RATIOS).collect()
+    rows = sorted(_with_verdict(sample, rules=()).where("kept").select("doc_id", "label", *RATIOS).collect())
     examples = {name: np.array([row[name] for row in rows], float) for name in RATIOS}
     return learn_rules(examples, np.array([not row["label"] for row in rows], bool), seed=seed)
 

@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.text import bind
-from claimloom.session import shuffle_partitions
+from claimloom.session import checkpoint, shuffle_partitions
 
 _MIN_PARTITIONS = 64
 
+# Only a repeated key, and not chance, gives a partition twice its share of the rows and this many more.
+_CROWD = 100
+
 # Outcomes further from the mean than this many standard deviations, plus as many units, have a
 # probability below the resolution of the random numbers.
 _SPREAD = 12
@@ -76,7 +79,7 @@ def _multivariate_hypergeometric(counts: Column, total: Column, draws: Column, s
 
     def draw_kind(left: Column, count: Column) -> Column:
         taken = hypergeometric(count, left["total"], left["draws"], F.xxhash64(seed, F.size(left["drawn"])))
-        return bind(taken, lambda n: state(left["total"] - count, left["draws"] - n, F.concat(left["drawn"], F.array(n))))
+        return bind(taken, lambda n: state(left["total"] - count, left["draws"] - n, F.array_append(left["drawn"], n)))
 
     return F.aggregate(counts, state(total, draws, _longs([])), draw_kind)["drawn"]
 
@@ -109,6 +112,23 @@ def communication_matrix(spark: SparkSession, sent: Sequence[int], received: Seq
     return ranges.drop("width")
 
 
+def _deal(keyed: DataFrame, partitions: int) -> tuple[DataFrame, list[int]]:
+    """The rows with the ``partition`` of their ``key``, and the size of each. Rows of a crowded one are salted."""
+    partition = F.pmod("key", F.lit(partitions)).cast("int")
+
+    def sizes(rows: DataFrame) -> list[int]:
+        counted = dict(rows.groupBy(partition).count().collect())
+        return [counted.get(number, 0) for number in range(partitions)]
+
+    sent = sizes(keyed)
+    limit = 2 * sum(sent) / partitions + _CROWD
+    if crowded := [number for number, size in enumerate(sent) if size > limit]:
+        in_crowd, salted = partition.isin(crowded), F.xxhash64("key", F.monotonically_increasing_id())
+        keyed = keyed.where(~in_crowd).union(checkpoint(keyed.where(in_crowd).withColumn("key", salted)))
+        sent = sizes(keyed)
+    return keyed.withColumn("partition", partition), sent
+
+
 def _send_to_lanes(dealt: DataFrame, matrix: DataFrame) -> DataFrame:
     """Permute each partition, and give its rows the ``lane`` that the matrix has for their ``position``.
 
@@ -135,8 +155,9 @@ def shuffle_into_shards(
     The same keys and seed give the same places. A task sorts about ``partition_rows`` rows or fewer at a time, and
     one count per partition is collected. ``rows`` is read twice, the first time only its ``key``.
 
-    Null and repeated keys are shuffled like any other, but rows with equal keys start in the same partition and
-    may swap places between runs. With fewer rows than shards, the last shards are empty.
+    Null and repeated keys are shuffled like any other, but rows with equal keys may swap places between runs. Once
+    a key crowds its partition, places also depend on the order of the input. With fewer rows than shards, the last
+    shards are empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -148,10 +169,7 @@ def shuffle_into_shards(
     lane_starts = [start for shard in lanes for start in accumulate(shard[:-1], initial=0)]
 
     row = F.struct("*").dropFields("shard", "slot")
-    dealt = rows.select(row.alias("row"), F.xxhash64(F.lit(seed), *key).alias("key"))
-    dealt = dealt.withColumn("partition", F.pmod("key", F.lit(partitions)).cast("int"))
-    counted = dict(dealt.groupBy("partition").count().collect())
-    sent = [counted.get(partition, 0) for partition in range(partitions)]
+    dealt, sent = _deal(rows.select(row.alias("row"), F.xxhash64(F.lit(seed), *key).alias("key")), partitions)
     arrived = _send_to_lanes(dealt, communication_matrix(rows.sparkSession, sent, lane_sizes, seed))
 
     permuted = Window.partitionBy("lane").orderBy(F.xxhash64("position", "key"), "partition", "position")

@@ -1,0 +1,37 @@
+"""Picking documents by id without sending all texts through a shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimloom.session import checkpoint
+
+# The sieve is a table of at most this many rows of two longs, however many ids it stands for.
+SIEVE_WORDS = 1 << 20
+
+
+def sieve(docs: DataFrame, ids: DataFrame, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """Each document as a struct ``row``, and whether it is ``caught``: its ``doc_id`` may be among ``ids``.
+
+    The ids set bits in a bitmap of fixed size, which is broadcast, so ``docs`` is not shuffled. Every listed
+    document is caught and, the more ids there are, the more others too; callers must be exact by other means.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(bigint(doc_id)), 6), {sieve_words})").alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
+    bitmap = checkpoint(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    probed = docs.select(F.struct("*").alias("row"), word, bit.alias("bit")).join(F.broadcast(bitmap), "word", "left")
+    return probed.select("row", F.expr("(ifnull(bits, 0) & bit) <> 0 AS caught"))
+
+
+def sift(docs: DataFrame, ids: DataFrame, sieve_words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The documents that the ``sieve`` catches, and those that are certainly not among ``ids``."""
+    sieved = sieve(docs, ids, sieve_words)
+    return sieved.where("caught").select("row.*"), sieved.where("NOT caught").select("row.*")
+
+
+def without_documents(docs: DataFrame, ids: DataFrame, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """The rows whose ``doc_id`` is not among ``ids``. Only those that the sieve catches go through the join."""
+    caught, passed = sift(docs, ids, sieve_words)
+    keyed = caught.select("doc_id", F.struct("*").alias("row"))
+    return passed.union(keyed.join(ids, "doc_id", "left_anti").select("row.*"))

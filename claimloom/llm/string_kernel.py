@@ -1,64 +1,152 @@
-"""A support vector machine over short strings, with the subsequence kernel and Nystroem landmarks.
+"""A support vector machine over sentences, with the subsequence kernel and Nystroem landmarks.
 
 The subsequence kernel (Lodhi and others, 2002) compares strings by the character sequences that both contain,
 adjacent or not, and discounts every skipped character. So a word stays close to itself when characters are
-inserted or left out. The Nystroem method (Williams and Seeger, 2001) describes a string only by its kernel
-values with a fixed set of landmark strings, which makes the machine linear and its size independent of the data.
+inserted or left out. Here a subsequence stays within a word, which makes the kernel of two sentences the sum over
+their pairs of words. The Nystroem method (Williams and Seeger, 2001) describes a sentence only by its kernel
+values with a few landmark words, so the machine is linear and its size does not depend on the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache
+from functools import reduce
 from itertools import combinations
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from claimloom.llm.batches import bounds_of, run_numbers, split_words
+
 # The kernel counts sequences of ORDER characters with at most MAX_GAPS skipped ones, each costing a factor DECAY.
-ORDER, MAX_GAPS, DECAY = 3, 3, 0.6
+ORDER, MAX_GAPS, DECAY = 5, 2, 0.7
+
+# An odd multiplier that folds the characters of a subsequence into one 64-bit code.
+_FOLD = 0x2545F4914F6CDD1D
+
+_NEWTON_STEPS = 40
 
-# Bits that hold a code point, and a value beyond all of them that marks both ends of a string.
-_CODE_BITS, _EDGE = 21, 0x110000
 
-_CHARS_AT_ONCE = 50_000
+class Subsequences(NamedTuple):
+    """Entries of the kernel's feature vectors: a word's index, a subsequence's code, and its weight there."""
 
+    words: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
 
-@cache
-def _shapes() -> list[tuple[int, ...]]:
-    """The offsets of a subsequence's characters from its first one."""
-    return [(0, *rest) for rest in combinations(range(1, ORDER + MAX_GAPS), ORDER - 1)]
 
+def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all words, each between two spaces, and their bounds. A drawn-out letter counts twice."""
+    spaced = f" {'  '.join(words.to_numpy(zero_copy_only=False))} " if len(words) else ""
+    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    counted = np.ones(len(characters), bool)
+    counted[2:] = (characters[2:] != characters[1:-1]) | (characters[2:] != characters[:-2])
+    bounds = bounds_of(counted)[bounds_of(pc.utf8_length(words).to_numpy() + 2)]
+    return characters[counted].astype(np.int64), bounds
 
-def subsequences(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The kernel's feature vectors, of length 1, for groups of equally long strings. Empty strings have none.
 
-    Yields the strings' indices, and one row per string of subsequence codes and of their weights. A code may
-    come several times in a row; its weights add up.
+def subsequences(words: pa.Array, max_gaps: int = MAX_GAPS) -> Iterator[Subsequences]:
+    """The subsequences of the words, one arrangement of gaps at a time. The ends of a word count as characters.
+
+    Weights are scaled so that a word without a repeated subsequence has the kernel value 1 with itself.
     """
-    lengths = pc.utf8_length(strings).to_numpy()
-    for length in np.unique(lengths[lengths > 0]):
-        alike = np.flatnonzero(lengths == length)
-        for indices in np.array_split(alike, min(len(alike), 1 + len(alike) * length // _CHARS_AT_ONCE)):
-            joined = "".join(strings.take(indices).to_numpy(zero_copy_only=False)).encode("utf-32-le")
-            characters = np.full((len(indices), length + 2), _EDGE, np.int64)
-            characters[:, 1:-1] = np.frombuffer(joined, "<u4").reshape(-1, length)
-            codes, weights = [], []
-            for shape in _shapes():
-                starts = max(length + 2 - shape[-1], 0)
-                codes.append(sum(characters[:, at : at + starts] << _CODE_BITS * n for n, at in enumerate(shape)))
-                weights.append(np.full(starts, DECAY ** (shape[-1] + 1 - ORDER)))
-            codes, weights = np.hstack(codes), np.concatenate(weights)
-            yield indices, codes, weights / _norms(codes, weights)[:, None]
-
-
-def _norms(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    order = np.argsort(codes, axis=1)
-    ordered = np.take_along_axis(codes, order, axis=1)
-    is_first = np.ones(codes.shape, bool)
-    is_first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    sums = np.add.reduceat(weights[order].ravel(), firsts)
-    return np.sqrt(np.bincount(firsts // codes.shape[1], sums**2))
+    characters, bounds = _code_points(words)
+    owners = run_numbers(bounds)
+    room = bounds[1:][owners] - np.arange(len(characters))
+    squared_norms = sum(
+        comb(ORDER - 2 + gaps, gaps) * DECAY ** (2 * gaps) * np.maximum(np.diff(bounds) - ORDER - gaps + 1, 0)
+        for gaps in range(max_gaps + 1)
+    )
+    for gaps in range(max_gaps + 1):
+        starts = np.flatnonzero(room >= ORDER + gaps)
+        first, *inner, last = (characters[starts + offset] for offset in range(ORDER + gaps))
+        holders = owners[starts]
+        weights = DECAY**gaps / np.sqrt(squared_norms[holders])
+        for chosen in combinations(inner, ORDER - 2):
+            yield Subsequences(holders, reduce(lambda code, more: code * _FOLD + more, (*chosen, last), first), weights)
+
+
+def _among(found: Subsequences, codes: np.ndarray) -> Subsequences:
+    """The entries whose code is one of ``codes``, with its place there instead of the code."""
+    places = pc.index_in(found.codes, pa.array(codes)).fill_null(-1).to_numpy()
+    known = np.flatnonzero(places >= 0)
+    return Subsequences(found.words[known], places[known], found.weights[known])
+
+
+class Machine(NamedTuple):
+    """A decision function, multiplied out into one weight per subsequence so that using it costs only lookups.
+
+    The margin of a sentence is the ``bias`` plus the shares of its words.
+    """
+
+    codes: np.ndarray
+    weights: np.ndarray
+    bias: float
+    max_gaps: int = MAX_GAPS
+
+    def shares(self, words: pa.Array) -> np.ndarray:
+        shares = np.zeros(len(words))
+        for found in subsequences(words, self.max_gaps):
+            holders, places, weights = _among(found, self.codes)
+            shares += np.bincount(holders, weights * self.weights[places], len(words))
+        return shares
+
+
+class Landmarks:
+    """Some words, indexed by their subsequences."""
+
+    def __init__(self, words: Sequence[str]):
+        self.words = words
+        holders, codes, weights = map(np.concatenate, zip(*subsequences(pa.array(words, pa.string()))))
+        order = np.argsort(codes, kind="stable")
+        self._holders, self._weights = holders[order], weights[order]
+        self._codes, entries = np.unique(codes, return_counts=True)
+        self._bounds = bounds_of(entries)
+
+    def kernel(self, sentences: Sequence[str]) -> np.ndarray:
+        """The kernel value of each sentence with each landmark."""
+        words = split_words(pa.array(sentences, pa.string()))
+        sentence_of, values = run_numbers(words.bounds), np.zeros((len(sentences), len(self.words)), np.float32)
+        for found in subsequences(words.distinct.take(words.codes)):
+            holders, places, weights = _among(found, self._codes)
+            pair_bounds = bounds_of(np.diff(self._bounds)[places])
+            own = run_numbers(pair_bounds)
+            entries = np.arange(len(own)) + (self._bounds[places] - pair_bounds[:-1])[own]
+            products = (weights[own] * self._weights[entries]).astype(np.float32)
+            np.add.at(values, (sentence_of[holders[own]], self._holders[entries]), products)
+        return values
+
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns kernel values into features whose dot products approximate the kernel."""
+        strengths, directions = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
+        real = strengths > 1e-4
+        return (directions[:, real] / np.sqrt(strengths[real])).astype(np.float32)
+
+    def machine(self, coefficients: np.ndarray, bias: float) -> Machine:
+        """The function that weighs the kernel values with the landmarks by ``coefficients``."""
+        entries = self._weights * coefficients[self._holders]
+        return Machine(self._codes, np.bincount(run_numbers(self._bounds), entries, len(self._codes)), bias)
+
+
+def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+    """The weights that minimise their squared norm plus ``cost`` times the squared hinge loss (Chapelle, 2007)."""
+    weights, supporting = np.zeros(features.shape[1]), np.ones(len(signs), bool)
+    for _ in range(_NEWTON_STEPS):
+        support = features[supporting]
+        weights = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.T @ signs[supporting])
+        before, supporting = supporting, signs * (features @ weights.astype(features.dtype)) < 1
+        if np.array_equal(before, supporting):
+            break
+    return weights
+
+
+def fit_machine(positive: Sequence[str], negative: Sequence[str], landmarks: Landmarks, cost: float) -> Machine:
+    """The machine that separates two sets of sentences, whose words stand between spaces."""
+    whitening = landmarks.whitening()
+    features = np.pad(landmarks.kernel([*positive, *negative]) @ whitening, ((0, 0), (0, 1)), constant_values=1)
+    signs = np.repeat(np.float32([1, -1]), [len(positive), len(negative)])
+    weights = _linear_svm(features, signs, cost)
+    return landmarks.machine(whitening @ weights[:-1], float(weights[-1]))
