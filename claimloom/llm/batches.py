@@ -22,6 +22,9 @@ from claimloom.sources.files import Folder
 # Working arrays take some twenty times the text that they describe.
 SLICE_BYTES = 2 << 20
 
+# A batch on its way to Python is held several times over, all outside the heap, and by default has up to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Batches = Iterable[pa.RecordBatch]
 
 _shipping = threading.Lock()
@@ -45,17 +48,29 @@ def _ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have batches kept small unless the session has chosen their size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this library. Workers outlive their tasks, so each hands its memory back."""
+
+    def task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` for a function of this library. The caller must bound the size of a group."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
