@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.errors import MissingTableError
 from claimloom.functions.dates import timestamp_literal
-from claimloom.operators.columns import present, stack_labelled, with_clean_names
+from claimloom.operators.columns import present, stack, stack_labelled, with_clean_names
 from claimloom.plans.runs import SUCCESS, Counts, Run, Step
 from claimloom.quality.inventory import content_profile, inventory
 from claimloom.sources.claims import ClaimsData
@@ -19,7 +19,7 @@ from claimloom.sources.constants import payers
 from claimloom.sources.delimited import read_csv
 from claimloom.sources.files import Folder
 from claimloom.sources.schemas import CODE_SHEETS, DELIVERED_TABLES, ENTITY_TABLES, LOAD_COLUMNS
-from claimloom.sources.tables import Mark, Table
+from claimloom.sources.tables import WRITE_MODES, Mark, Table
 from claimloom.sources.warehouse import Source
 
 # Spreadsheet headings whose cleaned form is not the column's name.
@@ -27,6 +27,8 @@ HEADING_RENAMES = {"place_of_service_code_s": "place_of_service_code"}
 
 BRONZE_TABLES = (*DELIVERED_TABLES, "payers")
 
+LANDING_MODES = (*WRITE_MODES, "replace")
+
 
 def land(
     rows: DataFrame,
@@ -36,10 +38,12 @@ def land(
     source_file: str,
     mode: str = "append",
     partition_by: Sequence[str] = (),
+    replaced_loads: Collection[str] = (),
 ) -> int:
-    """Store a delivery with its lineage and return the rows written. Landing a run twice adds nothing.
+    """Store a delivery with its lineage and return its rows. Landing a run that the table holds adds nothing.
 
-    Rows that already name their load, as in a replay of history, keep it.
+    Rows that already name their load, as in a replay of history, keep it. ``replace`` appends, but takes out what
+    the table held of the loads that the rows name, for which it reads them once more, and of ``replaced_loads``.
     """
     lineage = {
         "run_id": F.lit(run_id),
@@ -49,41 +53,69 @@ def land(
     for name in present(rows, lineage):
         delivered = F.col(name).cast("timestamp_ntz") if name == "ingestion_timestamp" else F.col(name)
         lineage[name] = F.coalesce(delivered, lineage[name])
-    return table.write(rows.withColumns(lineage), mode, partition_by, Mark(run_id))
+    stamped = rows.withColumns(lineage)
+    if mode == "replace" and table.exists():
+        named = rows.select("run_id").dropna().distinct().collect() if "run_id" in rows.columns else []
+        is_replaced = F.col("run_id").isin(run_id, *replaced_loads, *(load for (load,) in named))
+        if not table.read().where(is_replaced).isEmpty():
+            together, counted = stack([table.read().where(~is_replaced), stamped]), Observation()
+            table.rewrite(together.observe(counted, F.count_if(is_replaced).alias("rows")), Mark(run_id))
+            return counted.get["rows"]
+    return table.write(stamped, "append" if mode == "replace" else mode, partition_by, Mark(run_id))
+
+
+def read_delivery(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """A delivered file, or folder of parts, as text columns named after its headings."""
+    return with_clean_names(read_csv(spark, path, splittable=splittable), HEADING_RENAMES)
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered file, or folder of parts, as text columns named after its headings."""
-    return with_clean_names(read_csv(spark, path), HEADING_RENAMES)
+def _earlier_landings(run: Run, fingerprint: str) -> list[str]:
+    """Note that this run lands the files with that fingerprint, and return the runs that did so before."""
+    journal = run.warehouse.landings
+    earlier = [run_id for (run_id,) in journal.read(fingerprint).collect()] if journal.topics(fingerprint) else []
+    journal.append(fingerprint, "runs", [{"run_id": run.run_id}])
+    return earlier
 
 
 def run_bronze(
     run: Run,
     source_dir: str,
     mode: str = "append",
-    tables: Sequence[str] = BRONZE_TABLES,
+    tables: Sequence[str] | None = None,
     partition_by: Sequence[str] = (),
     count_rows: bool = False,
+    splittable: Collection[str] = (),
 ) -> DataFrame:
-    """Land ``<source_dir>/<table>.csv`` for each table, and the constant payers; return the inventory.
+    """Land ``<source_dir>/<table>.csv`` for each table, by default for all; return the inventory.
 
-    An incomplete delivery is logged as FAILED before anything lands. Each file is read once: rows are
-    counted as they are written, and a row that cannot be read fails its step instead of being dropped.
+    Member months are landed if they were delivered, and without a file of payers the constant ones are. ``replace``
+    keeps all loads but those in this delivery: the ones that its rows name, and earlier landings of the same files.
+    Files of the ``splittable`` tables must have no line breaks in their values, and are read in parallel pieces.
+
+    An incomplete delivery is logged as FAILED before anything lands. Rows are counted as they are written, and a
+    row that cannot be read fails its step instead of being dropped.
     """
     source, bronze = Folder(run.spark, source_dir), run.warehouse.bronze
+    if tables is None:
+        tables = (*BRONZE_TABLES, "membership_month") if source.has("membership_month.csv") else BRONZE_TABLES
+    files = {name: f"{name}.csv" for name in tables if name != "payers" or source.has("payers.csv")}
 
     def land_table(name: str) -> Counts:
-        if name == "payers":
-            rows, source_file = payers(run.spark), "payers"
+        if name in files:
+            delivered = source.child(files[name])
+            rows, fingerprint = read_delivery(run.spark, delivered.path, name in splittable), delivered.fingerprint()
         else:
-            rows, source_file = read_delivery(run.spark, f"{source.path}/{name}.csv"), f"{name}.csv"
-        written = land(rows, bronze.table(name), run.run_id, run.started, source_file, mode, partition_by)
+            rows, fingerprint = payers(run.spark), "constant payers"
+        if name == "payers":
+            rows = rows.withColumn("payer_id", F.col("payer_id").cast("bigint"))
+        lineage = run.run_id, run.started, files.get(name, name)
+        written = land(rows, bronze.table(name), *lineage, mode, partition_by, _earlier_landings(run, fingerprint))
         return Counts(written, written)
 
-    origins = {name: "constants" if name == "payers" else f"{source.path}/{name}.csv" for name in tables}
+    origins = {name: f"{source.path}/{files[name]}" if name in files else "constants" for name in tables}
     steps = [Step("bronze", origin, name, partial(land_table, name)) for name, origin in origins.items()]
     for step in steps:
-        if step.target != "payers" and not source.has(f"{step.target}.csv"):
+        if step.target in files and not source.has(files[step.target]):
             with run.logging_failure(step):
                 raise MissingTableError(f"File not found: {step.source}")
     run.perform_together(steps)

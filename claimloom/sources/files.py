@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -45,14 +46,27 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def largest_file(self, head: int) -> tuple[int, bytes]:
-        """The size and first ``head`` bytes of the largest data file in the folder, or of the file at this path."""
+    def _data_entries(self):
+        """The data files in the folder, or the file at this path, as Spark's readers pick them."""
         visible = (entry for entry in self._entries() if not entry.getPath().getName().startswith(("_", ".")))
-        largest = max((entry for entry in visible if entry.isFile()), key=lambda entry: entry.getLen(), default=None)
-        if largest is None:
-            return 0, b""
-        with closing(self._files.open(largest.getPath())) as stream:
-            return largest.getLen(), bytes(stream.readNBytes(head))
+        return [entry for entry in visible if entry.isFile()]
+
+    def data_files(self) -> list[str]:
+        """The full paths of the data files."""
+        return sorted(entry.getPath().toString() for entry in self._data_entries())
+
+    def fingerprint(self) -> str:
+        """A digest of the data files' paths, sizes and times, which stays the same until one is added or rewritten."""
+        facts = [(one.getPath().toString(), one.getLen(), one.getModificationTime()) for one in self._data_entries()]
+        return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
+
+    def first_bytes(self, file: str, count: int) -> bytes:
+        """The beginning of one of the data files, unpacked if its name says that it is compressed."""
+        path = self._hadoop_path(file)
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stored = codecs(self._files.getConf()).getCodec(path), self._files.open(path)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
+            return bytes(stream.readNBytes(count))
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:

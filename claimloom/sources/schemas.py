@@ -86,6 +86,9 @@ CLAIM_TABLES = ("claims_header", "claims_diagnosis", "claims_lines")
 CODE_SHEETS = ("ref_icd10_diagnosis", "ref_hcpcs", "ref_revenue_codes", "ref_place_of_service")
 DELIVERED_TABLES = ENTITY_TABLES + CODE_SHEETS
 
+# Unless these are delivered too, the payers are constants and the member months come from the eligibility spans.
+OPTIONAL_TABLES = ("payers", "membership_month")
+
 RUN_LOG_SCHEMA = """
     run_id string, attempt int, job_name string, layer string, source string, target string, batch string,
     status string, start_time timestamp_ntz, end_time timestamp_ntz, duration_seconds double,

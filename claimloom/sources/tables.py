@@ -4,10 +4,12 @@ Spark's own overwrite deletes a table before it writes the new one, so a job tha
 leaves nothing to read. Here every write is an ordinary Parquet write into a new folder; once it has
 finished, a small version file names the folders that now make up the table::
 
-    <table>/write_id=<id>/...parquet
+    <table>/_writes/write_id=<id>/...parquet
     <table>/_versions/0000000007.json
 
-Nothing is ever deleted. Of two writers that start from the same version, the second to finish fails.
+Nothing is ever deleted. Readers skip folders that begin with an underscore, so one that is pointed at the
+table's folder finds no data, rather than every version at once. Of two writers that start from the same
+version, the second to finish fails.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -65,6 +67,7 @@ class Table:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.path = folder.path
+        self._writes = folder.child("_writes")
 
     def version(self) -> Version:
         """The current version. Numbers have no gaps, so it is found by bisection however long the history."""
@@ -87,8 +90,8 @@ class Table:
         if version.schema is None:
             raise MissingTableError(f"Table not found: {self.path}")
         schema = StructType.fromJson(version.schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
+        reader = self.folder.spark.read.schema(schema).option("basePath", self._writes.path)
+        rows = reader.parquet(*(f"{self._writes.path}/{name}" for name in version.folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def write(
@@ -101,9 +104,9 @@ class Table:
     ) -> int:
         """Store ``rows`` and return their number, counted in the same pass.
 
-        ``overwrite`` replaces rows and schema. ``append`` matches columns by name, adds new ones to the
-        schema and retires the partitions whose first-level value is in ``replacing``. A write whose ``mark``
-        the table already carries is skipped.
+        ``overwrite`` replaces rows, schema and marks, so a write that it has replaced can be made again. ``append``
+        matches columns by name, adds new ones to the schema and retires the partitions whose first-level value is
+        in ``replacing``. A write whose ``mark`` the table already carries is skipped.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Write mode must be one of {WRITE_MODES}, not {mode!r}")
@@ -111,25 +114,28 @@ class Table:
         if mark and current.includes(mark):
             return current.rows_written(mark)
 
-        schema, partition_by, kept = rows.schema, list(partition_by), []
-        if mode == "append" and current.schema is not None:
-            if partition_by not in ([], current.partition_by):
-                raise InputError(f"{self.path} is partitioned by {current.partition_by}, not {partition_by}")
-            schema, partition_by = _widened(StructType.fromJson(current.schema), schema), current.partition_by
-            kept = list(self._folders_without(current, replacing)) if replacing else current.folders
+        if mode == "overwrite" or current.schema is None:
+            return self._add(Version(current.number, partition_by=list(partition_by)), rows, mark)
+        if list(partition_by) not in ([], current.partition_by):
+            raise InputError(f"{self.path} is partitioned by {current.partition_by}, not {list(partition_by)}")
+        kept = list(self._folders_without(current, replacing)) if replacing else current.folders
+        return self._add(replace(current, folders=kept), rows, mark)
 
-        name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
-        count = written.get["rows"]
-        marks = {**current.marks, mark.writer: [mark.number, count]} if mark else current.marks
-        self._publish(Version(current.number + 1, schema.jsonValue(), partition_by, [*kept, name], marks))
-        return count
+    def rewrite(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Replace the rows by ``rows`` that carry them on. Marks stay, so earlier writes are still not repeated."""
+        return self._add(replace(self.version(), folders=[]), rows, mark)
 
     def compact(self) -> int:
         """Rewrite the many small files that a stream leaves as few well-sized ones. No row changes."""
-        partition_by = self.version().partition_by
-        return self.write(self.read().hint("rebalance", *partition_by), "overwrite", partition_by)
+        return self.rewrite(self.read().hint("rebalance", *self.version().partition_by))
+
+    def location(self) -> str:
+        """A plain Parquet folder with exactly the current rows. A table of several writes is compacted for that."""
+        folder, *more = self.version().folders
+        if not more and "/" not in folder:
+            return f"{self._writes.path}/{folder}"
+        self.compact()
+        return self.location()
 
     def drop(self) -> None:
         """Make the table read as missing. Its files stay where they are."""
@@ -139,13 +145,24 @@ class Table:
         """Folders of replaced or failed writes, which a retention job may remove while no job runs."""
         used = set(self.version().folders)
         partly_used = {name.split("/")[0] for name in used} - used
-        whole = [name for name in self.folder.names() if name.startswith(_WRITE_ID) and name not in partly_used]
+        whole = [name for name in self._writes.names() if name not in partly_used]
         parts = [name for write in sorted(partly_used) for name in self._partitions(write)]
-        return [f"{self.path}/{name}" for name in whole + parts if name not in used]
+        return [f"{self._writes.path}/{name}" for name in whole + parts if name not in used]
+
+    def _add(self, base: Version, rows: DataFrame, mark: Mark | None) -> int:
+        """Write ``rows`` into a new folder, and publish the version that has it beside those of ``base``."""
+        schema = _widened(StructType.fromJson(base.schema), rows.schema) if base.schema else rows.schema
+        name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self._writes.path}/{name}", partitionBy=base.partition_by or None)
+        count = written.get["rows"]
+        marks = {**base.marks, mark.writer: [mark.number, count]} if mark else base.marks
+        self._publish(Version(base.number + 1, schema.jsonValue(), base.partition_by, [*base.folders, name], marks))
+        return count
 
     def _partitions(self, name: str) -> list[str]:
         """The first-level partition folders of a write; the folder itself if it is one."""
-        return [name] if "/" in name else [f"{name}/{part}" for part in self.folder.child(name).names() if "=" in part]
+        return [name] if "/" in name else [f"{name}/{part}" for part in self._writes.child(name).names() if "=" in part]
 
     def _folders_without(self, version: Version, values: Collection[int]) -> Iterator[str]:
         """The table's folders less some partitions. A write that loses any is listed by those it keeps."""

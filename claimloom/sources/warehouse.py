@@ -109,6 +109,8 @@ class Warehouse:
         self.bronze, self.silver, self.gold = self.layers.values()
         self.run_log = Journal(spark, f"{self.root}/run_log", RUN_LOG_SCHEMA)
         self.issues = Journal(spark, f"{self.root}/dq_issues", ISSUE_SCHEMA)
+        # The runs that set out to land the same files, kept under the files' fingerprint.
+        self.landings = Journal(spark, f"{self.root}/landings", "run_id string")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:

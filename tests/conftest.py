@@ -27,7 +27,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    settings = {**TEST_SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    folders = {"spark.checkpoint.dir": "shared", "spark.sql.warehouse.dir": "catalog"}
+    settings = TEST_SETTINGS | {setting: str(tmp_path_factory.mktemp(name)) for setting, name in folders.items()}
     session = build_session("claimloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -50,6 +51,8 @@ def configure(spark: SparkSession) -> Iterator:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

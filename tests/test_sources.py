@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,20 @@ def test_a_marked_write_happens_once(spark, table):
     assert (table.read().count(), len(table.read().inputFiles())) == (6, 1)
 
 
+def test_a_write_that_was_overwritten_can_be_made_again(spark, table):
+    for writer, mode, first in [("a", "append", 0), ("c", "overwrite", 10), ("a", "append", 0), ("a", "append", 0)]:
+        assert table.write(spark.range(first, first + 2), mode, mark=Mark(writer)) == 2
+    assert rows_of(table.read()) == [(0,), (1,), (10,), (11,)]
+
+
+def test_a_plain_read_gives_the_current_rows_or_fails(spark, table):
+    for mode in ("overwrite", "overwrite", "append"):
+        table.write(spark.range(2), mode)
+    assert rows_of(spark.read.parquet(table.location())) == [(0,), (0,), (1,), (1,)]
+    with pytest.raises(SPARK_ERRORS):
+        spark.read.parquet(table.path)
+
+
 def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
     slower, before = Table(table.folder), table.version()
     monkeypatch.setattr(slower, "version", lambda: before)
@@ -139,16 +154,61 @@ def test_misshapen_files_fail_instead_of_shifting_values(spark, tmp_path, parts)
         delimited.read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, configure, monkeypatch, line_breaks):
-    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", 500)
+def folder_of(folder, *parts):
+    folder.mkdir()
+    for number, content in enumerate(parts):
+        (folder / f"part {number}.csv").write_bytes(content.encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_a_large_file_is_split_only_if_the_caller_allows_it(spark, tmp_path, configure, splittable):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
-    texts = [text for text in AWKWARD if line_breaks or (text or "").isprintable()]
+    texts = [text for text in AWKWARD if not splittable or (text or "").isprintable()]
     rows = table_of(spark, [(first, second) for first in texts for second in texts], "a string, b string")
     delimited.write_csv(rows.coalesce(1), str(tmp_path), "large")
-    read = delimited.read_csv(spark, f"{tmp_path}/large")
+    read = delimited.read_csv(spark, f"{tmp_path}/large", splittable=splittable)
     assert rows_of(read) == rows_of(rows)
-    assert (read.rdd.getNumPartitions() == 1) == line_breaks
+    assert (read.rdd.getNumPartitions() > 1) == splittable
+
+
+def test_how_a_delivery_is_cut_into_files_does_not_matter(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    written = {
+        '5" x,"two\nlines",6" y': ('5" x', "two\nlines", '6" y'),
+        "1,x\ry,2": ("1", "x\ry", "2"),
+        '"x\r\ny",  ,"end\r"': ("x\r\ny", "  ", "end\r"),
+        ",,": (None, None, None),
+    }
+
+    def part(lines, row_end):
+        return row_end.join(['a,"b\nb",c"', *lines, ""])
+
+    deliveries = {
+        "whole": [part([*written] * 3, "\n")],
+        "parts": [part([text], "\r\n") for text in [*written] * 3],
+        "mixed": [part([*written] * 2, "\r\n"), part(written, "\n")],
+        "mixed the other way": [part(written, "\r\n"), part([*written] * 2, "\n")],
+    }
+    wanted = rows_of(table_of(spark, [*written.values()] * 3, "a string, b string, c string"))
+    for name, parts in deliveries.items():
+        assert rows_of(delimited.read_csv(spark, folder_of(tmp_path / name, *parts))) == wanted, name
+
+
+def test_a_line_of_spaces_is_a_value_or_an_error_but_never_skipped(spark, tmp_path):
+    assert rows_of(delimited.read_csv(spark, folder_of(tmp_path / "one", "a\n  \nx\n"))) == [("  ",), ("x",)]
+    with pytest.raises(SPARK_ERRORS):
+        delimited.read_csv(spark, folder_of(tmp_path / "two", "a,b\n  \n1,2\n")).collect()
+
+
+def test_headings_must_agree_across_row_ends(spark, tmp_path):
+    with pytest.raises(InputError):
+        delimited.read_csv(spark, folder_of(tmp_path / "parts", "a,b\n1,2\n", "b,a\r\n1,2\r\n"))
+
+
+def test_row_ends_are_found_behind_compression_and_long_headings(spark, tmp_path):
+    (tmp_path / "file.csv.gz").write_bytes(gzip.compress(b"a," + b"b" * 10_000 + b"\r\n1,2\r\n"))
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/file.csv.gz")) == [("1", "2")]
 
 
 def test_fixed_width_codes(spark, tmp_path):
