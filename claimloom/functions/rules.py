@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -32,14 +33,14 @@ COMMON_PLACES = ("11", "21", "22", "23", "02", "24", "31")
 AGE_BANDS = {0: "0-17", 18: "18-34", 35: "35-49", 50: "50-64", 65: "65+"}
 
 
-def known_payer(column: str = "payer_type") -> Column:
+def known_payer(column: str = "payer_type", payers: Collection[str] = PAYERS.values()) -> Column:
     """The payer's name if it is one of the plan's payers, else null."""
-    return F.when(F.col(column).isin(*PAYERS.values()), F.col(column))
+    return F.when(F.col(column).isin(list(payers)), F.col(column))
 
 
-def payer_key(column: str = "payer_type") -> Column:
-    """The key of the payer dimension, or null for an unknown payer. The list is constant: no join."""
-    return F.when(F.col(column).isin(*PAYERS.values()), stable_key(column))
+def payer_key(column: str = "payer_type", payers: Collection[str] = PAYERS.values()) -> Column:
+    """The key of the payer dimension, or null for an unknown payer. The list is short: no join."""
+    return F.when(F.col(column).isin(list(payers)), stable_key(column))
 
 
 def allowed_factor(column: str = "payer_type") -> Column:

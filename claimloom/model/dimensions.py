@@ -11,6 +11,7 @@ from claimloom.errors import EmptyBatchError
 from claimloom.functions.dates import age_in_years, date_key
 from claimloom.functions.keys import stable_key
 from claimloom.operators.columns import present
+from claimloom.operators.latest import latest_rows
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.constants import constant_table, payers
 from claimloom.sources.schemas import LISTINGS
@@ -57,9 +58,17 @@ def listed_dimension(data: ClaimsData, name: str, as_of: date) -> DataFrame:
     return dimension.withColumn("age", age_in_years("birth_date", as_of)) if name == "dim_members" else dimension
 
 
-def payer_dimension(spark: SparkSession) -> DataFrame:
-    return payers(spark).select(
-        "payer_id", F.col("payer_name").alias("payer_type"), stable_key("payer_name").alias("payer_key")
+def payer_dimension(spark: SparkSession, data: ClaimsData) -> DataFrame:
+    """One row per named payer with its latest number: from the table ``payers``, or else the constant ones."""
+    if data.has("payers"):
+        order = present(data.table("payers"), ["ingestion_timestamp"])
+        listed = latest_rows(data.typed("payers", "payer_name", "payer_id", *order), ["payer_name"], order)
+    else:
+        listed = payers(spark)
+    return listed.dropna(subset="payer_name").select(
+        F.col("payer_id").cast("bigint"),
+        F.col("payer_name").alias("payer_type"),
+        stable_key("payer_name").alias("payer_key"),
     )
 
 

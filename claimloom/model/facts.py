@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from claimloom.sources.schemas import ELIGIBILITY_DATES
 CLAIM_BUSINESS_KEYS = ("payer_type", "member_id", "rendering_npi", "place_of_service_code")
 CLAIM_COLUMNS = (*CLAIM_BUSINESS_KEYS, "service_from_date", "service_to_date", "claim_type")
 
+# The number of each payer, by name.
+Payers = Mapping[str, int]
+
 
 def keep_listed(
     rows: DataFrame, dimension: DataFrame, column: str, *attributes: str, hot: HotKeys | None = None
@@ -37,7 +41,7 @@ def _key_if_listed(column: str) -> Column:
 
 
 def claim_fact(
-    claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame, hot: HotKeys
+    claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame, payers: Payers, hot: HotKeys
 ) -> DataFrame:
     """One row per claim, with its keys to payer, member, provider, place of service and date."""
     rows = keep_listed(claims, places, "place_of_service_code")
@@ -46,7 +50,7 @@ def claim_fact(
     return rows.select(
         "claim_id",
         stable_key("claim_id").alias("claim_fact_header_key"),
-        payer_key().alias("payer_key"),
+        payer_key(payers=payers).alias("payer_key"),
         _key_if_listed("member_id").alias("member_key"),
         _key_if_listed("rendering_npi").alias("provider_key"),
         _key_if_listed("place_of_service_code").alias("place_of_service_key"),
@@ -106,14 +110,29 @@ def member_months(spans: DataFrame, horizon: date = REPORTING_HORIZON) -> DataFr
     return expanded.withColumn("date_id", first_day).drop("_months", "_offset")
 
 
-def membership_fact(spans: DataFrame, horizon: date = REPORTING_HORIZON) -> DataFrame:
+def _member_and_payer(payers: Payers) -> list[Column]:
+    numbers = F.create_map(*(F.lit(part) for payer in payers.items() for part in payer)).cast("map<string, bigint>")
+    return [
+        stable_key("member_id").alias("member_key"),
+        payer_key(payers=payers).alias("payer_key"),
+        numbers[F.col("payer_type")].alias("payer_id"),
+    ]
+
+
+def _counted_months(keyed: DataFrame) -> DataFrame:
+    return keyed.selectExpr("member_key", "payer_key", "payer_id", "date_id AS year_month_date", "1 AS member_count")
+
+
+def membership_fact(spans: DataFrame, payers: Payers, horizon: date = REPORTING_HORIZON) -> DataFrame:
     """One row per covered month of each span that has a member.
 
     The member dimension is built from these same spans, so every member is in it and no join is needed.
     """
-    keyed = spans.dropna(subset="member_id").select(
-        stable_key("member_id").alias("member_key"), payer_key().alias("payer_key"), *ELIGIBILITY_DATES
-    )
-    return member_months(keyed, horizon).select(
-        "member_key", "payer_key", F.col("date_id").alias("year_month_date"), F.lit(1).alias("member_count")
-    )
+    keyed = spans.dropna(subset="member_id").select(*_member_and_payer(payers), *ELIGIBILITY_DATES)
+    return _counted_months(member_months(keyed, horizon))
+
+
+def delivered_membership_fact(months: DataFrame, members: DataFrame, payers: Payers) -> DataFrame:
+    """One row per delivered month of a member whom the dimension has, repeats included."""
+    listed = lookup(months, members.select("member_id"), "member_id", "left_semi")
+    return _counted_months(listed.select(*_member_and_payer(payers), "date_id"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import date_key, year_month
 from claimloom.functions.measures import MONEY_TOTAL, count_total, money_total
-from claimloom.functions.rules import is_rx_claim, known_payer, payer_key
+from claimloom.functions.rules import PAYERS, is_rx_claim, known_payer, payer_key
 from claimloom.model.facts import keep_listed
 from claimloom.operators.columns import with_upper_case_names
 from claimloom.operators.joins import salted_lookup
@@ -22,7 +24,7 @@ PLACE_COLUMNS = ("place_of_service_code", "place_of_service_name", "place_of_ser
 VIEW_MEASURES = ("line_allowed", "line_charge", "units", "line_paid")
 
 
-def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
+def payer_month_mart(claim_totals: DataFrame, payers: Collection[str] = PAYERS.values()) -> DataFrame:
     """Claims, money and units by payer and service month, from one row per claim with its line totals.
 
     Starting from claims makes the claim count a plain sum instead of a distinct count over lines. Rows may
@@ -30,7 +32,7 @@ def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
     """
     claims = F.col("claims_cnt") if "claims_cnt" in claim_totals.columns else F.lit(1)
     month = F.trunc("service_from_date", "month").alias("month")
-    totals = claim_totals.groupBy(known_payer().alias("payer_type"), month).agg(
+    totals = claim_totals.groupBy(known_payer(payers=payers).alias("payer_type"), month).agg(
         count_total(claims).alias("claims_cnt"),
         money_total("line_charge").alias("billed_amount"),
         money_total("line_allowed").alias("line_allowed"),
@@ -38,7 +40,7 @@ def payer_month_mart(claim_totals: DataFrame) -> DataFrame:
         count_total("units").alias("units"),
     )
     unpaid = (F.col("billed_amount") - F.col("paid_amount")).cast(MONEY_TOTAL)
-    derived = {"payer_key": payer_key(), "year_month": year_month("month"), "unpaid_amount": unpaid}
+    derived = {"payer_key": payer_key(payers=payers), "year_month": year_month("month"), "unpaid_amount": unpaid}
     return totals.withColumns(derived).select(*MART_COLUMNS)
 
 
@@ -61,7 +63,7 @@ def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
     return _listed_only(keep_listed(rows, places, *PLACE_COLUMNS), "place_of_service_code")
 
 
-def claim_header_view(described_totals: DataFrame, places: DataFrame) -> DataFrame:
+def claim_header_view(described_totals: DataFrame, places: DataFrame, payers: Collection[str]) -> DataFrame:
     """One row per claim with lines. Diagnoses are not joined, so each line's money counts once."""
     return with_upper_case_names(
         _with_place(described_totals, places).select(
@@ -70,7 +72,7 @@ def claim_header_view(described_totals: DataFrame, places: DataFrame) -> DataFra
             F.col("service_from_date").alias("claim_date"),
             "claim_type",
             *MEMBER_COLUMNS,
-            known_payer().alias("payer_type"),
+            known_payer(payers=payers).alias("payer_type"),
             *PROVIDER_COLUMNS,
             *PLACE_COLUMNS,
             *VIEW_MEASURES,

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.errors import InputError
 from claimloom.functions.dates import REPORTING_HORIZON
+from claimloom.functions.rules import PAYERS
 from claimloom.model import dimensions, facts, marts
 from claimloom.model.dimensions import LISTED_DIMENSIONS
 from claimloom.operators.cleaning import measure_columns
 from claimloom.sources.claims import ClaimsData
-from claimloom.sources.schemas import LINE_MEASURES
+from claimloom.sources.schemas import LINE_MEASURES, LISTINGS
 
 # The tables of one group can be built side by side, and build on those of the groups before.
 BUILD_ORDER = (
@@ -25,6 +29,9 @@ GOLD_TABLES = tuple(name for group in BUILD_ORDER for name in group)
 # The header columns that the flat tables show or look up.
 DESCRIBED_COLUMNS = (*facts.CLAIM_BUSINESS_KEYS, "service_from_date", "claim_type")
 
+# The payers become constants of the plans, so their list must be short.
+MAX_PAYERS = 10_000
+
 _LINE_COLUMNS = ("service_line_number", "procedure_code", "revenue_code")
 
 
@@ -48,18 +55,54 @@ class StarSchema:
             return dimensions.listed_dimension(self.data, name, self.horizon)
         return getattr(self, name)()
 
+    def inputs(self, name: str) -> list[str]:
+        """The stored gold tables and the claim tables that a table is read from; first, the one that gives its rows."""
+        if name in self.stored or name not in GOLD_TABLES:
+            return [name]
+        if name in LISTED_DIMENSIONS:
+            return [LISTINGS[LISTED_DIMENSIONS[name][0]].table]
+        claims = "fact_claim_header" if "fact_claim_header" in self.stored else "claims_header"
+        flat = ["fact_claim_header_view"] if "fact_claim_header_view" in self.stored else []
+        described, codes = [claims, "dim_members", "dim_providers"], ["dim_procedures_codes", "dim_revenue_codes"]
+        months = ["membership_month", "dim_members"] if self.data.has("membership_month") else ["members"]
+        parts = {
+            "dim_payers": ["payers"] if self.data.has("payers") else [],
+            "dim_date": [claims],
+            "fact_membership": [*months, "dim_payers"],
+            "fact_claim_header": [*described, "dim_place_of_service", "dim_payers"],
+            "fact_claim_line": ["claims_lines", claims, *codes],
+            "bridge_claim_diagnosis": ["claims_diagnosis", claims, "dim_diagnosis_codes"],
+            "fact_claim_header_view": ["claims_lines", *described, "dim_place_of_service", "dim_payers"],
+            "fact_claim_line_view": ["claims_lines", *(flat or described), *codes, "dim_place_of_service"],
+            "mart_payer_month": [*(flat or ["claims_lines", claims]), "dim_payers"],
+        }
+        return list(dict.fromkeys(table for part in parts[name] for table in self.inputs(part)))
+
+    @cached_property
+    def payers(self) -> facts.Payers:
+        if not self.data.has("payers"):
+            return {name: number for number, name in PAYERS.items()}
+        listed = self.table("dim_payers").select("payer_type", "payer_id").take(MAX_PAYERS + 1)
+        if len(listed) > MAX_PAYERS:
+            raise InputError(f"payers lists more than {MAX_PAYERS} names")
+        return dict(listed)
+
     def dim_payers(self) -> DataFrame:
-        return dimensions.payer_dimension(self.spark)
+        return dimensions.payer_dimension(self.spark, self.data)
 
     def dim_date(self) -> DataFrame:
         return dimensions.date_dimension(self._claims("service_from_date"))
 
     def fact_membership(self) -> DataFrame:
-        return facts.membership_fact(self.data.spans(), self.horizon)
+        if not self.data.has("membership_month"):
+            return facts.membership_fact(self.data.spans(), self.payers, self.horizon)
+        months = self.data.typed("membership_month", "member_id", "payer_type", "date_id")
+        return facts.delivered_membership_fact(months, self.table("dim_members"), self.payers)
 
     def fact_claim_header(self) -> DataFrame:
         listed = map(self.table, ("dim_members", "dim_providers", "dim_place_of_service"))
-        return facts.claim_fact(self._claims(*facts.CLAIM_COLUMNS), *listed, self.data.hot_keys("claims_header"))
+        claims, hot = self._claims(*facts.CLAIM_COLUMNS), self.data.hot_keys("claims_header")
+        return self._flagged_if_typed(facts.claim_fact(claims, *listed, self.payers, hot), "is_rx_claim")
 
     def fact_claim_line(self) -> DataFrame:
         lines = self._lines(*measure_columns(self.data.table("claims_lines")), "run_id")
@@ -80,13 +123,13 @@ class StarSchema:
         else:
             described = self._described(self._claims(*DESCRIBED_COLUMNS))
         listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes", "dim_place_of_service"))
-        lines = self._lines(*LINE_MEASURES)
-        return marts.claim_line_view(lines, described, *listed, self.data.hot_keys("claims_lines"))
+        lines, hot = self._lines(*LINE_MEASURES), self.data.hot_keys("claims_lines")
+        return self._flagged_if_typed(marts.claim_line_view(lines, described, *listed, hot), "IS_RX_CLAIM")
 
     def mart_payer_month(self) -> DataFrame:
         if "fact_claim_header_view" in self.stored:
-            return marts.payer_month_mart(self._stored_header_view())
-        return marts.payer_month_mart(self.claim_totals("payer_type", "service_from_date"))
+            return marts.payer_month_mart(self._stored_header_view(), self.payers)
+        return marts.payer_month_mart(self.claim_totals("payer_type", "service_from_date"), self.payers)
 
     def claim_totals(self, *columns: str) -> DataFrame:
         """The claims that have lines, with the named columns and their summed measures."""
@@ -94,11 +137,20 @@ class StarSchema:
 
     def header_view_of(self, claim_totals: DataFrame) -> DataFrame:
         """The flat claim table for the given claim totals."""
-        return marts.claim_header_view(self._described(claim_totals), self.table("dim_place_of_service"))
+        return marts.claim_header_view(self._described(claim_totals), self.table("dim_place_of_service"), self.payers)
 
     def _claims(self, *columns: str) -> DataFrame:
-        fact = self.stored.get("fact_claim_header")
-        return self.data.claims(*columns) if fact is None else fact.select("claim_id", *columns)
+        if "fact_claim_header" in self.stored:
+            return self.stored["fact_claim_header"].select("claim_id", *columns)
+        headers = self.data.table("claims_header")
+        if "claim_type" not in headers.columns:
+            headers = headers.withColumn("claim_type", F.lit(None).cast("string"))
+        return self.data.replacing("claims_header", headers).claims(*columns)
+
+    def _flagged_if_typed(self, rows: DataFrame, flag: str) -> DataFrame:
+        """A feed without claim types does not say which claims are from a pharmacy, so the flag is null, not 0."""
+        is_typed = "claim_type" in self.data.table("claims_header").columns
+        return rows if is_typed else rows.withColumn(flag, F.lit(None).cast("int"))
 
     def _lines(self, *columns: str) -> DataFrame:
         return self.data.spread("claims_lines", "claim_id").lines(*_LINE_COLUMNS, *columns)

@@ -50,6 +50,11 @@ def select_batch(
     return chosen, batch
 
 
+def load_sizes(rows: DataFrame) -> dict[str, int]:
+    """The rows of each load. A load whose size has changed has been delivered again."""
+    return dict(rows.groupBy("run_id").count().collect())
+
+
 def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
     """The table as ``parts`` consecutive, equally long stretches of ingestion time, oldest first."""
     arrival = F.col("ingestion_timestamp")

@@ -35,14 +35,23 @@ GRAIN_CHECKS = {"fact_claim_header": "claims_header", "fact_claim_line": "claims
 
 
 def table_step(run: Run, star: StarSchema, name: str, mode: str = "overwrite", batch: str = ALL) -> Step:
-    """The step that stores one gold table, stamped with the run and its time."""
+    """The step that stores one gold table, stamped with the run and its time.
+
+    It logs its source tables, and as read the rows of the first one, which Parquet counts without reading a column.
+    """
+    inputs = star.inputs(name)
+
+    def source(table: str) -> DataFrame:
+        return star.stored[table] if table in star.stored else star.data.table(table)
 
     def action() -> Counts:
         columns = map(str.upper, LINEAGE_COLUMNS) if name.endswith("_view") else LINEAGE_COLUMNS
         rows = star.table(name).withColumns(dict(zip(columns, (F.lit(run.run_id), timestamp_literal(run.started)))))
-        return Counts(None, run.warehouse.gold.table(name).write(rows, mode, mark=run.mark))
+        read = source(inputs[0]).count() if inputs else len(star.payers)
+        return Counts(read, run.warehouse.gold.table(name).write(rows, mode, mark=run.mark))
 
-    return Step("gold", "silver", name, action, batch)
+    names = (star.data.lines_table if table == "claims_lines" else table for table in inputs)
+    return Step("gold", ", ".join(names) or "constants", name, action, batch)
 
 
 def grain_step(run: Run, data: ClaimsData, fact: str, batch: str = ALL) -> Step:
@@ -107,7 +116,7 @@ def run_gold(
     source = run.warehouse.silver if source is None else source
     with run.logging_failure(Step("gold", "silver", "gold", batch=batch)):
         lines, batch = select_batch(require_table(source, lines_table), batch, lines_table, *BATCH_COLUMNS[lines_table])
-        data = ClaimsData.with_lines(source, lines)
+        data = ClaimsData.with_lines(source, lines, lines_table)
         require_fit_input(data)
     build_gold(run, data, GOLD_TABLES, mode, horizon, batch)
     return inventory(run.warehouse.gold, GOLD_TABLES, count_rows=True)
@@ -191,7 +200,7 @@ def gold_bridge_claim_diagnosis(spark: SparkSession, source: Source, warehouse_d
 
 def gold_fact_membership(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per member month, keyed to member and payer."""
-    return _stored(spark, source, warehouse_dir, "fact_membership")
+    return _stored(spark, source, warehouse_dir, "fact_membership").drop("payer_id")
 
 
 def gold_mart_payer_month(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from claimloom.functions.dates import REPORTING_HORIZON, age_in_years, timestamp
 from claimloom.functions.parsing import iso_date
 from claimloom.operators.cleaning import Gated, lacks_required_key, split_on_required_keys, standardize, trim_text
 from claimloom.operators.columns import present, require_columns, stack
-from claimloom.operators.latest import ALL, LATEST, select_batch
+from claimloom.operators.latest import ALL, LATEST, load_sizes, select_batch
 from claimloom.operators.partitioning import spread
 from claimloom.plans.runs import Counts, Run, Step, utc_now
 from claimloom.sources.schemas import (
@@ -22,6 +22,7 @@ from claimloom.sources.schemas import (
     DELIVERED_COLUMNS,
     DELIVERED_TABLES,
     ENTITY_TABLES,
+    OPTIONAL_TABLES,
 )
 from claimloom.sources.warehouse import Source, open_tables, require_table
 
@@ -103,7 +104,7 @@ def lines_step(run: Run, lines: DataFrame, batch: str, mode: str = "overwrite")
 
 def _uncopied_loads(delivered: DataFrame, copied: DataFrame) -> list[str] | None:
     """The loads that a copy lacks; None if one that it has no longer agrees with bronze."""
-    wanted, held = (dict(rows.groupBy("run_id").count().collect()) for rows in (delivered, copied))
+    wanted, held = load_sizes(delivered), load_sizes(copied)
     return sorted(wanted.keys() - held.keys()) if held.items() <= wanted.items() else None
 
 
@@ -140,14 +141,16 @@ def run_silver(
     batch: str = LATEST,
     mode: str = "overwrite",
     as_of: date = REPORTING_HORIZON,
-    copies: Sequence[str] = DELIVERED_TABLES,
+    copies: Sequence[str] | None = None,
 ) -> None:
     """Clean one batch of lines (``latest``, ``all`` or a load's id) and refresh the trimmed copies.
 
     ``overwrite`` leaves only that batch in claims_clean; ``append`` keeps the other loads. ``bronze``
-    defaults to the warehouse's own bronze layer.
+    defaults to the warehouse's own bronze layer, and ``copies`` to all delivered tables.
     """
     bronze = run.warehouse.bronze if bronze is None else bronze
+    if copies is None:
+        copies = [*DELIVERED_TABLES, *(name for name in OPTIONAL_TABLES if name in bronze)]
     with run.logging_failure(Step("silver", "claims_lines", "claims_clean", batch=batch)):
         lines, batch = select_batch(require_table(bronze, "claims_lines"), batch, "claims_lines")
     steps = [copy_step(run, bronze, name, batch, as_of, mode) for name in copies]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,28 +13,43 @@ from claimloom.model.star import StarSchema
 from claimloom.operators.latest import ALL
 from claimloom.operators.partitioning import spread
 from claimloom.plans.bronze import run_bronze
-from claimloom.plans.gold import run_gold, table_step
+from claimloom.plans.gold import build_gold, run_gold, table_step
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.plans.silver import gate, rejects_step, run_silver, store_clean
+from claimloom.plans.silver import copy_step, gate, rejects_step, run_silver, store_clean
 from claimloom.quality.inventory import row_counts
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.schemas import OPTIONAL_TABLES
 from claimloom.sources.warehouse import require_table
 
 
 def run_all(
-    run: Run, source_dir: str, mode: str = "overwrite", wipe: bool = False, horizon: date = REPORTING_HORIZON
+    run: Run,
+    source_dir: str,
+    mode: str = "replace",
+    wipe: bool = False,
+    horizon: date = REPORTING_HORIZON,
+    splittable: Collection[str] = (),
 ) -> DataFrame:
     """From delivered CSV files to the star schema; returns the gold inventory. A failure stops later layers.
 
-    With ``overwrite`` the delivery is taken as the whole history, so running it again gives the same gold
-    rows. With ``append`` it is one more load. Silver and gold are rebuilt from all loads either way.
+    ``replace`` keeps the earlier loads and replaces only those in the delivery, so running it again gives the same
+    gold rows. With ``append`` it is always one more load, and with ``overwrite`` the whole history. Silver and gold
+    are rebuilt from all loads in every case.
     """
     run.warehouse.create(wipe)
-    run_bronze(run, source_dir, mode)
+    run_bronze(run, source_dir, mode, splittable=splittable)
     run_silver(run, batch=ALL, as_of=horizon)
     return run_gold(run, horizon=horizon)
 
 
+def run_membership_feed(run: Run, source_dir: str, mode: str = "replace", horizon: date = REPORTING_HORIZON) -> None:
+    """From delivered members, member months and payers to their two dimensions and the membership fact."""
+    tables, warehouse = ("members", *OPTIONAL_TABLES), run.warehouse
+    run_bronze(run, source_dir, mode, tables)
+    run.perform_together(copy_step(run, warehouse.bronze, name, ALL, horizon) for name in tables)
+    build_gold(run, ClaimsData(warehouse.silver), ("dim_payers", "dim_members", "fact_membership"), horizon=horizon)
+
+
 def refresh_claim_facts(run: Run, bronze: Mapping[str, DataFrame] | None = None) -> None:
     """Rebuild only the clean lines, the quarantine and the two claim facts from all loads, one after another."""
     bronze = run.warehouse.bronze if bronze is None else bronze

@@ -37,6 +37,7 @@ READERS = {
     "claims_diagnosis": {"diagnosis_seq": whole_number},
     "claims_lines": {**VALUE_READERS, **dict.fromkeys(CODE_COLUMNS, lambda code: F.upper(blank_to_null(code)))},
     "members": dict.fromkeys(("birth_date", *ELIGIBILITY_DATES), iso_date),
+    "membership_month": {"date_id": iso_date},
 }
 
 # Versions of a claim are ordered by arrival; the id as delivered, padding included, settles ties.
@@ -56,7 +57,8 @@ JOIN_KEYS = {
 class ClaimsData:
     """Typed views over raw or silver tables, given as a mapping from table name to DataFrame."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], lines_table: str = "claims_lines"):
+        self.lines_table = lines_table
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
         self._hot: dict[str, HotKeys] = {}
@@ -67,13 +69,20 @@ class ClaimsData:
         return cls(open_tables(spark, source))
 
     @classmethod
-    def with_lines(cls, tables: Mapping[str, DataFrame], lines: DataFrame) -> ClaimsData:
-        """The given tables with other claim lines, such as the cleaned ones of one batch."""
-        return cls(ChainMap({"claims_lines": lines}, tables))
+    def with_lines(cls, tables: Mapping[str, DataFrame], lines: DataFrame, name: str = "claims_clean") -> ClaimsData:
+        """The given tables with claim lines that come from the table ``name``, such as one batch of cleaned ones."""
+        return cls(ChainMap({"claims_lines": lines}, tables), name)
+
+    def replacing(self, name: str, rows: DataFrame) -> ClaimsData:
+        """The same data with other rows for one table."""
+        return ClaimsData(ChainMap({name: rows}, self._tables), self.lines_table)
 
     def spread(self, table: str, key: str) -> ClaimsData:
         """The same data with one table shared out over the cores, for jobs that turn its rows into wide ones."""
-        return ClaimsData(ChainMap({table: spread(self.table(table), key)}, self._tables))
+        return self.replacing(table, spread(self.table(table), key))
+
+    def has(self, name: str) -> bool:
+        return name in self._tables
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""

@@ -9,14 +9,23 @@ from unittest.mock import Mock, patch
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.errors import EmptyBatchError, MissingColumnsError, MissingTableError
+from claimloom.errors import EmptyBatchError, InputError, MissingColumnsError, MissingTableError
 from claimloom.model.star import GOLD_TABLES
-from claimloom.plans.bronze import BRONZE_TABLES, code_sheet_texts, land, landing_receipt, run_bronze
+from claimloom.plans.bronze import (
+    BRONZE_TABLES,
+    code_sheet_texts,
+    land,
+    landing_receipt,
+    latest_batch_by_table,
+    run_bronze,
+)
 from claimloom.plans.export import export_gold
 from claimloom.plans.gold import LINEAGE_COLUMNS, build_gold, run_gold
+from claimloom.plans.publish import publish_gold
 from claimloom.plans.runs import MAX_ERROR_LENGTH, Run, Step
-from claimloom.plans.silver import backfill, run_silver
+from claimloom.plans.silver import backfill, run_silver, silver_header_gate, silver_members
 from claimloom.plans.workflow import attempt_history, refresh_claim_facts, run_all
+from claimloom.quality.checks import dq_duplicate_grain
 from claimloom.session import side_by_side
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.delimited import read_csv
@@ -80,6 +89,69 @@ def test_bronze_can_be_partitioned(spark, warehouse):
     assert rows_of(table.read(), "run_id") == [("007",), ("a/b=c",)]
 
 
+def test_replacing_keeps_every_load_but_those_delivered_again(warehouse, tmp_path):
+    def land_lines(run_id, folder):
+        run = Run(warehouse, run_id)
+        run_bronze(run, folder, "replace", ["claims_lines"])
+        return run.log().first().rows_written, "".join(row[0] for row in rows_of(warehouse.bronze["claims_lines"]))
+
+    def delivered(folder, *lines, lineage=False):
+        return samples.write_csv_files(tmp_path / folder, {"claims_lines": lines}, lineage)
+
+    assert land_lines("1", delivered("history", line("A"), line("B", number=2), lineage=True)) == (2, "AB")
+    assert land_lines("2", delivered("inbox", line("C"))) == (1, "ABC")
+    assert land_lines("3", str(tmp_path / "inbox")) == (1, "ABC")
+    assert land_lines("4", delivered("inbox", line("D"), line("E"))) == (2, "ABCDE")
+    assert land_lines("5", delivered("correction", line("F", number=2), lineage=True)) == (1, "ACDEF")
+
+
+def test_a_full_run_keeps_earlier_loads_and_uses_delivered_payers_and_months(warehouse, delivery, tmp_path):
+    run_bronze(Run(warehouse, "january"), delivery)
+    claim = {"claims_header": [header("C2", payer_type="Self Funded")], "claims_lines": [line("C2")]}
+    source = samples.write_csv_files(tmp_path, one_claim() | claim, lineage=False)
+    (tmp_path / "payers.csv").write_text("Payer ID,Payer Name\n6, Self Funded\n")
+    months = ["member_id,payer_type,Date_ID", " M1,Self Funded,2025-07-01", "M1,Other,2025-08-01", "M9,,2025-07-01"]
+    (tmp_path / "membership_month.csv").write_text("\n".join(months))
+    run_all(Run(warehouse, "february"), source)
+
+    def by_payer(name, column):
+        named = warehouse.gold[name].join(warehouse.gold["dim_payers"].drop("payer_id"), "payer_key", "left")
+        return rows_of(named, "payer_type", column)
+
+    assert by_payer("mart_payer_month", "paid_amount") == [("Medicaid", 527), ("Self Funded", 10)]
+    assert by_payer("fact_membership", F.month("year_month_date")) == [(None, 8), ("Self Funded", 7)]
+    assert rows_of(warehouse.gold["fact_membership"], "payer_id") == [(None,), (6,)]
+
+
+def test_the_latest_loads_need_every_table_and_its_lineage(spark):
+    tables = frames(spark, one_claim())
+    with pytest.raises(MissingColumnsError):
+        latest_batch_by_table(spark, tables | {"members": tables["members"].drop("run_id")})
+    with pytest.raises(MissingTableError):
+        latest_batch_by_table(spark, {name: rows for name, rows in tables.items() if name != "providers"})
+
+
+def test_gated_headers_go_to_separate_tables(spark, warehouse):
+    headers = [header("A"), header("B", member_id=" "), header("")]
+    silver_header_gate(spark, frames(spark, {"claims_header": headers}), warehouse.root)
+    assert rows_of(warehouse.silver["claims_header_clean"], "claim_id") == [("A",)]
+    assert rows_of(warehouse.silver["claims_header_rejects"], "claim_id") == [("",), ("B",)]
+
+
+def test_silver_members_carry_their_lineage(spark, warehouse):
+    silver_members(spark, frames(spark, one_claim()), warehouse.root)
+    member, step = warehouse.silver["members"].first(), warehouse.run_log.read().first()
+    assert (member.silver_run_id, member.bronze_run_id) == (step.run_id, "load-1")
+    assert 0 <= (step.start_time - member.silver_processed_timestamp).total_seconds() < 60
+
+
+def test_the_grain_check_records_one_issue_per_affected_table(spark, warehouse):
+    tables = {"claims_header": [header("A")], "claims_lines": [line("A"), line("B")] * 2}
+    dq_duplicate_grain(spark, frames(spark, tables), warehouse.root)
+    issues = rows_of(warehouse.issues.read(), "issue_type", "table_name", "record_count")
+    assert issues == [("DUPLICATE_GRAIN", "claims_lines", 2)]
+
+
 def test_a_missing_file_is_logged_and_stops_every_layer(warehouse, tmp_path):
     tables = {name: rows for name, rows in one_claim().items() if name != "providers"}
     with pytest.raises(MissingTableError):
@@ -148,6 +220,41 @@ def test_a_full_run_stores_and_logs_every_table(finished):
     assert stored - logged == {("silver", "claims_rejects")}
 
 
+def test_gold_steps_log_their_sources_and_the_rows_read(finished):
+    logged = {step.target: (step.source, step.rows_read) for step in finished.log().where("layer = 'gold'").collect()}
+    assert all(rows_read for _, rows_read in logged.values())
+    assert logged["dim_payers"] == ("payers", 5)
+    assert logged["bridge_claim_diagnosis"] == ("claims_diagnosis, fact_claim_header, dim_diagnosis_codes", 5)
+    assert logged["fact_claim_line"] == ("claims_clean, fact_claim_header, dim_procedures_codes, dim_revenue_codes", 1)
+
+
+def test_a_published_name_shows_exactly_the_rows_of_its_last_publication(spark, warehouse):
+    table = warehouse.gold.table("things")
+
+    def seen():
+        return rows_of(spark.sql("SELECT * FROM published.things"))
+
+    for rows in (spark.range(3), spark.range(2), spark.range(1).selectExpr("id", "'new' AS added")):
+        table.write(rows)
+        publish_gold(warehouse, "published", ["things"])
+        assert seen() == rows_of(rows)
+    with pytest.raises(SPARK_ERRORS):
+        table.write(failing(spark.range(9)))
+    table.write(spark.range(9))
+    with pytest.raises(MissingTableError):
+        publish_gold(warehouse, "published", ["things", "absent"])
+    with pytest.raises(InputError):
+        publish_gold(warehouse, "no`name", ["things"])
+    assert seen() == [(0, "new")]
+
+
+def test_headers_without_claim_types_give_null_flags(spark, warehouse):
+    tables = frames(spark, one_claim())
+    data = ClaimsData(tables | {"claims_header": tables["claims_header"].drop("claim_type")})
+    build_gold(Run(warehouse), data, ["fact_claim_header", "fact_claim_line_view"])
+    assert [rows_of(rows, "claim_type", "is_rx_claim") for rows in warehouse.gold.values()] == [[(None, None)]] * 2
+
+
 def test_five_diagnoses_do_not_multiply_a_claims_money(finished):
     gold = finished.warehouse.gold
     claim = rows_of(gold["fact_claim_header_view"], "MEMBER_AGE", "RENDERING_NPI", "LINE_CHARGE", "LINE_PAID")
