@@ -5,15 +5,19 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Iterable
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 
 from claimloom.errors import InputError
 from claimloom.ml import predictions
-from claimloom.quality import checks, feeds
+from claimloom.quality import checks, dashboards, feeds
 from claimloom.reports import clinical, estimates, members, operations, payments, providers, rankings, spend
 
-_MODULES = (spend, payments, rankings, members, providers, clinical, estimates, operations, checks, feeds, predictions)
+_MODULES = (
+    *(spend, payments, rankings, members, providers, clinical, estimates, operations),
+    *(checks, dashboards, feeds, predictions),
+)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
@@ -35,13 +39,13 @@ def summary(report: Callable[..., DataFrame]) -> str:
 def parse_settings(report: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
     """Texts of the form ``name=value`` as arguments for a report, each of the same type as its default."""
     defaults = {name: item.default for name, item in list(inspect.signature(report).parameters.items())[2:]}
-    readers = {int: int, float: float, date: date.fromisoformat}
+    readers = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
     arguments = {}
     for setting in settings:
         name, _, text = setting.partition("=")
         try:
             arguments[name] = readers.get(type(defaults[name]), str)(text)
-        except (KeyError, ValueError):
+        except (KeyError, ValueError, InvalidOperation):
             usual = ", ".join(f"{known}={default}" for known, default in defaults.items()) or "no settings"
             raise InputError(f"Cannot set {setting}: {report.__name__} takes {usual}") from None
     return arguments

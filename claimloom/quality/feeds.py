@@ -27,13 +27,14 @@ CORRECTABLE_COLUMNS = (
 )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per load and delivered column, from one scan: missing and padded values, and the longest value."""
+def column_profile(rows: DataFrame, usual_length: int) -> DataFrame:
+    """Per load and delivered column, from one scan: missing, padded and overlong values, and the greatest length."""
     tallies = ", ".join(
         f"""named_struct(
             'column_name', '{name}',
             'missing_values', count_if(`{name}` IS NULL OR trim(`{name}`) = ''),
             'padded_values', count_if(trim(`{name}`) NOT IN ('', `{name}`)),
+            'overlong_values', count_if(length(`{name}`) > {usual_length}),
             'max_length', max(length(`{name}`))
         )"""
         for name in delivered_text(rows)
@@ -42,16 +43,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return loads.select("run_id", F.inline("tallies"), "row_count")
 
 
-def dq_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+def dq_column_profile(spark: SparkSession, source: Source, usual_length: int = 255) -> DataFrame:
     """Missing, padded and overlong values per table, load and column, to spot a feed that has changed.
 
-    ``usual_missing_share`` is the column's share of missing values in all the other loads.
+    A value is overlong beyond ``usual_length`` characters. ``usual_missing_share`` is the column's share of
+    missing values in all the other loads.
     """
     data = ClaimsData.open(spark, source)
-    profile = stack_labelled({name: column_profile(data.table(name)) for name in ENTITY_TABLES}, "table_name")
+    profiles = {name: column_profile(data.table(name), usual_length) for name in ENTITY_TABLES}
     all_loads = Window.partitionBy("table_name", "column_name")
     elsewhere = (F.sum(name).over(all_loads) - F.col(name) for name in ("missing_values", "row_count"))
-    return profile.withColumns(
+    return stack_labelled(profiles, "table_name").withColumns(
         {"missing_share": ratio("missing_values", "row_count"), "usual_missing_share": ratio(*elsewhere)}
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import MONEY_TOTAL, money_total
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.plans.runs import Run
-from claimloom.quality.validation import build_counted_layers, compare_row_counts, reconcile_money
+from claimloom.quality.validation import build_counted_layers, compare_row_counts, expected_gold_rows, reconcile_money
 from claimloom.session import checkpoint
 from claimloom.sources.constants import constant_table
 from claimloom.sources.files import Folder
@@ -21,7 +21,7 @@ from claimloom.sources.warehouse import Source, Warehouse, open_tables
 logger = logging.getLogger(__name__)
 
 SECTIONS = {
-    "rows": "Row counts: delivered rows less rejects, against gold. Merged versions and unlisted codes differ.",
+    "rows": "Row counts: silver against the delivered rows less rejects, and gold against what silver must give.",
     "mart": "Mart: the lines that join a claim, against the stored payer-month mart.",
     "money": "Money per load: delivered amounts, against rejects, orphans and the lines that reach the mart.",
 }
@@ -39,13 +39,15 @@ th, td { border-bottom: 1px solid #ccc; padding: .3rem .8rem; text-align: left }
 
 
 def _row_checks(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
-    return compare_row_counts(warehouse, bronze).select(
-        F.col("table_name").alias("subject"),
-        F.lit("rows").alias("measure"),
-        (F.col("bronze_rows") - F.col("rejected_rows")).cast(MONEY_TOTAL).alias("expected"),
-        F.col("gold_rows").cast(MONEY_TOTAL).alias("actual"),
-        "status",
+    counts = compare_row_counts(warehouse, bronze).join(expected_gold_rows(warehouse, bronze), "table_name")
+    pairs = counts.selectExpr(
+        "table_name AS subject",
+        """stack(2, 'silver_rows', bronze_rows - rejected_rows, silver_rows, 'rows', row_count, gold_rows)
+            AS (measure, expected, actual)""",
     )
+    expected, actual = (F.col(name).cast(MONEY_TOTAL) for name in ("expected", "actual"))
+    status = F.when(expected == actual, "MATCH").when(expected != actual, "DIFFERS").otherwise("MISSING")
+    return pairs.withColumns({"expected": expected, "actual": actual, "status": status})
 
 
 def _load_checks(money: DataFrame) -> DataFrame:
@@ -90,10 +92,8 @@ def validation_checks(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | No
 
 
 def failed_checks(checks: DataFrame) -> DataFrame:
-    """The checks that should stop a release. Only the lines must reach gold in full; other tables merge versions."""
-    may_shrink = (F.col("section") == "rows") & (F.col("subject") != "claims_lines")
-    explained = may_shrink & (F.col("status") == "DIFFERS") & (F.col("actual") < F.col("expected"))
-    return checks.where((F.col("status") != "MATCH") & ~explained)
+    """The checks that should stop a release."""
+    return checks.where(F.col("status") != "MATCH")
 
 
 def _page(checks: DataFrame) -> Iterator[str]:

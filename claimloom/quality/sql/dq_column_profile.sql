@@ -21,6 +21,7 @@ profile AS (
         column_name,
         count(*) FILTER (coalesce(trim(value, ' '), '') = '') AS missing_values,
         count(*) FILTER (trim(value, ' ') <> '' AND trim(value, ' ') <> value) AS padded_values,
+        count(*) FILTER (length(value) > 255) AS overlong_values,
         max(length(value)) AS max_length,
         count(*) AS row_count
     FROM cells

@@ -94,6 +94,29 @@ def compare_row_counts(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | N
     return layers.withColumns({"difference": difference, "status": status})
 
 
+def expected_gold_rows(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, the ``row_count`` that its gold table must have, worked out from silver alone.
+
+    That is its distinct keys, its clean lines, or the listed diagnoses of its claims. It is null if a table is missing.
+    """
+    silver = warehouse.silver
+    data = ClaimsData(ChainMap(silver, bronze))
+    wanted = {
+        "members": lambda: data.listing("member_id"),
+        "providers": lambda: data.listing("rendering_npi"),
+        "claims_header": data.claims,
+        "claims_lines": lambda: silver["claims_clean"],
+    }
+    counted = {name: rows().selectExpr("1L AS rows") for name, rows in wanted.items() if LINEAGE[name][0] in silver}
+    if "claims_diagnosis" in silver and "claims_header" in silver and data.has("ref_icd10_diagnosis"):
+        diagnosed = data.listed_diagnosis_counts().join(data.claims(), "claim_id")
+        counted["claims_diagnosis"] = diagnosed.selectExpr("diagnosis_rows AS rows")
+    zeros = ({"table_name": name, "rows": 0 if name in counted else None} for name in LINEAGE)
+    parts = [rows.withColumn("table_name", F.lit(name)) for name, rows in counted.items()]
+    tallies = stack([constant_table(warehouse.spark, zeros, "table_name string, rows bigint"), *parts])
+    return tallies.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+
+
 def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per load and amount, the total in each layer, and whether every cent is accounted for.
 
@@ -102,21 +125,19 @@ def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None
     """
     bronze = warehouse.bronze if bronze is None else bronze
     delivered = ClaimsData(bronze).typed("claims_lines", F.col("run_id").alias("bronze_run_id"), *LINE_AMOUNTS)
-    fact = warehouse.gold["fact_claim_line"]
-    per_claim = fact.groupBy("claim_id", "bronze_run_id").agg(*money_totals(*LINE_AMOUNTS))
-    claims = warehouse.gold["fact_claim_header"].select("claim_id")
-    stages = (
-        delivered,
-        current_rejects(warehouse.silver, bronze),
-        warehouse.silver["claims_clean"],
-        fact,
-        fact.where(F.isnull("claim_fact_header_key")),
-        lookup(per_claim, claims, "claim_id", "inner"),
-    )
     load, sums = F.col("bronze_run_id").alias("run_id"), money_totals(*LINE_AMOUNTS)
+    stages = (delivered, current_rejects(warehouse.silver, bronze), warehouse.silver["claims_clean"])
     per_load = {stage: rows.groupBy(load).agg(*sums) for stage, rows in zip(MONEY_STAGES, stages)}
+
+    # One scan of the line fact serves its three totals.
+    is_orphan = F.isnull("claim_fact_header_key").alias("is_orphan")
+    per_claim = warehouse.gold["fact_claim_line"].groupBy("claim_id", load, is_orphan).agg(*sums)
+    claims = warehouse.gold["fact_claim_header"].selectExpr("claim_id", "'mart_total' AS joined")
+    counts_for = F.expr("explode(array_compact(array('gold_total', if(is_orphan, 'orphan_total', NULL), joined)))")
+    in_gold = per_claim.join(claims, "claim_id", "left").select(counts_for.alias("stage"), "run_id", *LINE_AMOUNTS)
     totals = (
         stack_labelled(per_load, "stage")
+        .unionByName(in_gold)
         .unpivot(["stage", "run_id"], list(LINE_AMOUNTS), "measure", "amount")
         .groupBy("run_id", "measure")
         .agg(*(money_total(F.when(F.col("stage") == stage, F.col("amount"))).alias(stage) for stage in MONEY_STAGES))

@@ -17,10 +17,10 @@ from claimloom.operators.ordered import top_rows
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Source
 
-_FIGURES = ("total_rows", "claims", "line_charge", "average_line_charge")
+FIGURES = ("total_rows", "claims", "line_charge", "average_line_charge")
 
 
-def _spend_by(per_claim: DataFrame, column: str) -> DataFrame:
+def spend_by(per_claim: DataFrame, column: str) -> DataFrame:
     """Spend per value of ``column``, from one row per claim and value with its diagnosis rows and line totals."""
     groups = per_claim.groupBy(column).agg(
         F.sum(F.col("diagnosis_rows") * F.col("line_count")).alias("total_rows"),
@@ -39,31 +39,31 @@ def diagnosis_spend(data: ClaimsData, primary_only: bool = False) -> DataFrame:
         .agg(F.count("*").alias("diagnosis_rows"))
     )
     claims = data.claims_with_totals((), ("line_charge",), "inner")
-    return _spend_by(per_claim.join(claims, "claim_id"), "diagnosis_code")
+    return spend_by(per_claim.join(claims, "claim_id"), "diagnosis_code")
 
 
 def procedure_spend(data: ClaimsData) -> DataFrame:
     """Spend per listed procedure. Each line counts once per listed diagnosis row of its claim."""
     lines = data.only_listed(data.line_totals("line_charge", by=("procedure_code",)), "procedure_code")
     claims = data.listed_diagnosis_counts().join(data.claims(), "claim_id")
-    return _spend_by(lines.join(claims, "claim_id"), "procedure_code")
+    return spend_by(lines.join(claims, "claim_id"), "procedure_code")
 
 
 def provider_spend(data: ClaimsData) -> DataFrame:
     """Spend per listed rendering provider. Each line counts once per listed diagnosis row of its claim."""
     claims = data.claims_with_totals(("rendering_npi",), ("line_charge",), "inner")
-    spend = _spend_by(claims.join(data.listed_diagnosis_counts(), "claim_id"), "rendering_npi")
+    spend = spend_by(claims.join(data.listed_diagnosis_counts(), "claim_id"), "rendering_npi")
     return data.only_listed(spend, "rendering_npi").withColumn("provider_key", stable_key("rendering_npi"))
 
 
-def _exact_average() -> Column:
+def exact_average() -> Column:
     """A decimal quotient, under which equal averages tie; floating point would tell some of them apart."""
     return F.col("line_charge") / F.col("claims")
 
 
 def _top_codes(data: ClaimsData, spend: DataFrame, code: str, text: str, measure: Column, limit: int) -> DataFrame:
     best = top_rows(spend, [measure.desc(), F.col(code)], limit)
-    return lookup(best, data.listing(code, text), code).select("rank", code, text, *_FIGURES).orderBy("rank")
+    return lookup(best, data.listing(code, text), code).select("rank", code, text, *FIGURES).orderBy("rank")
 
 
 def _top_diagnoses(data: ClaimsData, measure: Column, limit: int, primary_only: bool = False) -> DataFrame:
@@ -76,7 +76,7 @@ def _top_procedures(data: ClaimsData, measure: Column, limit: int) -> DataFrame:
 
 def top_providers_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The providers with the highest charges, summed across their claims' diagnoses."""
-    spend = provider_spend(ClaimsData.open(spark, source)).select("provider_key", *_FIGURES)
+    spend = provider_spend(ClaimsData.open(spark, source)).select("provider_key", *FIGURES)
     return top_rows(spend, [F.desc("line_charge"), F.col("provider_key")], limit)
 
 
@@ -87,7 +87,7 @@ def top_procedures_by_charge(spark: SparkSession, source: Source, limit: int = 5
 
 def top_procedures_by_avg_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The procedures with the highest charge per claim, summed across their claims' diagnoses."""
-    return _top_procedures(ClaimsData.open(spark, source), _exact_average(), limit)
+    return _top_procedures(ClaimsData.open(spark, source), exact_average(), limit)
 
 
 def top_diagnoses_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
@@ -97,7 +97,7 @@ def top_diagnoses_by_charge(spark: SparkSession, source: Source, limit: int = 5)
 
 def top_diagnoses_by_avg_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The diagnoses with the highest charge per claim. One claim is enough to qualify."""
-    return _top_diagnoses(ClaimsData.open(spark, source), _exact_average(), limit)
+    return _top_diagnoses(ClaimsData.open(spark, source), exact_average(), limit)
 
 
 def top_primary_diagnoses_by_charge(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:

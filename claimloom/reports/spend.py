@@ -75,7 +75,7 @@ def claims_by_procedure(spark: SparkSession, source: Source) -> DataFrame:
     data = ClaimsData.open(spark, source)
     per_claim = data.line_totals(*LINE_MEASURES, by=("procedure_code",))
     procedures = (
-        lookup(per_claim, data.claims("member_id"), "claim_id", "inner")
+        per_claim.join(data.claims("member_id"), "claim_id")
         .groupBy("procedure_code")
         .agg(
             count_total("line_count").alias("line_count"),

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.plans.runs import Run
+from claimloom.quality.dashboards import gold_dashboard_validation
 from claimloom.quality.report import failed_checks, publish_report, validation_checks, validation_report_export
-from claimloom.quality.validation import build_counted_layers, compare_row_counts, reconcile_money
+from claimloom.quality.validation import LINEAGE, build_counted_layers, compare_row_counts, reconcile_money
+from claimloom.reports import rankings
 from tests.comparison import rows_of
 from tests.samples import frames, line, one_claim
 
@@ -54,6 +56,27 @@ def test_lost_rows_and_altered_money_fail_the_report(warehouse, bronze, tmp_path
     assert "5 checks failed" in page and "&lt;b&gt;&amp;" in page and "<b>" not in page
 
 
+@pytest.mark.parametrize(("layer", "place", "measure"), [("silver", 0, "silver_rows"), ("gold", 1, "rows")])
+def test_one_row_lost_from_any_counted_table_fails_its_check(warehouse, bronze, layer, place, measure):
+    for names in LINEAGE.values():
+        table = warehouse.layers[layer].table(names[place])
+        table.write(table.read().offset(1))
+    failed = failed_checks(validation_checks(warehouse, bronze)).where(F.col("measure") == measure)
+    assert rows_of(failed.selectExpr("subject", "expected - actual")) == [(name, 1) for name in sorted(LINEAGE)]
+
+
+def test_rankings_from_gold_equal_those_from_the_deliveries_until_gold_is_damaged(spark, awkward_dir, warehouse):
+    def ranked(source):
+        every_ranking = gold_dashboard_validation(spark, source, warehouse.root)
+        return rows_of(every_ranking.where("ranking = 'diagnosis_charge'").drop("ranking"))
+
+    from_deliveries = rows_of(rankings.top_diagnoses_by_charge(spark, awkward_dir).drop("long_description"))
+    assert ranked(awkward_dir) == from_deliveries
+    lines = warehouse.gold.table("fact_claim_line")
+    lines.write(lines.read().where("claim_id <> 'C0' OR line_charge <> 100"))
+    assert ranked(warehouse.gold.path) != from_deliveries and lines.version().number == 2
+
+
 def test_a_missing_table_is_reported_not_raised(warehouse, bronze, tmp_path):
     warehouse.gold.table("fact_claim_line").drop()
     counts = compare_row_counts(warehouse, bronze).where("status <> 'MATCH'")
