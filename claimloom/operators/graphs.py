@@ -59,35 +59,52 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def dealt_shares(nodes: DataFrame, edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """The ``share`` of its source's score that each edge carries, partitioned evenly by ``source`` and ``salt``.
+
+    A hub's edges take as many salts as keep each part well below a task's work. Every node also gets a loop that
+    carries nothing. That gives it a row in each iteration, and tells how many ``salts`` its score must reach.
+    """
+    sent = edges.groupBy("source").agg(
+        F.sum("weight").alias("sent"), F.ceil(10 * F.count("*") / edges_per_task).alias("salts")
+    )
+    carrying = lookup(edges, sent, "source", "inner").selectExpr(
+        "source", "pmod(xxhash64(target), salts) AS salt", "target", "weight / sent AS share", "1L AS salts"
+    )
+    loops = nodes.join(sent, F.col("node") == F.col("source"), "left")
+    shares, size = checkpoint_with_totals(
+        carrying.union(loops.selectExpr("node", "0L", "node", "0D", "ifnull(salts, 1)")), edges=F.count("*")
+    )
+    partitions = min(1 + size["edges"] // edges_per_task, shuffle_partitions(nodes.sparkSession))
+    return shares.repartition(partitions, "source", "salt")
+
+
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Add ``score`` to the distinct ``nodes`` (column ``node``) after a fixed number of iterations from 1/N.
 
     ``edges`` has one ``weight`` per ``source`` and ``target``. A node without edges out spreads its score
     over all nodes. Since scores add up to 1, that share is whatever the edges did not carry, so it costs no
-    pass of its own. The edges are partitioned and cached once: by source, where they meet the scores, or by
-    target if the scores are small enough to broadcast, in which case an iteration shuffles nothing.
+    pass of its own. The edges are partitioned and cached once. What flows into a hub is summed in each task first.
     """
     nodes = checkpoint(nodes)
-    names, counted = checkpoint_for_lookup(nodes.select("node", F.lit(0.0).alias("received")), nodes=F.count("*"))
-    sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = lookup(edges, sent, "source", "inner").selectExpr("source", "target", "weight / sent AS share")
-    # A loop that carries nothing gives every node a row in each iteration, even if nothing points to it.
-    shares, size = checkpoint_with_totals(shares.union(nodes.selectExpr("node", "node", "0D")), edges=F.count("*"))
-    partitions = min(1 + size["edges"] // _EDGES_PER_TASK, shuffle_partitions(nodes.sparkSession))
-    shares = shares.repartition(partitions, "target" if counted["broadcast"] else "source").persist()
-
-    def scores(received: DataFrame, carried: float, name: str) -> DataFrame:
-        even_share = (1 - damping * carried) / max(counted["nodes"], 1)
-        return received.selectExpr(f"node AS {name}", f"{even_share}D + {damping}D * received AS score")
-
-    received, carried = names, 0.0
+    shares = dealt_shares(nodes, edges).persist()
+
+    def summed(flows: DataFrame) -> tuple[DataFrame, dict]:
+        received = flows.groupBy(F.expr("target AS node")).agg(
+            F.expr("sum(score * share) AS received"), F.expr("max(salts) AS salts")
+        )
+        return checkpoint_for_lookup(received, nodes=F.count("*"), carried=F.expr("ifnull(sum(received), 0)"))
+
+    def scores(received: DataFrame, totals: dict) -> DataFrame:
+        even_share = (1 - damping * totals["carried"]) / max(totals["nodes"], 1)
+        return received.selectExpr("node", "salts", f"{even_share}D + {damping}D * received AS score")
+
     try:
+        received, totals = summed(shares.withColumn("score", F.lit(0.0)))
         for _ in range(iterations):
-            flows = shares.join(scores(received, carried, "source"), "source").groupBy(F.expr("target AS node"))
-            received, totals = checkpoint_for_lookup(
-                flows.agg(F.expr("sum(score * share) AS received")), carried=F.expr("ifnull(sum(received), 0)")
-            )
-            carried = totals["carried"]
+            salts = "explode(sequence(0, salts - 1)) AS salt"
+            sent = scores(received, totals).selectExpr("node AS source", salts, "score")
+            received, totals = summed(shares.join(sent, ["source", "salt"]))
     finally:
         shares.unpersist()
-    return nodes.join(scores(received, carried, "node"), "node")
+    return nodes.join(scores(received, totals).drop("salts"), "node")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import checkpoint_for_lookup
+from claimloom.operators.columns import stack
 from claimloom.operators.latest import latest_rows
+from claimloom.operators.sieve import Sieve
 from claimloom.sources.tables import Mark, Table
 
 COHORT = "cohort"
@@ -20,16 +21,17 @@ def upsert(
     """Insert new keys and keep the greatest version, by ``order``, of known ones; return the rows written.
 
     The table is partitioned by the merge that first saw each key. Corrections mostly concern recent keys,
-    so a merge reads the key columns, finds the few cohorts it touches, and rewrites only those. The result
-    depends on neither the order nor the repetition of merges, given ``extra`` aggregates such as ``min``.
+    so a merge reads the key columns, finds the cohorts it touches, and rewrites only those. Their other rows are
+    copied across without a shuffle. The result depends on neither the order nor the repetition of merges, given
+    ``extra`` aggregates such as ``min``.
     """
     version = table.version()
-    candidates, touched = rows.withColumn(COHORT, F.lit(version.number + 1)), []
+    candidates, touched, unchanged = rows.withColumn(COHORT, F.lit(version.number + 1)), [], []
     if version.schema is not None:
-        stored = table.read()
-        arrived, _ = checkpoint_for_lookup(rows.select(*keys).distinct())
-        known = stored.join(arrived, list(keys), "left_semi")
+        stored, sieve = table.read(), Sieve(rows.select(*keys))
+        known = sieve.caught(stored.select(*keys, COHORT)).join(rows.select(*keys).distinct(), list(keys))
         touched = [row[COHORT] for row in known.select(COHORT).distinct().collect()]
-        candidates = candidates.unionByName(stored.where(F.col(COHORT).isin(touched)))
+        contested, *unchanged = sieve.split(stored.where(F.col(COHORT).isin(touched)))
+        candidates = candidates.unionByName(contested)
     merged = latest_rows(candidates, keys, order, **extra, **{COHORT: F.min(COHORT)})
-    return table.write(merged, "append", [COHORT], mark, replacing=touched)
+    return table.write(stack([merged, *unchanged]), "append", [COHORT], mark, replacing=touched)

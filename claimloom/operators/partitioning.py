@@ -11,9 +11,6 @@ from claimloom.session import shuffle_partitions
 # A value is hot from this share of the rows. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
 
-# Each salt repeats a hot key's partner once more.
-_MAX_SALTS = 1024
-
 # The hot values of each of some columns.
 HotKeys = Mapping[str, Sequence[str | None]]
 
@@ -47,5 +44,5 @@ def hot_keys(scan: DataFrame, min_rows: int = 1000) -> HotKeys:
 
 
 def salt_count(spark: SparkSession) -> int:
-    """Into how many parts to cut a hot key: enough to reach every shuffle partition, within reason."""
-    return min(4 * shuffle_partitions(spark), _MAX_SALTS)
+    """Into how many parts to cut a hot key: enough to reach nearly every shuffle partition."""
+    return 4 * shuffle_partitions(spark)

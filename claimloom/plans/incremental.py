@@ -12,11 +12,12 @@ from claimloom.functions.dates import timestamp_literal
 from claimloom.functions.measures import count_total, money_totals
 from claimloom.model.marts import MART_COLUMNS, MART_KEYS, payer_month_mart
 from claimloom.operators.columns import stack
-from claimloom.operators.joins import checkpoint_for_lookup
-from claimloom.operators.latest import ALL, LATEST, select_batch, split_by_arrival
+from claimloom.operators.latest import ALL, LATEST, load_sizes, select_batch, split_by_arrival
 from claimloom.operators.merge import upsert
+from claimloom.operators.sieve import Sieve
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import HEADER_VERSION_ORDER, ClaimsData
+from claimloom.sources.constants import constant_table
 from claimloom.sources.schemas import DELIVERED_CLAIM_ID, LINE_AMOUNTS, LINE_MEASURES
 from claimloom.sources.tables import Mark, Table
 from claimloom.sources.warehouse import Layer, Source, Warehouse, open_tables
@@ -36,6 +37,8 @@ CURRENT_HEADERS = "claims_header_current"
 CURRENT_LINES = "claims_lines_current"
 CURRENT_MART = "mart_payer_month_current"
 
+_LOAD_SIZE = "run_id string, row_count bigint"
+
 
 def merge_headers(table: Table, headers: DataFrame, mark: Mark | None = None) -> int:
     """Merge a load of header rows into the table of current headers. An older version never wins."""
@@ -66,6 +69,7 @@ class IncrementalMart:
     def __init__(self, layer: Layer, name: str = CURRENT_MART):
         self.mart = layer.table(name)
         self.ledger = layer.table(f"{name}_ledger")
+        self._header_loads = layer.table(f"{name}_header_loads")
 
     def apply(self, load: Mark, headers: DataFrame | None = None, lines: DataFrame | None = None) -> int:
         """Record a load and refresh the mart; return the ledger entries added. A repeated load is ignored."""
@@ -73,7 +77,20 @@ class IncrementalMart:
         self.refresh()
         return written
 
-    def record(self, load: Mark, headers: DataFrame | None = None, lines: DataFrame | None = None) -> int:
+    def catch_up(self, headers: DataFrame) -> None:
+        """Take in the loads of a header table that are new or have changed in size, and refresh the mart.
+
+        Only a claim's latest header counts, so it does no harm if a crash has a load taken in twice.
+        """
+        is_first = not self._header_loads.exists()
+        new = load_sizes(headers).items() - set(() if is_first else self._header_loads.read().collect())
+        if new or is_first:
+            self.record(None, headers.where(F.col("run_id").isin([load for load, _ in new])))
+            taken = ({"run_id": load, "row_count": size} for load, size in new)
+            self._header_loads.write(constant_table(headers.sparkSession, taken, _LOAD_SIZE), "append")
+        self.refresh()
+
+    def record(self, load: Mark | None, headers: DataFrame | None = None, lines: DataFrame | None = None) -> int:
         """Append a load's header versions and line totals to the ledger."""
         data, parts = ClaimsData({"claims_header": headers, "claims_lines": lines}), []
         if headers is not None:
@@ -114,11 +131,13 @@ class IncrementalMart:
         return self.mart.version().marks.get("ledger", [0])[0]
 
     def _moves(self, ledger: DataFrame, applied: int) -> DataFrame:
-        """For each claim with new entries: its old contribution, negated, and its new one."""
+        """For each claim with new entries: its old contribution, negated, and its new one.
+
+        The sieve lets a few other claims through as well, whose two contributions cancel.
+        """
         is_old = F.col("entry") <= applied
         if applied:
-            affected, _ = checkpoint_for_lookup(ledger.where(~is_old).select("claim_id"))
-            ledger = ledger.join(affected, "claim_id", "left_semi")
+            ledger = Sieve(ledger.where(~is_old).select("claim_id")).caught(ledger)
 
         def contribution(included: Column, sign: int) -> Column:
             return F.struct(
@@ -138,8 +157,9 @@ def apply_load(run: Run, batch: str = LATEST) -> None:
     if batch == ALL:
         raise ValueError("Loads are applied one at a time, so that none is counted twice")
     with run.logging_failure(Step("silver", "claims_lines", CURRENT_LINES, batch=batch)):
-        lines, batch = select_batch(bronze["claims_lines"], batch, "claims_lines")
-        headers = bronze["claims_header"].where(F.col("run_id") == batch)
+        tables = bronze["claims_header"], bronze["claims_lines"]
+        _, batch = select_batch(stack(tables), batch, "claims_header with claims_lines")
+        headers, lines = (rows.where(F.col("run_id") == batch) for rows in tables)
 
     def step(layer: str, target: str, store: Callable[[], int]) -> Step:
         return Step(layer, "bronze", target, lambda: Counts(None, store()), batch)

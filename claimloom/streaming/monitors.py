@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.measures import MONEY_TOTAL, money_totals
 from claimloom.operators.columns import stack
-from claimloom.operators.joins import checkpoint_for_lookup
+from claimloom.operators.latest import latest_rows, load_sizes
+from claimloom.operators.sieve import Sieve
 from claimloom.plans.incremental import CURRENT_MART, IncrementalMart
 from claimloom.plans.runs import Counts, Run, Step
+from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.tables import Mark
 from claimloom.sources.warehouse import Warehouse
@@ -21,24 +24,20 @@ from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 LATE_CLAIMS = "late_claims_by_week"
 SPEND_ALERTS = "member_spend_alerts"
 RUNNING_SPEND = "member_running_spend"
+CLAIM_MEMBERS = "claim_member_years"
 
 _MEMBER_YEAR = ("member_id", "service_year")
 
 
 def start_payer_month_mart(
-    lines: DataFrame,
-    headers: DataFrame,
-    warehouse: Warehouse,
-    header_load: str = "headers",
-    trigger: Trigger = AVAILABLE_NOW,
+    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Refresh the stored mart after each batch of lines. No line is too late, and a claim counts once.
 
-    ``headers`` is a stored table, taken in once under the name ``header_load``. Restart with further headers
-    under a new name to add or correct claims.
+    ``headers`` is a stored table. Every start takes in its new loads, which add claims or move them.
     """
     mart = IncrementalMart(warehouse.gold)
-    mart.record(Mark(header_load), headers=headers)
+    mart.catch_up(headers)
 
     def store(batch: DataFrame, run: Run) -> Counts:
         return Counts(None, mart.apply(run.mark, lines=batch))
@@ -93,6 +92,16 @@ def advance_spend(totals: DataFrame | None, payments: DataFrame, threshold: Deci
     )
 
 
+def _claim_members(headers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each claim's member and year, stored in claim order for lookups, and again only once the loads have changed."""
+    current = ClaimsData({"claims_header": headers}).claims("member_id", "service_from_date").dropna()
+    claims = current.select("claim_id", "member_id", F.year("service_from_date").alias("service_year"))
+    loads = hashlib.sha256(repr(sorted(load_sizes(headers).items(), key=repr)).encode()).hexdigest()
+    table = warehouse.silver.table(CLAIM_MEMBERS)
+    table.write(claims.sortWithinPartitions("claim_id"), mark=Mark(loads))
+    return table.read()
+
+
 def start_member_spend_alerts(
     lines: DataFrame,
     headers: DataFrame,
@@ -104,19 +113,24 @@ def start_member_spend_alerts(
 
     Loads must arrive whole and in order; ``headers`` is a stored table. Later reversals neither withdraw nor
     repeat an alert. Totals live in a table rather than in per-key state so that a batch is summed by load
-    before it is shuffled, and one member with very many lines is no burden on a single task.
+    before it is shuffled, and one member with very many lines is no burden on a single task. A batch picks out
+    just its own claims and totals, and appends the totals that it has changed.
     """
-    current = ClaimsData({"claims_header": headers}).claims("member_id", "service_from_date").dropna()
-    service_year = F.year("service_from_date").alias("service_year")
-    claims, _ = checkpoint_for_lookup(current.select("claim_id", "member_id", service_year))
+    claims = _claim_members(headers, warehouse)
     totals, alerts = warehouse.gold.table(RUNNING_SPEND), warehouse.gold.table(SPEND_ALERTS)
 
+    def opening_totals(payments: DataFrame) -> DataFrame | None:
+        if not totals.exists():
+            return None
+        return latest_rows(Sieve(payments.select(*_MEMBER_YEAR)).caught(totals.read()), _MEMBER_YEAR, ["batch"])
+
     def store(batch: DataFrame, run: Run) -> Counts:
-        paid = ClaimsData({"claims_lines": batch}).line_totals("line_paid", by=("ingestion_timestamp",))
-        loads = paid.join(claims, "claim_id").groupBy(*_MEMBER_YEAR, "ingestion_timestamp")
-        payments = loads.agg(*money_totals("line_paid"))
-        totals.write(advance_spend(totals.read() if totals.exists() else None, payments, threshold), mark=run.mark)
-        raised = totals.read().where(F.isnotnull("alert")).select(*_MEMBER_YEAR, "alert.*")
-        return Counts(None, alerts.write(raised, "append", mark=run.mark))
+        paid = checkpoint(ClaimsData({"claims_lines": batch}).line_totals("line_paid", by=("ingestion_timestamp",)))
+        named = paid.join(Sieve(paid.select("claim_id")).caught(claims), "claim_id")
+        payments = checkpoint(named.groupBy(*_MEMBER_YEAR, "ingestion_timestamp").agg(*money_totals("line_paid")))
+        advanced = advance_spend(opening_totals(payments), payments, threshold)
+        totals.write(advanced.withColumn("batch", F.lit(run.mark.number)), "append", mark=run.mark)
+        raised = totals.read().where((F.col("batch") == run.mark.number) & F.isnotnull("alert"))
+        return Counts(None, alerts.write(raised.select(*_MEMBER_YEAR, "alert.*"), "append", mark=run.mark))
 
     return start_batches(lines, warehouse, Step("gold", "stream", SPEND_ALERTS), store, trigger)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,26 @@ def assert_matches_definition(spark: SparkSession, query: Callable[..., DataFram
     assert_same_rows(query(spark, str(folder)).toArrow(), connect(folder), definition_of(query))
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` starts write to shuffles."""
+    context, rows = spark._jsc.sc(), 0
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark may already have forgotten a stage that it skipped.
+        with suppress(Py4JJavaError):
+            rows += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return rows
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all map output, as if every executor had been replaced."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def start_ahead(request: pytest.FixtureRequest, check: Callable[..., None], threads: int = 6) -> Iterator[dict]:
     """Run ``check`` for the parameters of every selected test that uses the calling fixture, several at a time.
 

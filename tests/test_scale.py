@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from claimloom import catalog
 from claimloom.model.star import GOLD_TABLES, StarSchema
+from claimloom.operators.graphs import dealt_shares
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.operators.latest import latest_rows, select_batch
+from claimloom.operators.sieve import Sieve
 from claimloom.plans import gold
+from claimloom.plans.incremental import IncrementalMart, merge_headers, merge_lines
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import gate
 from claimloom.reports import clinical, members, spend
 from claimloom.reports.operations import run_log_latest
 from claimloom.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from claimloom.sources.claims import JOIN_KEYS, ClaimsData
-from tests.comparison import assert_matches_definition
+from claimloom.sources.tables import Mark
+from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming import monitors
+from claimloom.streaming.batches import read_inbox
+from tests.comparison import assert_matches_definition, shuffled_rows
+from tests.samples import frame, header, line
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -108,6 +116,60 @@ def test_a_claim_with_a_third_of_the_lines_is_spread_over_tasks(spark, configure
     assert sum(per_task) == 30_000 and max(per_task) < 3_000
 
 
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    ends = "IF(id % 3 = 0, 0, id) AS source", "IF(id % 3 = 1, 0, id + 1) AS target"
+    dealt = dealt_shares(spark.range(30_001).toDF("node"), spark.range(30_000).selectExpr(*ends, "1 AS weight"), 2000)
+    per_task = [rows for _, rows in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_001 and max(per_task) < 1.5 * 60_001 / 20
+
+
+def claims_of(spark, table, number, ids):
+    """One row of a load for each of a range of claims, each with a member of its own."""
+    usual = frame(spark, table, [header("", number) if table == "claims_header" else line("", number=number)])
+    own_id = F.format_string("%06d", "id")
+    rows = usual.withColumn("id", F.explode(F.sequence(*map(F.lit, (ids.start, ids[-1], ids.step)))))
+    return rows.withColumns({"claim_id": own_id, "member_id": own_id}).select(*usual.columns)
+
+
+def stream_of(start):
+    def apply(warehouse, number, headers, lines):
+        if number == 1:
+            warehouse.bronze.table("claims_header").write(headers)
+        lines.write.parquet(f"{warehouse.root}/inbox/{number}")
+        arriving = read_inbox(warehouse.spark, f"{warehouse.root}/inbox", "claims_lines")
+        start(arriving, warehouse.bronze["claims_header"], warehouse).awaitTermination()
+
+    return apply
+
+
+INCREMENTS = {
+    "headers": lambda warehouse, number, headers, lines: merge_headers(warehouse.silver.table("current"), headers),
+    "lines": lambda warehouse, number, headers, lines: merge_lines(warehouse.silver.table("current"), lines),
+    "mart": lambda warehouse, number, *rows: IncrementalMart(warehouse.gold).apply(Mark("loads", number), *rows),
+    "streamed mart": stream_of(monitors.start_payer_month_mart),
+    "alerts": stream_of(monitors.start_member_spend_alerts),
+}
+
+
+@pytest.mark.parametrize("job", INCREMENTS)
+def test_a_small_load_shuffles_no_more_against_ten_times_the_history(spark, tmp_path, job):
+    def cost(history):
+        def apply(number, ids):
+            rows = (claims_of(spark, table, number, ids) for table in ("claims_header", "claims_lines"))
+            INCREMENTS[job](Warehouse(spark, str(tmp_path / str(history))), number, *rows)
+
+        apply(1, range(history))
+        return shuffled_rows(spark, lambda: apply(2, range(0, history, history // 50)))
+
+    assert 50 <= cost(20_000) <= 1.1 * cost(2000) < 2000
+
+
+def test_the_span_of_a_sieve_reaches_the_scan(spark, data):
+    sieve = Sieve(spark.range(3, 6).selectExpr("concat('C', id) AS claim_id"))
+    assert "LessThanOrEqual(claim" in plan_of(sieve.caught(data.table("claims_lines")))
+
+
 @pytest.mark.parametrize("query", SALTED)
 def test_salted_queries_return_their_definition(spark, configure, skewed_dir, query):
     configure({"spark.sql.files.maxPartitionBytes": "40k"})
