@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import utc_instant
+from claimloom.operators.columns import stack, stack_labelled
 from claimloom.plans.runs import Counts, Run, Step
+from claimloom.session import checkpoint
 from claimloom.sources.files import Folder
 from claimloom.sources.schemas import landed_schema
 from claimloom.sources.warehouse import Warehouse
@@ -36,9 +38,14 @@ def event_time() -> Column:
     return utc_instant(F.col("ingestion_timestamp"))
 
 
+def checkpoint_folder(warehouse: Warehouse, stream: str) -> Folder:
+    """Where Spark keeps a stream's progress and state."""
+    return Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{stream}")
+
+
 def fixed_at_first_start(warehouse: Warehouse, stream: str, name: str, value: object) -> object:
     """A setting that a stream's state depends on: stored with its checkpoint once, then always read back."""
-    folder = Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{stream}")
+    folder = checkpoint_folder(warehouse, stream)
     if not folder.has(f"{name}.json"):
         folder.publish_text(f"{name}.json", [json.dumps(value)])
     return json.loads(folder.read_text(f"{name}.json"))
@@ -67,4 +74,45 @@ def start_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{step.target}").start()
+    return writer.option("checkpointLocation", checkpoint_folder(warehouse, step.target).path).start()
+
+
+def _late_until(progress: Folder, batch: int) -> Column:
+    """The event time up to which Spark drops rows in a batch: the watermark that it logged for the batch before."""
+
+    def logged(number: int) -> dict:
+        return json.loads(progress.read_text(f"offsets/{number}").splitlines()[1])
+
+    # Sessions that allow only one stateful operator use the batch's own watermark instead.
+    lags = progress.spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple").lower() == "true"
+    return F.timestamp_millis(F.lit(logged(max(batch - lags, 0))["batchWatermarkMs"]))
+
+
+def start_with_quarantine(
+    results: DataFrame,
+    inputs: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    target: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Append the ``results`` of a watermarked stream to the silver table ``target``, and lose none of its ``inputs``.
+
+    Spark silently drops rows that arrive behind the watermark. So the inputs also travel beside the results,
+    unshuffled. The late ones are appended to ``<target>_late`` with their ``table_name``, and logged as rejected.
+    """
+    arrivals = stack_labelled(inputs, "table_name").select(F.struct("*").alias("arrival"), event_time().alias("time"))
+    is_result, progress, silver = F.isnotnull("result"), checkpoint_folder(warehouse, target), warehouse.silver
+
+    def store(batch: DataFrame, run: Run) -> Counts:
+        is_late, seen = F.col("time") <= _late_until(progress, run.mark.number), Observation()
+        counted = batch.observe(seen, F.count_if(~is_result).alias("read"), F.count_if(is_late).alias("late"))
+        kept = checkpoint(counted.where(is_result | is_late))
+        if seen.get["late"]:
+            late = kept.where(is_late).select("arrival.*")
+            silver.table(f"{target}_late").write(late, "append", mark=run.mark)
+        written = silver.table(target).write(kept.where(is_result).select("result.*"), "append", mark=run.mark)
+        return Counts(seen.get["read"], written, seen.get["late"])
+
+    both = stack([results.select(F.struct("*").alias("result")), arrivals])
+    return start_batches(both, warehouse, Step("silver", "stream", target), store, trigger, output_mode)

@@ -12,7 +12,7 @@ from claimloom.plans.runs import Counts, Run, Step
 from claimloom.plans.silver import store_gated
 from claimloom.sources.schemas import LINE_AMOUNTS
 from claimloom.sources.warehouse import Layer, Warehouse
-from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, start_batches
+from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, start_batches, start_with_quarantine
 
 DISTINCT_LINES = "claims_lines_distinct"
 
@@ -65,9 +65,11 @@ def start_line_dedup(
 ) -> StreamingQuery:
     """Append each distinct line once to silver. A line resent in another load differs in its load, and stays.
 
-    Lines must arrive in ingestion order, give or take ``lateness``; older loads are forgotten. The state is
-    an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a row to one task: copies
-    are combined where they are read, and a row is new if the first batch to see it is also the latest.
+    Loads older than the newest by more than ``lateness`` are forgotten. A line that still arrives for one cannot
+    be told from a retry, and goes to the quarantine ``claims_lines_distinct_late``.
+
+    The state is an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a row to one task:
+    copies are combined where they are read, and a row is new if the first batch to see it is also the latest.
     """
     batch_time = F.current_timestamp()
     sightings = (
@@ -76,9 +78,5 @@ def start_line_dedup(
         .groupBy(*lines.columns, "_event_time")
         .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
     )
-
-    def store(batch: DataFrame, run: Run) -> Counts:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*lines.columns)
-        return Counts(None, warehouse.silver.table(DISTINCT_LINES).write(new, "append", mark=run.mark))
-
-    return start_batches(sightings, warehouse, Step("silver", "stream", DISTINCT_LINES), store, trigger, "update")
+    new = sightings.where(F.col("_first_seen") == F.col("_last_seen")).select(*lines.columns)
+    return start_with_quarantine(new, {"claims_lines": lines}, warehouse, DISTINCT_LINES, trigger, "update")

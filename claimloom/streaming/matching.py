@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.partitioning import hot_keys, salt_count
-from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, fixed_at_first_start, start_batches
+from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, fixed_at_first_start, start_with_quarantine
 
 MATCHED_LINES = "claims_lines_matched"
 MATCH_COLUMNS = (
@@ -28,11 +27,15 @@ MATCH_COLUMNS = (
 
 
 class HotClaims(NamedTuple):
-    """Claim ids with so many lines, or so many header rows, that each is spread over ``ways`` state partitions."""
+    """Claim ids known to have so many lines, or header rows, that each is spread over ``ways`` state partitions.
+
+    Any other claim may yet turn hot, so its lines are spread ``usual_ways``, at the price of as many header copies.
+    """
 
     lines: Sequence[str] = ()
     headers: Sequence[str] = ()
     ways: int = 16
+    usual_ways: int = 4
 
 
 def find_hot_claims(history: ClaimsData) -> HotClaims:
@@ -42,14 +45,14 @@ def find_hot_claims(history: ClaimsData) -> HotClaims:
 
 
 def _salted(rows: DataFrame, hot: HotClaims, side: str) -> DataFrame:
-    """A row of a claim that is hot on its own side picks one salt; one hot on the other side takes them all."""
-    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.ways)).cast("int")
+    """A row picks one of the salts of its own side, and takes all those of the other."""
 
-    def salts(hot_side: str) -> Column:
-        choices = F.array(spread) if hot_side == side else F.sequence(F.lit(0), F.lit(hot.ways - 1))
-        return F.when(F.col("claim_id").isin(list(getattr(hot, hot_side))), choices).otherwise(F.array(F.lit(0)))
+    def salts(salted_side: str, usual_ways: int) -> Column:
+        ways = F.when(F.col("claim_id").isin(list(getattr(hot, salted_side))), hot.ways).otherwise(usual_ways)
+        own = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways).cast("int")
+        return F.array(own) if salted_side == side else F.sequence(F.lit(0), ways - 1)
 
-    choices = rows.withColumns({"line_salt": salts("lines"), "header_salt": salts("headers")})
+    choices = rows.withColumns({"line_salt": salts("lines", hot.usual_ways), "header_salt": salts("headers", 1)})
     return choices.withColumn("line_salt", F.explode("line_salt")).withColumn("header_salt", F.explode("header_salt"))
 
 
@@ -65,11 +68,13 @@ def start_header_line_match(
     """Append each line with each header row of its claim that landed at most ``max_gap_days`` from it.
 
     Each stream must arrive in ingestion order, give or take ``lateness``, but either may run ahead of the
-    other. A row is forgotten once both have moved past the last moment at which it could match. Streams have
-    no adaptive skew handling, so ``hot`` claims are salted; the list is fixed when the stream first starts.
+    other. A row is forgotten once both have moved past the last moment at which it could match, and one that
+    arrives behind both goes to the quarantine ``claims_lines_matched_late``. Streams have no adaptive skew
+    handling, so all claims are salted as ``hot`` says, which is fixed when the stream first starts.
     """
     hot = HotClaims(*fixed_at_first_start(warehouse, MATCHED_LINES, "hot_claims", hot))
-    data = ClaimsData({"claims_lines": lines, "claims_header": headers})
+    inputs = {"claims_lines": lines, "claims_header": headers}
+    data = ClaimsData(inputs)
 
     def side(table: str, name: str, *columns: str) -> DataFrame:
         times = (F.col("ingestion_timestamp").alias(f"{name}_ingested"), event_time().alias(f"{name}_time"))
@@ -86,9 +91,5 @@ def start_header_line_match(
         side("claims_header", "header", "member_id", "payer_type"),
         [*same_key, within(max_gap_days + 1, "time"), within(max_gap_days, "ingested")],
     )
-
-    def store(batch: DataFrame, run: Run) -> Counts:
-        return Counts(None, warehouse.silver.table(MATCHED_LINES).write(batch, "append", mark=run.mark))
-
-    stream = matches.select("line.claim_id", *MATCH_COLUMNS[1:])
-    return start_batches(stream, warehouse, Step("silver", "stream", MATCHED_LINES), store, trigger)
+    results = matches.select("line.claim_id", *MATCH_COLUMNS[1:])
+    return start_with_quarantine(results, inputs, warehouse, MATCHED_LINES, trigger)

@@ -14,7 +14,7 @@ from claimloom.plans.incremental import CURRENT_MART
 from claimloom.plans.runs import Run
 from claimloom.sources.claims import ClaimsData
 from claimloom.streaming import ingest, matching, monitors
-from claimloom.streaming.batches import read_inbox
+from claimloom.streaming.batches import checkpoint_folder, read_inbox
 from tests.comparison import rows_of
 from tests.samples import frame, frames, header, line, load, write_tables
 
@@ -83,10 +83,44 @@ def test_lines_match_headers_within_the_gap_either_way(warehouse, replay, hot):
     def start(line_stream, header_stream):
         return matching.start_header_line_match(line_stream, header_stream, warehouse, hot=hot)
 
-    assert replay(start, claims_lines=lines, claims_header=headers) == 2
+    # Only the last line is left in the state, and the last header once for each salt.
+    assert replay(start, claims_lines=lines, claims_header=headers) == 1 + hot.usual_ways
     assert rows_of(warehouse.silver[matching.MATCHED_LINES], "claim_id", "line_paid") == [("A", 1)] * 2 + [("B", 3)] * 2
 
 
+def logged_totals(warehouse):
+    return tuple(warehouse.run_log.read().groupBy().sum("rows_written", "rows_rejected").first())
+
+
+def test_lines_of_a_forgotten_load_are_quarantined_and_counted(warehouse, replay):
+    newest = load(5)["ingestion_timestamp"]
+    around_the_limit = [line(str(late), ingestion_timestamp=newest - timedelta(1, 0, late)) for late in (-1, 0, 1)]
+    deliveries = [[line("A")], [line("B", number=5)], [line("C", number=2), *around_the_limit]]
+    replay(lambda lines: ingest.start_line_dedup(lines, warehouse), claims_lines=deliveries)
+    assert rows_of(warehouse.silver[ingest.DISTINCT_LINES], "claim_id") == [("-1",), ("A",), ("B",)]
+    assert rows_of(warehouse.silver[f"{ingest.DISTINCT_LINES}_late"], "claim_id") == [("0",), ("1",), ("C",)]
+    assert logged_totals(warehouse) == (3, 3)
+    assert rows_of(warehouse.run_log.read().where("rows_rejected > 0"), "rows_read") == [(4,)]
+
+
+def test_rows_behind_both_streams_are_quarantined_and_counted(warehouse, replay):
+    lines = [[line("A", number=9)], [line("B", number=9)], [line("old", number=2), line("C", number=9)]]
+    headers = [[header("A", 9)], [header("C", 9)], [header("old", 2)]]
+    replay(lambda *both: matching.start_header_line_match(*both, warehouse), claims_lines=lines, claims_header=headers)
+    late = rows_of(warehouse.silver[f"{matching.MATCHED_LINES}_late"], "table_name", "claim_id")
+    assert late == [("claims_header", "old"), ("claims_lines", "old")] and logged_totals(warehouse) == (2, 2)
+
+
+def test_a_claim_that_turns_hot_after_the_start_is_spread_over_state_partitions(spark, configure, warehouse, replay):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    lines = [[line("A")], [line("A", service_line_number=str(number)) for number in range(2, 2001)]]
+    headers = [[header("A")], [header("B")]]
+    replay(lambda *both: matching.start_header_line_match(*both, warehouse), claims_lines=lines, claims_header=headers)
+    state = spark.read.load(checkpoint_folder(warehouse, matching.MATCHED_LINES).path, "statestore", joinSide="left")
+    per_task = [rows for _, rows in state.groupBy("partition_id").count().collect()]
+    assert sum(per_task) == warehouse.silver[matching.MATCHED_LINES].count() == 2000 and max(per_task) < 1100
+
+
 def test_hot_claims_are_found_per_side(spark):
     lines = [line("A"), line(" A"), line("B"), line(None), line("")] * 600
     history = {"claims_lines": lines, "claims_header": [header("B")] * 1000}
