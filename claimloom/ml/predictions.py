@@ -102,7 +102,7 @@ def denial_prediction(spark: SparkSession, source: Source, training_year: int =
         *indicators(F.col("reason"), ("UNKNOWN_MEMBER", "NOT_ELIGIBLE", "OTHER_PAYER")),
     ]
     model = RatingSpec("binomial", features, {"procedure_code": 1.5, "rendering_npi": 5}).fit(training, F.col("denied"))
-    probability = F.least("prediction", F.lit(1.0)).alias("denial_probability")
+    probability = F.col("prediction").alias("denial_probability")
     return model.transform(scoring).select("claim_id", "service_line_number", "denied", probability)
 
 

@@ -38,8 +38,8 @@ class RatingSpec:
 
     ``features`` are numeric or boolean expressions; null counts as 0. ``factors`` maps each column with many
     values to the weight of the prior that it has no effect, and is applied in order. Adjustments are added
-    under the gaussian family and multiplied under the binomial. ``ridge`` is relative to the label's spread.
-    ``fallback`` is predicted if there is nothing to learn from.
+    under the gaussian family; under the binomial they multiply the odds, so a probability stays one. ``ridge`` is
+    relative to the label's spread. ``fallback`` is predicted if there is nothing to learn from.
     """
 
     family: Literal["gaussian", "binomial"]
@@ -57,14 +57,17 @@ class RatingSpec:
         """A prediction, or the sum of ``count`` of them, under the joined ``adjustment``."""
         if self.family == "gaussian":
             return prediction + F.coalesce("adjustment", F.lit(0.0)) * count
-        return prediction * F.coalesce("adjustment", F.lit(1.0))
+        raised = prediction * F.coalesce("adjustment", F.lit(1.0))
+        return count * raised / (count - prediction + raised)
 
     def adjustment(self, prior: float) -> Column:
         """The shrunken gap between what a factor value's rows showed and what was expected of them."""
-        observed, expected = F.sum("observed"), F.sum("expected")
+        observed, expected, rows = F.sum("observed"), F.sum("expected"), F.sum("rows")
         if self.family == "gaussian":
-            return (observed - expected) / (F.sum("rows") + prior)
-        return (observed + prior) / (expected + prior)
+            return (observed - expected) / (rows + prior)
+        # The prior is as many further rows as are expected to hold that many events.
+        expected_odds = F.try_divide(expected, rows - expected)
+        return (observed + prior) / ((rows - observed) * expected_odds + prior)
 
     def fit(self, rows: DataFrame, label: Column) -> RatingModel:
         """Learn to predict ``label``, which must not be null, from the features and factors of ``rows``."""

@@ -1,16 +1,19 @@
-"""When claims get paid, what is still owed, and what may have been paid twice."""
+"""Who pays a claim and when, what is still owed, what was denied at first, and what may have been paid twice."""
 
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import REPORTING_HORIZON, month_index, year_month
 from claimloom.functions.measures import MONEY_TOTAL, money_total, money_totals, ratio
-from claimloom.functions.rules import known_payer
+from claimloom.functions.rules import is_billed, known_payer
 from claimloom.operators.joins import lookup
+from claimloom.operators.latest import latest_rows
+from claimloom.operators.ordered import running_totals
 from claimloom.session import checkpoint
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Source
@@ -38,18 +41,18 @@ def payment_lag_triangle(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _development(data: ClaimsData, valuation: date, max_lag: int) -> DataFrame:
+def _development(data: ClaimsData, valuation: date) -> DataFrame:
     """What each payer had paid for each service month at every ``age`` reached, and one month ``before`` that."""
-    paid = data.claim_lines(
-        ("line_paid", "paid_date"), ("payer_type", "service_from_date"), where=F.col("paid_date") <= valuation
-    )
-    lag = F.least(F.greatest(month_index("paid_date") - month_index("service_from_date"), F.lit(0)), F.lit(max_lag))
+    paid_on = F.coalesce("paid_date", F.col("ingestion_timestamp").cast("date"))
+    line_columns = ("line_paid", "paid_date", "ingestion_timestamp")
+    paid = data.claim_lines(line_columns, ("payer_type", "service_from_date"), where=paid_on <= valuation)
+    lag = F.greatest(month_index(paid_on) - month_index("service_from_date"), F.lit(0))
     month = F.trunc("service_from_date", "month")
     cells = (
         paid.where(F.col("service_from_date") <= valuation)
         .groupBy(known_payer().alias("payer_type"), month.alias("month"), lag.alias("lag"))
         .agg(*money_totals("line_paid"))
-        .withColumn("months_developed", F.least(month_index(F.lit(valuation)) - month_index("month"), F.lit(max_lag)))
+        .withColumn("months_developed", month_index(F.lit(valuation)) - month_index("month"))
     )
     return (
         cells.withColumn("age", F.explode(F.sequence("lag", "months_developed")))
@@ -61,16 +64,15 @@ def _development(data: ClaimsData, valuation: date, max_lag: int) -> DataFrame:
     )
 
 
-def unpaid_claim_reserves(
-    spark: SparkSession, source: Source, valuation: date = REPORTING_HORIZON, max_lag: int = 24
-) -> DataFrame:
+def unpaid_claim_reserves(spark: SparkSession, source: Source, valuation: date = REPORTING_HORIZON) -> DataFrame:
     """What each payer still owes for each service month as of a month's end, by the chain-ladder method.
 
     Months that have reached an age show by what factor payments grow at that age. A younger month is expected
-    to grow by the product of the factors ahead of it. Payments after ``max_lag`` months count as made at that
-    age, and payments dated before the service month as made in it. Unknown payers form one group.
+    to grow by the product of the factors ahead of it, over every age observed. A payment without a readable date
+    counts as made on the day it landed, and one dated before the service month as made in it. Unknown payers form
+    one group.
     """
-    triangle = checkpoint(_development(ClaimsData.open(spark, source), valuation, max_lag))
+    triangle = checkpoint(_development(ClaimsData.open(spark, source), valuation))
     after, before = F.sum("paid_to_date"), F.sum("before")
     factors = triangle.groupBy("payer_type", "age").agg(
         F.when((after > 0) & (before > 0), ratio(after, before)).alias("factor")
@@ -97,7 +99,7 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     data, visit = ClaimsData.open(spark, source), ("member_id", "rendering_npi", "service_from_date")
     service = [*visit, "procedure_code"]
     paid = data.line_totals("line_paid", by=("procedure_code",)).where(F.col("line_paid") > 0).drop("line_count")
-    services = checkpoint(lookup(paid.dropna(), data.claims(*visit).dropna(), "claim_id", "inner"))
+    services = checkpoint(paid.dropna().join(data.claims(*visit).dropna(), "claim_id"))
     repeated = (
         services.groupBy(*service)
         .agg(F.min("claim_id").alias("first_claim_id"), F.count("*").alias("claims"))
@@ -105,3 +107,79 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     )
     further = lookup(services, repeated, service, "inner").where(F.col("claim_id") != F.col("first_claim_id"))
     return further.select("claim_id", *service, "first_claim_id", "claims", "line_paid")
+
+
+def claim_adjudication(
+    spark: SparkSession,
+    source: Source,
+    deductible: Decimal = Decimal(500),
+    coinsurance: Decimal = Decimal("0.20"),
+    out_of_pocket_limit: Decimal = Decimal(3000),
+) -> DataFrame:
+    """Each claim's allowed amount, split between member and plan by deductible, coinsurance and a yearly limit.
+
+    A member's claims with one payer apply in the order of their service dates, and each year starts afresh. The
+    member's share follows from the running total alone, so a reversal refunds. Eligibility is not checked.
+    """
+    claims = ClaimsData.open(spark, source).claims_with_totals(
+        ("member_id", "payer_type", "service_from_date"), ("line_allowed", "line_paid"), "inner"
+    )
+    dated = claims.dropna(subset=["member_id", "service_from_date"]).withColumn("year", F.year("service_from_date"))
+    account, order = ["member_id", "payer_type", "year"], ["service_from_date", "claim_id"]
+    allowed, to_date = F.col("line_allowed"), F.col("running_allowed").cast(MONEY_TOTAL)
+
+    def member_share(total: Column) -> Column:
+        share = F.least(total, F.lit(deductible)) + F.round(F.greatest(total - deductible, F.lit(0)) * coinsurance, 2)
+        return F.least(F.greatest(share, F.lit(0)), F.lit(out_of_pocket_limit))
+
+    cost_share = member_share(to_date) - member_share(to_date - allowed)
+    amounts = {
+        "allowed_amount": allowed,
+        "allowed_to_date": to_date,
+        "member_share_to_date": member_share(to_date),
+        "member_cost_share": cost_share,
+        "plan_paid": allowed - cost_share,
+        "actual_paid": F.col("line_paid"),
+    }
+    return running_totals(dated, account, order, allowed=allowed).select(
+        "claim_id",
+        "member_id",
+        "payer_type",
+        F.col("year").alias("benefit_year"),
+        *(amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()),
+    )
+
+
+def denial_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """By payer and month of denial: how many denied lines later loads overturned, how soon, and for how much.
+
+    A service line has one version per load, its best-paid row. It is denied by its first version that pays nothing,
+    and overturned if its last one pays. Versions are only aggregated, so a line may be resent any number of times.
+    """
+    data, service_line = ClaimsData.open(spark, source), ["claim_id", "service_line_number"]
+    columns = ("service_line_number", "line_charge", "line_paid", "ingestion_timestamp")
+    billed = data.lines(*columns, where=is_billed() & F.isnotnull("service_line_number"))
+    versions = checkpoint(latest_rows(billed, [*service_line, "ingestion_timestamp"], ["line_paid", "line_charge"]))
+    histories = versions.groupBy(*service_line).agg(
+        F.expr("min(ingestion_timestamp) FILTER (WHERE line_paid = 0) AS denied_at"),
+        F.expr("min_by(line_charge, ingestion_timestamp) FILTER (WHERE line_paid = 0) AS denied_charge"),
+        F.expr("max_by(line_paid, ingestion_timestamp) AS last_paid"),
+    )
+    denials = histories.dropna(subset="denied_at")
+    followed = lookup(versions, denials, service_line, "inner").groupBy(*denials.columns)
+    outcomes = followed.agg(
+        F.expr("min(ingestion_timestamp) FILTER (WHERE line_paid > 0 AND ingestion_timestamp > denied_at) AS paid_at")
+    )
+    overturned, month = F.col("last_paid") > 0, year_month(F.col("denied_at").cast("date")).alias("denial_month")
+    return (
+        lookup(outcomes, data.claims("payer_type"), "claim_id", "inner")
+        .groupBy("payer_type", month)
+        .agg(
+            F.count("*").alias("denied_lines"),
+            *money_totals("denied_charge"),
+            F.count_if(overturned).alias("overturned_lines"),
+            money_total(F.when(overturned, F.col("last_paid"))).alias("recovered_paid"),
+            F.avg(overturned.cast("int")).alias("overturn_rate"),
+            F.avg(F.when(overturned, F.datediff("paid_at", "denied_at"))).alias("mean_days_to_overturn"),
+        )
+    )

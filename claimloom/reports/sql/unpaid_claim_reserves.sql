@@ -2,11 +2,12 @@ WITH payments AS (
     SELECT
         payer_list.payer_type,
         strftime(service_from_date, '%Y-%m') AS service_month,
-        least(date_diff('month', service_from_date, DATE '2025-12-31'), 24) AS months_developed,
-        least(date_diff('month', service_from_date, paid_date), 24) AS lag,
+        date_diff('month', service_from_date, DATE '2025-12-31') AS months_developed,
+        coalesce(paid_date, CAST(lines.ingestion_timestamp AS DATE)) AS paid_on,
+        date_diff('month', service_from_date, paid_on) AS lag,
         line_paid
     FROM lines JOIN claims USING (claim_id) LEFT JOIN payer_list USING (payer_type)
-    WHERE paid_date <= DATE '2025-12-31' AND service_from_date <= DATE '2025-12-31'
+    WHERE paid_on <= DATE '2025-12-31' AND service_from_date <= DATE '2025-12-31'
 ),
 ages AS (
     SELECT

@@ -86,7 +86,7 @@ def test_denial_probabilities_rank_well_and_are_calibrated(spark, folder):
     area_under_curve = (ranks[lines.denied].mean() - (denied + 1) / 2) / (len(lines) - denied)
     assert area_under_curve >= 0.65
     assert abs(lines.denial_probability.mean() - lines.denied.mean()) <= 0.03
-    assert lines.denial_probability.between(0, 1).all()
+    assert lines.denial_probability.between(0, 1, inclusive="neither").all()
 
 
 def test_risk_scores_rank_held_out_members(spark, folder):

@@ -1,44 +1,23 @@
-"""Results stay exact when shuffle output is lost mid-stage, as it is with a lost executor."""
+"""Results stay exact when shuffle output is lost after part of it was read, as it is with a lost executor."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import islice
 
+import pyarrow as pa
 import pytest
 
+from claimloom.definitions import definition_of
+from claimloom.reports.payments import claim_adjudication
 from claimloom.reports.spend import payer_allowed_reprice
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_same_rows, connect, lose_shuffle_output, shuffled_rows
 
-PARTITIONS = 48
 
-
-@contextmanager
-def losing_shuffle_output(spark) -> Iterator[None]:
-    """Make Spark forget all map output once per stage, when some of its tasks are done and others still wait."""
-    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
-    done, struck = threading.Event(), set()
-
-    def strike() -> None:
-        while not done.wait(0.005):
-            for stage in filter(None, map(tracker.getStageInfo, set(tracker.getActiveStageIds()) - struck)):
-                if stage.numTasks == PARTITIONS and stage.numCompletedTasks:
-                    struck.add(stage.stageId)
-                    outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
-
-    saboteur = threading.Thread(target=strike)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-    if not any(tracker.getStageInfo(stage).currentAttemptId for stage in struck):
-        pytest.skip("Every stage had started all its tasks before output was lost")
-
-
-def test_a_salted_join_is_exact_after_recomputation(spark, configure, as_if_large, skewed_dir):
-    configure({"spark.sql.shuffle.partitions": str(PARTITIONS), "spark.sql.files.maxPartitionBytes": "40k"})
-    with losing_shuffle_output(spark):
-        assert_matches_definition(spark, payer_allowed_reprice, skewed_dir)
+@pytest.mark.parametrize("query", [payer_allowed_reprice, claim_adjudication])
+def test_salted_joins_and_running_totals_survive_recomputation(spark, configure, as_if_large, skewed_dir, query):
+    configure({"spark.sql.shuffle.partitions": "48", "spark.sql.files.maxPartitionBytes": "40k"})
+    partition_by_partition = query(spark, skewed_dir).toLocalIterator()
+    rows = list(islice(partition_by_partition, 1000))
+    lose_shuffle_output(spark)
+    assert shuffled_rows(spark, lambda: rows.extend(partition_by_partition)) >= len(rows)
+    assert_same_rows(pa.Table.from_pylist([row.asDict() for row in rows]), connect(skewed_dir), definition_of(query))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from claimloom.definitions import over_clean_views
 from claimloom.plans.gold import build_gold
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import run_silver
@@ -14,7 +16,7 @@ from claimloom.reports import clinical, members, payments, providers, rankings,
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import ELIGIBILITY_DATES
 from claimloom.sources.warehouse import Layer
-from tests.comparison import rows_of
+from tests.comparison import connect, rows_of
 from tests.samples import header, line, load, one_claim, write_tables
 
 
@@ -73,6 +75,64 @@ def test_reserves_follow_the_growth_of_older_months(spark, tables):
     ]
 
 
+def test_reserves_count_undated_payments_and_ages_beyond_two_years(spark, tables):
+    folder = tables(
+        claims_header=[header("old", service_from_date="2022-01-05"), header("young", service_from_date="2023-01-05")],
+        claims_lines=[
+            line("old", "100", paid_date="2022-01-20"),
+            line("old", "50", paid_date="unknown"),
+            line("young", "10", paid_date="2023-01-20"),
+        ],
+    )
+    reserves = payments.unpaid_claim_reserves(spark, folder, valuation=date(2025, 3, 31))
+    assert rows_of(reserves, "months_developed", "paid_to_date", "reserve") == [(26, 10, 5.0), (38, 150, 0.0)]
+
+
+@pytest.mark.parametrize("day", [date(2024, 12, 31), date(2025, 3, 31), date(2025, 6, 30)])
+def test_reserves_come_within_a_fifth_of_what_was_paid_later(spark, sample_root, day):
+    folder = str(sample_root / "sf0.1")
+    paid_later = f"""SELECT sum(line_paid) FROM lines JOIN claims USING (claim_id)
+        WHERE service_from_date <= '{day}' AND coalesce(paid_date, lines.ingestion_timestamp::DATE) > '{day}'"""
+    [(owed,)] = connect(folder).sql(over_clean_views(paid_later)).fetchall()
+    [(reserved,)] = payments.unpaid_claim_reserves(spark, folder, day).groupBy().sum("reserve").collect()
+    assert reserved == pytest.approx(float(owed), rel=0.2)
+
+
+def test_a_member_pays_the_deductible_then_a_fifth_up_to_the_limit(spark, tables):
+    allowed = {"A": "400", "B": "200.03", "C": "20000", "D": "-20000", "E": "-1000"}
+    folder = tables(
+        claims_header=[*map(header, allowed), header("F", service_from_date="2026-01-01")],
+        claims_lines=[*(line(*claim) for claim in allowed.items()), line("F", "70")],
+    )
+    shares = [claim.member_cost_share for claim in sorted(payments.claim_adjudication(spark, folder).collect())]
+    assert shares == list(map(Decimal, ["400", "120.01", "2479.99", "-2479.99", "-520.01", "70"]))
+
+
+def test_a_denial_is_overturned_only_if_the_last_version_pays(spark, tables):
+    versions = {"won": ["5", "0", "0", "7", "9"], "lost again": [None, "0", "3", "0"], "never denied": ["4"]}
+    folder = tables(
+        claims_header=list(map(header, versions)),
+        claims_lines=[line(claim, paid, n) for claim in versions for n, paid in enumerate(versions[claim], 1)],
+    )
+    assert rows_of(payments.denial_recovery(spark, folder)) == [("Medicaid", "2025-02", 2, 200, 1, 9, 0.5, 59.0)]
+
+
+def test_the_profile_of_a_column_in_each_load(spark, tables):
+    codes = {1: [None, " ", " P1", "P" * 300], 2: ["P1"]}
+    folder = tables(claims_lines=[line("A", number=n, procedure_code=code) for n in codes for code in codes[n]])
+    profile = feeds.dq_column_profile(spark, folder).where("column_name = 'procedure_code'")
+    assert rows_of(profile.drop("table_name", "column_name")) == [
+        ("load-1", 2, 1, 1, 300, 4, 0.5, 0.0),
+        ("load-2", 0, 0, 0, 2, 1, 0.0, 0.5),
+    ]
+
+
+def test_only_a_changed_value_is_a_correction(spark, tables):
+    resent = [header("A", 2, payer_type="Medicare"), header("B", 2, payer_type=" Medicaid"), header("C", 2)]
+    corrections = feeds.dq_header_corrections(spark, tables(claims_header=[header("A"), header("B"), *resent * 2]))
+    assert rows_of(corrections.where("changed_claims > 0")) == [("load-2", "payer_type", 2, 1)]
+
+
 def test_a_reversed_payment_is_no_duplicate(spark, tables):
     paid = [("C1", "10"), ("C2", "10"), ("C3", "10"), ("C3", "-10")]
     folder = tables(
