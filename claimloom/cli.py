@@ -14,13 +14,14 @@ from claimloom import catalog
 from claimloom.errors import InputError, MissingTableError
 from claimloom.functions.dates import REPORTING_HORIZON
 from claimloom.operators.latest import ALL, LATEST
-from claimloom.plans.bronze import BRONZE_TABLES, landing_receipt, run_bronze
+from claimloom.plans.bronze import LANDING_MODES, landing_receipt, run_bronze
 from claimloom.plans.export import export_control_totals, export_gold
 from claimloom.plans.gold import run_gold
 from claimloom.plans.incremental import apply_load
+from claimloom.plans.publish import publish_gold, published_totals
 from claimloom.plans.runs import Run
 from claimloom.plans.silver import backfill, run_silver
-from claimloom.plans.workflow import run_all
+from claimloom.plans.workflow import run_all, run_membership_feed
 from claimloom.quality.report import failed_checks, publish_report
 from claimloom.reports.operations import latest_steps, step_health
 from claimloom.session import build_session
@@ -36,7 +37,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 class ValidationFailed(Exception):
-    """The warehouse has lost or gained money, or lacks a table."""
+    """The warehouse has lost or gained rows or money, or lacks a table."""
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
@@ -52,14 +53,24 @@ def _steps(run: Run) -> DataFrame:
 
 def _all_layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run bronze, silver and gold over a folder of CSV files."""
-    return run_all(_run(spark, options), options.source, options.mode, options.wipe, options.horizon)
+    run = _run(spark, options)
+    return run_all(run, options.source, options.mode, options.wipe, options.horizon, options.splittable)
 
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land a folder of CSV files."""
     run = _run(spark, options)
-    tables = run_bronze(run, options.source, options.mode, options.tables, options.partition_by, options.count_rows)
-    return landing_receipt(run, options.tables) if options.receipt else tables
+    tables = run_bronze(
+        run, options.source, options.mode, options.tables, options.partition_by, options.count_rows, options.splittable
+    )
+    return landing_receipt(run, [row.table_name for row in tables.collect()]) if options.receipt else tables
+
+
+def _membership(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take delivered members, member months and payers through all layers, without touching the claims."""
+    run = _run(spark, options)
+    run_membership_feed(run, options.source, options.mode, options.horizon)
+    return _steps(run)
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,6 +99,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _steps(run)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the current gold tables in a database of Spark's catalog, and show what readers see there."""
+    publish_gold(Warehouse(spark, options.warehouse), options.database)
+    return published_totals(spark, options.database)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export the gold tables as CSV and show control totals."""
     run = _run(spark, options)
@@ -96,7 +113,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the HTML validation report; fail if money does not reconcile or a table is missing."""
+    """Write the HTML validation report; fail if rows or money do not reconcile or a table is missing."""
     path, checks = publish_report(Run(Warehouse(spark, options.warehouse)), options.to)
     print(f"Report: {path}")
     if failures := failed_checks(checks).count():
@@ -182,6 +199,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         if "source" in shared:
             command.add_argument("--source", required=True, help="folder with one <table>.csv file or folder per table")
+        if "splittable" in shared:
+            command.add_argument(
+                "--splittable", nargs="+", default=(), metavar="TABLE", help="tables without line breaks in values"
+            )
         if "warehouse" in shared or "run" in shared:
             command.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         if "run" in shared:
@@ -191,13 +212,15 @@ def build_parser() -> argparse.ArgumentParser:
                 "--horizon", type=date.fromisoformat, default=REPORTING_HORIZON, help="last day reported on"
             )
         if mode:
-            command.add_argument("--mode", choices=WRITE_MODES, default=mode, help=f"default: {mode}")
+            modes = LANDING_MODES if "source" in shared else WRITE_MODES
+            command.add_argument("--mode", choices=modes, default=mode, help=f"default: {mode}")
         return command
 
-    command = add("run", _all_layers, "source", "run", "horizon", mode="overwrite")
+    command = add("run", _all_layers, "source", "splittable", "run", "horizon", mode="replace")
     command.add_argument("--wipe", action="store_true", help="drop all tables first")
-    command = add("bronze", _bronze, "source", "run", mode="append")
-    command.add_argument("--tables", nargs="+", default=BRONZE_TABLES, metavar="TABLE", help="default: all")
+    add("membership", _membership, "source", "run", "horizon", mode="replace")
+    command = add("bronze", _bronze, "source", "splittable", "run", mode="append")
+    command.add_argument("--tables", nargs="+", metavar="TABLE", help="default: all")
     command.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="for example run_id")
     command.add_argument("--count-rows", action="store_true", help="count the rows of each table afterwards")
     command.add_argument("--receipt", action="store_true", help="show rows, values and characters per table instead")
@@ -209,6 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--batch", default=ALL, help="a silver run id, 'latest' or 'all' (default)")
     command = add("merge", _merge, "run")
     command.add_argument("--batch", default=LATEST, help="a bronze run id or 'latest' (default)")
+    command = add("publish", _publish, "warehouse")
+    command.add_argument("--database", required=True, help="created if it does not exist")
     command = add("export", _export, "run", "horizon")
     command.add_argument("--to", required=True, help="folder for the exports")
     command = add("validate", _validate, "warehouse")

@@ -7,8 +7,11 @@ import shlex
 import pytest
 
 from claimloom import catalog, cli
+from claimloom.plans.gold import gold_mart_payer_month
+from claimloom.plans.incremental import CURRENT_MART
 from tests import samples
 from tests.comparison import rows_of
+from tests.samples import header, line
 
 
 @pytest.fixture
@@ -16,8 +19,8 @@ def command(spark, monkeypatch, capsys):
     """Run a command line in the tests' session; return its exit status and what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
-    def run(line):
-        status = cli.main(shlex.split(line))
+    def run(text):
+        status = cli.main(shlex.split(text))
         return status, "".join(capsys.readouterr())
 
     return run
@@ -25,7 +28,7 @@ def command(spark, monkeypatch, capsys):
 
 def test_every_report_is_listed_with_its_purpose(command):
     status, printed = command("reports")
-    assert status == 0 and [line.split()[0] for line in printed.splitlines()] == list(catalog.reports())
+    assert status == 0 and [text.split()[0] for text in printed.splitlines()] == list(catalog.reports())
 
 
 def test_unfit_input_gives_a_message_and_a_failing_status(command, warehouse):
@@ -43,18 +46,42 @@ def test_from_delivery_to_export(spark, command, warehouse, tmp_path):
         "gold --batch latest": "mart_payer_month",
         "merge": "claims_header_current",
         f"validate --to {tmp_path}/reports": ".html",
+        "publish --database monthly": "527.00",
         f"export --to {tmp_path}/export": "527.00",
         f"stream late-claims --inbox {tmp_path}/inbox": "",
-        "tidy --compact silver.claims_rejects": "claims_rejects/write_id=",
+        "tidy --compact silver.claims_rejects": "claims_rejects/_writes/write_id=",
         "sql 'SELECT sum(line_paid) FROM fact_claim_line JOIN silver_claims_header USING (claim_id)'": "527.00",
         "log --view health": "late_claims_by_week",
     }
-    for line, expected in steps.items():
-        status, printed = command(f"--show 100 {line} --warehouse {warehouse.root}")
-        assert status == 0 and expected in printed, line
+    for step, expected in steps.items():
+        status, printed = command(f"--show 100 {step} --warehouse {warehouse.root}")
+        assert status == 0 and expected in printed, step
 
     report = f"report top_diagnoses_by_charge --tables {warehouse.silver.path}"
     assert command(f"{report} --set limit=2 --output {tmp_path}/top")[0] == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/top"), "line_charge") == [(850,)] * 2
     status, printed = command(f"{report} --set colour=red")
     assert status == 1 and "limit" in printed
+
+    bridge = warehouse.gold.table("bridge_claim_diagnosis")
+    bridge.write(bridge.read().offset(1))
+    status, printed = command(f"validate --to {tmp_path}/reports --warehouse {warehouse.root}")
+    assert status == 1 and "1 checks failed" in printed
+
+
+@pytest.mark.parametrize("job", ["merge", "stream mart --inbox {}"])
+def test_the_current_mart_follows_later_headers(spark, command, warehouse, tmp_path, job):
+    loads = [
+        {"claims_header": [header("A")], "claims_lines": [line("A", "1")]},
+        {"claims_header": [header("B", 2)], "claims_lines": [line("B", "100", 2)]},
+        {"claims_header": [header("A", 3, payer_type="Medicare")]},
+    ]
+    for number, tables in enumerate(loads):
+        source = samples.write_csv_files(tmp_path / f"delivery-{number}", tables)
+        for name, rows in tables.items():
+            samples.write_tables(tmp_path / "inbox" / name / str(number), {name: rows})
+        for step in (f"bronze --source {source} --tables {' '.join(tables)}", job.format(tmp_path / "inbox")):
+            assert command(f"{step} --warehouse {warehouse.root}")[0] == 0
+        rebuilt = gold_mart_payer_month(spark, warehouse.bronze)
+        assert rows_of(warehouse.gold[CURRENT_MART], *rebuilt.columns) == rows_of(rebuilt)
+    assert rows_of(warehouse.gold[CURRENT_MART], "paid_amount") == [(1,), (100,)]
