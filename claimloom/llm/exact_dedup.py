@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.sieve import sieve, sift
 from claimloom.llm.text import squeezed
 from claimloom.operators.joins import lookup
+from claimloom.operators.sieve import Sieve
 from claimloom.session import checkpoint
 
 PREFIX_CHARS = 256
@@ -51,9 +51,9 @@ def exact_duplicates(
     The smallest id of a group is kept. Null and empty texts form one group. Repeated rows each count in the
     group's size and share their verdict. A null id is kept only if its group has no other id.
     """
-    text = F.col("row.text")
+    sieve, text = Sieve(suspected_copies(docs, prefix_chars)), F.col("row.text")
     hashed = checkpoint(
-        sieve(docs.select("doc_id", "text"), suspected_copies(docs, prefix_chars)).select(
+        sieve.mark(docs.select("doc_id", "text")).select(
             F.struct("row.doc_id", *(describe(text).alias(name) for name, describe in described.items())).alias("row"),
             F.when(F.col("caught"), F.unhex(content_hash(text))).alias("content"),
         )
@@ -71,7 +71,7 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 
     Of repeated rows one stays. Unique documents go from the scan to the result without a shuffle.
     """
-    suspects, unique = sift(docs, suspected_copies(docs, prefix_chars))
+    suspects, unique = Sieve(suspected_copies(docs, prefix_chars)).split(docs)
     ranked = suspects.select(
         F.struct("*").alias("row"),
         content_hash("text").alias("content"),

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import minhash
 from claimloom.llm.batches import as_lists, map_groups, map_texts
-from claimloom.llm.sieve import sift, without_documents
 from claimloom.llm.text import id_and_text
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup
+from claimloom.operators.sieve import Sieve
 from claimloom.session import checkpoint
 
 # A spoke that differs from its centre in this many shingles takes one more place in a block, which bounds its bytes.
@@ -209,7 +209,7 @@ def near_duplicates(
     edges = checkpoint(star_edges(nodes.agg(F.explode(F.any_value("buckets")).alias("bucket"))))
 
     ends = edges.selectExpr("explode(array(centre, node)) AS node").distinct()
-    candidates, _ = sift(texts, firsts.join(ends, "node"))
+    candidates = Sieve(firsts.join(ends, "node").select("doc_id")).caught(texts)
     sets = map_texts(candidates, partial(_full_sets, width=shingle_words), "node binary, shingles array<long>")
     spokes = checkpoint(_spokes(edges, sets.dropDuplicates(["node"]), exact_threshold))
 
@@ -226,7 +226,11 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The whole rows that ``near_duplicates`` keeps.
 
-    Rows are dropped by id: those without one stay, and those that share one stay if any of them is kept.
+    Rows are dropped by id: those without one stay, and those that share one stay if any of them is kept. Only
+    the texts that may have to go are shuffled.
     """
     verdicts = near_duplicates(docs, threshold, shingle_words).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return without_documents(docs, checkpoint(verdicts.where("NOT kept").select("doc_id")))
+    dropped = checkpoint(verdicts.where("NOT kept").select("doc_id"))
+    suspects, others = Sieve(dropped).split(docs)
+    cleared = suspects.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    return others.union(cleared.select("row.*"))

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from claimloom.definitions import sql_beside
 from claimloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, suspected_copies
 from claimloom.llm.jobs import exact_duplicate_groups
-from claimloom.llm.sieve import sift, without_documents
+from claimloom.operators.sieve import Sieve
 from tests.comparison import assert_same_rows, connect
 from tests.llm.corpora import ODD_ROWS, bag, documents, smallest_id
 
@@ -47,10 +48,11 @@ def test_an_empty_table_gives_no_rows(no_docs):
     assert exact_duplicates(no_docs).isEmpty() and drop_exact_duplicates(no_docs).isEmpty()
 
 
-def test_a_full_sieve_catches_more_but_changes_no_result(spark):
-    docs, ids = (spark.range(0, 2000, step).toDF("doc_id") for step in (1, 2))
-    assert sift(docs, ids, sieve_words=1)[1].isEmpty()
-    assert bag(without_documents(docs, ids, sieve_words=1)) == Counter((odd,) for odd in range(1, 2000, 2))
+def test_a_full_sieve_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("claimloom.llm.exact_dedup.Sieve", partial(Sieve, words=1))
+    rows = [(doc_id, str(doc_id % 700)) for doc_id in range(1000)]
+    assert bag(exact_duplicates(documents(spark, rows))) == brute_force(rows)
+    assert bag(drop_exact_duplicates(documents(spark, rows)), "doc_id", "text") == Counter(rows[:700])
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):
