@@ -32,8 +32,8 @@ LEAF_CHARS = 32_768
 # A window starts this many characters to each side of a join, and must repeat so many tokens of each half.
 _FIRST_REACH, _AGREEING_TOKENS = 64, 4
 
-# The words whose tokens a worker remembers, and how many new ones go to the tokenizer in one call.
-_REMEMBERED_WORDS, _WORDS_PER_CALL = 400_000, 1000
+# The bytes of words and tokens that a worker remembers, and how many new words go to the tokenizer in one call.
+_REMEMBERED_BYTES, _WORDS_PER_CALL = 16 << 20, 1000
 
 _TOKEN = np.dtype("<u4")
 
@@ -45,7 +45,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.table({"word": pa.array([], pa.string()), "tokens": pa.array([], pa.binary())})
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _TOKEN)
@@ -63,28 +63,30 @@ class Codec:
         spaced = (space + (space * run).join(words) for space in " \t\n\v\f\r" for run in (1, 2))
         return all(np.array_equal(self.encode(text), apart) for text in spaced)
 
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        unknown = [index for index, tokens in enumerate(packed) if tokens is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            indices = unknown[start : start + _WORDS_PER_CALL]
-            new = [words[index] for index in indices]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+    def _encode_new(self, words: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, _TOKEN).tobytes()
-            bounds = _TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            for index, (first, end) in zip(indices, pairwise(bounds.tolist())):
-                packed[index] = ids[first:end]
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                self._remembered.update((words[index], packed[index]) for index in indices)
-        return packed
+            bounds = _TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from (ids[first:end] for first, end in pairwise(bounds.tolist()))
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each of some distinct words."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table({"word": unknown, "tokens": pa.array(self._encode_new(unknown), pa.binary())})
+        if new.num_rows and self._remembered.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, new]).combine_chunks()
+        both = pa.concat_tables([known, new])
+        return both["tokens"].take(pc.index_in(words, both["word"])).combine_chunks()
 
     def encode_all(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
         if not self._drops_white_space:
             return pa.array([self.encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
         words = split_words(texts)
-        tokens = pa.array(self._encode_words(words.distinct.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(as_lists(tokens.take(words.codes), words.bounds), b"")
+        return pc.binary_join(as_lists(self._encode_words(words.distinct).take(words.codes), words.bounds), b"")
 
     @cached_property
     def _spellings(self) -> pa.Array:
