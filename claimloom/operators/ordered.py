@@ -23,6 +23,11 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_slice_per_task(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Partition for a window over slices. A hash of the slice's number would give some tasks several, and some none."""
+    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows behind their ``rank`` from 1. Each task keeps only its own best rows."""
     best = rows.orderBy(*order).limit(limit)
@@ -55,7 +60,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         f"running_{name}": F.col(f"running_{name}") + F.coalesce(F.sum(value).over(so_far), F.lit(0))
         for name, value in values.items()
     }
-    return _with_carried_sums(_sliced(rows, keys, order), keys, **values).withColumns(running).drop(_SLICE)
+    sliced = _sliced(rows, keys, order)
+    return _one_slice_per_task(_with_carried_sums(sliced, keys, **values), sliced).withColumns(running).drop(_SLICE)
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -79,5 +85,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
         "_last.*", F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), F.lit(True).alias("_handed_on")
     )
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    lagged = sliced.unionByName(handed_on, allowMissingColumns=True).withColumn(name, F.lag(column).over(window))
+    together = _one_slice_per_task(sliced.unionByName(handed_on, allowMissingColumns=True), sliced)
+    lagged = together.withColumn(name, F.lag(column).over(window))
     return lagged.where(F.isnull("_handed_on")).drop(_SLICE, "_handed_on")
