@@ -139,8 +139,9 @@ def _send_to_lanes(dealt: DataFrame, matrix: DataFrame) -> DataFrame:
     start = F.sum("count").over(partition.orderBy("lane")) - F.col("count")
     both = dealt.unionByName(cells.select("partition", "lane", start.alias("position")), allowMissingColumns=True)
 
-    # Numbering the rows first gives repeated keys independent places.
-    numbered = both.withColumn("number", F.row_number().over(partition.orderBy("lane", "key")))
+    # Numbers give repeated keys independent places. They follow the content, so a retried task gives the same ones.
+    content = F.xxhash64(F.col("row").cast("string"))
+    numbered = both.withColumn("number", F.row_number().over(partition.orderBy("lane", "key", content)))
     permuted = partition.orderBy("lane", F.xxhash64("key", "number"), "number")
     placed = numbered.withColumn("position", F.coalesce("position", F.row_number().over(permuted) - 1))
     in_order = partition.orderBy("position", F.isnull("lane")).rowsBetween(Window.unboundedPreceding, 0)
@@ -155,9 +156,8 @@ def shuffle_into_shards(
     The same keys and seed give the same places. A task sorts about ``partition_rows`` rows or fewer at a time, and
     one count per partition is collected. ``rows`` is read twice, the first time only its ``key``.
 
-    Null and repeated keys are shuffled like any other, but rows with equal keys may swap places between runs. Once
-    a key crowds its partition, places also depend on the order of the input. With fewer rows than shards, the last
-    shards are empty.
+    Null and repeated keys are shuffled like any other, but once a key crowds its partition, places also depend on
+    the order of the input. With fewer rows than shards, the last shards are empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import islice
 from math import comb
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.jobs import shard_assignment
 from claimloom.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
+from tests.comparison import lose_shuffle_output, shuffled_rows
 from tests.llm.corpora import ODD_ROWS, bag
 
 
@@ -54,9 +56,22 @@ def test_a_row_is_equally_likely_to_end_anywhere(spark):
 
 
 def test_places_depend_on_the_seed_but_not_on_the_storage(spark):
-    rows = spark.range(500).toDF("doc_id")
-    placed = bag(shuffle_into_shards(rows, 7))
-    assert placed == bag(shuffle_into_shards(rows.repartition(3), 7)) != bag(shuffle_into_shards(rows, 7, seed=1))
+    rows = spark.range(500).selectExpr("id % 200 AS doc_id", "map('id', id) AS details")
+
+    def places(stored, seed):
+        return bag(shuffle_into_shards(stored, 7, seed=seed), "details.id", "shard", "slot")
+
+    assert places(rows, seed=0) == places(rows.repartition(3), seed=0) != places(rows, seed=1)
+
+
+def test_every_row_arrives_once_although_shuffle_output_is_lost_half_way(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id % 1000 AS doc_id", "id").repartition(5)
+    partition_by_partition = shuffle_into_shards(rows, 7).toLocalIterator()
+    placed = list(islice(partition_by_partition, 1000))
+    lose_shuffle_output(spark)
+    assert shuffled_rows(spark, lambda: placed.extend(partition_by_partition)) > 3000
+    assert sorted(row.id for row in placed) == list(range(3000))
+    assert_even_and_gapless(Counter((row.shard, row.slot) for row in placed), 3000, 7)
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_partitions(spark, monkeypatch):
