@@ -141,7 +141,7 @@ def train_class_model(
     docs: DataFrame,
     n_classes: int = 64,
     clustered_words: int = 8000,
-    rounds: int = 9,
+    iterations: int = 9,
     smoothing: float = 0.1,
     head_words: int = 250_000,
 ) -> ClassModel:
@@ -161,7 +161,7 @@ def train_class_model(
     count_bigrams = partial(_count_bigrams, head=shared_head, n_units=n_units)
     bigrams = map_batches(texts, count_bigrams, "left int, right int, count long")
     bigrams = bigrams.groupBy("left", "right").agg(F.sum("count").alias("count"))
-    classes, transitions = exchange_classes(bigrams, n_units, n_classes, rounds)
+    classes, transitions = exchange_classes(bigrams, n_units, n_classes, iterations)
 
     unit_words = np.concatenate([np.zeros(1 + _ENDINGS), np.ones(head.clustered)])
     for ending, words in vocabulary.groupBy("ending").agg(F.count("*")).collect():

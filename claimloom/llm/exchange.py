@@ -2,7 +2,7 @@
 
 The objective is that of Brown and others (1992), the search that of Kneser and Ney (1993), spread over tasks as
 by Uszkoreit and Brants (2008). Each task holds the bigrams of some units, and moves each of them to the class
-that suits it best. After every round the class bigrams are counted anew. Only the moves and the class-by-class
+that suits it best. After every iteration the class bigrams are counted anew. Only the moves and the class-by-class
 counts leave the tasks.
 """
 
@@ -24,7 +24,7 @@ BOUNDARY = 0
 # A shard holds at most this many bigrams, which it would reach if every pair of units occurred.
 _BIGRAMS_PER_SHARD = 3_000_000
 
-# Moves made at the same time can undo each other's gain, so a unit takes its turn only every few rounds.
+# Moves made at the same time can undo each other's gain, so a unit takes its turn only every few iterations.
 _TURNS = 3
 
 _BIGRAM = np.dtype([("left", "<i4"), ("right", "<i4"), ("count", "<i8")])
@@ -102,8 +102,10 @@ def _exchange(
         yield pa.record_batch({"unit": units, "class": own_classes[units]})
 
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class bigrams, from the best of ``rounds`` rounds.
+def exchange_classes(
+    bigrams: DataFrame, n_units: int, n_classes: int, iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the counts of class bigrams, from the best of the ``iterations``.
 
     ``bigrams`` has the ``count`` of each pair of units ``left`` and ``right``, numbered below ``n_units``.
     """
@@ -117,7 +119,7 @@ def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, rounds: i
         return classes, sum(parts, np.zeros(n_classes**2)).reshape(n_classes, n_classes)
 
     best = classes, transitions = counted(np.concatenate([[BOUNDARY], 1 + np.arange(n_units - 1) % (n_classes - 1)]))
-    for turn in range(rounds):
+    for turn in range(iterations):
         exchange = partial(_exchange, shards=shards, classes=classes, transitions=transitions, turn=turn)
         moves = map_batches(packed, exchange, "unit long, class long").toArrow()
         moved = classes.copy()

@@ -2,7 +2,7 @@
 
 The machine is trained on labelled sentences. Where a label covers a longer text, it says that all its sentences
 are clean, or that at least one is toxic (Andrews, Tsochantaridis and Hofmann, 2002). Training therefore goes in
-rounds: Spark finds the worst sentence of every labelled text, and the machine is fitted again to those.
+iterations: Spark finds the worst sentence of every labelled text, and the machine is fitted again to those.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _ENOUGH_EVIDENCE = 20
 # A toxic text teaches nothing if the first guess weighs its worst word at less than this share of the usual one.
 _LEAST_CREDIT = 0.02
 
-# Each round adds this many of the clean sentences that look worst.
+# Each iteration adds this many of the clean sentences that look worst.
 _CLEAN_PER_ROUND = 1500
 
 # What the probability that a whole text is toxic is fitted to. Beyond the margin, a sentence is simply toxic.
@@ -165,13 +165,13 @@ def train_toxicity(
     label: str = "toxic",
     max_examples: int = 10_000,
     max_landmarks: int = 600,
-    rounds: int = 4,
+    iterations: int = 4,
     cost: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to at most ``max_examples`` labelled texts, which may be single sentences or whole documents.
 
-    The texts stay on the executors; a round collects one sentence of each. A harmless word that resembles an
+    The texts stay on the executors; an iteration collects one sentence of each. A harmless word that resembles an
     insult is told from a disguised one only if the clean examples have it.
 
     Null labels are ignored. Without examples of both kinds, every text gets the smoothed share of toxic ones as
@@ -190,12 +190,12 @@ def train_toxicity(
 
     machine = guess = _first_guess(sample, seen["toxic_share"])
     landmarks, witnesses, clean_sentences = [], {}, set()
-    for _ in range(rounds):
+    for _ in range(iterations):
         texts = sorted(_judged(sample, machine).collect(), key=lambda text: (-text.margin, text.doc_id))
         toxic = _credible([text for text in texts if text.label], guess)
         clean = list({text.worst_sentence: text for text in texts if not text.label}.values())[:_CLEAN_PER_ROUND]
         for side in (toxic, clean):
-            landmarks += _new_landmarks(side, landmarks, max_landmarks // (2 * rounds))
+            landmarks += _new_landmarks(side, landmarks, max_landmarks // (2 * iterations))
         clean_sentences |= {text.worst_sentence for text in clean}
         witnesses |= {text.doc_id: (text.worst_sentence, _disguised(text)) for text in toxic}
         toxic_sentences = set().union(*witnesses.values())

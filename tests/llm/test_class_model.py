@@ -44,7 +44,7 @@ def class_scores(model, training, rows):
 @pytest.mark.parametrize("head_words", [40, 250_000])
 def test_odd_rows_get_the_scores_of_the_definition_whatever_is_broadcast(odd_docs, head_words):
     training = [row for row in ODD_ROWS if row[0] != 10]
-    model = train_class_model(odd_docs.where("doc_id IS DISTINCT FROM 10"), 6, 40, rounds=2, head_words=head_words)
+    model = train_class_model(odd_docs.where("doc_id IS DISTINCT FROM 10"), 6, 40, 2, head_words=head_words)
     found = score_documents(odd_docs, model).select("n_tokens", "n_known", "unigram_score", "score").collect()
     wanted = zip(unigram_figures(training, ODD_ROWS), class_scores(model, training, ODD_ROWS))
     assert np.allclose(sorted(found), sorted((*figures, score) for figures, score in wanted), rtol=1e-9)
@@ -53,7 +53,7 @@ def test_odd_rows_get_the_scores_of_the_definition_whatever_is_broadcast(odd_doc
 def test_exchange_finds_the_parts_of_speech_and_word_order_then_matters(spark):
     chance, parts = random.Random(0), [[f"{part}{n}" for n in range(8)] for part in ("the", "big", "dog", "runs")]
     texts = [[chance.choice(part) for _ in range(5) for part in parts] for _ in range(301)]
-    model = train_class_model(documents(spark, enumerate(map(" ".join, texts[1:]))), n_classes=9, rounds=12)
+    model = train_class_model(documents(spark, enumerate(map(" ".join, texts[1:]))), n_classes=9, iterations=12)
     classes = [set(model.classes_of(part)) for part in parts]
     assert sum(map(len, classes)) == len(set().union(*classes))
     unseen = documents(spark, [(0, " ".join(texts[0])), (1, " ".join(reversed(texts[0])))])
@@ -63,7 +63,7 @@ def test_exchange_finds_the_parts_of_speech_and_word_order_then_matters(spark):
 
 
 def test_a_model_of_nothing_scores_everything_and_an_empty_table_gives_no_rows(odd_docs, no_docs):
-    model = train_class_model(no_docs, rounds=1)
+    model = train_class_model(no_docs, iterations=1)
     scored = score_documents(odd_docs, model).collect()
     assert all(row.n_known == 0 and row.perplexity == pytest.approx(64) for row in scored)
     assert len(scored) == len(ODD_ROWS) and score_documents(no_docs, model).isEmpty()

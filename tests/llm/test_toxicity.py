@@ -100,7 +100,7 @@ def test_without_both_kinds_of_example_every_text_gets_the_same_score(spark, odd
 
 
 def test_labels_on_texts_without_any_telling_word_still_give_a_model(spark, odd_docs):
-    blank = train_toxicity(odd_docs, labels_of(spark, "toxic", [(1, 1), (2, 0)]), rounds=1)
+    blank = train_toxicity(odd_docs, labels_of(spark, "toxic", [(1, 1), (2, 0)]), iterations=1)
     assert scores(spark, blank, ["dimwit", ""]) == pytest.approx([0.5, 0.5])
 
 
