@@ -43,7 +43,7 @@ def _key_if_listed(column: str) -> Column:
 def claim_fact(
     claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame, payers: Payers, hot: HotKeys
 ) -> DataFrame:
-    """One row per claim, with its keys to payer, member, provider, place of service and date."""
+    """One row per claim, with its keys to payer, member, provider, place and date, and its ``header_rows``."""
     rows = keep_listed(claims, places, "place_of_service_code")
     rows = keep_listed(rows, providers, "rendering_npi", hot=hot)
     rows = keep_listed(rows, members, "member_id", hot=hot)
@@ -60,6 +60,7 @@ def claim_fact(
         is_rx_claim().alias("is_rx_claim"),
         "claim_type",
         *CLAIM_BUSINESS_KEYS,
+        "header_rows",
     )
 
 

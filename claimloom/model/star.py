@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.errors import InputError
@@ -101,7 +101,7 @@ class StarSchema:
 
     def fact_claim_header(self) -> DataFrame:
         listed = map(self.table, ("dim_members", "dim_providers", "dim_place_of_service"))
-        claims, hot = self._claims(*facts.CLAIM_COLUMNS), self.data.hot_keys("claims_header")
+        claims, hot = self._claims(*facts.CLAIM_COLUMNS, header_rows=F.count("*")), self.data.hot_keys("claims_header")
         return self._flagged_if_typed(facts.claim_fact(claims, *listed, self.payers, hot), "is_rx_claim")
 
     def fact_claim_line(self) -> DataFrame:
@@ -139,13 +139,13 @@ class StarSchema:
         """The flat claim table for the given claim totals."""
         return marts.claim_header_view(self._described(claim_totals), self.table("dim_place_of_service"), self.payers)
 
-    def _claims(self, *columns: str) -> DataFrame:
+    def _claims(self, *columns: str, **totals: Column) -> DataFrame:
         if "fact_claim_header" in self.stored:
-            return self.stored["fact_claim_header"].select("claim_id", *columns)
+            return self.stored["fact_claim_header"].select("claim_id", *columns, *totals)
         headers = self.data.table("claims_header")
         if "claim_type" not in headers.columns:
             headers = headers.withColumn("claim_type", F.lit(None).cast("string"))
-        return self.data.replacing("claims_header", headers).claims(*columns)
+        return self.data.replacing("claims_header", headers).claims(*columns, **totals)
 
     def _flagged_if_typed(self, rows: DataFrame, flag: str) -> DataFrame:
         """A feed without claim types does not say which claims are from a pharmacy, so the flag is null, not 0."""

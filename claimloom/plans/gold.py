@@ -54,12 +54,15 @@ def table_step(run: Run, star: StarSchema, name: str, mode: str = "overwrite", b
     return Step("gold", ", ".join(names) or "constants", name, action, batch)
 
 
-def grain_step(run: Run, data: ClaimsData, fact: str, batch: str = ALL) -> Step:
-    """The step that records repeated keys behind a claim fact as an issue. Finding some stops nothing."""
+def grain_step(run: Run, star: StarSchema, fact: str, batch: str = ALL) -> Step:
+    """The step that records repeated keys behind a stored claim fact as an issue. Finding some stops nothing."""
     source = GRAIN_CHECKS[fact]
 
     def action() -> Counts:
-        keys = repeated_keys(data, source).count()
+        if fact == "fact_claim_header":
+            keys = star.table(fact).where("header_rows > 1").count()
+        else:
+            keys = repeated_keys(star.data, source).count()
         record_duplicate_grain(run, fact, GRAINS[source], keys)
         return Counts(None, 1 if keys else 0)
 
@@ -81,14 +84,16 @@ def build_gold(
     star = StarSchema(run.spark, data, horizon)
     with run.logging_failure(Step("gold", "silver", "gold", batch=batch)):
         wanted = [name for name in tables if name not in LISTED_DIMENSIONS or has_business_key(data, name)]
+    checks = []
     for group in BUILD_ORDER:
         names = [name for name in group if name in wanted]
-        checks = [grain_step(run, data, name, batch) for name in names if check_grain and name in GRAIN_CHECKS]
         run.perform_together([*(table_step(run, star, name, mode, batch) for name in names), *checks])
+        checks = [grain_step(run, star, name, batch) for name in names if check_grain and name in GRAIN_CHECKS]
         wanted = [name for name in wanted if name not in names]
-        for name in names if wanted else ():
+        for name in names if wanted or checks else ():
             stored = run.warehouse.gold[name]
             star.stored[name] = stored if mode == "overwrite" else stored.where(F.col("gold_run_id") == run.run_id)
+    run.perform_together(checks)
 
 
 def require_fit_input(data: ClaimsData) -> None:
@@ -185,7 +190,7 @@ def gold_dim_date(spark: SparkSession, source: Source, warehouse_dir: str | None
 
 def gold_fact_claim_header(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per claim, keyed to payer, member, provider, place of service and date."""
-    return _stored(spark, source, warehouse_dir, "fact_claim_header").drop(*CLAIM_BUSINESS_KEYS)
+    return _stored(spark, source, warehouse_dir, "fact_claim_header").drop(*CLAIM_BUSINESS_KEYS, "header_rows")
 
 
 def gold_fact_claim_line(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:

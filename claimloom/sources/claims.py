@@ -116,12 +116,12 @@ class ClaimsData:
         order = ("ingestion_timestamp", delivered.alias(DELIVERED_CLAIM_ID))
         return self.typed("claims_header", "claim_id", *columns, *order).where(F.isnotnull("claim_id"))
 
-    def claims(self, *columns: str) -> DataFrame:
-        """One row per claim, from its latest header."""
-        if not columns:
+    def claims(self, *columns: str, **totals: Column) -> DataFrame:
+        """One row per claim, from its latest header, with ``totals`` over all its header rows."""
+        if not columns and not totals:
             return self.typed("claims_header", "claim_id").where(F.isnotnull("claim_id")).distinct()
-        current = latest_rows(self.header_versions(*columns), ["claim_id"], HEADER_VERSION_ORDER)
-        return current.select("claim_id", *columns)
+        current = latest_rows(self.header_versions(*columns), ["claim_id"], HEADER_VERSION_ORDER, **totals)
+        return current.select("claim_id", *columns, *totals)
 
     def lines(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Every line that has a claim id and meets the condition, repeats included. Codes are in upper case."""
