@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import timestamp_literal
 from claimloom.functions.measures import count_total, money_totals
+from claimloom.functions.rules import PAYERS
 from claimloom.model.marts import MART_COLUMNS, MART_KEYS, payer_month_mart
+from claimloom.model.star import StarSchema
 from claimloom.operators.columns import stack
 from claimloom.operators.latest import ALL, LATEST, load_sizes, select_batch, split_by_arrival
 from claimloom.operators.merge import upsert
@@ -61,15 +64,23 @@ class IncrementalMart:
 
     An append-only ledger holds what every load said about each claim: a header version, or the totals of
     some lines. A refresh folds the ledger for just the claims that new entries name, takes each out of the
-    payer-month it was in and adds it to the one it is in now. Lines wait in the ledger for a late header.
+    payer-month it was in and adds it to the one it is in now. Lines wait in the ledger for a late header. Only a
+    change in the list of ``payers`` has the whole ledger folded again.
     """
 
     _SUMS = ("line_count", *LINE_MEASURES)
 
-    def __init__(self, layer: Layer, name: str = CURRENT_MART):
+    def __init__(self, layer: Layer, name: str = CURRENT_MART, payers: Collection[str] = PAYERS.values()):
         self.mart = layer.table(name)
         self.ledger = layer.table(f"{name}_ledger")
         self._header_loads = layer.table(f"{name}_header_loads")
+        self._payers = sorted(payers)
+        self._writer = f"ledger {hashlib.sha256(repr(self._payers).encode()).hexdigest()}"
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> IncrementalMart:
+        """A warehouse's current mart, by the payers that its bronze layer lists."""
+        return cls(warehouse.gold, payers=StarSchema(warehouse.spark, ClaimsData(warehouse.bronze)).payers)
 
     def apply(self, load: Mark, headers: DataFrame | None = None, lines: DataFrame | None = None) -> int:
         """Record a load and refresh the mart; return the ledger entries added. A repeated load is ignored."""
@@ -108,7 +119,7 @@ class IncrementalMart:
         ledger = self.ledger.read()
         if newest == applied or not {"header", "line_count"} <= set(ledger.columns):
             return
-        changes = payer_month_mart(self._moves(ledger, applied))
+        changes = payer_month_mart(self._moves(ledger, applied), self._payers)
         measures = [name for name in MART_COLUMNS if name not in MART_KEYS]
         differs = F.greatest(*(F.col(name) != 0 for name in measures))
         parts = [changes.where(differs).withColumn("last_entry", F.lit(newest))]
@@ -121,14 +132,14 @@ class IncrementalMart:
             count_total("units").alias("units"),
             F.max("last_entry").alias("last_entry"),
         )
-        self.mart.write(refreshed.where(F.col("claims_cnt") > 0), mark=Mark("ledger", newest))
+        self.mart.write(refreshed.where(F.col("claims_cnt") > 0), mark=Mark(self._writer, newest))
 
     def read(self) -> DataFrame:
         """The mart; ``changed`` marks the rows that the last refresh added or altered."""
         return self.mart.read().select(*MART_COLUMNS, (F.col("last_entry") == self._applied()).alias("changed"))
 
     def _applied(self) -> int:
-        return self.mart.version().marks.get("ledger", [0])[0]
+        return self.mart.version().marks.get(self._writer, [0])[0]
 
     def _moves(self, ledger: DataFrame, applied: int) -> DataFrame:
         """For each claim with new entries: its old contribution, negated, and its new one.
@@ -164,7 +175,7 @@ def apply_load(run: Run, batch: str = LATEST) -> None:
     def step(layer: str, target: str, store: Callable[[], int]) -> Step:
         return Step(layer, "bronze", target, lambda: Counts(None, store()), batch)
 
-    mart = IncrementalMart(run.warehouse.gold)
+    mart = IncrementalMart.of(run.warehouse)
     run.perform_together(
         [
             step("silver", CURRENT_HEADERS, lambda: merge_headers(silver.table(CURRENT_HEADERS), headers, run.mark)),

@@ -36,7 +36,7 @@ def start_payer_month_mart(
 
     ``headers`` is a stored table. Every start takes in its new loads, which add claims or move them.
     """
-    mart = IncrementalMart(warehouse.gold)
+    mart = IncrementalMart.of(warehouse)
     mart.catch_up(headers)
 
     def store(batch: DataFrame, run: Run) -> Counts:

@@ -84,6 +84,14 @@ def test_the_mart_follows_corrections_and_late_rows(spark, warehouse):
     assert apply("second", headers, [line("grows", "10", 2)]) == refreshed
 
 
+def test_a_newly_listed_payer_takes_its_earlier_claims_out_of_the_unknown_ones(spark, warehouse):
+    headers = frame(spark, "claims_header", [header("A", payer_type="Self Funded")])
+    IncrementalMart(warehouse.gold).apply(Mark("first"), headers, frame(spark, "claims_lines", [line("A")]))
+    assert rows_of(warehouse.gold[CURRENT_MART], "payer_key") == [(None,)]
+    IncrementalMart(warehouse.gold, payers=["Self Funded"]).refresh()
+    assert rows_of(warehouse.gold[CURRENT_MART].selectExpr("payer_key = sha2('Self Funded', 256)")) == [(True,)]
+
+
 def test_a_bronze_load_is_applied_once(spark, warehouse):
     loads = {"claims_header": sum(HEADER_LOADS.values(), []), "claims_lines": sum(LINE_LOADS.values(), [])}
     for name, rows in frames(spark, loads).items():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.errors import EmptyBatchError, InputError, MissingColumnsError
 from claimloom.operators import cleaning, columns, graphs, intervals, joins, latest, ordered, pairs
 from claimloom.operators.partitioning import hot_keys, spread
+from claimloom.operators.sieve import SIEVE_WORDS, Sieve
 from tests.comparison import rows_of
 from tests.samples import frame, line, table_of
 
@@ -217,6 +218,16 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(map(sorted, found.values())) == sorted([sorted(chain), sorted(star), ["alone"], ["loop"]])
 
 
+@pytest.mark.parametrize("words", [1, SIEVE_WORDS])
+def test_a_sieve_catches_every_wanted_key_however_small_it_is(spark, words):
+    rows = spark.range(3000).selectExpr("nullif(id, 1000) AS row", "string(id % 7) AS word")
+    wanted = rows.where("row IS NULL OR row % 10 = 5")
+    sieve = Sieve(wanted, words)
+    caught, passed = map(rows_of, sieve.split(rows))
+    assert set(rows_of(wanted)) <= set(rows_of(sieve.caught(rows))) <= set(caught)
+    assert len({*caught, *passed}) == len(caught) + len(passed) == 3000 and (len(caught) < 310) == (words > 1)
+
+
 def test_pagerank_spreads_the_score_of_dead_ends(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (3, 0, 2)]
     sent = {source: sum(weight for other, _, weight in edges if other == source) for source, _, _ in edges}
