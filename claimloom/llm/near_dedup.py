@@ -99,7 +99,8 @@ def _undecided_spokes(spokes: DataFrame, families: DataFrame, threshold: Fractio
 
     With another family, a spoke can share at most what it shares with the centre, plus those of its further
     shingles that another family has too. Pages that only have boilerplate in common fail this bound, so a bucket
-    full of them costs linear work.
+    full of them costs linear work. A spoke is ``promising`` if it passes even against a partner with as many
+    unshared shingles as its own; one of any two close spokes must be.
     """
     spokes = spokes.join(families, "node", "left").withColumn("family", F.coalesce("component", "node"))
     stars = spokes.groupBy("centre").agg(F.expr("min(size) AS smallest"), F.expr("min(family) < max(family) AS mixed"))
@@ -109,10 +110,11 @@ def _undecided_spokes(spokes: DataFrame, families: DataFrame, threshold: Fractio
     holders = further.groupBy("centre", "shingle").agg(F.expr("min(holder) < max(holder) AS several"))
     shareable = lookup(further, holders.where("several"), ["centre", "shingle"], "left_semi")
     most = F.expr("size - size(beyond) + ifnull(count, 0)")
+    promising = _reaches(threshold, most, 2 * F.col("size")).alias("promising")
     return (
         spokes.join(shareable.groupBy("centre", "node").count(), ["centre", "node"], "left")
         .where(_reaches(threshold, most, F.col("size") + F.greatest("smallest", most)))
-        .select("centre", "node", "family", "size", F.concat("beyond", "missing").alias("difference"))
+        .select("centre", "node", "family", "size", promising, F.concat("beyond", "missing").alias("difference"))
     )
 
 
@@ -154,19 +156,26 @@ def _link_blocks(cell: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _stray_links(undecided: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """Links ``a`` to ``b`` between families. Strays, the spokes outside a star's largest family, meet all others."""
-    share_of_block = F.expr(f"sum(1 + size(difference) div {_SHINGLES_PER_PLACE}) / {block_size} AS share")
-    layout = undecided.groupBy("centre", "family").agg(share_of_block).groupBy("centre")
-    layout = layout.agg(
-        F.expr("max(struct(share, family)).family AS largest"),
-        F.expr("ceil(sum(share)) AS blocks"),
-        F.expr("ceil(sum(share) - max(share)) AS stray_blocks"),
+    """Links ``a`` to ``b`` between families, from comparing the strays of each star with all its spokes.
+
+    Every pair that matters has a spoke outside the star's largest family, and has a promising spoke. Whichever of
+    these two kinds is rarer serves as the strays.
+    """
+    share = F.expr(f"1 + size(difference) div {_SHINGLES_PER_PLACE}")
+    per_family = undecided.groupBy("centre", "family").agg(
+        F.sum(share).alias("places"), F.sum(share * F.col("promising").cast("int")).alias("promising_places")
+    )
+    layout = per_family.groupBy("centre").agg(
+        F.expr("max(struct(places, family)).family AS largest"),
+        F.expr("sum(promising_places) < sum(places) - max(places) AS by_promise"),
+        F.expr(f"ceil(sum(places) / {block_size}) AS blocks"),
+        F.expr(f"ceil(least(sum(promising_places), sum(places) - max(places)) / {block_size}) AS stray_blocks"),
     )
     cells = """concat(
         transform(sequence(0, stray_blocks - 1), other -> named_struct(
             'as_stray', false, 'stray_block', other, 'block', pmod(xxhash64(node), blocks))),
-        if(family = largest, array(), transform(sequence(0, blocks - 1), other -> named_struct(
-            'as_stray', true, 'stray_block', pmod(xxhash64(node), stray_blocks), 'block', other))))"""
+        transform(if(if(by_promise, promising, family <> largest), sequence(0, blocks - 1), array()), other ->
+            named_struct('as_stray', true, 'stray_block', pmod(xxhash64(node), stray_blocks), 'block', other)))"""
     placed = lookup(undecided, layout.where("stray_blocks > 0"), "centre", "inner")
     dealt = placed.selectExpr("centre", "family", "size", "difference", f"inline({cells})")
     link = partial(_link_blocks, threshold=threshold)

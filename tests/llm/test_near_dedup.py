@@ -13,7 +13,8 @@ from claimloom.definitions import sql_beside
 from claimloom.llm import minhash, near_dedup
 from claimloom.llm.jobs import near_duplicate_components
 from claimloom.llm.near_dedup import drop_near_duplicates, near_duplicates, star_edges
-from tests.comparison import assert_same_rows, connect
+from claimloom.session import checkpoint
+from tests.comparison import assert_same_rows, connect, shuffled_rows
 from tests.llm.corpora import ODD_ROWS, bag, documents, lower_words, prose, smallest_id, text_of
 
 
@@ -90,6 +91,14 @@ def test_pages_that_only_share_boilerplate_are_not_compared_with_each_other(spar
     assert near_dedup._undecided_spokes(spokes, no_families, Fraction(4, 5)).isEmpty()
 
 
+def test_one_bare_template_links_its_pages_without_their_being_compared_in_pairs(spark):
+    spokes = star_of(spark, range(85), *([*range(85), *range(100 * page, 100 * page + 15)] for page in range(1, 400)))
+    no_families, links = spokes.selectExpr("node", "node AS component").limit(0), []
+    undecided = checkpoint(near_dedup._undecided_spokes(spokes, no_families, Fraction(4, 5)))
+    found = near_dedup._stray_links(undecided, Fraction(4, 5), block_size=20)
+    assert shuffled_rows(spark, lambda: links.extend(found.collect())) < 5 * 400 and len(links) == 399
+
+
 def test_a_bucket_gives_one_edge_per_further_member(spark):
     members = spark.range(3000).selectExpr("id AS node", "explode(array(-1, -2, id)) AS bucket")
     assert bag(star_edges(members), "centre") == {(2999,): 2999}
