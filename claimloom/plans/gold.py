@@ -55,7 +55,7 @@ def table_step(run: Run, star: StarSchema, name: str, mode: str = "overwrite", b
 
 
 def grain_step(run: Run, star: StarSchema, fact: str, batch: str = ALL) -> Step:
-    """The step that records repeated keys behind a stored claim fact as an issue. Finding some stops nothing."""
+    """The step that records repeated keys behind a claim fact as an issue. Finding some stops nothing."""
     source = GRAIN_CHECKS[fact]
 
     def action() -> Counts:
@@ -84,16 +84,21 @@ def build_gold(
     star = StarSchema(run.spark, data, horizon)
     with run.logging_failure(Step("gold", "silver", "gold", batch=batch)):
         wanted = [name for name in tables if name not in LISTED_DIMENSIONS or has_business_key(data, name)]
-    checks = []
+
+    def check_of(fact: str, names: Sequence[str]) -> list[Step]:
+        return [grain_step(run, star, fact, batch)] if check_grain and fact in names else []
+
+    # The lines are checked while their fact is built; the headers afterwards, from the counts on theirs.
+    waiting = []
     for group in BUILD_ORDER:
         names = [name for name in group if name in wanted]
-        run.perform_together([*(table_step(run, star, name, mode, batch) for name in names), *checks])
-        checks = [grain_step(run, star, name, batch) for name in names if check_grain and name in GRAIN_CHECKS]
-        wanted = [name for name in wanted if name not in names]
-        for name in names if wanted or checks else ():
+        steps = [table_step(run, star, name, mode, batch) for name in names]
+        run.perform_together([*steps, *check_of("fact_claim_line", names), *waiting])
+        wanted, waiting = [name for name in wanted if name not in names], check_of("fact_claim_header", names)
+        for name in names if wanted or waiting else ():
             stored = run.warehouse.gold[name]
             star.stored[name] = stored if mode == "overwrite" else stored.where(F.col("gold_run_id") == run.run_id)
-    run.perform_together(checks)
+    run.perform_together(waiting)
 
 
 def require_fit_input(data: ClaimsData) -> None:
