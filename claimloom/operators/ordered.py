@@ -2,7 +2,7 @@
 
 A window partitioned by a group sorts that whole group in one task. These operators cut the sorted table
 into range slices of about equal size, run the window per slice, and carry one summary row from each slice
-to the next.
+to the next. Slices go to tasks by their number, since a hash would give some tasks several and others none.
 """
 
 from __future__ import annotations
@@ -13,19 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
-from claimloom.session import checkpoint
+from claimloom.session import checkpoint, checkpoint_with_totals
 
 _SLICE = "_slice"
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number the range slices. Their bounds come from a sample, so the checkpoint pins them for all readers."""
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _one_slice_per_task(rows: DataFrame, sliced: DataFrame) -> DataFrame:
-    """Partition for a window over slices. A hash of the slice's number would give some tasks several, and some none."""
-    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Number the range slices, and count them. Their bounds come from a sample, so a checkpoint pins them."""
+    numbered = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, totals = checkpoint_with_totals(numbered, last=F.max(_SLICE))
+    return sliced, 1 + (totals["last"] or 0)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -60,8 +57,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         f"running_{name}": F.col(f"running_{name}") + F.coalesce(F.sum(value).over(so_far), F.lit(0))
         for name, value in values.items()
     }
-    sliced = _sliced(rows, keys, order)
-    return _one_slice_per_task(_with_carried_sums(sliced, keys, **values), sliced).withColumns(running).drop(_SLICE)
+    sliced, slices = _sliced(rows, keys, order)
+    return _with_carried_sums(sliced, keys, **values).repartitionById(slices, _SLICE).withColumns(running).drop(_SLICE)
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -79,12 +76,12 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add ``name``: ``column`` of the group's preceding row in ascending ``order``, null on its first row."""
-    sliced = _sliced(rows, keys, order)
+    sliced, slices = _sliced(rows, keys, order)
     last_rows = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys, *order, column)).alias("_last"))
     handed_on = last_rows.select(
         "_last.*", F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), F.lit(True).alias("_handed_on")
     )
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    together = _one_slice_per_task(sliced.unionByName(handed_on, allowMissingColumns=True), sliced)
+    together = sliced.unionByName(handed_on, allowMissingColumns=True).repartitionById(slices, _SLICE)
     lagged = together.withColumn(name, F.lag(column).over(window))
     return lagged.where(F.isnull("_handed_on")).drop(_SLICE, "_handed_on")
