@@ -27,9 +27,14 @@ _MIN_PARTITIONS = 64
 # Only a repeated key, and not chance, gives a partition twice its share of the rows and this many more.
 _CROWD = 100
 
-# Outcomes further from the mean than this many standard deviations, plus as many units, have a
-# probability below the resolution of the random numbers.
-_SPREAD = 12
+# The width of Stadlober's hat over a hypergeometric law: so much per standard deviation, and so much more.
+_HAT_SLOPE, _HAT_BASE = 2 * math.sqrt(2 / math.e), 3 - 2 * math.sqrt(3 / math.e)
+
+# Over a fifth of the attempts at a draw succeed, so all of these fail less than once in 10 ** 15 draws.
+_ATTEMPTS = 160
+
+# The greatest number whose factorial fits a long.
+_LAST_FACTORIAL = 20
 
 # The halving of the matrix is spread over the cluster again after so many levels.
 _LEVELS_PER_STAGE = 4
@@ -44,72 +49,114 @@ def _even_parts(total: int, parts: int) -> list[int]:
     return [total // parts + (part < total % parts) for part in range(parts)]
 
 
+def _padded(values: Sequence[int], levels: int) -> list[int]:
+    return [*values, *[0] * (2**levels - len(values))]
+
+
+def _uniform(*seeds: Column) -> Column:
+    """A number strictly between 0 and 1 that the seeds decide."""
+    return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
+
+
+def _stirling_error(n: Column) -> Column:
+    """What Stirling's formula leaves out of ``log(n!)``."""
+    x = n + 1.0
+    exactly = F.log(F.factorial(n)) - (x - 0.5) * F.log(x) + x - math.log(math.tau) / 2
+    return F.when(n <= _LAST_FACTORIAL, exactly).otherwise((1 / 12 - 1 / 360 / (x * x)) / x)
+
+
+def _log_factorial_ratio(n: Column, step: Column) -> Column:
+    """``log((n + step)! / n!)``, in a form that keeps its precision when ``n`` is in the billions."""
+    by_stirling = (n + step + 0.5) * F.log1p(step / (n + 1)) + step * (F.log(n + 1) - 1)
+    return by_stirling + _stirling_error(n + step) - _stirling_error(n)
+
+
 def hypergeometric(marked: Column, total: Column, draws: Column, seed: Column) -> Column:
     """How many of ``marked`` items are among ``draws`` taken without replacement from ``total``; all are longs.
 
-    Log-probabilities follow from the ratio of neighbouring outcomes, and the outcome that is highest after adding
-    Gumbel noise wins. That is an exact draw, and needs neither factorials nor a normalising sum.
+    This is rejection by the ratio of uniforms (Stadlober, 1990). The draw is exact, and takes a few attempts
+    whether there are ten items or billions.
     """
-    share = marked / F.greatest(total, F.lit(1))
-    reach = _SPREAD * (1 + F.sqrt(draws * share * (1 - share)))
-    lowest = F.greatest(F.lit(0), draws + marked - total, F.floor(draws * share - reach))
-    highest = F.least(marked, draws, F.ceil(draws * share + reach))
+    share = marked / total
+    width = _HAT_SLOPE * F.sqrt(draws * share * (1 - share) * (total - draws) / (total - 1) + 0.5) + _HAT_BASE
+    lowest, highest = F.greatest(F.lit(0), draws + marked - total), F.least(marked, draws)
+    mode = F.floor((draws + 1) / (total + 2) * (marked + 1))
+    # Outcomes count as steps from the mode. A step moves each cell of the table of marked or not by drawn or not.
+    cells, directions = F.array(mode, marked - mode, draws - mode, total - marked - draws + mode), (1, -1, -1, 1)
+    shape = F.struct((draws * share + 0.5 - mode).alias("centre"), width.alias("width"), cells.alias("cells"))
+
+    def attempt(hat: Column, number: Column) -> Column:
+        height, offset = _uniform(seed, number), _uniform(seed, -number) - 0.5
+
+        def tested(step: Column) -> Column:
+            logs = F.zip_with(hat["cells"], _longs(directions), lambda n, way: _log_factorial_ratio(n, way * step))
+            rarity = F.aggregate(logs, F.lit(0.0), lambda a, b: a + b)
+            return F.when(step.between(lowest - mode, highest - mode) & (rarity <= -2 * F.log(height)), step)
 
-    def state(log_p: Column, best: Column) -> Column:
-        return F.struct(log_p.alias("log_p"), best.alias("best"))
+        return bind(F.floor(hat["centre"] + hat["width"] * offset / height), tested)
 
-    def offer(score: Column, outcome: Column) -> Column:
-        return F.struct(score.alias("score"), outcome.alias("outcome"))
+    def first_success(hat: Column) -> Column:
+        numbers, nothing = _longs(range(1, _ATTEMPTS + 1)), F.lit(None).cast("long")
+        return F.aggregate(numbers, nothing, lambda found, number: F.coalesce(found, attempt(hat, number)))
 
-    def consider(so_far: Column, outcome: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, outcome), 12) + 0.5) / 2.0**52
-        score = so_far["log_p"] - F.log(-F.log(uniform))
-        to_next = (marked - outcome) / (outcome + 1) * (draws - outcome) / (total - marked - draws + outcome + 1)
-        return state(so_far["log_p"] + F.log(to_next), F.greatest(so_far["best"], offer(score, outcome)))
+    return F.when(lowest == highest, lowest).otherwise(mode + F.coalesce(bind(shape, first_success), F.lit(0)))
 
-    start = state(F.lit(0.0), offer(F.lit(-math.inf), lowest))
-    return F.aggregate(F.sequence(lowest, highest), start, consider)["best"]["outcome"]
 
+def _multivariate_hypergeometric(counts: Column, levels: int, draws: Column, seed: Column) -> Column:
+    """How many items of each of ``2 ** levels`` kinds are among the draws, in time linear in the kinds.
+
+    Neighbouring kinds are summed in pairs, level upon level. The draws are then split from the top down.
+    """
 
-def _multivariate_hypergeometric(counts: Column, total: Column, draws: Column, seed: Column) -> Column:
-    """How many items of each kind are among the draws: one kind after the other, from what is left."""
+    def with_coarser(tree: Column, _: Column) -> Column:
+        pairs = F.sequence(F.lit(0), F.size(tree[0]) - 2, F.lit(2))
+        return F.array_prepend(tree, F.transform(pairs, lambda at: tree[0][at] + tree[0][at + 1]))
 
-    def state(total_left: Column, draws_left: Column, drawn: Column) -> Column:
-        return F.struct(total_left.alias("total"), draws_left.alias("draws"), drawn.alias("drawn"))
+    def refined(drawn: Column, level: Column) -> Column:
+        def split(both: Column, pair: Column) -> Column:
+            left, right = level[2 * pair], level[2 * pair + 1]
+            from_left = hypergeometric(left, left + right, both, F.xxhash64(seed, F.size(level), pair))
+            return bind(from_left, lambda taken: F.array(taken, both - taken))
 
-    def draw_kind(left: Column, count: Column) -> Column:
-        taken = hypergeometric(count, left["total"], left["draws"], F.xxhash64(seed, F.size(left["drawn"])))
-        return bind(taken, lambda n: state(left["total"] - count, left["draws"] - n, F.array_append(left["drawn"], n)))
+        return F.flatten(F.transform(drawn, split))
 
-    return F.aggregate(counts, state(total, draws, _longs([])), draw_kind)["drawn"]
+    tree = F.aggregate(_longs(range(1, levels)), F.array(counts), with_coarser)
+    return F.aggregate(tree, F.array(draws), refined)
 
 
 def communication_matrix(spark: SparkSession, sent: Sequence[int], received: Sequence[int], seed: int) -> DataFrame:
     """For each ``partition`` that sends rows, the ``counts`` that it sends to each lane, with the given sums.
 
     The lanes' totals are split between the two halves of the partitions, then between their halves, and so on.
-    The splits of one level are independent of each other, and run in parallel.
+    The splits of one level are independent of each other, and run in parallel. The work is one draw per cell.
     """
-    levels = (len(sent) - 1).bit_length()
-    rows_before = _longs(accumulate([*sent, *[0] * (2**levels - len(sent))], initial=0))
-    ranges = spark.range(1, numPartitions=1).select(
-        F.lit(0).alias("partition"), F.lit(2**levels).alias("width"), _longs(received).alias("counts")
-    )
-    first, half, counts = F.col("partition"), F.shiftright("width", 1), F.col("counts")
-    total, in_first_half = (rows_before[first + width] - rows_before[first] for width in (F.col("width"), half))
-
-    def part(start: Column, part_counts: Column) -> Column:
-        return F.struct(start.alias("partition"), half.alias("width"), part_counts.alias("counts"))
-
-    halved = bind(
-        _multivariate_hypergeometric(counts, total, in_first_half, F.xxhash64(F.lit(seed), first, half)),
-        lambda drawn: F.array(part(first, drawn), part(first + half, F.zip_with(counts, drawn, lambda a, b: a - b))),
-    )
-    for level in range(levels):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            ranges = ranges.repartition(min(2**level, shuffle_partitions(spark)), "partition")
-        ranges = ranges.select(F.inline(halved)).where(F.array_max("counts") > 0)
-    return ranges.drop("width")
+    levels, lane_levels = (len(sent) - 1).bit_length(), max(len(received) - 1, 1).bit_length()
+    rows_before = _longs(accumulate(_padded(sent, levels), initial=0))
+
+    def part(first: Column, width: Column, counts: Column) -> Column:
+        return F.struct(first.alias("partition"), width.alias("width"), counts.alias("counts"))
+
+    def halved(whole: Column) -> Column:
+        first, half, counts = whole["partition"], F.shiftright(whole["width"], 1), whole["counts"]
+
+        def halves(drawn: Column) -> Column:
+            rest = F.zip_with(counts, drawn, lambda a, b: a - b)
+            return F.array(part(first, half, drawn), part(first + half, half, rest))
+
+        draws, own_seed = rows_before[first + half] - rows_before[first], F.xxhash64(F.lit(seed), first, half)
+        return bind(_multivariate_hypergeometric(counts, lane_levels, draws, own_seed), halves)
+
+    start, steps = F.array(F.struct("partition", "width", "counts")), F.array_repeat(F.lit(0), F.col("steps"))
+    divided = F.aggregate(steps, start, lambda parts, _: F.flatten(F.transform(parts, halved)))
+    everything = part(F.lit(0), F.lit(2**levels), _longs(_padded(received, lane_levels)))
+    ranges = spark.range(1, numPartitions=1).select(F.inline(F.array(everything)))
+    for level in range(0, levels, _LEVELS_PER_STAGE):
+        if level:
+            tasks = min(2**level, shuffle_partitions(spark))
+            ranges = ranges.repartitionById(tasks, F.shiftright("partition", levels - level))
+        ranges = ranges.withColumn("steps", F.lit(min(_LEVELS_PER_STAGE, levels - level)))
+        ranges = ranges.select(F.inline(divided)).where(F.array_max("counts") > 0)
+    return ranges.select("partition", F.slice("counts", 1, len(received)).alias("counts"))
 
 
 def _deal(keyed: DataFrame, partitions: int) -> tuple[DataFrame, list[int]]:

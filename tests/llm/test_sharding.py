@@ -41,6 +41,33 @@ def test_draws_from_billions_have_the_right_mean_and_spread(spark):
     assert drawn.mean() == pytest.approx(20_000, abs=13) and drawn.std() == pytest.approx(100, rel=0.1)
 
 
+@pytest.mark.parametrize(("marked", "total", "draws"), [(1, 2, 1), (3, 900, 300), (95, 100, 97), (400, 1000, 450)])
+def test_draws_follow_the_law_when_it_is_narrow_lopsided_or_wide(spark, marked, total, draws):
+    outcomes = range(min(marked, draws) + 1)
+    law = np.array([comb(marked, hits) * comb(total - marked, draws - hits) / comb(total, draws) for hits in outcomes])
+    seen = np.bincount(draws_of(spark, marked, total, draws, times=100_000), minlength=len(law))
+    usual = law > 1e-4
+    assert not seen[law == 0].any()
+    assert_plausible(seen[usual], 100_000 * law[usual], freedom=usual.sum() - 1)
+
+
+@pytest.mark.parametrize(("marked", "total", "draws", "one"), [(0, 0, 0, 0), (1, 1, 1, 1), (0, 9, 4, 0), (9, 9, 4, 4)])
+def test_a_draw_with_one_possible_outcome_gives_it(spark, marked, total, draws, one):
+    assert set(draws_of(spark, marked, total, draws, times=10)) == {one}
+
+
+def test_halving_trillions_has_the_right_spread(spark):
+    drawn = draws_of(spark, 2 * 10**12, 4 * 10**12, 2 * 10**12, times=20_000)
+    assert drawn.mean() == pytest.approx(10**12, abs=15_000) and drawn.std() == pytest.approx(500_000, rel=0.02)
+
+
+def test_a_matrix_for_ten_billion_rows_is_exact_and_as_random_as_it_should_be(spark):
+    sent, received = [2_500_000_000] * 4, [500_000] * 20_000
+    cells = np.array([row.counts for row in communication_matrix(spark, sent, received, seed=0).collect()])
+    assert cells.sum(axis=1).tolist() == sent and cells.sum(axis=0).tolist() == received
+    assert_plausible(cells, 125_000, freedom=3 * 19_999)
+
+
 def test_the_matrix_has_exactly_the_given_sums(spark):
     sent, received = [0, 700, 1, 0, 299, *[5] * 20], [500, 0, 1, 599]
     rows = dict(communication_matrix(spark, sent, received, seed=3).collect())
