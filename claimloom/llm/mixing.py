@@ -10,9 +10,9 @@ shuffles no text.
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Reversible, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import cycle, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from claimloom.sources.constants import constant_table
 # None is the source of documents that name none.
 SourceName = str | None
 Pattern = tuple[SourceName, ...]
+Arc = tuple[Pattern, SourceName]
 Weights = Mapping[SourceName, float]
 
 # The cost of a pattern's tokens rises this many times in the course of an epoch.
@@ -53,56 +54,87 @@ def capped_targets(limits: Weights, weights: Weights, total: float) -> dict[Sour
     return targets
 
 
-def _augmenting_path(
-    start: Pattern, flows: Mapping[SourceName, Counter], wanting: Mapping[SourceName, int], closed: set[SourceName]
-) -> list[tuple[Pattern, SourceName]]:
-    """Steps by which ``start`` can feed a source that wants more: each later pattern is freed by the step before.
+class _Flow:
+    """The ``tokens`` that each pattern gives to each source so far, on the way to the sources' quotas."""
 
-    If there is none, the sources searched can never take more, and are added to ``closed``.
-    """
-    paths = {name: [(start, name)] for name in start if name not in closed}
-    queue = deque(paths)
-    while queue:
-        name = queue.popleft()
-        if wanting[name]:
-            return paths[name]
-        for pattern in +flows[name]:
-            for other in pattern:
-                if other not in paths and other not in closed:
-                    paths[other] = [*paths[name], (pattern, other)]
-                    queue.append(other)
-    closed.update(paths)
-    return []
+    def __init__(self, quotas: Mapping[SourceName, int]):
+        self.tokens: Counter[Arc] = Counter()
+        self._wanting = +Counter(quotas)
+        # By two sources, the patterns that feed the first and could feed the second instead. With this index
+        # a search visits only sources, however many patterns there are.
+        self._movable: dict[SourceName, dict[SourceName, dict[Pattern, None]]] = defaultdict(dict)
+        self._closed: set[SourceName] = set()
 
-
-def route_tokens(
-    supply: Mapping[Pattern, int], quotas: Mapping[SourceName, int], max_epochs: int
-) -> dict[tuple[Pattern, SourceName], int]:
+    def _change(self, arc: Arc, amount: int) -> None:
+        pattern, name = arc
+        movable, before = self._movable[name], self.tokens[arc]
+        self.tokens[arc] += amount
+        if not before:
+            for other in pattern:
+                movable.setdefault(other, {})[pattern] = None
+        elif not self.tokens[arc]:
+            for other in pattern:
+                del movable[other][pattern]
+                if not movable[other]:
+                    del movable[other]
+
+    def _walks(self, start: Pattern) -> Iterator[tuple[list[Arc], Mapping[SourceName, Reversible[Pattern]]]]:
+        """Each shortest path from ``start`` to an open source, with the ways onward. Run to its end, it closes them."""
+        reached, queue = set(), deque([([], dict.fromkeys(start, (start,)))])
+        yield queue[0]
+        while queue:
+            path, onward = queue.popleft()
+            for name, patterns in onward.items():
+                if name not in reached and name not in self._closed:
+                    reached.add(name)
+                    queue.append(([*path, (next(reversed(patterns)), name)], self._movable[name]))
+                    yield queue[-1]
+        self._closed |= reached
+
+    def path_from(self, start: Pattern) -> list[Arc]:
+        """Arcs by which ``start`` can feed a source that wants more: each later pattern is freed by the arc before.
+
+        If there is no such path, the sources searched can never take more, and are not searched again.
+        """
+        for path, onward in self._walks(start):
+            if ends := onward.keys() & self._wanting.keys():
+                last = min(ends, key=_name_order)
+                return [*path, (next(reversed(onward[last])), last)]
+        return []
+
+    def push(self, path: Sequence[Arc], most: int) -> int:
+        """Send up to ``most`` tokens along a path, and return how many it took."""
+        freed = [(pattern, name) for (_, name), (pattern, _) in pairwise(path)]
+        _, last = path[-1]
+        amount = min(most, self._wanting[last], *(self.tokens[arc] for arc in freed))
+        for arc in path:
+            self._change(arc, amount)
+        for arc in freed:
+            self._change(arc, -amount)
+        self._wanting[last] -= amount
+        if not self._wanting[last]:
+            del self._wanting[last]
+        return amount
+
+
+def route_tokens(supply: Mapping[Pattern, int], quotas: Mapping[SourceName, int], max_epochs: int) -> dict[Arc, int]:
     """The tokens that each pattern gives to each of its sources: the greatest flow, at the least cost.
 
     A token costs the more, the further its pattern has been used, in steps that follow the square of its epochs.
     This is the method of successive shortest paths. Only leaving a pattern has a cost, so the shortest path is
     any that starts from the cheapest step with room left.
     """
-    flows: dict[SourceName, Counter] = defaultdict(Counter)
-    wanting, used, closed = Counter(quotas), Counter(), set()
+    flow, used = _Flow(quotas), Counter()
     for step in range(1, max_epochs * _COST_STEPS_PER_EPOCH + 1):
         for start, tokens in supply.items():
             allowed = tokens * step // _COST_STEPS_PER_EPOCH
-            while used[start] < allowed and (path := _augmenting_path(start, flows, wanting, closed)):
-                freed = [(pattern, name) for (_, name), (pattern, _) in zip(path, path[1:])]
-                last = path[-1][1]
-                amount = min(allowed - used[start], wanting[last], *(flows[name][pattern] for pattern, name in freed))
-                for pattern, name in path:
-                    flows[name][pattern] += amount
-                for pattern, name in freed:
-                    flows[name][pattern] -= amount
-                used[start] += amount
-                wanting[last] -= amount
-    return {(pattern, name): flows[name][pattern] for pattern in supply for name in pattern if flows[name][pattern]}
-
-
-def _stretches(supply: Mapping[Pattern, int], flows: Mapping[tuple[Pattern, SourceName], int]) -> Iterator[dict]:
+            while used[start] < allowed and (path := flow.path_from(start)):
+                used[start] += flow.push(path, allowed - used[start])
+    arcs = ((pattern, name) for pattern in supply for name in pattern)
+    return {arc: flow.tokens[arc] for arc in arcs if flow.tokens[arc]}
+
+
+def _stretches(supply: Mapping[Pattern, int], flows: Mapping[Arc, int]) -> Iterator[dict]:
     """Each flow as token ranges ``start`` to ``end`` within single epochs of its pattern."""
     used = Counter()
     for (pattern, name), tokens in flows.items():

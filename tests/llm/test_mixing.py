@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import product
 
@@ -49,6 +50,19 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat_more():
     assert flows == {(("a",), "a"): 400, (("a", "b"), "b"): 80, (("b",), "b"): 80}
 
 
+def test_tens_of_thousands_of_overlapping_patterns_meet_their_quotas():
+    chance, names = random.Random(0), [f"source {number}" for number in range(40)]
+    patterns = (tuple(sorted(chance.sample(names, chance.randint(1, 5)))) for _ in range(30_000))
+    supply = {pattern: int(1000 * chance.paretovariate(1.2)) for pattern in patterns}
+    quotas, given_to, taken_from = Counter(), Counter(), Counter()
+    for pattern, tokens in supply.items():
+        quotas[pattern[0]] += 3 * tokens // 2
+    for (pattern, name), tokens in route_tokens(supply, quotas, max_epochs=2).items():
+        given_to[name] += tokens
+        taken_from[pattern] += tokens
+    assert given_to == quotas and all(0 < tokens <= 2 * supply[pattern] for pattern, tokens in taken_from.items())
+
+
 @given(st.lists(st.sampled_from([0, 1, 2, 4, 8]), min_size=4, max_size=4), st.tuples(*[st.integers(0, 5)] * 3))
 def test_the_flow_is_the_greatest_and_of_those_the_cheapest(sizes, wanted):
     supply, quotas = dict(zip([("a",), ("a", "b"), ("b", "c"), ("c",)], sizes)), dict(zip("abc", wanted))
