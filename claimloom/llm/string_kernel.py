@@ -96,13 +96,13 @@ class Machine(NamedTuple):
 
 
 class Landmarks:
-    """Some words, indexed by their subsequences."""
+    """Some words, indexed by their subsequences. A word has one entry for each, however often it repeats it."""
 
     def __init__(self, words: Sequence[str]):
         self.words = words
         holders, codes, weights = map(np.concatenate, zip(*subsequences(pa.array(words, pa.string()))))
-        order = np.argsort(codes, kind="stable")
-        self._holders, self._weights = holders[order], weights[order]
+        (codes, self._holders), entry_of = np.unique([codes, holders], axis=1, return_inverse=True)
+        self._weights = np.bincount(entry_of.ravel(), weights)
         self._codes, entries = np.unique(codes, return_counts=True)
         self._bounds = bounds_of(entries)
 

@@ -30,6 +30,9 @@ from claimloom.session import checkpoint_with_totals
 # A longer sentence is judged in pieces of this many words, so that faint resemblances cannot add up.
 SENTENCE_WORDS = 24
 
+# A longer word is judged in pieces of this many characters, which bounds the size of a sentence.
+WORD_CHARS = 100
+
 # The first guess at the toxic sentences rests on this many character sequences.
 _SEED_SEQUENCES = 5000
 
@@ -40,7 +43,7 @@ _ENOUGH_EVIDENCE = 20
 _LEAST_CREDIT = 0.02
 
 # Each iteration adds this many of the clean sentences that look worst.
-_CLEAN_PER_ROUND = 1500
+_CLEAN_PER_ITERATION = 1500
 
 # What the probability that a whole text is toxic is fitted to. Beyond the margin, a sentence is simply toxic.
 _SIGNALS = ("1D", "least(greatest(margin, -1), 1)", "log1p(n_offending)", "sqrt(n_offending / n_sentences)")
@@ -54,25 +57,39 @@ class ToxicityModel(NamedTuple):
     calibration: list[float]
 
 
+def _short_words(texts: pa.Array) -> Words:
+    """The words of the texts, those beyond ``WORD_CHARS`` cut into pieces. Most texts need no second look."""
+    words = split_words(texts)
+    if (pc.utf8_length(words.distinct).to_numpy() <= WORD_CHARS).all():
+        return words
+    return split_words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{WORD_CHARS}}}", r"\0 "))
+
+
+def _piece_starts(opens: np.ndarray, length: int) -> np.ndarray:
+    """Which elements begin a piece of at most that length, given those that open a run."""
+    places = np.arange(len(opens))
+    return (places - np.maximum.accumulate(places * opens)) % length == 0
+
+
 def split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of every sentence, and the bounds of each text's sentences. Each text has at least one.
 
     A word keeps only its letters, in lower case, and letters that stand apart are joined, so that neither
     ``f.o.o.l`` nor ``f o o l`` hides it. A word that is said several times in a row counts once.
     """
-    tokens = split_words(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), ".", " "))
+    tokens = _short_words(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), ".", " "))
     letters = pc.replace_substring_regex(pc.utf8_lower(tokens.distinct), r"\PL+", "")
     closes = pc.match_substring_regex(tokens.distinct, r"[.!?]\PL*$").to_numpy(zero_copy_only=False)[tokens.codes]
     single = (pc.utf8_length(letters).to_numpy() == 1)[tokens.codes]
 
     begins_word = np.where(single, ~np.roll(single, 1), closes | (tokens.codes != np.roll(tokens.codes, 1)))
+    begins_word[single] = _piece_starts(begins_word[single], WORD_CHARS)
     spelled_bounds = np.append(np.flatnonzero(begins_word[single]), single.sum())
     spelled_out = pc.binary_join(as_lists(letters.take(tokens.codes[single]), spelled_bounds), "")
     codes = tokens.codes[begins_word]
     codes[single[begins_word]] = len(letters) + np.arange(len(spelled_out))
 
-    opens, places = np.roll(closes, 1)[begins_word], np.arange(len(codes))
-    starts = np.flatnonzero((places - np.maximum.accumulate(places * opens)) % SENTENCE_WORDS == 0)
+    starts = np.flatnonzero(_piece_starts(np.roll(closes, 1)[begins_word], SENTENCE_WORDS))
     words = Words(pa.concat_arrays([letters, spelled_out]), codes, np.append(starts, len(codes)))
     return words, np.searchsorted(starts, bounds_of(begins_word)[tokens.bounds])
 
@@ -171,8 +188,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to at most ``max_examples`` labelled texts, which may be single sentences or whole documents.
 
-    The texts stay on the executors; an iteration collects one sentence of each. A harmless word that resembles an
-    insult is told from a disguised one only if the clean examples have it.
+    The texts stay on the executors; an iteration collects one sentence of each, which has at most
+    ``SENTENCE_WORDS`` words of ``WORD_CHARS`` characters even if the text has no spaces. A harmless word that
+    resembles an insult is told from a disguised one only if the clean examples have it.
 
     Null labels are ignored. Without examples of both kinds, every text gets the smoothed share of toxic ones as
     its score, which is 0.5 without any.
@@ -193,7 +211,7 @@ def train_toxicity(
     for _ in range(iterations):
         texts = sorted(_judged(sample, machine).collect(), key=lambda text: (-text.margin, text.doc_id))
         toxic = _credible([text for text in texts if text.label], guess)
-        clean = list({text.worst_sentence: text for text in texts if not text.label}.values())[:_CLEAN_PER_ROUND]
+        clean = list({text.worst_sentence: text for text in texts if not text.label}.values())[:_CLEAN_PER_ITERATION]
         for side in (toxic, clean):
             landmarks += _new_landmarks(side, landmarks, max_landmarks // (2 * iterations))
         clean_sentences |= {text.worst_sentence for text in clean}

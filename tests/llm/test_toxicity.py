@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.jobs import toxicity_scores
 from claimloom.llm.string_kernel import DECAY, MAX_GAPS, ORDER, Landmarks
-from claimloom.llm.toxicity import SENTENCE_WORDS, score_toxicity, split_sentences, train_toxicity
+from claimloom.llm.toxicity import SENTENCE_WORDS, WORD_CHARS, score_toxicity, split_sentences, train_toxicity
 from claimloom.sources.warehouse import open_tables
 from tests.llm.corpora import ODD_ROWS, bag, documents, labels_of, prose, text_of
 
@@ -76,6 +76,21 @@ def test_sentences_end_at_stops_line_breaks_and_a_greatest_length():
     assert bounds.tolist() == [0, 3, 4, 6]
 
 
+@pytest.mark.parametrize("text", ["häm" * 80, "h ä m " * 80])
+def test_an_overlong_word_is_cut_into_pieces_and_loses_nothing(text):
+    words, _ = split_sentences(pa.array([text]))
+    pieces = words.distinct.take(words.codes).to_pylist()
+    assert "".join(pieces) == "häm" * 80 and max(map(len, pieces)) == WORD_CHARS
+
+
+def test_labelled_texts_of_one_endless_word_do_not_hinder_training(spark):
+    rows = [(n, sentence(n, (LOOKALIKES if n % 3 else INSULTS)[n % 5])) for n in range(900)]
+    rows += [(901, "ha" * 200_000), (902, "a b c " * 100_000), (903, "no" * 200_000 + " dimwit")]
+    trained = train_toxicity(documents(spark, rows), labels_of(spark, "toxic", [(n, int(n % 3 == 0)) for n, _ in rows]))
+    laughter, insult = scores(spark, trained, ["ha" * 300_000, "ha" * 300_000 + " dimwit"])
+    assert laughter < 0.3 and insult >= 0.7
+
+
 def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
     disguises = ["BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "d i m w i t", "dim-wit", "numbxskull", "bufffooooon", "blokhead"]
     disguises += ["numb5kull", "halfqwit", "blockheads"]
