@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import count, pairwise
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +57,28 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], bounds_of(is_new)[bounds]
 
 
+@cache
+def _probe_order(bins: int) -> np.ndarray:
+    """One column per bin: all bins in the order in which its random sequence first comes to them, itself first."""
+    own = np.arange(bins)
+    first_visit = np.where(own[:, None] == own, 0, -1)
+    attempt, unvisited = 0, bins * (bins - 1)
+    while unvisited:
+        attempt += 1
+        probes = (_mixed((attempt * bins + own).astype(np.uint64) * _GOLDEN) % bins).astype(np.int64)
+        is_new = first_visit[probes, own] < 0
+        first_visit[probes[is_new], own[is_new]] = attempt
+        unvisited -= is_new.sum()
+    return np.argsort(first_visit, axis=0)
+
+
 def signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     """One row of ``bins`` hashes per set; two rows agree in a place with probability equal to their similarity.
 
     One-permutation hashing (Li, Owen and Zhang, 2012) cuts the hash range into bins and keeps the least hash
     in each. Optimal densification (Shrivastava, 2017) fills an empty bin from the first occupied one along a
-    random sequence of its own, the same for all sets. The row of an empty set is all zeros.
+    random sequence of its own, the same for all sets. Walking those sequences would cost the more, the shorter
+    a text is, so each occupied bin bids for all others with its turn in them. The row of an empty set is all zeros.
     """
     owners = run_numbers(bounds)
     places = (((shingles >> 32) * bins) >> 32).astype(np.int64)
@@ -71,15 +88,12 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarra
     rows[owners[least], places[least]] = shingles[least]
     occupied[owners[least], places[least]] = True
 
-    sets, gaps = np.nonzero(~occupied & occupied.any(axis=1, keepdims=True))
-    for attempt in count(1):
-        if not len(sets):
-            return rows
-        probes = _mixed(np.arange(attempt * bins, (attempt + 1) * bins, dtype=np.uint64) * _GOLDEN) % bins
-        donors = probes.astype(np.int64)[gaps]
-        found = occupied[sets, donors]
-        rows[sets[found], gaps[found]] = rows[sets[found], donors[found]]
-        sets, gaps = sets[~found], gaps[~found]
+    order = _probe_order(bins)
+    turns = np.argsort(order, axis=0).astype(np.min_scalar_type(bins - 1))
+    earliest = np.full(rows.shape, bins - 1, turns.dtype)
+    for holders, bids in zip(occupied.T, turns):
+        earliest[holders] = np.minimum(earliest[holders], bids)
+    return np.take_along_axis(rows, np.take_along_axis(order, earliest, axis=0), axis=1)
 
 
 def band_height(threshold: float, bins: int, max_miss: float) -> int:

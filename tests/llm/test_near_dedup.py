@@ -123,6 +123,13 @@ def test_signatures_agree_as_often_as_the_sets_overlap_even_where_most_bins_are_
     assert rows.all() and np.mean(rows[0::2] == rows[1::2]) == pytest.approx(similarity, abs=0.015)
 
 
+@pytest.mark.parametrize("bins", [1, 7, 256, 300])
+def test_a_signature_holds_only_shingles_of_its_own_text(bins):
+    shingles, bounds = minhash.shingle_sets(pa.array(["", "word", text_of(1, 7), text_of(2, 900)]), 5)
+    held = [set(row) for row in minhash.signatures(shingles, bounds, bins)]
+    assert held[:2] == [{0}, {shingles[0]}] and held[2] <= set(shingles[1:4]) and held[3] <= set(shingles[4:])
+
+
 def test_too_few_bins_for_the_wanted_recall_are_refused():
     with pytest.raises(ValueError, match="too few"):
         minhash.band_height(0.5, bins=4, max_miss=1e-3)
