@@ -22,7 +22,7 @@ BASE_COLUMNS = ("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
 def brute_force(rows):
     def described(text):
         spans = sorted(
-            (match.start(1), place, kind, match.end(1))
+            (match.start(), place, kind, match.end())
             for place, (kind, (pattern, least)) in enumerate(PLAIN_PATTERNS.items())
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -65,7 +65,16 @@ def test_loose_shapes_are_added_only_where_they_are_not_widely_copied(spark):
     rows = [(0, f"{own} {copied} passwd=hunter222", "a"), *((n, copied, f"owner{n}") for n in range(1, 6))]
     rows.append((6, "key Qw3rTy7uIo1pAs5dFg9hJk2lZx and Donaudampfschifffahrtsgesellschaft", "a"))
     spans = dict(secret_spans(spark, {"documents": documents(spark, rows)}).select("doc_id", "spans").collect())
-    assert spans == {0: "url:9:19,assign:61:70", **dict.fromkeys(range(1, 6), ""), 6: "opaque:4:30"}
+    assert spans == {0: "url:9:19,assign:54:70", **dict.fromkeys(range(1, 6), ""), 6: "opaque:4:30"}
+
+
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    rows = [(0, '😀 API_KEY" : "Zq81mmPx" password=short', "a"), (1, "token=Zq81mmPx", "b")]
+    docs = documents(spark, [*rows, (2, "secret=" + "c0de" * 8, "a")])
+    spans = dict(secret_spans(spark, {"documents": docs}).select("doc_id", "spans").collect())
+    assert spans == {0: "assign:2:22", 1: "assign:0:14", 2: "assign:0:39,hex:7:39"}
+    findings = scan_secrets(documents(spark, rows)).selectExpr("inline(findings)")
+    assert bag(findings, "secret_sha256", "n_owners") == {(hashlib.sha256(b"Zq81mmPx").hexdigest(), 2): 2}
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
