@@ -108,7 +108,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export the gold tables as CSV and show control totals."""
     run = _run(spark, options)
-    export_gold(run, options.to, last_year=options.horizon.year)
+    export_gold(run, options.to, last_year=options.horizon.year, compress=not options.plain)
     return export_control_totals(run.warehouse.gold, options.to).orderBy("table_name", "year")
 
 
@@ -236,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--database", required=True, help="created if it does not exist")
     command = add("export", _export, "run", "horizon")
     command.add_argument("--to", required=True, help="folder for the exports")
+    command.add_argument("--plain", action="store_true", help="write .csv parts instead of .csv.gz")
     command = add("validate", _validate, "warehouse")
     command.add_argument("--to", required=True, help="folder for the report")
     command = add("log", _log, "warehouse")
