@@ -77,7 +77,7 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint_folder(warehouse, step.target).path).start()
 
 
-def _late_until(progress: Folder, batch: int) -> Column:
+def late_until(progress: Folder, batch: int) -> Column:
     """The event time up to which Spark drops rows in a batch: the watermark that it logged for the batch before."""
 
     def logged(number: int) -> dict:
@@ -105,7 +105,7 @@ def start_with_quarantine(
     is_result, progress, silver = F.isnotnull("result"), checkpoint_folder(warehouse, target), warehouse.silver
 
     def store(batch: DataFrame, run: Run) -> Counts:
-        is_late, seen = F.col("time") <= _late_until(progress, run.mark.number), Observation()
+        is_late, seen = F.col("time") <= late_until(progress, run.mark.number), Observation()
         counted = batch.observe(seen, F.count_if(~is_result).alias("read"), F.count_if(is_late).alias("late"))
         kept = checkpoint(counted.where(is_result | is_late))
         if seen.get["late"]:

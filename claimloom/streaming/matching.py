@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.operators.columns import stack_labelled
+from claimloom.operators.joins import lookup
 from claimloom.operators.partitioning import hot_keys, salt_count
+from claimloom.plans.runs import Counts, Run, Step
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming.batches import AVAILABLE_NOW, Trigger, event_time, fixed_at_first_start, start_with_quarantine
+from claimloom.streaming.batches import (
+    AVAILABLE_NOW,
+    Trigger,
+    checkpoint_folder,
+    event_time,
+    fixed_at_first_start,
+    late_until,
+    start_batches,
+    start_with_quarantine,
+)
 
 MATCHED_LINES = "claims_lines_matched"
+WAITING_ROWS = f"{MATCHED_LINES}_waiting"
 MATCH_COLUMNS = (
     "claim_id",
     "service_line_number",
@@ -25,6 +38,12 @@ MATCH_COLUMNS = (
     "header_ingested",
 )
 
+_LINE_COLUMNS, _HEADER_COLUMNS = ("service_line_number", "line_paid"), ("member_id", "payer_type")
+_SALTED_KEY = ("claim_id", "line_salt", "header_salt")
+
+_DAY_MICROS = 24 * 3600 * 1_000_000
+_WEEK_MICROS = 7 * _DAY_MICROS
+
 
 class HotClaims(NamedTuple):
     """Claim ids known to have so many lines, or header rows, that each is spread over ``ways`` state partitions.
@@ -56,6 +75,72 @@ def _salted(rows: DataFrame, hot: HotClaims, side: str) -> DataFrame:
     return choices.withColumn("line_salt", F.explode("line_salt")).withColumn("header_salt", F.explode("header_salt"))
 
 
+def _new_pairs(waiting: DataFrame, batch: int, gap_micros: int, hot: HotClaims) -> DataFrame:
+    """The pairs that a batch completes. Adaptive execution splits the hot claims that were not foreseen."""
+
+    def side(table: str, name: str, *columns: str) -> DataFrame:
+        arrival = (F.col(column).alias(f"{name}_{column}") for column in ("ingested", "moment", "batch"))
+        rows = waiting.where(F.col("table_name") == table).select("claim_id", *columns, *arrival)
+        return _salted(rows, hot._replace(usual_ways=1), f"{name}s")
+
+    lines, headers = side("claims_lines", "line", *_LINE_COLUMNS), side("claims_header", "header", *_HEADER_COLUMNS)
+    is_near = F.abs(F.col("line_moment") - F.col("header_moment")) <= gap_micros
+    is_new = F.greatest("line_batch", "header_batch") == batch
+    return lookup(lines, headers, _SALTED_KEY, "inner").where(is_near & is_new).select(*MATCH_COLUMNS)
+
+
+def _start_in_bulk(
+    inputs: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    gap_micros: int,
+    lateness: str,
+    hot: HotClaims,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Add each batch to a table of waiting rows, join within it, and retire the weeks that can match no more."""
+    silver, progress = warehouse.silver, checkpoint_folder(warehouse, MATCHED_LINES)
+    waiting, moment = silver.table(WAITING_ROWS), F.col("moment")
+
+    def weeks_before(limit: Column) -> list[int]:
+        if not waiting.exists():
+            return []
+        ended = waiting.read().select("week").where((F.col("week") + 1) * _WEEK_MICROS <= limit)
+        return [week for (week,) in ended.distinct().collect()]
+
+    def store(batch: DataFrame, run: Run) -> Counts:
+        number, seen = run.mark.number, Observation()
+        arrivals = batch.withColumn("moment", F.unix_micros("moment"))
+        limit = F.unix_micros(late_until(progress, number))
+        is_late = moment <= limit
+        totals = {"read": F.count("*"), "late": F.count_if(is_late), "first": F.min(F.when(~is_late, moment))}
+        timely = arrivals.observe(seen, *(total.alias(name) for name, total in totals.items())).where(~is_late)
+        places = (
+            F.col("ingestion_timestamp").alias("ingested"),
+            moment,
+            F.lit(number).alias("batch"),
+            F.expr(f"moment div {_WEEK_MICROS} AS week"),
+        )
+        columns = ("table_name", "claim_id", *_LINE_COLUMNS, *_HEADER_COLUMNS, *places)
+        new = ClaimsData({"claims_lines": timely}).typed("claims_lines", *columns).dropna(subset="claim_id")
+        if waiting.version().includes(run.mark):
+            # Stored before a crash. The counts and the watermark still need the batch to be evaluated.
+            new.write.format("noop").mode("append").save()
+        else:
+            waiting.write(new, "append", ["week"], run.mark, replacing=weeks_before(limit - gap_micros))
+        if seen.get["late"]:
+            silver.table(f"{MATCHED_LINES}_late").write(arrivals.where(is_late).drop("moment"), "append", mark=run.mark)
+        in_reach = waiting.read().where(moment >= F.lit(seen.get["first"]).cast("long") - gap_micros)
+        pairs = _new_pairs(in_reach, number, gap_micros, hot)
+        written = silver.table(MATCHED_LINES).write(pairs, "append", mark=run.mark)
+        return Counts(seen.get["read"], written, seen.get["late"])
+
+    timed = {
+        name: rows.withColumn("moment", event_time()).withWatermark("moment", lateness) for name, rows in inputs.items()
+    }
+    step = Step("silver", "stream", MATCHED_LINES)
+    return start_batches(stack_labelled(timed, "table_name"), warehouse, step, store, trigger)
+
+
 def start_header_line_match(
     lines: DataFrame,
     headers: DataFrame,
@@ -64,6 +149,7 @@ def start_header_line_match(
     lateness: str = "1 day",
     hot: HotClaims = HotClaims(),
     trigger: Trigger = AVAILABLE_NOW,
+    bulk: bool = False,
 ) -> StreamingQuery:
     """Append each line with each header row of its claim that landed at most ``max_gap_days`` from it.
 
@@ -71,9 +157,16 @@ def start_header_line_match(
     other. A row is forgotten once both have moved past the last moment at which it could match, and one that
     arrives behind both goes to the quarantine ``claims_lines_matched_late``. Streams have no adaptive skew
     handling, so all claims are salted as ``hot`` says, which is fixed when the stream first starts.
+
+    Rows wait in Spark's state store, which suits small, frequent batches but handles each row on its own. For
+    batches of whole loads, ``bulk`` lets them wait in the silver table ``claims_lines_matched_waiting`` and finds
+    the same pairs by one join per batch, with no copies of ordinary headers. This too is fixed at the first start.
     """
     hot = HotClaims(*fixed_at_first_start(warehouse, MATCHED_LINES, "hot_claims", hot))
     inputs = {"claims_lines": lines, "claims_header": headers}
+    is_first_start = not checkpoint_folder(warehouse, MATCHED_LINES).has("offsets")
+    if fixed_at_first_start(warehouse, MATCHED_LINES, "bulk", bulk and is_first_start):
+        return _start_in_bulk(inputs, warehouse, max_gap_days * _DAY_MICROS, lateness, hot, trigger)
     data = ClaimsData(inputs)
 
     def side(table: str, name: str, *columns: str) -> DataFrame:
@@ -85,10 +178,10 @@ def start_header_line_match(
         gap, line = F.expr(f"INTERVAL {days} DAYS"), F.col(f"line_{suffix}")
         return F.col(f"header_{suffix}").between(line - gap, line + gap)
 
-    same_key = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in ("claim_id", "line_salt", "header_salt")]
+    same_key = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in _SALTED_KEY]
     # Days of the session's time zone may be 23 hours long, so event times only bound the state, with a day to spare.
-    matches = side("claims_lines", "line", "service_line_number", "line_paid").join(
-        side("claims_header", "header", "member_id", "payer_type"),
+    matches = side("claims_lines", "line", *_LINE_COLUMNS).join(
+        side("claims_header", "header", *_HEADER_COLUMNS),
         [*same_key, within(max_gap_days + 1, "time"), within(max_gap_days, "ingested")],
     )
     results = matches.select("line.claim_id", *MATCH_COLUMNS[1:])

@@ -121,6 +121,47 @@ def test_a_claim_that_turns_hot_after_the_start_is_spread_over_state_partitions(
     assert sum(per_task) == warehouse.silver[matching.MATCHED_LINES].count() == 2000 and max(per_task) < 1100
 
 
+@pytest.mark.parametrize("hot", [matching.HotClaims(), matching.HotClaims(["A", "B"], ["B"], ways=3)])
+def test_a_bulk_match_pairs_forgets_and_quarantines_without_a_state_store(warehouse, replay, hot):
+    def at(days, microseconds=0):
+        return {"ingestion_timestamp": datetime(2025, 2, 1) + timedelta(days, 0, microseconds)}
+
+    lines = [
+        [line("A", "1", **at(0)), line("A", "1", **at(0)), line("far", "2", **at(0)), line(None, **at(0))],
+        [line(" B", "3", **at(62)), line("C", "4", **at(300))],
+        [line("old", **at(-2))],
+        [line("old", **at(200)), line("D", "5", **at(362))],
+    ]
+    headers = [
+        [header("B ", **at(0)), header("B", **at(1)), header(" ", **at(1))],
+        [header("A", **at(62)), header("far", **at(62, 1)), header("C", **at(300)), header("D", **at(300))],
+        [],
+        [header("old", **at(200))],
+    ]
+
+    def start(*both):
+        return matching.start_header_line_match(*both, warehouse, hot=hot, bulk=True)
+
+    assert replay(start, claims_lines=lines, claims_header=headers) == 0
+    pairs = rows_of(warehouse.silver[matching.MATCHED_LINES], "claim_id", "line_paid")
+    assert pairs == [("A", 1)] * 2 + [("B", 3)] * 2 + [("C", 4), ("D", 5)]
+    assert rows_of(warehouse.silver[matching.WAITING_ROWS], "claim_id") == [("C",)] * 2 + [("D",)] * 2
+    late = rows_of(warehouse.silver[f"{matching.MATCHED_LINES}_late"], "table_name", "claim_id")
+    assert late == [("claims_header", "old")] + [("claims_lines", "old")] * 2 and logged_totals(warehouse) == (6, 3)
+
+
+def test_a_bulk_match_resumes_between_storing_a_batch_and_pairing_it(warehouse, replay):
+    def start(*both):
+        return matching.start_header_line_match(*both, warehouse, bulk=True)
+
+    delivery = {"claims_lines": [[line("A")]], "claims_header": [[header("A")]]}
+    with patch.object(matching, "_new_pairs", side_effect=OSError("crash")), pytest.raises(StreamingQueryException):
+        replay(start, **delivery)
+    inbox = Path(warehouse.root).parent
+    start(*(read_inbox(warehouse.spark, str(inbox / table), table) for table in delivery)).awaitTermination()
+    assert rows_of(warehouse.silver[matching.MATCHED_LINES], "claim_id") == [("A",)]
+
+
 def test_hot_claims_are_found_per_side(spark):
     lines = [line("A"), line(" A"), line("B"), line(None), line("")] * 600
     history = {"claims_lines": lines, "claims_header": [header("B")] * 1000}
