@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import count_total, money_totals
 from claimloom.model.dimensions import LISTED_DIMENSIONS
-from claimloom.operators.columns import stack_labelled
+from claimloom.operators.columns import stack, stack_labelled
+from claimloom.operators.joins import flag_matches, lookup
 from claimloom.operators.ordered import top_rows
+from claimloom.operators.partitioning import has_few_splits, hot_keys
 from claimloom.plans.gold import build_gold
 from claimloom.plans.runs import Run
 from claimloom.reports.rankings import FIGURES, exact_average, spend_by
@@ -23,36 +24,76 @@ RANKED_TABLES = (
     *("fact_claim_header", "fact_claim_line", "bridge_claim_diagnosis"),
 )
 
+# The table that ties each subject's items to claims, and the dimension that lists them.
+_SUBJECTS = {
+    "provider": ("fact_claim_header", "dim_providers"),
+    "procedure": ("fact_claim_line", "dim_procedures_codes"),
+    "diagnosis": ("bridge_claim_diagnosis", "dim_diagnosis_codes"),
+}
+
 _CLAIM = "claim_fact_header_key"
+_ENTRY = ("claim", "subject", "item")
+
+
+def _entries(gold: Mapping[str, DataFrame], subject: str, **figures: Column) -> DataFrame:
+    """A subject's rows as ``claim``, ``subject``, ``item`` and figures to sum; those of hot claims are summed already.
+
+    Hashed keys do not compress, so they travel as bytes instead of hex text, or as the short codes they stand for.
+    """
+    table, dimension = _SUBJECTS[subject]
+    rows, (code, key) = gold[table].dropna(subset=_CLAIM), LISTED_DIMENSIONS[dimension]
+    claims = rows.select(_CLAIM)
+    hot = [] if has_few_splits(claims) else hot_keys(claims)[_CLAIM]
+    if subject == "provider":
+        item = F.unhex(key)
+    else:
+        rows, item = lookup(rows, gold[dimension].select(key, code), key), F.col(code).cast("binary")
+
+    def narrow(part: DataFrame) -> DataFrame:
+        return part.select(F.unhex(_CLAIM), F.lit(subject), item, *figures.values()).toDF(*_ENTRY, *figures)
+
+    if not hot:
+        return narrow(rows)
+    is_hot = F.col(_CLAIM).isin(hot)
+    summed = narrow(rows.where(is_hot)).groupBy(*_ENTRY).agg(*(F.sum(name).alias(name) for name in figures))
+    return stack([narrow(rows.where(~is_hot)), summed])
+
+
+def _items_per_claim(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per claim and each of its providers, procedures and diagnoses, with the rows and charge it pairs.
+
+    The three tables are shuffled once, together. After the sums, a claim has at most one row per listed code.
+    """
+    one, is_primary = F.lit(1), (F.col("diagnosis_seq") == 1).cast("int")
+    entries = (
+        _entries(gold, "provider", headers=one),
+        _entries(gold, "procedure", line_count=one, line_charge=F.zeroifnull("line_charge")),
+        _entries(gold, "diagnosis", diagnosis_rows=one, primaries=is_primary),
+    )
+    counts = ("headers", "line_count", "diagnosis_rows")
+    sums = (F.sum(name).alias(name) for name in (*counts, "line_charge", "primaries"))
+    items = stack(entries).repartition("claim").groupBy(*_ENTRY).agg(*sums)
+
+    # An item that has no figure of its own takes that of its whole claim.
+    claim = Window.partitionBy("claim")
+    paired = items.withColumns({name: F.coalesce(name, F.sum(name).over(claim)) for name in (*counts, "line_charge")})
+    # A claim counts as often as the claim fact holds it, as it would in a join.
+    return paired.dropna(subset=counts).withColumn("headers", F.explode(F.sequence(one, "headers")))
 
 
 def _spend_per_item(gold: Mapping[str, DataFrame]) -> DataFrame:
     """The figures of each ``item`` of each ``subject``. Pairs of diagnosis and line are counted, never formed."""
-    lines = gold["fact_claim_line"].dropna(subset=_CLAIM).groupBy(_CLAIM, "procedure_code_key")
-    lines = lines.agg(F.count("*").alias("line_count"), *money_totals("line_charge"))
-    diagnoses = gold["bridge_claim_diagnosis"].groupBy(_CLAIM, "diagnosis_code_key")
-    diagnoses = diagnoses.agg(F.expr("count(*) AS diagnosis_rows"), F.expr("count_if(diagnosis_seq = 1) AS primaries"))
-    claims = checkpoint(
-        lines.groupBy(_CLAIM)
-        .agg(count_total("line_count").alias("line_count"), *money_totals("line_charge"))
-        .join(diagnoses.groupBy(_CLAIM).agg(F.sum("diagnosis_rows").alias("diagnosis_rows")), _CLAIM)
-        .join(gold["fact_claim_header"].select(_CLAIM, "provider_key"), _CLAIM)
-    )
-    diagnosed = diagnoses.join(claims.drop("diagnosis_rows"), _CLAIM)
-
-    def spend(per_claim: DataFrame, dimension: str) -> DataFrame:
-        code, key = LISTED_DIMENSIONS[dimension]
-        items = gold[dimension].select(key, F.col(key if dimension == "dim_providers" else code).alias("item"))
-        return spend_by(per_claim, key).join(items, key).drop(key)
-
-    primary = diagnosed.where("primaries > 0").withColumn("diagnosis_rows", F.col("primaries"))
-    subjects = {
-        "provider": spend(claims, "dim_providers"),
-        "procedure": spend(lines.join(claims.select(_CLAIM, "diagnosis_rows"), _CLAIM), "dim_procedures_codes"),
-        "diagnosis": spend(diagnosed, "dim_diagnosis_codes"),
-        "primary": spend(primary, "dim_diagnosis_codes"),
-    }
-    return stack_labelled(subjects, "subject")
+    subject = F.col("subject")
+    also_primary = F.when(F.col("primaries") > 0, F.array(subject, F.lit("primary"))).otherwise(F.array(subject))
+    diagnosis_rows = F.when(subject == "primary", F.col("primaries")).otherwise(F.col("diagnosis_rows"))
+    per_claim = _items_per_claim(gold).withColumn("subject", F.explode(also_primary))
+    spend = spend_by(per_claim.withColumn("diagnosis_rows", diagnosis_rows), "subject", "item")
+
+    is_provider = subject == "provider"
+    item = F.when(is_provider, F.lower(F.hex("item"))).otherwise(F.col("item").cast("string"))
+    providers = gold["dim_providers"].select(F.col("provider_key").alias("item"))
+    named = flag_matches(spend.withColumn("item", item).dropna(subset="item"), providers, "item", "is_listed")
+    return named.where(~is_provider | F.col("is_listed")).drop("is_listed")
 
 
 def dashboard_rankings(gold: Mapping[str, DataFrame], limit: int = 5, claims_limit: int = 25) -> DataFrame:

@@ -20,9 +20,9 @@ from claimloom.sources.warehouse import Source
 FIGURES = ("total_rows", "claims", "line_charge", "average_line_charge")
 
 
-def spend_by(per_claim: DataFrame, column: str) -> DataFrame:
-    """Spend per value of ``column``, from one row per claim and value with its diagnosis rows and line totals."""
-    groups = per_claim.groupBy(column).agg(
+def spend_by(per_claim: DataFrame, *columns: str) -> DataFrame:
+    """Spend per value of ``columns``, from one row per claim and value with its diagnosis rows and line totals."""
+    groups = per_claim.groupBy(*columns).agg(
         F.sum(F.col("diagnosis_rows") * F.col("line_count")).alias("total_rows"),
         F.count("*").alias("claims"),
         money_total(F.col("diagnosis_rows") * F.col("line_charge")).alias("line_charge"),

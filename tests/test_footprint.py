@@ -5,9 +5,12 @@ from __future__ import annotations
 import csv
 import gzip
 
+import pytest
+
 from claimloom.plans.export import export_gold
 from claimloom.plans.runs import Run
-from tests.comparison import rows_of
+from claimloom.quality.dashboards import dashboard_rankings
+from tests.comparison import rows_of, shuffled_rows
 
 
 def bytes_in(folder, pattern):
@@ -24,3 +27,23 @@ def test_an_export_is_packed_and_keeps_every_value(spark, warehouse, tmp_path):
     with gzip.open(next(tmp_path.glob("packed/*/*.csv.gz")), "rt", newline="") as file:
         headings, *values = map(tuple, csv.reader(file))
     assert headings == ("key", "text") and sorted(values) == rows_of(rows)
+
+
+@pytest.mark.parametrize("hot_lines", [0, 5000])
+def test_the_rankings_shuffle_each_gold_row_once_and_a_hot_claim_as_sums(spark, hot_lines):
+    def table(rows, *columns):
+        claim = "sha2(string(IF(id < 2000, id, 0)), 256) AS claim_fact_header_key"
+        return spark.range(rows, numPartitions=4).selectExpr(claim, *columns)
+
+    gold = {
+        "fact_claim_header": table(2000, "'aa' AS provider_key"),
+        "fact_claim_line": table(2000 + hot_lines, "'bb' AS procedure_code_key", "2.50 AS line_charge"),
+        "bridge_claim_diagnosis": table(2000, "'cc' AS diagnosis_code_key", "1 AS diagnosis_seq"),
+        "dim_providers": spark.sql("SELECT 'aa' AS provider_key"),
+        "dim_procedures_codes": spark.sql("SELECT 'bb' AS procedure_code_key, 'P' AS procedure_code"),
+        "dim_diagnosis_codes": spark.sql("SELECT 'cc' AS diagnosis_code_key, 'D' AS diagnosis_code"),
+    }
+    ranked = []
+    assert shuffled_rows(spark, lambda: ranked.append(dashboard_rankings(gold))) < 6100
+    figures = rows_of(ranked[0], "item", "total_rows", "claims", "line_charge")
+    assert figures == [(item, 2000 + hot_lines, 2000, 2.5 * (2000 + hot_lines)) for item in (*"DDDDPP", "aa")]
