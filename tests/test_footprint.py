@@ -47,3 +47,12 @@ def test_the_rankings_shuffle_each_gold_row_once_and_a_hot_claim_as_sums(spark,
     assert shuffled_rows(spark, lambda: ranked.append(dashboard_rankings(gold))) < 6100
     figures = rows_of(ranked[0], "item", "total_rows", "claims", "line_charge")
     assert figures == [(item, 2000 + hot_lines, 2000, 2.5 * (2000 + hot_lines)) for item in (*"DDDDPP", "aa")]
+
+
+@pytest.mark.parametrize(("chosen", "halved"), [(None, True), ("snappy", False)])
+def test_hashed_keys_take_half_their_length_unless_a_codec_is_chosen(spark, warehouse, tmp_path, chosen, halved):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse.gold.table("keys").write(session.range(20_000).selectExpr("sha2(string(id), 256) AS key"))
+    assert (bytes_in(tmp_path, "*.parquet") < 40 * 20_000) == halved
