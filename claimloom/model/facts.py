@@ -15,7 +15,7 @@ from claimloom.functions.dates import REPORTING_HORIZON, covered_months, date_ke
 from claimloom.functions.keys import stable_key
 from claimloom.functions.rules import is_rx_claim, payer_key
 from claimloom.operators.cleaning import impute_zeros, measure_columns
-from claimloom.operators.joins import lookup, salted_lookup
+from claimloom.operators.joins import checkpoint_for_lookup, lookup, salted_lookup
 from claimloom.operators.partitioning import HotKeys
 from claimloom.sources.schemas import ELIGIBILITY_DATES
 
@@ -40,13 +40,30 @@ def _key_if_listed(column: str) -> Column:
     return F.when(F.isnotnull(f"{column}_listed"), stable_key(column))
 
 
+def unlisted_values(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
+    """The distinct values that the dimension lacks. They can often be broadcast where the dimension cannot."""
+    named = rows.select(column).dropna().distinct()
+    return checkpoint_for_lookup(named.join(dimension.select(column), column, "left_anti"))[0]
+
+
+def _listed_unless(rows: DataFrame, unlisted: DataFrame, column: str, hot: HotKeys) -> DataFrame:
+    """Add ``<column>_listed``, the value unless it is among the ``unlisted`` ones."""
+    flagged = salted_lookup(rows, unlisted.withColumn("_unlisted", F.lit(True)), column, hot)
+    return flagged.withColumn(f"{column}_listed", F.when(F.isnull("_unlisted"), F.col(column))).drop("_unlisted")
+
+
 def claim_fact(
-    claims: DataFrame, members: DataFrame, providers: DataFrame, places: DataFrame, payers: Payers, hot: HotKeys
+    claims: DataFrame,
+    unlisted_members: DataFrame,
+    unlisted_providers: DataFrame,
+    places: DataFrame,
+    payers: Payers,
+    hot: HotKeys,
 ) -> DataFrame:
     """One row per claim, with its keys to payer, member, provider, place and date, and its ``header_rows``."""
     rows = keep_listed(claims, places, "place_of_service_code")
-    rows = keep_listed(rows, providers, "rendering_npi", hot=hot)
-    rows = keep_listed(rows, members, "member_id", hot=hot)
+    rows = _listed_unless(rows, unlisted_providers, "rendering_npi", hot)
+    rows = _listed_unless(rows, unlisted_members, "member_id", hot)
     return rows.select(
         "claim_id",
         stable_key("claim_id").alias("claim_fact_header_key"),

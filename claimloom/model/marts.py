@@ -49,9 +49,9 @@ def describe_claims(claims: DataFrame, members: DataFrame, providers: DataFrame,
     people = members.select(
         "member_id", F.col("gender").alias("member_gender"), F.col("age").cast("int").alias("member_age")
     )
-    rows = keep_listed(claims, providers, *PROVIDER_COLUMNS, hot=hot)
-    rows = keep_listed(rows, people, *MEMBER_COLUMNS, hot=hot)
-    return _listed_only(rows, "rendering_npi", "member_id")
+    # A provider's attributes are the longer ones, so they are added after the shuffle by member.
+    rows = _listed_only(keep_listed(claims, people, *MEMBER_COLUMNS, hot=hot), "member_id")
+    return _listed_only(keep_listed(rows, providers, *PROVIDER_COLUMNS, hot=hot), "rendering_npi")
 
 
 def _listed_only(rows: DataFrame, *columns: str) -> DataFrame:

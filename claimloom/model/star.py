@@ -100,9 +100,9 @@ class StarSchema:
         return facts.delivered_membership_fact(months, self.table("dim_members"), self.payers)
 
     def fact_claim_header(self) -> DataFrame:
-        listed = map(self.table, ("dim_members", "dim_providers", "dim_place_of_service"))
+        unlisted, places = map(self._unlisted, ("dim_members", "dim_providers")), self.table("dim_place_of_service")
         claims, hot = self._claims(*facts.CLAIM_COLUMNS, header_rows=F.count("*")), self.data.hot_keys("claims_header")
-        return self._flagged_if_typed(facts.claim_fact(claims, *listed, self.payers, hot), "is_rx_claim")
+        return self._flagged_if_typed(facts.claim_fact(claims, *unlisted, places, self.payers, hot), "is_rx_claim")
 
     def fact_claim_line(self) -> DataFrame:
         lines = self._lines(*measure_columns(self.data.table("claims_lines")), "run_id")
@@ -115,7 +115,10 @@ class StarSchema:
         return facts.diagnosis_bridge(diagnoses, claims, codes, self.data.hot_keys("claims_diagnosis"))
 
     def fact_claim_header_view(self) -> DataFrame:
-        return self.header_view_of(self.claim_totals(*DESCRIBED_COLUMNS))
+        # The totals join last, so that they do not travel through the shuffles by member and provider.
+        described = self._described(self._claims(*DESCRIBED_COLUMNS))
+        totals = described.join(self.data.line_totals(*LINE_MEASURES), "claim_id")
+        return marts.claim_header_view(totals, self.table("dim_place_of_service"), self.payers)
 
     def fact_claim_line_view(self) -> DataFrame:
         if "fact_claim_header_view" in self.stored:
@@ -147,6 +150,10 @@ class StarSchema:
             headers = headers.withColumn("claim_type", F.lit(None).cast("string"))
         return self.data.replacing("claims_header", headers).claims(*columns, **totals)
 
+    def _unlisted(self, dimension: str) -> DataFrame:
+        column = LISTED_DIMENSIONS[dimension][0]
+        return facts.unlisted_values(self.data.typed("claims_header", column), self.table(dimension), column)
+
     def _flagged_if_typed(self, rows: DataFrame, flag: str) -> DataFrame:
         """A feed without claim types does not say which claims are from a pharmacy, so the flag is null, not 0."""
         is_typed = "claim_type" in self.data.table("claims_header").columns

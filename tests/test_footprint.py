@@ -6,11 +6,15 @@ import csv
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimloom.model.star import StarSchema
 from claimloom.plans.export import export_gold
 from claimloom.plans.runs import Run
 from claimloom.quality.dashboards import dashboard_rankings
+from claimloom.sources.claims import ClaimsData
 from tests.comparison import rows_of, shuffled_rows
+from tests.samples import frames, one_claim
 
 
 def bytes_in(folder, pattern):
@@ -56,3 +60,21 @@ def test_hashed_keys_take_half_their_length_unless_a_codec_is_chosen(spark, ware
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
     warehouse.gold.table("keys").write(session.range(20_000).selectExpr("sha2(string(id), 256) AS key"))
     assert (bytes_in(tmp_path, "*.parquet") < 40 * 20_000) == halved
+
+
+def test_the_claim_fact_shuffles_its_claims_once_beside_large_dimensions(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    tables = frames(spark, one_claim())
+    numbered = tables["claims_header"].withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    ids = {"claim_id": "string(id)", "member_id": "string(id % 5 - 1)", "rendering_npi": "string(id % 4 - 1)"}
+    headers = numbered.withColumns({name: F.expr(value) for name, value in ids.items()})
+    star = StarSchema(spark, ClaimsData(tables | {"claims_header": headers}))
+    star.stored["dim_members"] = spark.range(1000).selectExpr("string(id) AS member_id")
+    star.stored["dim_providers"] = spark.range(1000).selectExpr("string(id) AS rendering_npi")
+    star.stored["dim_place_of_service"] = spark.sql("SELECT '11' AS place_of_service_code")
+    keyed = []
+
+    def count_keys():
+        keyed.extend(star.fact_claim_header().agg(F.count("member_key"), F.count("provider_key")).first())
+
+    assert shuffled_rows(spark, count_keys) < 13_000 and keyed == [8000, 7500]
