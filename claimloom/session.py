@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +40,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each setting that is being held in a session: by how many blocks, and the value to go back to.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "claimloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,6 +62,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def holding(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting for a block. Of blocks that overlap, the first sets it and the last one puts it back."""
+    with _held_lock:
+        holders, earlier = _held.get((spark, name), (0, spark.conf.get(name, None)))
+        if not holders:
+            spark.conf.set(name, value)
+        _held[spark, name] = holders + 1, earlier
+    try:
+        yield
+    finally:
+        with _held_lock:
+            holders, earlier = _held.pop((spark, name))
+            if holders > 1:
+                _held[spark, name] = holders - 1, earlier
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
+
 def parquet_options(spark: SparkSession) -> dict[str, str]:
     """How to compress stored tables: as the session has chosen, or else as recommended, whoever built the session."""
     codec, level = "spark.sql.parquet.compression.codec", "parquet.compression.codec.zstd.level"

@@ -18,6 +18,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.errors import InputError, MissingTableError
-from claimloom.session import parquet_options
+from claimloom.session import holding, parquet_options
 from claimloom.sources.files import Folder
 
 WRITE_MODES = ("append", "overwrite")
 
 _WRITE_ID = "write_id"
 
+# With a file open for each partition, a task need not sort its rows first. Beyond this many, Spark sorts the rest.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", 32)
+
 
 class Mark(NamedTuple):
     """Identifies a write so that a retry does not repeat it: a run or stream, and its batch number."""
@@ -155,7 +159,8 @@ class Table:
         schema = _widened(StructType.fromJson(base.schema), rows.schema) if base.schema else rows.schema
         name, written = f"{_WRITE_ID}=w{uuid.uuid4().hex}", Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.options(**parquet_options(rows.sparkSession))
-        writer.parquet(f"{self._writes.path}/{name}", partitionBy=base.partition_by or None)
+        with holding(rows.sparkSession, *_OPEN_FILES) if base.partition_by else nullcontext():
+            writer.parquet(f"{self._writes.path}/{name}", partitionBy=base.partition_by or None)
         count = written.get["rows"]
         marks = {**base.marks, mark.writer: [mark.number, count]} if mark else base.marks
         self._publish(Version(base.number + 1, schema.jsonValue(), base.partition_by, [*base.folders, name], marks))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import csv
 import gzip
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from claimloom.model.star import StarSchema
+from claimloom.plans import silver
 from claimloom.plans.export import export_gold
 from claimloom.plans.runs import Run
 from claimloom.quality.dashboards import dashboard_rankings
+from claimloom.session import holding
 from claimloom.sources.claims import ClaimsData
 from tests.comparison import rows_of, shuffled_rows
 from tests.samples import frames, one_claim
@@ -21,6 +25,24 @@ def bytes_in(folder, pattern):
     return sum(path.stat().st_size for path in folder.rglob(pattern))
 
 
+def stages_of(spark, action):
+    """The metrics of the stages that ``action`` runs."""
+    context, stages = spark._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark may already have forgotten a stage that it skipped.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(stage))
+    return stages
+
+
+def assert_writes_hold_no_rows(spark, action):
+    assert {stage.peakExecutionMemory() for stage in stages_of(spark, action) if stage.outputRecords()} == {0}
+
+
 def test_an_export_is_packed_and_keeps_every_value(spark, warehouse, tmp_path):
     text = """'007, "a"\nb' AS text"""
     rows = spark.range(3000, numPartitions=1).selectExpr("sha2(string(id div 3), 256) AS key", text)
@@ -78,3 +100,20 @@ def test_the_claim_fact_shuffles_its_claims_once_beside_large_dimensions(spark,
         keyed.extend(star.fact_claim_header().agg(F.count("member_key"), F.count("provider_key")).first())
 
     assert shuffled_rows(spark, count_keys) < 13_000 and keyed == [8000, 7500]
+
+
+@pytest.mark.parametrize("earlier", [None, "3"])
+def test_a_held_setting_is_put_back_by_the_last_holder(spark, earlier):
+    session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if earlier:
+        session.conf.set(name, earlier)
+    with pytest.raises(OSError), holding(session, name, 9):
+        with holding(session, name, 9):
+            pass
+        assert session.conf.get(name) == "9"
+        raise OSError("crash")
+    assert session.conf.get(name, None) == earlier
+
+
+def test_a_backfill_stores_its_loads_without_sorting_them(spark, awkward_dir):
+    assert_writes_hold_no_rows(spark, lambda: silver.silver_claims_backfill(spark, awkward_dir))
