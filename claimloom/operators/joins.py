@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import operator
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.partitioning import HotKeys, salt_count
-from claimloom.session import checkpoint, checkpoint_with_totals
+from claimloom.session import bytes_setting, checkpoint, checkpoint_with_totals
 
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -55,8 +54,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get(_BROADCAST_SETTING).lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    return bytes_setting(spark, _BROADCAST_SETTING)
 
 
 def checkpoint_for_lookup(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -14,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# An aggregate by nearly unique keys holds all the rows of its task, at some twenty times their compressed size.
+SMALL_TASK_BYTES = 8 * 1024**2
+SMALL_TASK_ROWS = 500_000
+
 # Settings that must be made before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +67,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10m`` as a number of bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
+def small_task_settings(spark: SparkSession, rows: int) -> dict[str, int]:
+    """Settings under which an aggregate over ``rows`` rows gets more tasks as they grow, rather than larger ones."""
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {name: min(bytes_setting(spark, name), SMALL_TASK_BYTES) for name in sizes}
+    return settings | {"spark.sql.shuffle.partitions": max(shuffle_partitions(spark), -(-rows // SMALL_TASK_ROWS))}
+
+
 @contextmanager
 def holding(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Change a setting for a block. Of blocks that overlap, the first sets it and the last one puts it back."""

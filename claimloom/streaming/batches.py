@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.dates import utc_instant
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.session import checkpoint
+from claimloom.session import checkpoint, small_task_settings
 from claimloom.sources.files import Folder
 from claimloom.sources.schemas import landed_schema
 from claimloom.sources.warehouse import Warehouse
@@ -33,6 +33,15 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_files_per_batch:
     return reader.parquet(inbox)
 
 
+def size_for_batches(spark: SparkSession, rows: int) -> None:
+    """Set a session up for streams with batches of ``rows`` rows, so that no task holds a fixed share of a batch.
+
+    Call it before a stream's first start, which fixes the number of its state partitions.
+    """
+    for name, value in small_task_settings(spark, rows).items():
+        spark.conf.set(name, value)
+
+
 def event_time() -> Column:
     """When a row landed, as the instant that watermarks require."""
     return utc_instant(F.col("ingestion_timestamp"))
