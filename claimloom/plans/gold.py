@@ -18,6 +18,7 @@ from claimloom.operators.latest import ALL, select_batch
 from claimloom.plans.runs import Counts, Run, Step
 from claimloom.quality.checks import GRAINS, record_duplicate_grain, repeated_keys
 from claimloom.quality.inventory import inventory
+from claimloom.session import small_tasks
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.schemas import DELIVERED_TABLES
 from claimloom.sources.warehouse import Source, open_tables, require_table
@@ -62,7 +63,8 @@ def grain_step(run: Run, star: StarSchema, fact: str, batch: str = ALL) -> Step:
         if fact == "fact_claim_header":
             keys = star.table(fact).where("header_rows > 1").count()
         else:
-            keys = repeated_keys(star.data, source).count()
+            with small_tasks(run.spark):
+                keys = repeated_keys(star.data, source).count()
         record_duplicate_grain(run, fact, GRAINS[source], keys)
         return Counts(None, 1 if keys else 0)
 

@@ -16,7 +16,7 @@ from claimloom.operators.cleaning import VALUE_READERS
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.operators.latest import latest_rows
 from claimloom.plans.runs import Run, utc_now
-from claimloom.session import checkpoint_with_totals
+from claimloom.session import checkpoint_with_totals, small_tasks
 from claimloom.sources.claims import LINE_VERSION_ORDER, ClaimsData
 from claimloom.sources.constants import constant_table
 from claimloom.sources.delimited import fixed_width_codes
@@ -61,10 +61,11 @@ def record_duplicate_grain(run: Run, table: str, grain: Sequence[str], keys: int
 def dq_duplicate_grain(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """List the claims and service lines delivered more than once, and record an issue per affected table."""
     data, run = ClaimsData.open(spark, source), Run.at(spark, warehouse_dir)
-    repeats, keys = checkpoint_with_totals(
-        stack_labelled({table: repeated_keys(data, table, count_loads=True) for table in GRAINS}, "table_name"),
-        **{table: F.count_if(F.col("table_name") == table) for table in GRAINS},
-    )
+    with small_tasks(spark, max(data.table(table).count() for table in GRAINS)):
+        repeats, keys = checkpoint_with_totals(
+            stack_labelled({table: repeated_keys(data, table, count_loads=True) for table in GRAINS}, "table_name"),
+            **{table: F.count_if(F.col("table_name") == table) for table in GRAINS},
+        )
     for table, grain in GRAINS.items():
         record_duplicate_grain(run, table, grain, keys[table])
     issue_type = F.lit(DUPLICATE_GRAIN).alias("issue_type")

@@ -15,7 +15,7 @@ from claimloom.operators.partitioning import has_few_splits, hot_keys
 from claimloom.plans.gold import build_gold
 from claimloom.plans.runs import Run
 from claimloom.reports.rankings import FIGURES, exact_average, spend_by
-from claimloom.session import checkpoint
+from claimloom.session import checkpoint, small_tasks
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Source, open_tables
 
@@ -98,7 +98,9 @@ def _spend_per_item(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 def dashboard_rankings(gold: Mapping[str, DataFrame], limit: int = 5, claims_limit: int = 25) -> DataFrame:
     """The seven rankings, each named after its subject and measure, from the gold tables alone."""
-    spend = checkpoint(_spend_per_item(gold))
+    facts = [gold[table] for table, _ in _SUBJECTS.values()]
+    with small_tasks(facts[0].sparkSession, sum(rows.count() for rows in facts)):
+        spend = checkpoint(_spend_per_item(gold))
     measures = {
         "charge": (F.col("line_charge"), limit, ("provider", "procedure", "diagnosis", "primary")),
         "average": (exact_average(), limit, ("procedure", "diagnosis")),

@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -101,6 +101,15 @@ def holding(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
                 spark.conf.set(name, earlier)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Run the jobs of a block in small tasks. Given their ``rows``, shuffles get more partitions where needed."""
+    with ExitStack() as held:
+        for name, value in small_task_settings(spark, rows).items():
+            held.enter_context(holding(spark, name, value))
+        yield
+
+
 def parquet_options(spark: SparkSession) -> dict[str, str]:
     """How to compress stored tables: as the session has chosen, or else as recommended, whoever built the session."""
     codec, level = "spark.sql.parquet.compression.codec", "parquet.compression.codec.zstd.level"

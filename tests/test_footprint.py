@@ -14,6 +14,7 @@ from claimloom.model.star import StarSchema
 from claimloom.plans import silver
 from claimloom.plans.export import export_gold
 from claimloom.plans.runs import Run
+from claimloom.quality.checks import dq_duplicate_grain
 from claimloom.quality.dashboards import dashboard_rankings
 from claimloom.session import holding
 from claimloom.sources.claims import ClaimsData
@@ -117,3 +118,15 @@ def test_a_held_setting_is_put_back_by_the_last_holder(spark, earlier):
 
 def test_a_backfill_stores_its_loads_without_sorting_them(spark, awkward_dir):
     assert_writes_hold_no_rows(spark, lambda: silver.silver_claims_backfill(spark, awkward_dir))
+
+
+def test_the_search_for_repeats_keeps_its_tasks_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimloom.session.SMALL_TASK_BYTES", 10_000)
+    tables = frames(spark, one_claim())
+    numbered = tables["claims_lines"].limit(1).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(40_000))))
+    lines = numbered.withColumn("claim_id", F.expr("string(id % 40000)")).drop("id")
+    lines.write.option("parquet.block.size", 10_000).parquet(f"{tmp_path}/lines")
+    tables["claims_lines"], found = spark.read.parquet(f"{tmp_path}/lines"), []
+    stages = stages_of(spark, lambda: found.append(dq_duplicate_grain(spark, tables)))
+    assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages if stage.inputRecords()) < 4000
+    assert rows_of(found[0], "claim_id", "row_count") == [("0", 2)]
