@@ -16,8 +16,10 @@ from claimloom.plans.export import export_gold
 from claimloom.plans.runs import Run
 from claimloom.quality.checks import dq_duplicate_grain
 from claimloom.quality.dashboards import dashboard_rankings
+from claimloom.quality.validation import build_layers
 from claimloom.session import holding
 from claimloom.sources.claims import ClaimsData
+from claimloom.sources.warehouse import Layer, Warehouse
 from tests.comparison import rows_of, shuffled_rows
 from tests.samples import frames, one_claim
 
@@ -130,3 +132,10 @@ def test_the_search_for_repeats_keeps_its_tasks_small(spark, tmp_path, monkeypat
     stages = stages_of(spark, lambda: found.append(dq_duplicate_grain(spark, tables)))
     assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages if stage.inputRecords()) < 4000
     assert rows_of(found[0], "claim_id", "row_count") == [("0", 2)]
+
+
+def test_the_layers_to_validate_are_stored_packed_and_unsorted(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    run = Run(Warehouse(session, str(tmp_path)))
+    assert_writes_hold_no_rows(spark, lambda: build_layers(run, Layer(session, awkward_dir), ["claims_header"], ()))
+    assert bytes_in(tmp_path, "*.zstd.parquet") == bytes_in(tmp_path, "*.parquet") > 0
