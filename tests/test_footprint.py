@@ -20,8 +20,10 @@ from claimloom.quality.validation import build_layers
 from claimloom.session import holding
 from claimloom.sources.claims import ClaimsData
 from claimloom.sources.warehouse import Layer, Warehouse
+from claimloom.streaming.batches import read_inbox
+from claimloom.streaming.ingest import start_silver_gate
 from tests.comparison import rows_of, shuffled_rows
-from tests.samples import frames, one_claim
+from tests.samples import frames, line, one_claim, write_tables
 
 
 def bytes_in(folder, pattern):
@@ -139,3 +141,9 @@ def test_the_layers_to_validate_are_stored_packed_and_unsorted(spark, awkward_di
     run = Run(Warehouse(session, str(tmp_path)))
     assert_writes_hold_no_rows(spark, lambda: build_layers(run, Layer(session, awkward_dir), ["claims_header"], ()))
     assert bytes_in(tmp_path, "*.zstd.parquet") == bytes_in(tmp_path, "*.parquet") > 0
+
+
+def test_the_streamed_gate_stores_a_batch_without_sorting_it(spark, warehouse, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", {"claims_lines": [line("A"), line("B", number=2), line(None)]})
+    lines = read_inbox(spark, inbox, "claims_lines")
+    assert_writes_hold_no_rows(spark, lambda: start_silver_gate(lines, warehouse).awaitTermination())
