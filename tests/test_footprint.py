@@ -147,3 +147,7 @@ def test_the_streamed_gate_stores_a_batch_without_sorting_it(spark, warehouse, t
     inbox = write_tables(tmp_path / "inbox", {"claims_lines": [line("A"), line("B", number=2), line(None)]})
     lines = read_inbox(spark, inbox, "claims_lines")
     assert_writes_hold_no_rows(spark, lambda: start_silver_gate(lines, warehouse).awaitTermination())
+
+
+def test_the_latest_load_is_cleaned_without_sorting_it(spark, awkward_dir):
+    assert_writes_hold_no_rows(spark, lambda: silver.silver_claims_clean(spark, awkward_dir))
