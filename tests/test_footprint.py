@@ -151,3 +151,7 @@ def test_the_streamed_gate_stores_a_batch_without_sorting_it(spark, warehouse, t
 
 def test_the_latest_load_is_cleaned_without_sorting_it(spark, awkward_dir):
     assert_writes_hold_no_rows(spark, lambda: silver.silver_claims_clean(spark, awkward_dir))
+
+
+def test_a_silver_run_sorts_none_of_its_tables(spark, awkward_dir):
+    assert_writes_hold_no_rows(spark, lambda: silver.silver_run(spark, awkward_dir))
