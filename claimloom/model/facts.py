@@ -15,7 +15,7 @@ from claimloom.functions.dates import REPORTING_HORIZON, covered_months, date_ke
 from claimloom.functions.keys import stable_key
 from claimloom.functions.rules import is_rx_claim, payer_key
 from claimloom.operators.cleaning import impute_zeros, measure_columns
-from claimloom.operators.joins import checkpoint_for_lookup, lookup, salted_lookup
+from claimloom.operators.joins import Join, checkpoint_for_lookup, lookup, salted_lookup
 from claimloom.operators.partitioning import HotKeys
 from claimloom.sources.schemas import ELIGIBILITY_DATES
 
@@ -82,14 +82,14 @@ def claim_fact(
 
 
 def line_fact(
-    lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenue_codes: DataFrame, hot: HotKeys
+    lines: DataFrame, claims: DataFrame, procedures: DataFrame, revenue_codes: DataFrame, join: Join
 ) -> DataFrame:
     """One row per line, with its keys and every measure it has, missing measures set to 0 and flagged.
 
     A line without a claim stays, with a null claim key. ``bronze_run_id`` names the load that brought it.
     """
-    dated = claims.select("claim_id", date_key("service_from_date").alias("date_key"))
-    rows = keep_listed(lines, dated, "claim_id", "date_key", hot=hot)
+    listed, day = F.col("claim_id").alias("claim_id_listed"), date_key("service_from_date").alias("date_key")
+    rows = join(lines, claims.select("claim_id", listed, day), "claim_id", how="left")
     rows = lookup(rows, procedures.select("procedure_code", "procedure_code_key"), "procedure_code")
     rows = lookup(rows, revenue_codes.select("revenue_code", "revenue_code_key"), "revenue_code")
     keyed = rows.select(

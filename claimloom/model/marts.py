@@ -12,7 +12,7 @@ from claimloom.functions.measures import MONEY_TOTAL, count_total, money_total
 from claimloom.functions.rules import PAYERS, is_rx_claim, known_payer, payer_key
 from claimloom.model.facts import keep_listed
 from claimloom.operators.columns import with_upper_case_names
-from claimloom.operators.joins import salted_lookup
+from claimloom.operators.joins import Join
 from claimloom.operators.partitioning import HotKeys
 
 MART_KEYS = ("payer_key", "year_month")
@@ -86,14 +86,14 @@ def claim_line_view(
     procedures: DataFrame,
     revenue_codes: DataFrame,
     places: DataFrame,
-    hot: HotKeys,
+    join: Join,
 ) -> DataFrame:
     """One row per line of a claim, with the claim's attributes; unlisted codes are null."""
     claims = described.select(
         "claim_id", "service_from_date", "claim_type", *MEMBER_COLUMNS, *PROVIDER_COLUMNS, "place_of_service_code"
     )
     rows = keep_listed(keep_listed(lines, procedures, "procedure_code"), revenue_codes, "revenue_code")
-    rows = salted_lookup(_listed_only(rows, "procedure_code", "revenue_code"), claims, "claim_id", hot, "inner")
+    rows = join(_listed_only(rows, "procedure_code", "revenue_code"), claims, "claim_id", how="inner")
     return with_upper_case_names(
         _with_place(rows, places).select(
             "claim_id",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,8 @@ from claimloom.functions.rules import PAYERS
 from claimloom.model import dimensions, facts, marts
 from claimloom.model.dimensions import LISTED_DIMENSIONS
 from claimloom.operators.cleaning import measure_columns
-from claimloom.sources.claims import ClaimsData
+from claimloom.operators.joins import Join, SharedShuffle, salted_lookup
+from claimloom.sources.claims import ClaimsData, sum_lines
 from claimloom.sources.schemas import LINE_MEASURES, LISTINGS
 
 # The tables of one group can be built side by side, and build on those of the groups before.
@@ -34,6 +38,12 @@ MAX_PAYERS = 10_000
 
 _LINE_COLUMNS = ("service_line_number", "procedure_code", "revenue_code")
 
+_FLAT_TABLES = {"fact_claim_header_view", "fact_claim_line_view"}
+
+
+def _with_totals(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    return claims.join(sum_lines(lines, *LINE_MEASURES), "claim_id")
+
 
 class StarSchema:
     """Defines each gold table over ``data``.
@@ -47,6 +57,35 @@ class StarSchema:
         self.data = data
         self.horizon = horizon
         self.stored: dict[str, DataFrame] = {}
+        self._sharers: set[str] = set()
+        self._shared: SharedShuffle | None = None
+        self._lock = threading.Lock()
+
+    @contextmanager
+    def building(self, names: Collection[str]) -> Iterator[None]:
+        """Within the block, those of the named tables that are made of lines share the line fact's shuffle."""
+        if "fact_claim_line" in names:
+            self._sharers = {*_FLAT_TABLES, "mart_payer_month"}.intersection(names)
+        try:
+            yield
+        finally:
+            if self._shared:
+                self._shared.release()
+            self._sharers, self._shared = set(), None
+
+    def shared_lines(self) -> SharedShuffle | None:
+        """The lines and the claims, shuffled by claim at the first call; None unless tables share them."""
+        with self._lock:
+            if self._sharers and not self._shared:
+                if self._sharers & _FLAT_TABLES:
+                    claims = self._described(self._claims(*DESCRIBED_COLUMNS))
+                else:
+                    claims = self._claims("payer_type", "service_from_date")
+                measures = dict.fromkeys((*measure_columns(self.data.table("claims_lines")), *LINE_MEASURES))
+                lines = self.data.lines(*_LINE_COLUMNS, *measures, "run_id")
+                size = max(self.data.table(name).count() for name in ("claims_lines", "claims_header"))
+                self._shared = SharedShuffle(lines, claims, "claim_id", size)
+            return self._shared
 
     def table(self, name: str) -> DataFrame:
         if name in self.stored:
@@ -65,6 +104,7 @@ class StarSchema:
         flat = ["fact_claim_header_view"] if "fact_claim_header_view" in self.stored else []
         described, codes = [claims, "dim_members", "dim_providers"], ["dim_procedures_codes", "dim_revenue_codes"]
         months = ["membership_month", "dim_members"] if self.data.has("membership_month") else ["members"]
+        attributes = described if self._sharers else flat or described
         parts = {
             "dim_payers": ["payers"] if self.data.has("payers") else [],
             "dim_date": [claims],
@@ -73,7 +113,7 @@ class StarSchema:
             "fact_claim_line": ["claims_lines", claims, *codes],
             "bridge_claim_diagnosis": ["claims_diagnosis", claims, "dim_diagnosis_codes"],
             "fact_claim_header_view": ["claims_lines", *described, "dim_place_of_service", "dim_payers"],
-            "fact_claim_line_view": ["claims_lines", *(flat or described), *codes, "dim_place_of_service"],
+            "fact_claim_line_view": ["claims_lines", *attributes, *codes, "dim_place_of_service"],
             "mart_payer_month": [*(flat or ["claims_lines", claims]), "dim_payers"],
         }
         return list(dict.fromkeys(table for part in parts[name] for table in self.inputs(part)))
@@ -105,9 +145,11 @@ class StarSchema:
         return self._flagged_if_typed(facts.claim_fact(claims, *unlisted, places, self.payers, hot), "is_rx_claim")
 
     def fact_claim_line(self) -> DataFrame:
+        listed = [self.table(name) for name in ("dim_procedures_codes", "dim_revenue_codes")]
+        if shared := self.shared_lines():
+            return shared.apply(lambda lines, claims: facts.line_fact(lines, claims, *listed, DataFrame.join))
         lines = self._lines(*measure_columns(self.data.table("claims_lines")), "run_id")
-        listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes"))
-        return facts.line_fact(lines, self._claims("service_from_date"), *listed, self.data.hot_keys("claims_lines"))
+        return facts.line_fact(lines, self._claims("service_from_date"), *listed, self._salted_join())
 
     def bridge_claim_diagnosis(self) -> DataFrame:
         diagnoses = self.data.spread("claims_diagnosis", "claim_id").diagnoses("diagnosis_seq")
@@ -116,22 +158,29 @@ class StarSchema:
 
     def fact_claim_header_view(self) -> DataFrame:
         # The totals join last, so that they do not travel through the shuffles by member and provider.
-        described = self._described(self._claims(*DESCRIBED_COLUMNS))
-        totals = described.join(self.data.line_totals(*LINE_MEASURES), "claim_id")
+        if shared := self.shared_lines():
+            totals = shared.apply(_with_totals)
+        else:
+            totals = _with_totals(self.data.lines(*LINE_MEASURES), self._described(self._claims(*DESCRIBED_COLUMNS)))
         return marts.claim_header_view(totals, self.table("dim_place_of_service"), self.payers)
 
     def fact_claim_line_view(self) -> DataFrame:
+        listed = [self.table(name) for name in ("dim_procedures_codes", "dim_revenue_codes", "dim_place_of_service")]
+        if shared := self.shared_lines():
+            view = shared.apply(lambda lines, claims: marts.claim_line_view(lines, claims, *listed, DataFrame.join))
+            return self._flagged_if_typed(view, "IS_RX_CLAIM")
         if "fact_claim_header_view" in self.stored:
             described = self._stored_header_view()
         else:
             described = self._described(self._claims(*DESCRIBED_COLUMNS))
-        listed = map(self.table, ("dim_procedures_codes", "dim_revenue_codes", "dim_place_of_service"))
-        lines, hot = self._lines(*LINE_MEASURES), self.data.hot_keys("claims_lines")
-        return self._flagged_if_typed(marts.claim_line_view(lines, described, *listed, hot), "IS_RX_CLAIM")
+        view = marts.claim_line_view(self._lines(*LINE_MEASURES), described, *listed, self._salted_join())
+        return self._flagged_if_typed(view, "IS_RX_CLAIM")
 
     def mart_payer_month(self) -> DataFrame:
         if "fact_claim_header_view" in self.stored:
             return marts.payer_month_mart(self._stored_header_view(), self.payers)
+        if shared := self.shared_lines():
+            return marts.payer_month_mart(shared.apply(_with_totals), self.payers)
         return marts.payer_month_mart(self.claim_totals("payer_type", "service_from_date"), self.payers)
 
     def claim_totals(self, *columns: str) -> DataFrame:
@@ -162,6 +211,9 @@ class StarSchema:
     def _lines(self, *columns: str) -> DataFrame:
         return self.data.spread("claims_lines", "claim_id").lines(*_LINE_COLUMNS, *columns)
 
+    def _salted_join(self) -> Join:
+        return partial(salted_lookup, hot=self.data.hot_keys("claims_lines"))
+
     def _described(self, claims: DataFrame) -> DataFrame:
         listed = map(self.table, ("dim_members", "dim_providers"))
         return marts.describe_claims(claims, *listed, self.data.hot_keys("claims_header"))

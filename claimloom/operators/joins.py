@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.partitioning import HotKeys, salt_count
-from claimloom.session import bytes_setting, checkpoint, checkpoint_with_totals
+from claimloom.operators.columns import stack
+from claimloom.operators.partitioning import HOT_SHARE, HotKeys, has_few_splits, hot_keys, salt_count
+from claimloom.session import SMALL_TASK_ROWS, bytes_setting, checkpoint, checkpoint_with_totals, side_by_side
+
+# A way to join many rows to a table with one row per key, called as ``join(rows, table, key, how=...)``.
+Join = Callable[..., DataFrame]
+
+# Hot keys become constants of a plan and their partners are broadcast, so their number must be bounded.
+MAX_HOT_KEYS = 10_000
 
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -52,6 +60,40 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how
     return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
+class SharedShuffle:
+    """Many ``rows`` and a ``table`` with one row per key, shuffled once for any number of joins and sums by the key.
+
+    Both are dealt into the same partitions, whose number grows with ``size``, the rows of the larger side. They
+    are cached in memory only: what does not fit is read from the shuffle again, so no second copy goes to disk.
+    The rows of a key that would overfill a partition stay where they are read, and its one partner comes to them.
+    """
+
+    def __init__(self, rows: DataFrame, table: DataFrame, key: str, size: int):
+        spark = rows.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, -(-size // SMALL_TASK_ROWS))
+        share = min(HOT_SHARE, 1 / min(partitions, MAX_HOT_KEYS))
+        values = [] if has_few_splits(rows) else hot_keys(rows.select(key), share=share)[key]
+        is_hot = F.isnull(key) | F.col(key).isin([value for value in values if value is not None])
+        self._dealt = [
+            side.repartition(partitions, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_ONLY)
+            for side in (rows.where(~is_hot) if values else rows, table)
+        ]
+        self._hot = [(rows.where(is_hot), F.broadcast(self._dealt[1].where(is_hot)))] if values else []
+        try:
+            side_by_side(spark, [side.count for side in self._dealt])
+        except BaseException:
+            self.release()
+            raise
+
+    def apply(self, job: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """The result of ``job(rows, table)``, which must treat each key on its own and may use plain joins."""
+        return stack([job(*sides) for sides in (self._dealt, *self._hot)])
+
+    def release(self) -> None:
+        for side in self._dealt:
+            side.unpersist()
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     return bytes_setting(spark, _BROADCAST_SETTING)

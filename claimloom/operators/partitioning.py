@@ -29,17 +29,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.hint("rebalance", key) if has_few_splits(scan) else scan
 
 
-def hot_keys(scan: DataFrame, min_rows: int = 1000) -> HotKeys:
-    """The hot values of each column of a scan, null included: at most ``1 / HOT_SHARE`` per column.
+def hot_keys(scan: DataFrame, min_rows: int = 1000, share: float = HOT_SHARE) -> HotKeys:
+    """The hot values of each column of a scan, null included: at most ``1 / share`` per column.
 
     One pass fills a small frequent-items sketch per task, and only the sketches are shuffled. The answer steers
     how rows are partitioned, so an error of the sketch can cost time but never changes a result.
     """
-    most = round(1 / HOT_SHARE)
+    most = round(1 / share)
     sketches = (f"approx_top_k({name}, {most}, {10 * most}) AS {name}" for name in scan.columns)
     tasks = 4 * scan.sparkSession.sparkContext.defaultParallelism
     found = scan.coalesce(tasks).selectExpr("count(*) AS _rows", *sketches).first()
-    floor = max(found["_rows"] * HOT_SHARE, min_rows)
+    floor = max(found["_rows"] * share, min_rows)
     return {name: [value for value, rows in found[name] if rows >= floor] for name in scan.columns}
 
 

@@ -16,7 +16,7 @@ from claimloom.model.star import BUILD_ORDER, GOLD_TABLES, StarSchema
 from claimloom.operators.columns import stack_labelled
 from claimloom.operators.latest import ALL, select_batch
 from claimloom.plans.runs import Counts, Run, Step
-from claimloom.quality.checks import GRAINS, record_duplicate_grain, repeated_keys
+from claimloom.quality.checks import GRAINS, record_duplicate_grain, repeated_keys, repeated_values
 from claimloom.quality.inventory import inventory
 from claimloom.session import small_tasks
 from claimloom.sources.claims import ClaimsData
@@ -62,6 +62,8 @@ def grain_step(run: Run, star: StarSchema, fact: str, batch: str = ALL) -> Step:
     def action() -> Counts:
         if fact == "fact_claim_header":
             keys = star.table(fact).where("header_rows > 1").count()
+        elif shared := star.shared_lines():
+            keys = shared.apply(lambda lines, _: repeated_values(lines, GRAINS[source])).count()
         else:
             with small_tasks(run.spark):
                 keys = repeated_keys(star.data, source).count()
@@ -92,14 +94,15 @@ def build_gold(
 
     # The lines are checked while their fact is built; the headers afterwards, from the counts on theirs.
     waiting = []
-    for group in BUILD_ORDER:
-        names = [name for name in group if name in wanted]
-        steps = [table_step(run, star, name, mode, batch) for name in names]
-        run.perform_together([*steps, *check_of("fact_claim_line", names), *waiting])
-        wanted, waiting = [name for name in wanted if name not in names], check_of("fact_claim_header", names)
-        for name in names if wanted or waiting else ():
-            stored = run.warehouse.gold[name]
-            star.stored[name] = stored if mode == "overwrite" else stored.where(F.col("gold_run_id") == run.run_id)
+    with star.building(wanted):
+        for group in BUILD_ORDER:
+            names = [name for name in group if name in wanted]
+            steps = [table_step(run, star, name, mode, batch) for name in names]
+            run.perform_together([*steps, *check_of("fact_claim_line", names), *waiting])
+            wanted, waiting = [name for name in wanted if name not in names], check_of("fact_claim_header", names)
+            for name in names if wanted or waiting else ():
+                stored = run.warehouse.gold[name]
+                star.stored[name] = stored if mode == "overwrite" else stored.where(F.col("gold_run_id") == run.run_id)
     run.perform_together(waiting)
 
 

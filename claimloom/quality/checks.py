@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import year_month
@@ -36,12 +36,17 @@ LINKS = {
 }
 
 
+def repeated_values(rows: DataFrame, grain: Sequence[str], *totals: Column) -> DataFrame:
+    """The values of ``grain`` that more than one of the rows holds, with ``row_count`` and the given totals."""
+    return rows.groupBy(*grain).agg(F.count("*").alias("row_count"), *totals).where(F.col("row_count") > 1)
+
+
 def repeated_keys(data: ClaimsData, table: str, count_loads: bool = False) -> DataFrame:
     """The grain values that more than one row holds, with ``row_count`` and, on request, ``load_count``."""
     grain = GRAINS[table]
     rows = data.typed(table, *grain, "run_id").dropna(subset="claim_id")
     loads = [F.countDistinct("run_id").alias("load_count")] if count_loads else []
-    return rows.groupBy(*grain).agg(F.count("*").alias("row_count"), *loads).where(F.col("row_count") > 1)
+    return repeated_values(rows, grain, *loads)
 
 
 def record_duplicate_grain(run: Run, table: str, grain: Sequence[str], keys: int) -> None:

@@ -54,6 +54,12 @@ JOIN_KEYS = {
 }
 
 
+def sum_lines(lines: DataFrame, *measures: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Typed lines as one row per claim id and value of ``by``, with ``line_count`` and each measure's sum."""
+    sums = [(count_total if name in COUNT_COLUMNS else money_total)(name).alias(name) for name in measures]
+    return lines.groupBy("claim_id", *by).agg(F.count("*").alias("line_count"), *sums)
+
+
 class ClaimsData:
     """Typed views over raw or silver tables, given as a mapping from table name to DataFrame."""
 
@@ -130,8 +136,7 @@ class ClaimsData:
 
     def line_totals(self, *measures: str, by: tuple[str, ...] = ()) -> DataFrame:
         """One row per claim id on the lines, and per value of ``by``, with ``line_count`` and each measure's sum."""
-        sums = [(count_total if name in COUNT_COLUMNS else money_total)(name).alias(name) for name in measures]
-        return self.lines(*by, *measures).groupBy("claim_id", *by).agg(F.count("*").alias("line_count"), *sums)
+        return sum_lines(self.lines(*by, *measures), *measures, by=by)
 
     def claims_with_totals(self, columns: tuple[str, ...], measures: tuple[str, ...], how: str = "left") -> DataFrame:
         """Claims beside their line totals, which are null for a claim without lines.

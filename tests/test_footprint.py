@@ -11,8 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from claimloom.model.star import StarSchema
+from claimloom.operators.joins import SharedShuffle
 from claimloom.plans import silver
 from claimloom.plans.export import export_gold
+from claimloom.plans.gold import LINEAGE_COLUMNS, build_gold
 from claimloom.plans.runs import Run
 from claimloom.quality.checks import dq_duplicate_grain
 from claimloom.quality.dashboards import dashboard_rankings
@@ -155,3 +157,44 @@ def test_the_latest_load_is_cleaned_without_sorting_it(spark, awkward_dir):
 
 def test_a_silver_run_sorts_none_of_its_tables(spark, awkward_dir):
     assert_writes_hold_no_rows(spark, lambda: silver.silver_run(spark, awkward_dir))
+
+
+def many_lines(spark, claim, count=20_000):
+    """A delivery for the claims ``0`` to ``99``, with lines whose claim is the given expression of their ``id``."""
+
+    def numbered(usual, rows, claim):
+        copies = spark.range(rows, numPartitions=4).crossJoin(F.broadcast(usual.limit(1)))
+        return copies.withColumn("claim_id", F.expr(f"string({claim})")).drop("id")
+
+    tables = frames(spark, one_claim())
+    headers, lines = numbered(tables["claims_header"], 100, "id"), numbered(tables["claims_lines"], count, claim)
+    return tables | {"claims_header": headers, "claims_lines": lines}
+
+
+def test_a_gold_build_shuffles_its_lines_once_and_leaves_nothing_cached(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    tables = many_lines(spark, "id")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert shuffled_rows(spark, lambda: build_gold(Run(warehouse), ClaimsData(tables))) < 23_000
+    assert [warehouse.gold[name].count() for name in ("fact_claim_line", "fact_claim_line_view")] == [20_000, 100]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_tables_built_together_equal_those_built_alone_beside_hot_claims(spark, warehouse):
+    data = ClaimsData(many_lines(spark, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 777 ELSE id % 130 END", 6000))
+    names = ["fact_claim_line", "fact_claim_line_view", "fact_claim_header_view"]
+    build_gold(Run(warehouse), data, names)
+    for name in names:
+        assert rows_of(warehouse.gold[name].drop(*LINEAGE_COLUMNS)) == rows_of(StarSchema(spark, data).table(name))
+    assert rows_of(warehouse.issues.read(), "record_count") == [(131,)]
+
+
+def test_a_shared_shuffle_gathers_no_hot_key_in_one_task(spark, as_if_large):
+    key = "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id) END AS key"
+    rows, table = spark.range(30_000, numPartitions=20).selectExpr(key), spark.range(30_000)
+    shared = SharedShuffle(rows, table.selectExpr("string(id) AS key", "id"), "key", 30_000)
+    joined = shared.apply(lambda rows, table: rows.join(table, "key", "left"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("id")).collect()
+    shared.release()
+    _, held, matched = zip(*tasks)
+    assert (sum(held), sum(matched)) == (30_000, 20_000) and max(held) < 10_000
