@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import money_total, money_totals
+from claimloom.functions.measures import MONEY_TOTAL, money_total, money_totals
 from claimloom.operators.columns import stack, stack_labelled
 from claimloom.operators.joins import checkpoint_for_lookup, lookup
 from claimloom.operators.latest import ALL, latest_rows
@@ -117,6 +117,25 @@ def expected_gold_rows(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) ->
     return tallies.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
+def _with_claim_rows(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """The line fact with ``is_orphan`` and ``claim_rows``, the number of rows of the claim fact that a line joins.
+
+    In a sound build that is 0 for an orphan and 1 for any other line. The ids alone are shuffled to find the
+    claims for which it is not so, and only those are joined back, so that the amounts stay where they are read.
+    """
+    lines, is_orphan = lines.withColumn("is_orphan", F.isnull("claim_fact_header_key")), F.col("is_orphan")
+    expected = F.when(is_orphan | F.isnull("claim_id"), 0).otherwise(1)
+    ids = stack([lines.select("claim_id", expected.alias("expected")), claims.select("claim_id")])
+    counted = ids.groupBy("claim_id").agg(
+        F.count_if(F.isnull("expected")).alias("claim_rows"),
+        F.min("expected").alias("least"),
+        F.max("expected").alias("most"),
+    )
+    faulty = counted.where("claim_rows <> least OR claim_rows <> most").select("claim_id", "claim_rows")
+    found = lookup(lines, checkpoint_for_lookup(faulty)[0], "claim_id")
+    return found.withColumn("claim_rows", F.coalesce("claim_rows", expected))
+
+
 def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per load and amount, the total in each layer, and whether every cent is accounted for.
 
@@ -129,12 +148,14 @@ def reconcile_money(warehouse: Warehouse, bronze: Mapping[str, DataFrame] | None
     stages = (delivered, current_rejects(warehouse.silver, bronze), warehouse.silver["claims_clean"])
     per_load = {stage: rows.groupBy(load).agg(*sums) for stage, rows in zip(MONEY_STAGES, stages)}
 
-    # One scan of the line fact serves its three totals.
-    is_orphan = F.isnull("claim_fact_header_key").alias("is_orphan")
-    per_claim = warehouse.gold["fact_claim_line"].groupBy("claim_id", load, is_orphan).agg(*sums)
-    claims = warehouse.gold["fact_claim_header"].selectExpr("claim_id", "'mart_total' AS joined")
-    counts_for = F.expr("explode(array_compact(array('gold_total', if(is_orphan, 'orphan_total', NULL), joined)))")
-    in_gold = per_claim.join(claims, "claim_id", "left").select(counts_for.alias("stage"), "run_id", *LINE_AMOUNTS)
+    # One scan of the line fact's amounts serves its three totals.
+    lines = _with_claim_rows(warehouse.gold["fact_claim_line"], warehouse.gold["fact_claim_header"])
+    counts_for = F.expr(
+        "stack(3, 'gold_total', 1L, 'orphan_total', bigint(is_orphan), 'mart_total', claim_rows) AS (stage, times)"
+    )
+    counted = lines.groupBy(load, "is_orphan", "claim_rows").agg(*sums).select(counts_for, "run_id", *LINE_AMOUNTS)
+    amounts = ((F.col(name) * F.col("times")).cast(MONEY_TOTAL).alias(name) for name in LINE_AMOUNTS)
+    in_gold = counted.select("stage", "run_id", *amounts)
     totals = (
         stack_labelled(per_load, "stage")
         .unionByName(in_gold)

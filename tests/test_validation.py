@@ -12,7 +12,7 @@ from claimloom.quality.dashboards import gold_dashboard_validation
 from claimloom.quality.report import failed_checks, publish_report, validation_checks, validation_report_export
 from claimloom.quality.validation import LINEAGE, build_counted_layers, compare_row_counts, reconcile_money
 from claimloom.reports import rankings
-from tests.comparison import rows_of
+from tests.comparison import rows_of, shuffled_rows
 from tests.samples import frames, line, one_claim
 
 
@@ -91,3 +91,28 @@ def test_a_sound_build_of_awkward_tables_passes(spark, awkward_dir, tmp_path):
     [page] = (path.read_text() for path in tmp_path.glob("reports/*.html"))
     assert failed_checks(checks).isEmpty() and "Every cent is accounted for" in page
     assert page.count("<tr class=") == checks.count()
+
+
+def test_reconciling_shuffles_each_claim_id_once_however_many_loads_carry_it(spark, warehouse, bronze, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    copies = F.explode(F.sequence(F.lit(0), F.lit(19_999)))
+    spread = {"claim_id": F.expr("string(id div 4)"), "bronze_run_id": F.expr("string(id % 4)")}
+    lines, claims = (warehouse.gold.table(name) for name in ("fact_claim_line", "fact_claim_header"))
+    lines.write(lines.read().where("claim_id = 'C1'").limit(1).withColumn("id", copies).withColumns(spread))
+    claims.write(spark.range(5000).selectExpr("string(id) AS claim_id"))
+    totals = []
+
+    def reconcile():
+        paid = reconcile_money(warehouse, bronze).where("measure = 'line_paid' AND gold_total > 0")
+        totals.extend(rows_of(paid, "run_id", "gold_total", "orphan_total", "mart_total"))
+
+    assert shuffled_rows(spark, reconcile) < 11_000 and totals == [(load, 5000, 0, 5000) for load in "0123"]
+
+
+def test_money_follows_the_stored_claims_even_where_the_line_keys_disagree(spark, warehouse, bronze):
+    warehouse.gold.table("fact_claim_header").write(spark.sql("VALUES 'orphan', 'orphan', NULL AS claims(claim_id)"))
+    paid = reconcile_money(warehouse, bronze).where("measure = 'line_paid'")
+    assert rows_of(paid, "run_id", "gold_total", "orphan_total", "mart_total", "balanced") == [
+        ("<b>&", 100, 100, 200, False),
+        ("load-1", 2, 0, 0, False),
+    ]
